@@ -1,5 +1,7 @@
 """Numbers that may be missing, such as the mean of no ratings, as typed literals."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def double_sql(value: float | None) -> str:
 def double(value: float | None) -> Column:
     """A double column holding ``value``, also if that is ``None``."""
     return F.expr(double_sql(value))
+
+
+def doubles_sql(values: Iterable[float | None]) -> str:
+    """SQL for an array of exact doubles."""
+    return f"array({', '.join(map(double_sql, values))})"

@@ -1,26 +1,20 @@
 """Repeating the one-pass fit, so that each term is refitted on what all the others leave.
 
 The passes approach the ridge regression on all four terms at once. Each reads the ratings twice:
-for the user term, and to total what it leaves per movie and year. The movie, genres and age terms
-and the errors all follow from those totals.
+for the user term, and to total what it leaves per movie and year. Everything else happens on those
+totals, the *slots*, each of which also carries its movie's, its genres' and its age's effect.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
-from itertools import batched, cycle, islice
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import double_sql
 from matinee.operators.facts import with_age
-from matinee.operators.joins import left_join, lookup, stack
+from matinee.operators.joins import left_join, lookup, spread, stack
 from matinee.operators.model import (
     MOVIE_TERMS,
     STANDING_PENALTIES,
     TERM_KEYS,
-    TERMS,
     Penalties,
     RatingModel,
     join_ages,
@@ -30,21 +24,20 @@ from matinee.sources.scratch import stage
 
 N_PASSES = 10
 TOLERANCE = 0.01
-MAX_PASSES = 200
+MAX_PASSES = 500
+
+SLOT = ("movie_id", "rating_year", "held")
+SLOT_SUMS = ("n", "total", "square")
+OFFSET = "(movie_effect + genres_effect + year_diff_effect)"
+# A slot's training rows, and the sum of what all four terms leave of them.
+N_TRAIN = "if(held, 0, n)"
+LEFT_OVER = f"if(held, 0, total - n * {OFFSET})"
 
 
 class NotConvergedError(RuntimeError):
     """The effects still disagreed with one another after the permitted number of passes."""
 
 
-class _Update(NamedTuple):
-    """The state after one term was refitted. Its table has each effect's ``change``."""
-
-    term: str
-    model: RatingModel
-    totals: DataFrame
-
-
 def error_path(
     train: DataFrame,
     test: DataFrame,
@@ -52,25 +45,29 @@ def error_path(
     penalties: Penalties = STANDING_PENALTIES,
     n_passes: int = N_PASSES,
 ) -> DataFrame:
-    """After each pass: the unclamped training and test errors, and the largest change of an effect."""
-    updates = islice(_updates(mark_held_out(train, test), traits, penalties), n_passes * len(TERMS))
-    figures = []
-    for pass_no, (*_, last) in enumerate(batched(updates, len(TERMS)), start=1):
-        changes = [table.select("change") for table in last.model.effects.values()]
-        squares = _with_offset(last.totals, last.model, MOVIE_TERMS).selectExpr(
-            "held", "n", "square - offset * (2 * total - n * offset) AS square"
-        )
-        figures.append(stack([squares, *changes]).withColumn("pass_no", F.lit(pass_no)))
-    error = "sqrt(abs(sum(square) FILTER (WHERE {0})) / sum(n) FILTER (WHERE {0}))"
-    return (
-        stack(figures)
-        .groupBy("pass_no")
-        .agg(
-            F.expr(error.format("NOT held")).alias("train_rmse"),
-            F.expr(error.format("held")).alias("test_rmse"),
-            F.max("change").alias("max_change"),
-        )
-    )
+    """After each pass: the unclamped training and test errors, and the most that an effect moved."""
+    if n_passes < 1:
+        raise ValueError(f"At least one pass is needed, not {n_passes}.")
+    fitter = _Backfitter(mark_held_out(train, test), traits, penalties)
+    slots = stage(fitter.with_refit(fitter.first_slots, "movie"))
+    slot_history, user_history = [], []
+    for pass_no in range(1, n_passes + 1):
+        users, slots = fitter.refit_users(_adopt(slots.withColumn("change", F.lit(0.0)), "movie"))
+        for term in ("genres", "year_diff"):
+            slots = _adopt(fitter.with_refit(slots, term), term)
+        slots = stage(fitter.with_refit(slots, "movie"))
+        slot_history.append(slots.withColumn("pass_no", F.lit(pass_no)))
+        user_history.append(users.withColumn("pass_no", F.lit(pass_no)))
+
+    earlier = F.lag("effect", default=0.0).over(Window.partitionBy("user_id").orderBy("pass_no"))
+    user_changes = stack(user_history).select("pass_no", F.abs(F.col("effect") - earlier).alias("change"))
+    squared_error = f"square - {OFFSET} * (2 * total - n * {OFFSET})"
+    errors = [
+        F.expr(f"sqrt(abs(sum(if({rows}, {squared_error}, NULL))) / sum(if({rows}, n, NULL))) AS {name}")
+        for name, rows in {"train_rmse": "NOT held", "test_rmse": "held"}.items()
+    ]
+    by_pass = stack([*slot_history, user_changes]).groupBy("pass_no")
+    return by_pass.agg(*errors, F.max("change").alias("max_change"))
 
 
 def converge(
@@ -82,71 +79,113 @@ def converge(
 ) -> RatingModel:
     """A model in which refitting any one term would move none of its effects beyond ``tolerance``.
 
-    For the term that is next in turn, the update itself shows how far it was off. The other terms
-    were refitted since, and can only be off by as much as the last two updates moved.
+    A movie has one genres value, so those two terms trade off against each other, and refitting
+    them in turn takes dozens of passes. Solving for both at once cuts that to a few.
     """
-    model, changes = None, []
-    for update in islice(_updates(mark_held_out(ratings), traits, penalties), max_passes * len(TERMS) + 1):
-        change = update.model.effects[update.term].agg(F.max("change")).first()[0] or 0.0
-        if len(changes) >= len(TERMS) and max(change, sum(changes[-2:])) < tolerance:
-            return model
-        model = update.model
-        changes.append(change)
+    fitter = _Backfitter(mark_held_out(ratings), traits, penalties)
+    slots, gap = fitter.first_slots, float("inf")
+    for _ in range(max_passes):
+        users, slots = fitter.refit_users(stage(fitter.refit_movies_with_genres(slots)))
+        slots = stage(_adopt(fitter.with_refit(slots, "year_diff"), "year_diff"))
+        # The ages are exact now, and the users can only be off by as much as the ages moved.
+        checked = fitter.with_refit(fitter.with_refit(slots, "genres"), "movie")
+        gaps = ", ".join(f"abs({term}_refit - {term}_effect)" for term in ("genres", "movie"))
+        gap = checked.selectExpr(f"max(greatest(change, {gaps}))").first()[0] or 0.0
+        if gap < tolerance:
+            return fitter.model(slots, users)
     raise NotConvergedError(
-        f"After {max_passes} passes effects still move by {max(changes[-len(TERMS):]):.3g}, "
-        f"against a tolerance of {tolerance}."
+        f"After {max_passes} passes an effect is still off by {gap:.3g}; {tolerance} is allowed."
     )
 
 
-def _updates(rows: DataFrame, traits: DataFrame, penalties: Penalties) -> Iterator[_Update]:
-    """Refit the terms in turn without end, starting from no effects."""
-    totals = _total_by_year(rows, "rating", traits)
-    n, total = totals.where("NOT held").agg(F.sum("n"), F.sum("total")).first()
-    model = RatingModel(total / n if n else None, n or 0, Penalties(*penalties)._asdict())
-    for term in cycle(TERMS):
-        others = [other for other in MOVIE_TERMS if other != term and other in model.effects]
-        if term == "user":
-            offsets = _with_offset(totals.where("NOT held"), model, others)
-            offsets = stage(offsets.select("movie_id", "rating_year", "offset"))
-            explained = lookup(rows.where("NOT held"), offsets, "movie_id", "rating_year")
-            model = _refit(model, term, explained.selectExpr("*", "1 AS n", "rating AS total"))
-            with_users = lookup(rows, model.term_table("user"), "user_id")
-            totals = _total_by_year(with_users, "rating - coalesce(user_effect, 0)", traits)
-        else:
-            model = _refit(model, term, _with_offset(totals.where("NOT held"), model, others))
-        yield _Update(term, model, totals)
-
-
-def _total_by_year(rows: DataFrame, value: str, traits: DataFrame) -> DataFrame:
-    """The number, sum and sum of squares of ``value`` per movie and year, held rows apart."""
-    totals = rows.groupBy("movie_id", "rating_year", "held").agg(
+class _Backfitter:
+    """Refits single terms on one set of rows."""
+
+    def __init__(self, rows: DataFrame, traits: DataFrame, penalties: Penalties):
+        self._penalties = Penalties(*penalties)._asdict()
+        self._rows = stage(spread(rows, "user_id"))
+        trained = self._rows.where("NOT held")
+        self._n, self._mean = trained.agg(F.count("*"), F.avg("rating")).first()
+        self._centred = f"rating - {double_sql(self._mean)}"
+
+        slots = with_age(left_join(_slot_sums(self._rows, self._centred), traits, "movie_id"))
+        zeros = ["change", *(f"{term}_effect" for term in MOVIE_TERMS)]
+        self.first_slots = stage(slots.withColumns(dict.fromkeys(zeros, F.lit(0.0))))
+
+    def _shrunk(self, total: str, n: str, term: str) -> str:
+        return f"coalesce(try_divide({total}, {n} + {double_sql(self._penalties[term])}), 0)"
+
+    def refit_users(self, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The user effects given the staged slots' effects, and the slots with what those leave."""
+        trained = self._rows.where("NOT held")
+        offsets = slots.where("NOT held").selectExpr("movie_id", "rating_year", f"{OFFSET} AS offset")
+        effect = self._shrunk(f"sum({self._centred} - offset)", "count(*)", "user")
+        users = stage(
+            lookup(trained, offsets, "movie_id", "rating_year")
+            .groupBy("user_id")
+            .agg(F.expr("count(*) AS n"), F.expr(f"{effect} AS effect"))
+        )
+        with_users = lookup(self._rows, users.drop("n"), "user_id")
+        sums = _slot_sums(with_users, f"{self._centred} - coalesce(effect, 0)")
+        return users, stage(left_join(sums, slots.drop(*SLOT_SUMS), *SLOT))
+
+    def with_refit(self, slots: DataFrame, term: str) -> DataFrame:
+        """Add ``<term>_refit``, the effect that the slot's key would get given all other terms."""
+        total, n = f"sum({LEFT_OVER} + {N_TRAIN} * {term}_effect)", f"sum({N_TRAIN})"
+        if term == "movie":
+            # A movie has at most two slots per calendar year, so its window is small.
+            total, n = (f"{each} OVER (PARTITION BY movie_id)" for each in (total, n))
+            return slots.withColumn("movie_refit", F.expr(self._shrunk(total, n, term)))
+        refit = F.expr(f"{self._shrunk(total, n, term)} AS {term}_refit")
+        effects = slots.groupBy(TERM_KEYS[term]).agg(refit)
+        return lookup(slots, effects, "genres") if term == "genres" else join_ages(slots, effects)
+
+    def refit_movies_with_genres(self, slots: DataFrame) -> DataFrame:
+        """The slots with the best movie and genres effects together, given the other two terms.
+
+        A movie's effect takes up all of its residual but a share ``slack``. Only that share is left
+        for the genres term to explain, so a movie weighs in with its slack there.
+        """
+        own = f"{LEFT_OVER} + {N_TRAIN} * (movie_effect + genres_effect)"
+        movies = slots.selectExpr(
+            "*",
+            f"sum({own}) OVER (PARTITION BY movie_id) AS movie_total",
+            f"sum({N_TRAIN}) OVER (PARTITION BY movie_id) AS movie_n",
+        )
+        slack = f"(1 - {self._shrunk('movie_n', 'movie_n', 'movie')})"
+        effect = self._shrunk(f"sum({slack} * ({own}))", f"sum({slack} * {N_TRAIN})", "genres")
+        genres = movies.groupBy("genres").agg(F.expr(f"{effect} AS genres_effect"))
+        refitted = lookup(movies.drop("genres_effect"), genres, "genres", probe=slots)
+        movie_effect = self._shrunk("movie_total - movie_n * genres_effect", "movie_n", "movie")
+        changed = {"movie_effect": F.expr(movie_effect), "change": F.lit(0.0)}
+        return refitted.withColumns(changed).select(slots.columns)
+
+    def model(self, slots: DataFrame, users: DataFrame) -> RatingModel:
+        """The effects as a model that can score and be stored."""
+
+        def table(term: str, *described: str) -> DataFrame:
+            keys = slots.where("NOT held").groupBy(TERM_KEYS[term], *described)
+            return keys.agg(F.sum("n").alias("n"), F.max(f"{term}_effect").alias("effect"))
+
+        effects = {
+            "movie": table("movie", "genres", "release_year"),
+            "user": users,
+            "genres": table("genres"),
+            "year_diff": table("year_diff"),
+        }
+        return RatingModel(self._mean, self._n, self._penalties, effects)
+
+
+def _slot_sums(rows: DataFrame, value: str) -> DataFrame:
+    return rows.groupBy(*SLOT).agg(
         F.expr("count(*) AS n"),
         F.expr(f"sum({value}) AS total"),
         F.expr(f"sum(({value}) * ({value})) AS square"),
     )
-    return stage(with_age(left_join(totals, traits, "movie_id")))
 
 
-def _with_offset(totals: DataFrame, model: RatingModel, terms) -> DataFrame:
-    """Add ``offset``, what the mean and the given terms predict for each row of totals."""
-    for term in terms:
-        table = model.term_table(term)
-        is_age = term == "year_diff"
-        totals = join_ages(totals, table) if is_age else lookup(totals, table, TERM_KEYS[term])
-    return totals.withColumn("offset", model.score(terms))
-
-
-def _refit(model: RatingModel, term: str, explained: DataFrame) -> RatingModel:
-    """Fit one term to what ``offset`` leaves of ``total``."""
-    key = TERM_KEYS[term]
-    described = [key, "genres", "release_year"] if term == "movie" else [key]
-    effects = explained.groupBy(*described).agg(
-        F.expr("sum(n) AS n"),
-        F.expr(f"sum(total - n * offset) / (sum(n) + {double_sql(model.penalties[term])}) AS effect"),
-    )
-    if term in model.effects:
-        compared = left_join(effects, model.term_table(term), key)
-        effects = compared.selectExpr(*effects.columns, f"abs(effect - {term}_effect) AS change")
-    else:
-        effects = effects.withColumn("change", F.abs("effect"))
-    return replace(model, effects={**model.effects, term: stage(effects)})
+def _adopt(slots: DataFrame, term: str) -> DataFrame:
+    """Replace a term's effects by their refit, keeping the greatest ``change`` so far."""
+    change = F.expr(f"greatest(change, abs({term}_refit - {term}_effect))")
+    adopted = slots.withColumns({"change": change, f"{term}_effect": F.col(f"{term}_refit")})
+    return adopted.drop(f"{term}_refit")

@@ -1,6 +1,7 @@
 """The few pieces of linear algebra that run in NumPy, on batches that Spark has partitioned."""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +80,34 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -
             "score": score[row, place],
         }
     )
+
+
+def cell_totals_after_users(
+    rows: pa.Table, cut_users: pa.Table, penalties: Sequence[tuple[float, float]]
+) -> pa.Table:
+    """Fit a block's users under each pair of movie and user penalty, and total the residuals.
+
+    The result has a row per genre, age and ``held``, with one total and one sum of squares per
+    pair. ``cut_users`` supplies the effects of the users who also have rows in other blocks.
+    """
+    users, user_of = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
+    cut = np.searchsorted(users, cut_users["user_id"].to_numpy())
+    cut_effects = to_matrix(cut_users["effects"], len(penalties))
+    keys = rows.select(["genre", "year_diff", "held"])
+    cell_of = keys.to_pandas().groupby(keys.column_names, dropna=False).ngroup().to_numpy()
+    _, first_rows, sizes = np.unique(cell_of, return_index=True, return_counts=True)
+
+    centred, movie_total, movie_n, held = (
+        rows[name].to_numpy() for name in ("centred", "movie_total", "movie_n", "held")
+    )
+    user_n = np.bincount(user_of, ~held)
+    totals, squares = np.empty((2, len(sizes), len(penalties)))
+    for i, (movie_penalty, user_penalty) in enumerate(penalties):
+        residual = centred - movie_total / (movie_n + movie_penalty)
+        effects = np.bincount(user_of, residual * ~held) / (np.maximum(user_n, 1) + user_penalty)
+        effects[cut] = cut_effects[:, i]
+        residual -= effects[user_of]
+        totals[:, i] = np.bincount(cell_of, residual)
+        squares[:, i] = np.bincount(cell_of, residual**2)
+    columns = [*keys.take(first_rows).columns, sizes, to_lists(totals), to_lists(squares)]
+    return pa.table(columns, ["genre", "age", "held", "n", "totals", "squares"])

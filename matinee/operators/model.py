@@ -44,8 +44,8 @@ class Penalties(NamedTuple):
 STANDING_PENALTIES = Penalties()
 NO_PENALTIES = Penalties(0.0, 0.0, 0.0, 0.0)
 
-PenaltyChooser = Callable[[str, DataFrame], float]
-"""Picks a term's penalty, given the term's name and its totals (see :func:`fit_choosing`)."""
+PenaltyChooser = Callable[[str, DataFrame, "RatingModel"], float]
+"""Picks a penalty, given the term, its totals (see :func:`fit_choosing`) and the model so far."""
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def fit(
 ) -> RatingModel:
     """Fit the terms up to ``last_term``. Only the genres and age terms need ``traits``."""
     given = Penalties(*penalties)._asdict()
-    return fit_choosing(mark_held_out(ratings), traits, lambda term, _: given[term], last_term)
+    return fit_choosing(mark_held_out(ratings), traits, lambda term, *_: given[term], last_term)
 
 
 def mark_held_out(ratings: DataFrame, held_out: DataFrame | None = None) -> DataFrame:
@@ -219,7 +219,7 @@ def _with_effect(totals: DataFrame, penalty: float) -> DataFrame:
 
 def _add_term(model: RatingModel, term: str, totals: DataFrame, choose: PenaltyChooser) -> RatingModel:
     totals = totals.where("n > 0")
-    penalty = float(choose(term, totals))
+    penalty = float(choose(term, totals, model))
     if not penalty >= 0:
         raise ValueError(f"The {term} penalty must not be negative, but is {penalty}.")
     effects = _with_effect(totals, penalty).drop("total", "n_held", "total_held")

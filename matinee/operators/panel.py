@@ -1,198 +1,117 @@
-"""Many variants of the additive model, fitted side by side in the passes that a single one takes.
+"""Many additive models, each of other training rows, fitted in the passes that a single one takes.
 
-Cross-validation, backtests and joint tuning each need dozens of fits that differ in their training
-rows or penalties. Here every key carries an array of effects, one per *lane*, so the ratings are
-read and joined no more often than for one fit and are never copied. Variants that agree up to a
-term share that term's lane.
+Cross-validation and backtests need one fit per fold or year. Here every key carries an array of
+effects, one per *variant*, so the ratings are read and joined no more often than for one fit and
+are never copied. Tables of totals have, per variant ``i``, the number ``n_i`` of a key's training
+rows and the sum ``total_i`` of their residuals.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.literals import double_sql
+from matinee.functions.literals import double_sql, doubles_sql
 from matinee.operators.facts import with_age
 from matinee.operators.joins import left_join, lookup
-from matinee.operators.model import STANDING_PENALTIES, TERM_KEYS, TERMS, join_ages
+from matinee.operators.model import TERM_KEYS, TERMS, Penalties, join_ages
 from matinee.sources.scratch import stage
 
-# Two sums per lane keep an aggregation below the 100 columns up to which Spark compiles it.
-MAX_VARIANTS = 48
-
-
-class Variant(NamedTuple):
-    """One way to fit the model: a SQL condition for its training rows, and its penalties."""
-
-    learns_from: str = "true"
-    penalties: tuple[float, ...] = STANDING_PENALTIES
-
-    def cut(self, n_terms: int) -> "Variant":
-        """What decides the effects of the first ``n_terms`` terms."""
-        return Variant(self.learns_from, tuple(self.penalties[:n_terms]))
-
-
-Lanes = tuple[Variant, ...]
-
-
-def _lanes(variants: Sequence[Variant], n_terms: int) -> Lanes:
-    return tuple(dict.fromkeys(variant.cut(n_terms) for variant in variants))
-
-
-def _lane_of(variant: Variant, term: str, variants: Sequence[Variant]) -> int:
-    n_terms = TERMS.index(term) + 1
-    return _lanes(variants, n_terms).index(variant.cut(n_terms))
-
-
-def _effect_sql(variant: Variant, term: str, variants: Sequence[Variant]) -> str:
-    return f"coalesce({term}_effects[{_lane_of(variant, term, variants)}], 0)"
+# Two sums per variant keep an aggregation below the 100 columns up to which Spark compiles it.
+MAX_VARIANTS = 45
 
 
 @dataclass(frozen=True)
 class Panel:
-    """Fitted variants, each with the number of its training rows and their mean."""
+    """Fitted variants: the number and the mean of each one's training rows, and all effects."""
 
-    variants: Sequence[Variant]
     sizes: Sequence[int]
     means: Sequence[float | None]
     effects: dict[str, DataFrame]
 
-    def with_effects(self, rows: DataFrame) -> DataFrame:
-        """Add an array ``<term>_effects`` per term, to rows of movies that the fitter was given."""
-        known = lookup(rows, self.effects["movie"], "movie_id")
-        known = lookup(known, self.effects["genres"], "genres")
-        known = lookup(known, self.effects["user"], "user_id", probe=rows)
-        return join_ages(with_age(known), self.effects["year_diff"])
-
-    def errors(self, ratings: DataFrame) -> list[float | None]:
-        """Every variant's root mean squared error on the same ratings, without clamping."""
-        errors = []
-        for variant, mean in zip(self.variants, self.means):
-            effects = " - ".join(_effect_sql(variant, term, self.variants) for term in TERMS)
-            errors.append(f"sqrt(avg(pow(rating - {double_sql(mean)} - {effects}, 2)))")
-        return list(self.with_effects(ratings).selectExpr(*errors).first())
-
-    def score_by(self, rows: DataFrame, variant_no: Column) -> DataFrame:
-        """Score each row with the variant at its ``variant_no``.
-
-        Adds that variant's ``n_train`` and ``mean``, a ``<term>_effect`` per term, which is null
+    def score_by(self, rows: DataFrame, variant: Column) -> DataFrame:
+        """Score each row with one variant. The rows must be among those given to the fit.
+
+        Adds the variant's ``n_train`` and ``mean``, a ``<term>_effect`` per term, which is null
         where the variant lacks the key, and their unclamped sum ``score``.
         """
-        columns = {
-            "n_train": F.lit(list(self.sizes))[variant_no].cast("long"),
-            "mean": F.expr(f"array({', '.join(map(double_sql, self.means))})")[variant_no],
-        }
-        for term in TERMS:
-            lanes = ", ".join(str(_lane_of(each, term, self.variants)) for each in self.variants)
-            lane = F.expr(f"array({lanes})")[variant_no]
-            columns[f"{term}_effect"] = F.get(f"{term}_effects", lane)
+        known = lookup(rows, self.effects["movie"], "movie_id")
+        known = _pick(with_age(known), "movie", variant)
+        known = _pick(lookup(known, self.effects["genres"], "genres"), "genres", variant)
+        known = _pick(join_ages(known, self.effects["year_diff"]), "year_diff", variant)
+        known = _pick(lookup(known, self.effects["user"], "user_id", probe=rows), "user", variant)
         score = " + ".join(["mean", *(f"coalesce({term}_effect, 0)" for term in TERMS)])
-        return self.with_effects(rows).withColumns(columns).withColumn("score", F.expr(score))
-
-
-class PanelFitter:
-    """Fits panels on one set of ratings, reusing the tables that successive panels share."""
-
-    def __init__(self, ratings: DataFrame, traits: DataFrame):
-        self._ratings = ratings
-        self._traits = traits
-        self._movie_totals = cache(self._sum_by_movie)
-        self._cell_totals = cache(self._sum_by_cell)
-        self._effects = cache(self._fit_term)
-
-    def fit(self, variants: Sequence[Variant]) -> Panel:
-        """Fit the variants. Beyond :data:`MAX_VARIANTS` it is faster to fit them in batches."""
-        effects = {term: self._effects_of(term, variants) for term in TERMS}
-        _, overall = self._movie_totals(_lanes(variants, 0))
-        sizes, means = zip(*(overall[variant.cut(0)] for variant in variants))
-        return Panel(variants, sizes, means, effects)
-
-    def _effects_of(self, term: str, variants: Sequence[Variant]) -> DataFrame:
-        return self._effects(term, _lanes(variants, TERMS.index(term) + 1))
-
-    def _fit_term(self, term: str, lanes: Lanes) -> DataFrame:
-        n_earlier = TERMS.index(term)
-        earlier = _lanes(lanes, n_earlier)
-        effects = []
-        for lane in lanes:
-            i = earlier.index(lane.cut(n_earlier))
-            penalty = double_sql(lane.penalties[-1])
-            effects.append(f"if(n_{i} > 0, total_{i} / (n_{i} + {penalty}), NULL)")
-        keys = ["movie_id", "genres", "release_year"] if term == "movie" else [TERM_KEYS[term]]
-        totals = self._totals_before(term, earlier)
-        return stage(totals.selectExpr(*keys, f"array({', '.join(effects)}) AS {term}_effects"))
-
-    def _totals_before(self, term: str, lanes: Lanes) -> DataFrame:
-        """Per key of ``term`` and lane ``i``: ``n_i`` rows, whose residuals sum to ``total_i``."""
-        if term == "movie":
-            by_movie, _ = self._movie_totals(lanes)
-            return _less(by_movie, [self._mean_sql(lane, lanes) for lane in lanes])
-        if term == "user":
-            return self._sum_after("movie", lanes, "user_id")
-        cells = self._cell_totals(_lanes(lanes, 2))
-        if term == "year_diff":
-            cells = self._take_off("genres", _branch(cells, _lanes(lanes, 2), lanes), lanes)
-        return _roll_up(cells, len(lanes), TERM_KEYS[term])
-
-    def _sum_by_movie(self, lanes: Lanes) -> tuple[DataFrame, dict]:
-        totals = _sum_rows(self._ratings, lanes, ["rating"] * len(lanes), "movie_id")
-        by_movie = stage(left_join(totals, self._traits, "movie_id"))
-        sums = _roll_up(by_movie, len(lanes)).first()
-        overall = {
-            lane: (n, total / n) if n else (0, None)
-            for lane, n, total in zip(lanes, sums[0::2], sums[1::2])
-        }
-        return by_movie, overall
-
-    def _sum_by_cell(self, lanes: Lanes) -> DataFrame:
-        by_year = self._sum_after("user", lanes, "movie_id", "rating_year")
-        by_year = with_age(self._take_off("movie", by_year, lanes))
-        return stage(_roll_up(by_year, len(lanes), "genres", "year_diff"))
-
-    def _sum_after(self, term: str, lanes: Lanes, *keys: str) -> DataFrame:
-        """Totals by ``keys`` of the ratings less the mean and one term's effects."""
-        effects = self._effects_of(term, lanes).select(TERM_KEYS[term], f"{term}_effects")
+        return known.withColumns(
+            {
+                "n_train": F.lit(list(self.sizes))[variant].cast("long"),
+                "mean": F.expr(doubles_sql(self.means))[variant],
+            }
+        ).withColumn("score", F.expr(score))
+
+
+def fit_panel(
+    ratings: DataFrame, traits: DataFrame, learns_from: Sequence[str], penalties: Penalties
+) -> Panel:
+    """Fit one variant on the ratings that meet each of the SQL conditions ``learns_from``."""
+    variants = range(len(learns_from))
+    penalty = Penalties(*penalties)._asdict()
+    effects: dict[str, DataFrame] = {}
+
+    def add_term(term: str, totals: DataFrame, *extra: str) -> None:
+        shrunk = ", ".join(
+            f"if(n_{i} > 0, total_{i} / (n_{i} + {double_sql(penalty[term])}), NULL)"
+            for i in variants
+        )
+        array = f"array({shrunk}) AS {term}_effects"
+        effects[term] = stage(totals.selectExpr(TERM_KEYS[term], *extra, array))
+
+    def effects_of(term: str) -> list[str]:
+        return [f"coalesce({term}_effects[{i}], 0)" for i in variants]
+
+    def total_after(term: str, *keys: str) -> DataFrame:
         residuals = [
-            f"rating - {self._mean_sql(lane, lanes)} - {_effect_sql(lane, term, lanes)}"
-            for lane in lanes
+            f"rating - {double_sql(mean)} - {effect}" for mean, effect in zip(means, effects_of(term))
         ]
-        return _sum_rows(lookup(self._ratings, effects, TERM_KEYS[term]), lanes, residuals, *keys)
+        return _totals(lookup(ratings, effects[term], TERM_KEYS[term]), learns_from, residuals, *keys)
 
-    def _take_off(self, term: str, totals: DataFrame, lanes: Lanes) -> DataFrame:
-        joined = left_join(totals, self._effects_of(term, lanes), TERM_KEYS[term])
-        return _less(joined, [_effect_sql(lane, term, lanes) for lane in lanes])
+    by_movie = _totals(ratings, learns_from, ["rating"] * len(variants), "movie_id")
+    by_movie = stage(left_join(by_movie, traits, "movie_id"))
+    overall = _roll_up(by_movie, variants).first()
+    sizes = [overall[f"n_{i}"] or 0 for i in variants]
+    means = [overall[f"total_{i}"] / n if n else None for i, n in enumerate(sizes)]
 
-    def _mean_sql(self, lane: Variant, lanes: Lanes) -> str:
-        _, overall = self._movie_totals(_lanes(lanes, 0))
-        return double_sql(overall[lane.cut(0)][1])
+    add_term("movie", _less(by_movie, [double_sql(mean) for mean in means]), "genres", "release_year")
+    add_term("user", total_after("movie", "user_id"))
+    by_year = left_join(total_after("user", "movie_id", "rating_year"), effects["movie"], "movie_id")
+    by_year = with_age(_less(by_year, effects_of("movie")))
+    cells = stage(_roll_up(by_year, variants, "genres", "year_diff"))
+    add_term("genres", _roll_up(cells, variants, "genres"))
+    cells = _less(left_join(cells, effects["genres"], "genres"), effects_of("genres"))
+    add_term("year_diff", _roll_up(cells, variants, "year_diff"))
+    return Panel(sizes, means, effects)
 
 
-def _sum_rows(rows: DataFrame, lanes: Lanes, values: Sequence[str], *keys: str) -> DataFrame:
+def _pick(rows: DataFrame, term: str, variant: Column) -> DataFrame:
+    """Keep only the row's own effect of a term, so that no array enters the next join."""
+    return rows.withColumn(f"{term}_effect", F.get(f"{term}_effects", variant)).drop(f"{term}_effects")
+
+
+def _totals(
+    rows: DataFrame, learns_from: Sequence[str], values: Sequence[str], *keys: str
+) -> DataFrame:
     sums = []
-    for i, (lane, value) in enumerate(zip(lanes, values)):
-        sums.append(F.expr(f"count_if({lane.learns_from}) AS n_{i}"))
-        sums.append(F.expr(f"sum(if({lane.learns_from}, {value}, 0)) AS total_{i}"))
+    for i, (learns, value) in enumerate(zip(learns_from, values)):
+        sums.append(F.expr(f"count_if({learns}) AS n_{i}"))
+        sums.append(F.expr(f"sum(if({learns}, {value}, 0)) AS total_{i}"))
     return rows.groupBy(*keys).agg(*sums)
 
 
-def _roll_up(totals: DataFrame, n_lanes: int, *keys: str) -> DataFrame:
-    names = [f"{name}_{i}" for i in range(n_lanes) for name in ("n", "total")]
+def _roll_up(totals: DataFrame, variants: range, *keys: str) -> DataFrame:
+    names = [f"{name}_{i}" for i in variants for name in ("n", "total")]
     return totals.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in names])
 
 
-def _branch(cells: DataFrame, shared: Lanes, lanes: Lanes) -> DataFrame:
-    """Give each lane its own copy of the cell totals that it has so far shared with others."""
-    copies = [
-        f"{name}_{shared.index(lane.cut(2))} AS {name}_{i}"
-        for i, lane in enumerate(lanes)
-        for name in ("n", "total")
-    ]
-    return cells.selectExpr("genres", "year_diff", *copies)
-
-
 def _less(totals: DataFrame, effects: Sequence[str]) -> DataFrame:
     return totals.withColumns(
         {f"total_{i}": F.expr(f"total_{i} - n_{i} * {effect}") for i, effect in enumerate(effects)}

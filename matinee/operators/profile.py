@@ -206,15 +206,37 @@ def summarize(ratings: DataFrame, traits: DataFrame) -> DataFrame:
     )
 
 
-def describe_facts(facts: DataFrame) -> DataFrame:
-    """One row of check figures by which a stored table of enriched ratings can be recognised."""
-    return facts.selectExpr(
-        "count(*) AS n_rows",
-        "count(DISTINCT user_id) AS n_users",
-        "count(DISTINCT movie_id) AS n_movies",
-        "count_if(title IS NULL) AS n_untitled",
-        "count_if(genres IS NULL) AS n_null_genres",
-        "coalesce(sum(char_length(title)), 0) AS title_chars",
-        "coalesce(sum(rating), 0) AS rating_sum",
-        "max(rated_at) AS last_rated_at",
+def describe_facts(**tables: DataFrame) -> DataFrame:
+    """Per ``table_name``, check figures by which a table of enriched ratings can be recognised."""
+    rows = stack(
+        facts.selectExpr(
+            f"'{name}' AS table_name",
+            *("user_id", "movie_id", "rating", "rated_at"),
+            "char_length(title) AS title_length",
+            "genres IS NULL AS lacks_genres",
+        )
+        for name, facts in tables.items()
+    )
+    sums = {
+        "n_rows": "count(*)",
+        "n_untitled": "count_if(title_length IS NULL)",
+        "n_null_genres": "count_if(lacks_genres)",
+        "title_chars": "sum(title_length)",
+        "rating_sum": "sum(rating)",
+    }
+    movies = rows.groupBy("table_name", "movie_id").agg(
+        *[F.expr(f"{total} AS {name}") for name, total in sums.items()],
+        F.max("rated_at").alias("rated_at"),
+    )
+    users = rows.select("table_name", "user_id").distinct()
+    names = small_frame(rows.sparkSession, [(name,) for name in tables], "table_name string")
+    return (
+        stack([names, movies, users])
+        .groupBy("table_name")
+        .agg(
+            F.count("user_id").alias("n_users"),
+            F.count("movie_id").alias("n_movies"),
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums],
+            F.max("rated_at").alias("last_rated_at"),
+        )
     )

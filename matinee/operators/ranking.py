@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from matinee.sources.scratch import stage
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 SERIAL_BITS = 33
-MAX_COLLECTED_LEVELS = 10_000
+MAX_LEVELS = 10_000
 
 
 def top_with_ties(rows: DataFrame, score: Column, n: int, by: Sequence[str] = ()) -> DataFrame:
@@ -50,29 +50,40 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return numbered.withColumn("position", position).drop("_serial")
 
 
-def exact_quantiles(
-    rows: DataFrame, value: str, shares: Sequence[float], unique_key: str
-) -> list[float]:
-    """Linearly interpolated quantiles of a column without nulls; none if there are no rows.
+class Distribution:
+    """The exact distribution of a column without nulls.
 
     A column with few distinct values, as ratings have, takes one small aggregation. Any other is
     sorted across the cluster, with ``unique_key`` sharing out the rows of a frequent value.
     """
-    levels = rows.groupBy(value).count().orderBy(value).take(MAX_COLLECTED_LEVELS + 1)
-    if not levels:
-        return []
-    is_whole = len(levels) <= MAX_COLLECTED_LEVELS
-    n_rows = sum(count for _, count in levels) if is_whole else rows.count()
-    places = [(n_rows - 1) * share for share in shares]
-    wanted = {rounded(place) for place in places for rounded in (floor, ceil)}
-    if is_whole:
-        ends = list(accumulate(count for _, count in levels))
-        value_at = {position: levels[bisect_right(ends, position)][0] for position in wanted}
-    else:
-        ordered = with_position(rows.select(value, unique_key), value, unique_key)
-        found = ordered.where(F.col("position").isin(wanted)).select("position", value)
-        value_at = dict(found.collect())
-    return [
-        value_at[floor(place)] + (place % 1) * (value_at[ceil(place)] - value_at[floor(place)])
-        for place in places
-    ]
+
+    def __init__(self, rows: DataFrame, value: str, unique_key: str):
+        self._rows = rows.selectExpr(f"{value} AS value", f"{unique_key} AS key")
+        levels = self._rows.groupBy("value").count().orderBy("value").take(MAX_LEVELS + 1)
+        self._has_few_levels = len(levels) <= MAX_LEVELS
+        self._levels = [level for level, _ in levels]
+        self._starts = list(accumulate((count for _, count in levels), initial=0))
+        self.size = self._starts[-1] if self._has_few_levels else rows.count()
+
+    def quantiles(self, shares: Sequence[float]) -> list[float]:
+        """The linearly interpolated quantiles; none if there are no rows."""
+        places = [(self.size - 1) * share for share in shares if self.size]
+        at = self._values_at({rounded(place) for place in places for rounded in (floor, ceil)})
+        return [
+            at[floor(place)] + (place % 1) * (at[ceil(place)] - at[floor(place)])
+            for place in places
+        ]
+
+    def counts_between(self, breaks: Sequence[float]) -> list[int]:
+        """The number of values up to the first break, from there up to the next, and so on."""
+        if self._has_few_levels or not breaks:
+            ends = [self._starts[bisect_right(self._levels, value)] for value in breaks]
+        else:
+            ends = self._rows.agg(*[F.count_if(F.col("value") <= value) for value in breaks]).first()
+        return [end - start for start, end in pairwise([0, *ends, self.size])]
+
+    def _values_at(self, positions: set[int]) -> dict[int, float]:
+        if self._has_few_levels:
+            return {at: self._levels[bisect_right(self._starts, at) - 1] for at in positions}
+        found = with_position(self._rows, "value", "key").where(F.col("position").isin(positions))
+        return dict(found.select("position", "value").collect())

@@ -1,30 +1,30 @@
 """Exact, repeatable draws of ratings: a fixed number, or a fixed share of each rating quartile.
 
 A draw takes the rows with the smallest digests. Ranking them would push each stratum through one
-task, so the last digest to be drawn is searched for instead. The draw is then a plain condition on
+task, so the last ticket to be drawn is searched for instead. The draw is then a plain condition on
 each row, and the ratings are never shuffled.
 """
 
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
-from math import ceil
-from typing import NamedTuple
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import lottery
+from matinee.functions.literals import double_sql
 from matinee.operators.joins import spread
-from matinee.operators.ranking import exact_quantiles
+from matinee.operators.ranking import Distribution
 from matinee.sources.scratch import stage
 
 QUARTILES = (0.25, 0.5, 0.75)
-BITS_PER_PASS = 10
-MAX_FINALISTS = 20_000
+# A search pass counts the rows of a stratum in about this many ranges of tickets at most.
+MAX_RANGES = 10_000
+# It looks closely within this many standard deviations of where it expects the last ticket.
+SEARCH_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
@@ -43,99 +43,124 @@ class Draw:
         return ceil(Fraction(str(self.share)) * n_rows)
 
 
-class _Search(NamedTuple):
-    """The last drawn row is the ``rank``-th of the ``size`` rows whose tickets begin like this."""
-
-    leading_bits: int
-    rank: int
-    size: int
-
-
 def stage_with_tickets(ratings: DataFrame, *seeds: int) -> DataFrame:
-    """Hash every row once, so that the passes of later draws read only a few narrow columns."""
-    tickets = {f"ticket_{seed}": lottery.ticket(seed) for seed in seeds}
+    """Add the tickets that draws with these seeds need, hashing each row once for all passes."""
+    tickets = {_ticket_column(seed): lottery.ticket(seed) for seed in seeds}
     return stage(spread(ratings, "rating_id").withColumns(tickets))
 
 
-def _ticket(ratings: DataFrame, seed: int) -> Column:
-    stored = f"ticket_{seed}"
-    return F.col(stored) if stored in ratings.columns else lottery.ticket(seed)
-
+def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``stratum``, and ``held_out`` for exactly the draw's share of each, to rows with tickets.
 
-def rating_stratum(ratings: DataFrame) -> Column:
-    """A row's stratum: how many distinct quartiles above the lowest rating lie below its rating."""
-    quantiles = exact_quantiles(ratings, "rating", (0, *QUARTILES), "rating_id")
+    The strata are bounded by the distinct quartiles of the rating that exceed the lowest rating.
+    """
+    distribution = Distribution(ratings, "rating", "rating_id")
+    quantiles = distribution.quantiles((0, *QUARTILES))
     breaks = sorted({quartile for quartile in quantiles[1:] if quartile > quantiles[0]})
-    return sum(((F.col("rating") > value).cast("int") for value in breaks), F.lit(0))
-
-
-def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
-    """Add ``stratum``, and ``held_out`` for exactly the draw's share of each, rounded up."""
-    stratified = ratings.withColumn("stratum", rating_stratum(ratings))
-    held_out = _is_drawn(stratified, F.col("stratum"), draw.seed, draw.quota)
-    return stratified.withColumn("held_out", held_out)
+    strata = _Strata(breaks, distribution.counts_between(breaks))
+    held_out = _is_drawn(ratings, strata, draw.seed, draw.quota)
+    return ratings.withColumns({"stratum": strata.number(), "held_out": held_out})
 
 
 def exact_sample(ratings: DataFrame, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer. A smaller sample is part of a larger one."""
+    """Exactly ``size`` of the rows with tickets, or all. A smaller sample is part of a larger."""
     if size < 0:
         raise ValueError(f"A sample cannot have {size} rows.")
-    return ratings.where(_is_drawn(ratings, F.lit(0), seed, lambda n_rows: min(size, n_rows)))
+    everything = _Strata([], [ratings.count()])
+    return ratings.where(_is_drawn(ratings, everything, seed, lambda n_rows: min(size, n_rows)))
+
 
+def _ticket_column(seed: int) -> str:
+    return f"ticket_{seed}".replace("-", "minus_")
 
-def _is_drawn(ratings: DataFrame, stratum: Column, seed: int, quota: Callable[[int], int]) -> Column:
-    """True for the ``quota(n)`` rows with the smallest digests in each stratum of ``n`` rows."""
-    ticket, digest = _ticket(ratings, seed), lottery.digest(seed)
-    lots = ratings.select(stratum.alias("stratum"), ticket.alias("ticket"), digest.alias("digest"))
-    last_drawn = _find_last_drawn(lots, quota)
-    if not last_drawn:
-        return F.lit(False)
-    last_ticket = _by_stratum(stratum, {key: lot.ticket for key, lot in last_drawn.items()}, -1)
-    last_digest = _by_stratum(stratum, {key: lot.digest for key, lot in last_drawn.items()}, "")
-    return F.when(ticket == last_ticket, digest <= last_digest).otherwise(ticket < last_ticket)
 
+@dataclass(frozen=True)
+class _Strata:
+    """Ranges of the rating, numbered from 0, and their sizes. All but the last end at a break."""
+
+    breaks: Sequence[float]
+    sizes: Sequence[int]
 
-def _by_stratum(stratum: Column, values: dict, default) -> Column:
-    strata = range(len(QUARTILES) + 1)
-    return F.lit([values.get(number, default) for number in strata])[stratum]
+    def pick(self, expressions: dict[int, str], default: str) -> Column:
+        """The SQL expression that is given for the row's stratum."""
+        *lower, top = (expressions.get(number, default) for number in range(len(self.sizes)))
+        cases = [
+            f"WHEN rating <= {double_sql(end)} THEN {sql}" for end, sql in zip(self.breaks, lower)
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE {top} END" if cases else top)
 
+    def number(self) -> Column:
+        return self.pick({number: str(number) for number in range(len(self.sizes))}, "NULL")
 
-def _find_last_drawn(lots: DataFrame, quota: Callable[[int], int]) -> dict:
-    """The last drawn lot of each stratum that draws any.
 
-    Each pass counts the remaining lots by ten more bits of their tickets and keeps the one bucket
-    in which the quota runs out, until so few are left that they can be compared directly.
+@dataclass(frozen=True)
+class _Search:
+    """The last drawn row is the ``rank``-th of the ``size`` rows with tickets in ``low..high``."""
+
+    rank: int
+    size: int
+    low: int = 0
+    high: int = 2**lottery.TICKET_BITS - 1
+
+    @property
+    def is_settled(self) -> bool:
+        """Whether the draw ends with the last of these rows."""
+        return self.rank == self.size
+
+    def range_of(self, ticket: str) -> str:
+        """SQL that cuts ``low..high`` into ranges and numbers the one that has ``ticket``.
+
+        Tickets are evenly spread, so the ranges are fine near the expected place, and all before
+        and all after it is one range each. A wrong expectation only costs another pass.
+        """
+        spacing = (self.high - self.low + 1) / self.size
+        leeway = SEARCH_DEVIATIONS * sqrt(self.size) / 2
+        first = max(self.low + int((self.rank - leeway) * spacing), self.low)
+        last = min(self.low + int((self.rank + leeway) * spacing), self.high)
+        step = 1 if 2 * leeway <= MAX_RANGES else ceil((last - first + 1) / MAX_RANGES)
+        return f"""CASE WHEN {ticket} < {self.low} OR {ticket} > {self.high} THEN NULL
+                        WHEN {ticket} < {first} THEN -1 WHEN {ticket} > {last} THEN -2
+                        ELSE ({ticket} - {first}) DIV {step} END"""
+
+    def narrowed(self, ranges: Sequence[tuple[int, int, int]]) -> "_Search":
+        """The search within the range where the quota runs out, given each one's extremes and size."""
+        rank = self.rank
+        for low, high, size in ranges:
+            if rank <= size:
+                return _Search(rank, size, low, high)
+            rank -= size
+        raise RuntimeError("The ratings changed while rows were being drawn from them.")
+
+
+def _is_drawn(ratings: DataFrame, strata: _Strata, seed: int, quota: Callable[[int], int]) -> Column:
+    """True for the ``quota(n)`` rows with the smallest digests in each stratum of ``n`` rows.
+
+    The search takes one pass for millions of rows and two or three for trillions.
     """
-    searches: dict[int, _Search] = {}
-    open_bits = lottery.TICKET_BITS
-    remaining = lots
-    while open_bits:
-        open_bits = max(open_bits - BITS_PER_PASS, 0)
-        leading_bits = F.shiftright("ticket", open_bits)
-        counts = _collect_by_stratum(remaining.groupBy("stratum", leading_bits).count())
-        ranks = {
-            stratum: searches[stratum].rank if searches else quota(sum(row[2] for row in buckets))
-            for stratum, buckets in counts.items()
-        }
-        searches = {key: _narrow(counts[key], rank) for key, rank in ranks.items() if rank}
-        chosen = {stratum: search.leading_bits for stratum, search in searches.items()}
-        remaining = lots.where(leading_bits == _by_stratum(F.col("stratum"), chosen, -1))
-        if all(search.size <= MAX_FINALISTS for search in searches.values()):
-            break
-    finalists = _collect_by_stratum(remaining)
-    return {stratum: finalists[stratum][search.rank - 1] for stratum, search in searches.items()}
-
-
-def _narrow(buckets: list, rank: int) -> _Search:
-    """Move the search for the ``rank``-th lot into the bucket that holds it."""
-    ends = list(accumulate(size for _, _, size in buckets))
-    index = bisect_left(ends, rank)
-    _, leading_bits, size = buckets[index]
-    return _Search(leading_bits, rank - (ends[index] - size), size)
-
-
-def _collect_by_stratum(few_rows: DataFrame) -> dict[int, list]:
+    ticket, stratum = _ticket_column(seed), strata.number().alias("stratum")
+    searches = {key: _Search(quota(n), n) for key, n in enumerate(strata.sizes) if quota(n)}
+    while cuts := {
+        key: search.range_of(ticket)
+        for key, search in searches.items()
+        if not search.is_settled and search.low < search.high
+    }:
+        ranges = ratings.groupBy(stratum, strata.pick(cuts, "NULL").alias("range"))
+        found = _by_stratum(ranges.agg(F.min(ticket), F.max(ticket), F.count("*")).dropna().drop("range"))
+        searches |= {key: searches[key].narrowed(found[key]) for key in cuts}
+
+    drawn = {key: f"{ticket} <= {search.high}" for key, search in searches.items()}
+    # Where the quota runs out among rows with the same ticket, their whole digests decide.
+    if ties := {key: f"{ticket} = {s.high}" for key, s in searches.items() if not s.is_settled}:
+        tied = ratings.where(strata.pick(ties, "false"))
+        for key, lots in _by_stratum(tied.select(stratum, lottery.digest(seed), "rating_id")).items():
+            losers = ", ".join(str(rating_id) for _, rating_id in lots[searches[key].rank :])
+            drawn[key] += f" AND rating_id NOT IN ({losers})"
+    return strata.pick(drawn, "false")
+
+
+def _by_stratum(few_rows: DataFrame) -> dict[int, list[tuple]]:
+    """The rows, sorted, under the value of their first column."""
     by_stratum = defaultdict(list)
-    for row in sorted(few_rows.collect()):
-        by_stratum[row.stratum].append(row)
+    for stratum, *rest in sorted(few_rows.collect()):
+        by_stratum[stratum].append(tuple(rest))
     return by_stratum

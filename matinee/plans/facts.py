@@ -1,12 +1,10 @@
 """Jobs that enrich, store and check the rating history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matinee.operators import splits
 from matinee.operators.audit import audit
 from matinee.operators.facts import FACT_COLUMNS, PREVIEW_ROWS, enrich, preview
-from matinee.operators.joins import stack
 from matinee.operators.profile import describe_facts
 from matinee.sources.dataset import Dataset
 from matinee.sources.store import Bundle, Store
@@ -42,9 +40,9 @@ def snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     enriched = {name: enrich(rows, movies).select(FACT_COLUMNS) for name, rows in tables.items()}
     store.save_bundle(SNAPSHOT, Bundle(enriched, {}))
-    return stack(
-        describe_facts(rows).select(F.lit(name).alias("table_name"), "*").drop("n_untitled")
-        for name, rows in store.load_bundle(SNAPSHOT).tables.items()
+    return describe_facts(**store.load_bundle(SNAPSHOT).tables).select(
+        *("table_name", "n_rows", "n_users", "n_movies", "n_null_genres"),
+        *("title_chars", "rating_sum", "last_rated_at"),
     )
 
 

@@ -76,7 +76,7 @@ def load_or_build_facts(spark: SparkSession, data_dir: str, output_dir: str | No
     is_complete = space.store.has(RELEASE_FACTS)
     if not is_complete:
         build_release_facts(space)
-    return describe_facts(space.store.load(RELEASE_FACTS)).select(
+    return describe_facts(facts=space.store.load(RELEASE_FACTS)).select(
         F.lit("loaded" if is_complete else "built").alias("action"),
         F.col("n_rows").alias("n_ratings"),
         *("n_users", "n_movies", "n_untitled", "rating_sum"),

@@ -40,7 +40,7 @@ class Ledger:
         merge_every: int = MERGE_EVERY,
     ):
         self.name = name
-        self._store = store
+        self.store = store
         self._entries = f"{name}/entries"
         self._merged = f"{name}/merged"
         self._schema = schema
@@ -49,26 +49,26 @@ class Ledger:
 
     def next_number(self) -> int:
         """The number after that of the last complete entry; 0 for an empty ledger."""
-        return next((version.number + 1 for version in self._store.versions(self._entries)), 0)
+        return next((version.number + 1 for version in self.store.versions(self._entries)), 0)
 
     def post(self, number: int, build: Callable[[], DataFrame]) -> None:
         """Store ``build()`` as entry ``number``. Posting a number a second time changes nothing."""
         if number < self.next_number():
             return
-        self._store.save(self._entries, build(), number)
+        self.store.save(self._entries, build(), number)
         if self._merge and len(self._live_versions()) > self._merge_every:
-            self._store.save(self._merged, self.read(), number)
+            self.store.save(self._merged, self.read(), number)
 
     def _live_versions(self) -> list[Version]:
-        merged = next(self._store.versions(self._merged), None)
+        merged = next(self.store.versions(self._merged), None)
         covered = merged.number if merged else -1
-        later = takewhile(lambda entry: entry.number > covered, self._store.versions(self._entries))
+        later = takewhile(lambda entry: entry.number > covered, self.store.versions(self._entries))
         one_per_number = {entry.number: entry for entry in later}
         return [*filter(None, [merged]), *one_per_number.values()]
 
     def read(self) -> DataFrame:
         """The table as it stands. Later entries do not change the frame that is returned."""
-        spark = self._store.spark
+        spark = self.store.spark
         paths = [version.path for version in self._live_versions()]
         if not paths:
             return small_frame(spark, [], self._schema)

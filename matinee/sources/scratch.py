@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import OwnFolder
 
+# Column types that hold computed numbers, with the path from such a column to its Parquet leaf.
+COMPUTED_TYPES = {"double": "", "array<double>": ".list.element"}
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -61,5 +65,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now into a scratch table and read that, through ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    # Computed numbers rarely repeat, and trying a dictionary on them doubles the time to write.
+    no_dictionaries = {
+        f"parquet.enable.dictionary#{name}{COMPUTED_TYPES[kind]}": "false"
+        for name, kind in rows.dtypes
+        if kind in COMPUTED_TYPES
+    }
+    rows.write.options(**no_dictionaries, **NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -66,7 +66,8 @@ def error_path(
         F.expr(f"sqrt(abs(sum(if({rows}, {squared_error}, NULL))) / sum(if({rows}, n, NULL))) AS {name}")
         for name, rows in {"train_rmse": "NOT held", "test_rmse": "held"}.items()
     ]
-    by_pass = stack([*slot_history, user_changes]).groupBy("pass_no")
+    passes = train.sparkSession.range(1, n_passes + 1).selectExpr("int(id) AS pass_no")
+    by_pass = stack([*slot_history, user_changes, passes]).groupBy("pass_no")
     return by_pass.agg(*errors, F.max("change").alias("max_change"))
 
 

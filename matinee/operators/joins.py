@@ -61,6 +61,12 @@ def lookup(
     return salted.drop("_salt")
 
 
+def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in a table that has each at most once: a semi-join by :func:`lookup`."""
+    marked = table.select(*keys, F.lit(True).alias("_matches"))
+    return lookup(rows, marked, *keys).where("_matches").drop("_matches")
+
+
 def _frequent_keys(rows: DataFrame, keys: Sequence[str], how_many: int) -> list[int]:
     """Hashes of the most frequent keys. Any other key has at most about 1/how_many of the rows."""
     sampled = rows.select(*keys).sample(PROBE_FRACTION, seed=0)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import utc_date, whole_seconds_between
 from matinee.operators.facts import RATING_COLUMNS, enrich, usable_ratings
-from matinee.operators.merging import new_feed_rows
+from matinee.operators.merging import index_ids, without_known_ids
 from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import SCHEMAS
 from matinee.sources.ledger import Ledger, summed_by
 from matinee.sources.scratch import stage
 from matinee.sources.store import Store
-from matinee.streaming.runner import ALL_AVAILABLE, Pace, run_stream
+from matinee.streaming.runner import ALL_AVAILABLE, Pace, first_arrivals, run_stream
 
+HISTORY_IDS = "history_ids"
 FEED_FACTS = "feed_facts"
 CURRENT_RATINGS = "current_ratings"
 DAILY_ACTIVITY = "daily_activity"
@@ -28,12 +29,12 @@ def follow_new_ratings(
     space: Workspace, ledger: Ledger, entry_for: Callable[[DataFrame], DataFrame], pace: Pace
 ) -> None:
     """Post ``entry_for(rows)`` for each batch of feed rows that are neither copies nor in the history."""
-    history = space.data.table("ratings")
+    stored_ids = space.store.load_or_build(HISTORY_IDS, lambda: index_ids(space.data.table("ratings")))
 
     def take(batch: DataFrame, number: int) -> None:
-        ledger.post(number, lambda: entry_for(stage(new_feed_rows(history, batch))))
+        ledger.post(number, lambda: entry_for(stage(without_known_ids(batch, stored_ids))))
 
-    run_stream(_usable_feed(space, pace).dropDuplicates(["rating_id"]), space.store, ledger.name, take, pace)
+    run_stream(first_arrivals(_usable_feed(space, pace), "rating_id"), space.store, ledger.name, take, pace)
 
 
 def feed_facts(store: Store) -> Ledger:
@@ -54,7 +55,7 @@ def stream_rating_facts(
         columns = [*RATING_COLUMNS, "title", "genres", "year_diff", delay]
         facts.post(number, lambda: enrich(batch, movies).select(columns))
 
-    run_stream(_usable_feed(space, pace).dropDuplicates(["rating_id"]), space.store, FEED_FACTS, take, pace)
+    run_stream(first_arrivals(_usable_feed(space, pace), "rating_id"), space.store, FEED_FACTS, take, pace)
     return facts.read()
 
 
@@ -109,15 +110,11 @@ def stream_daily_activity(
     """
     space = Workspace(spark, data_dir, output_dir)
     totals = _daily_totals(space.store)
-    first_sightings = (
-        _usable_feed(space, pace)
-        .select(
-            utc_date("rated_at").alias("day"),
-            F.expr("stack(3, 'rating', rating_id, 'user', user_id, 'movie', movie_id) AS (kind, id)"),
-            "rating",
-            (utc_date("received_at") > utc_date("rated_at")).alias("is_late"),
-        )
-        .dropDuplicates(["day", "kind", "id"])
+    sightings = _usable_feed(space, pace).select(
+        utc_date("rated_at").alias("day"),
+        F.expr("stack(3, 'rating', rating_id, 'user', user_id, 'movie', movie_id) AS (kind, id)"),
+        "rating",
+        (utc_date("received_at") > utc_date("rated_at")).alias("is_late"),
     )
 
     def take(batch: DataFrame, number: int) -> None:
@@ -130,5 +127,5 @@ def stream_daily_activity(
         )
         totals.post(number, lambda: increments)
 
-    run_stream(first_sightings, space.store, DAILY_ACTIVITY, take, pace)
+    run_stream(first_arrivals(sightings, "day", "kind", "id"), space.store, DAILY_ACTIVITY, take, pace)
     return daily_activity(space.store)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.sources.scratch import scratch_scope, stage
 from matinee.sources.store import Store
@@ -23,6 +24,18 @@ class Pace(NamedTuple):
 ALL_AVAILABLE = Pace()
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Let each key through once, with any one of its rows, in the batch that first has it.
+
+    ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation combines
+    them beforehand. The current time is that of the batch, also when the batch is repeated.
+    """
+    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return seen.agg(is_new.alias("is_new"), *values).where("is_new").select(stream.columns)
+
+
 def run_stream(
     stream: DataFrame, store: Store, name: str, take: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
@@ -41,6 +54,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(take_staged)
+        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/{name}/progress")
         .trigger(**trigger)
         .start()

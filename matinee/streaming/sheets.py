@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import newcomers
-from matinee.operators.joins import lookup, stack
+from matinee.operators.joins import keep_matching, lookup, stack
 from matinee.operators.newcomers import CURRENT_YEAR
 from matinee.operators.profile import LIST_LENGTH
 from matinee.plans.workspace import Workspace
@@ -38,7 +38,7 @@ def _rows_of(sheets: DataFrame, all_rows: DataFrame) -> DataFrame:
     """All rows of the given sheets. Their range of ids lets the scan skip the files of older ones."""
     first, last = sheets.agg(F.min("sheet_id"), F.max("sheet_id")).first()
     nearby = all_rows.where(F.col("sheet_id").between(first, last))
-    return lookup(nearby, sheets.withColumn("wanted", F.lit(True)), "sheet_id").where("wanted").drop("wanted")
+    return keep_matching(nearby, sheets, "sheet_id")
 
 
 def stream_sheet_recommendations(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import double_sql
 from matinee.operators.facts import with_age
-from matinee.operators.joins import left_join, lookup, spread, stack
+from matinee.operators.joins import gather, left_join, lookup, stack
 from matinee.operators.model import (
     MOVIE_TERMS,
     STANDING_PENALTIES,
@@ -104,7 +104,7 @@ class _Backfitter:
 
     def __init__(self, rows: DataFrame, traits: DataFrame, penalties: Penalties):
         self._penalties = Penalties(*penalties)._asdict()
-        self._rows = stage(spread(rows, "user_id"))
+        self._rows = stage(gather(rows, "user_id"))
         trained = self._rows.where("NOT held")
         self._n, self._mean = trained.agg(F.count("*"), F.avg("rating")).first()
         self._centred = f"rating - {double_sql(self._mean)}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import distance, mean_vector
 from matinee.operators import kernels
-from matinee.operators.joins import shuffle_partitions
 from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 
 MAX_ITERATIONS = 30
+VECTORS_PER_TASK = 20_000
+MAX_TASKS = 20_000
 
 
 class _Cluster(NamedTuple):
@@ -81,10 +83,11 @@ def _k_means(
     vectors: DataFrame, key: str, length: int, k: int, seed: int
 ) -> tuple[DataFrame, list[_Cluster]]:
     """The rows with their ``group``, and exactly ``k`` groups unless there are fewer distinct vectors."""
-    if vectors.isEmpty():
+    n_vectors = vectors.count()
+    if not n_vectors:
         return vectors.withColumn("group", F.lit(0)), []
-    # The seeding depends on the order of the rows, so that order is fixed first.
-    in_order = vectors.repartition(shuffle_partitions(vectors.sparkSession), key).sortWithinPartitions(key)
+    # The seeding depends on the order of the rows, so that order is fixed first, whatever the cluster.
+    in_order = vectors.repartition(min(ceil(n_vectors / VECTORS_PER_TASK), MAX_TASKS), key).sortWithinPartitions(key)
     features = in_order.select(array_to_vector("factors").alias("features"))
     centres = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(features).clusterCenters()
     while True:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matinee.functions.stars import clamp
 from matinee.functions.vectors import dot
 from matinee.operators import kernels
-from matinee.operators.joins import lookup, spread, stack
+from matinee.operators.joins import gather, lookup, stack
 from matinee.operators.model import RatingModel
 from matinee.sources.scratch import stage
 from matinee.sources.store import Bundle
@@ -54,12 +54,10 @@ class Taste:
         return paired.select(*rows.columns, affinity.alias("affinity"))
 
     def predict(self, model: RatingModel, rows: DataFrame) -> DataFrame:
-        """Add the additive ``base_pred``, and ``pred`` with taste on top; both are clamped."""
+        """Add the effects, the additive ``base_pred``, and ``pred`` with taste on top; both are clamped."""
         scored = model.with_effects(self.with_affinity(rows, self.users, "user_id"))
-        return scored.select(
-            *rows.columns,
-            clamp(model.score()).alias("base_pred"),
-            clamp(model.score() + F.col("affinity")).alias("pred"),
+        return scored.withColumns(
+            {"base_pred": clamp(model.score()), "pred": clamp(model.score() + F.col("affinity"))}
         )
 
     def fold_in(self, residuals: DataFrame, owner_key: str) -> DataFrame:
@@ -85,8 +83,9 @@ class Taste:
 
 def residuals_of(model: RatingModel, ratings: DataFrame) -> DataFrame:
     """What the additive model leaves of each rating, staged for the many passes of a factorization."""
-    scored = model.with_effects(spread(ratings, "user_id"))
-    return stage(scored.select("user_id", "movie_id", (F.col("rating") - model.score()).alias("residual")))
+    residual = (F.col("rating") - model.score()).alias("residual")
+    residuals = model.with_effects(ratings).select("user_id", "movie_id", residual)
+    return stage(gather(residuals, "user_id", probe=ratings))
 
 
 def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) -> Taste:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
@@ -22,6 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def busy_partitions(rows: DataFrame) -> int:
+    """How many partitions to ask for when each row is much work: the session's, unless they would be tiny."""
+    spark = rows.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // MIN_TASK_BYTES)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def is_broadcast_sized(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
@@ -49,16 +56,9 @@ def lookup(
     """
     if is_broadcast_sized(table):
         return left_join(rows, table, *keys)
-    n_salts = shuffle_partitions(rows.sparkSession)
-    hot_keys = _frequent_keys(rows if probe is None else probe, keys, min(2 * n_salts, MAX_HOT_KEYS))
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    salted = left_join(
-        rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), *keys, "_salt"
-    )
-    return salted.drop("_salt")
+    n_salts = _salts_per_key(rows if probe is None else probe, keys)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return left_join(_salted(rows, n_salts), copies, *keys, "_salt").drop("_salt")
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -67,11 +67,30 @@ def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, marked, *keys).where("_matches").drop("_matches")
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str], how_many: int) -> list[int]:
-    """Hashes of the most frequent keys. Any other key has at most about 1/how_many of the rows."""
-    sampled = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = sampled.groupBy(F.xxhash64(*keys).alias("key")).count().where("count > 1")
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(how_many)]
+def gather(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows together, except for the most frequent keys, whose rows stay spread out.
+
+    Staged like this, rows that are aggregated by ``key`` many times hardly need to be shuffled again.
+    """
+    salted = _salted(rows, _salts_per_key(rows if probe is None else probe, [key]))
+    return salted.repartition(busy_partitions(rows if probe is None else probe), key, "_salt").drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many partitions a row's key is dealt out: all for a frequent key, else one.
+
+    With the ``k`` most frequent keys dealt out, any other has at most about one ``k``-th of the rows.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    fingerprint = F.xxhash64(*keys)
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(fingerprint.alias("key")).count()
+    frequent = counts.where("count > 1").orderBy(F.desc("count"), "key").take(min(2 * partitions, MAX_HOT_KEYS))
+    return F.when(fingerprint.isin([row.key for row in frequent]), partitions).otherwise(1)
+
+
+def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """Add ``_salt``. Unlike a random number, the partition's is the same when a lost task runs again."""
+    return rows.withColumn("_salt", F.spark_partition_id() % n_salts)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

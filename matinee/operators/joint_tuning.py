@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matinee.functions.literals import double_sql
 from matinee.operators import kernels
 from matinee.operators.facts import with_traits
-from matinee.operators.joins import left_join, lookup, shuffle_partitions, stack
+from matinee.operators.joins import busy_partitions, left_join, lookup, stack
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties, fit
 from matinee.operators.tuning import Grids, complete_grids
 from matinee.sources.scratch import stage
@@ -104,7 +104,7 @@ class ErrorSurface:
             return kernels.cell_totals_after_users(rows, cut_users, pairs)
 
         def by_block(rows: DataFrame):
-            return rows.repartition(shuffle_partitions(rows.sparkSession), "block").groupBy("block")
+            return rows.repartition(busy_partitions(self._rows), "block").groupBy("block")
 
         blocks = by_block(self._rows).cogroup(by_block(self._cut_user_effects(pairs)))
         sums = [
@@ -139,7 +139,7 @@ def _deal_into_blocks(
     rows = stack([train.withColumn("held", F.lit(False)), test.withColumn("held", F.lit(True))])
     n_pieces = F.ceil(F.count("*") / ROWS_PER_PIECE).alias("n_pieces")
     cut_users = stage(rows.groupBy("user_id").agg(n_pieces).where("n_pieces > 1"))
-    n_blocks = max(ceil(model.n / ROWS_PER_BLOCK), 2 * shuffle_partitions(train.sparkSession))
+    n_blocks = max(ceil(model.n / ROWS_PER_BLOCK), 2 * busy_partitions(train))
     rows = stage(
         lookup(with_traits(rows, movies), cut_users, "user_id", probe=rows).selectExpr(
             f"pmod(hash(user_id, pmod(hash(rating_id), n_pieces)), {n_blocks}) AS block",

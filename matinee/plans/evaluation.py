@@ -115,6 +115,20 @@ def error_by_genre(
     return evaluation.errors_by(predictions, ["genres"], rmse(F.col("mean")).alias("rmse_mean_only"))
 
 
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES
+) -> DataFrame:
+    """Whether predictions mean what they say: the validation ratings behind each predicted half star."""
+    return evaluation.calibration(validation_predictions(Dataset(spark, data_dir), penalties))
+
+
+def term_significance(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
+    """Whether each term's gain on the test ratings is larger than chance would make it."""
+    data = Dataset(spark, data_dir)
+    parts = modelling_splits(data)
+    return evaluation.term_gains(fit(parts.train, data.traits(), penalties), parts.test)
+
+
 def cross_validate_model(
     spark: SparkSession,
     data_dir: str,

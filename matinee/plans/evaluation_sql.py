@@ -148,6 +148,34 @@ ERROR_BY_GENRE = statement(
     f"SELECT genres, {_ERRORS}, {rmse('mu')} AS rmse_mean_only FROM model WHERE NOT learns GROUP BY genres",
 )
 
+PREDICTION_CALIBRATION = statement(
+    FACTS,
+    HOLDOUT,
+    _STANDING_FIT,
+    """
+SELECT predicted_stars, count(*) AS n, avg(pred) AS mean_pred, avg(rating) AS mean_rating,
+       count(*) FILTER (rating = predicted_stars) / count(*) AS exact_share
+FROM (SELECT *, round_even(pred * 2, 0) / 2 AS predicted_stars FROM model WHERE NOT learns)
+GROUP BY predicted_stars""",
+)
+
+TERM_SIGNIFICANCE = statement(
+    FACTS,
+    SPLITS,
+    fitted("model", learning("train", "test")),
+    " UNION ALL ".join(
+        f"""
+SELECT '{term}' AS term, count(*) AS n_users, min(overall) AS mse_gain,
+       sqrt(sum(pow(gain - n * overall, 2)) * n_users / nullif(n_users - 1, 0)) / sum(n) AS std_error,
+       mse_gain / nullif(std_error, 0) AS z_score
+FROM (SELECT *, sum(gain) OVER () / sum(n) OVER () AS overall
+      FROM (SELECT count(*) AS n,
+                   sum(pow(rating - ({_first_terms(i)}), 2) - pow(rating - ({_first_terms(i + 1)}), 2)) AS gain
+            FROM model WHERE NOT learns GROUP BY user_id))"""
+        for i, term in enumerate(TERM_KEYS)
+    ),
+)
+
 _COVERED = "NOT learns AND movie_n > 0 AND user_n > 0"
 
 CROSS_VALIDATE_MODEL = statement(

@@ -1,5 +1,7 @@
 """Learned taste: its accuracy on held-out ratings, and everything computed from the vectors."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -42,8 +44,37 @@ def test_vectors_explain_a_good_part_of_the_residuals(learned, facts):
     assert brute_force.rmse(with_taste, facts) < 0.9 * brute_force.rmse(additive, facts)
 
 
-def test_taste_lowers_the_error_on_held_out_ratings(spark, odd_dir):
-    rows = records(taste.factorization_predictions(spark, odd_dir))
+@pytest.fixture(scope="module")
+def predictions(spark, odd_dir):
+    return records(taste.factorization_predictions(spark, odd_dir))
+
+
+def test_taste_orders_held_out_ratings_best(spark, odd_dir, predictions):
+    popularity = Counter(row["movie_id"] for row in brute_force.rows_of("train", odd_dir))
+    by_id = {row["rating_id"]: row for row in predictions}
+    scores = {
+        "popularity": lambda row: popularity[row["movie_id"]],
+        "additive": lambda row: by_id[row["rating_id"]]["base_pred"],
+        "taste": lambda row: by_id[row["rating_id"]]["pred"],
+    }
+
+    def stars(row: dict) -> float:
+        return min(max(row["rating"], 0.5), 5)
+
+    def dcg(rows: list[dict], score) -> float:
+        ordered = sorted(rows, key=lambda row: (-score(row), row["rating_id"]))
+        return sum(stars(row) / np.log2(place + 1) for place, row in enumerate(ordered[:10], start=1))
+
+    by_user = brute_force.grouped(brute_force.rows_of("test", odd_dir), "user_id")
+    users = [rows for rows in by_user.values() if len(rows) > 1]
+    ndcg = {name: np.mean([dcg(rows, score) / dcg(rows, stars) for rows in users]) for name, score in scores.items()}
+    expected = [{"method": name, "n_users": len(users), "ndcg": value} for name, value in ndcg.items()]
+    assert_same_rows(taste.ranking_accuracy(spark, odd_dir), expected)
+    assert ndcg["taste"] > ndcg["additive"] > ndcg["popularity"]
+
+
+def test_taste_lowers_the_error_on_held_out_ratings(odd_dir, predictions):
+    rows = predictions
     additive = brute_force.fit(brute_force.rows_of("train", odd_dir))
     expected = {row["rating_id"]: min(max(additive(row), 0.5), 5) for row in brute_force.rows_of("test", odd_dir)}
     assert {row["rating_id"]: row["base_pred"] for row in rows} == pytest.approx(expected)
@@ -112,7 +143,8 @@ def test_sheets_of_opposite_taste_get_different_lists(spark, learned, tmp_path):
         for row_no, movie in enumerate([*movies, None, -1], start=1)
     ]
     data_dir = write_tables(tmp_path, rating_sheets=sheets)
-    lists = brute_force.grouped(records(taste.personalized_sheet_recommendations(spark, data_dir, output_dir)), "sheet_id")
+    found = taste.personalized_sheet_recommendations(spark, data_dir, output_dir)
+    lists = brute_force.grouped(records(found), "sheet_id")
 
     assert all(sorted(row["rank"] for row in rows) == list(range(1, 11)) for rows in lists.values())
     assert not any(row["movie_id"] in rated for row in [*lists[1], *lists[2]])

@@ -19,6 +19,7 @@ from matinee.operators.model import (
     RatingModel,
     join_ages,
     mark_held_out,
+    shrunk_sql,
 )
 from matinee.sources.scratch import stage
 
@@ -114,7 +115,7 @@ class _Backfitter:
         self.first_slots = stage(slots.withColumns(dict.fromkeys(zeros, F.lit(0.0))))
 
     def _shrunk(self, total: str, n: str, term: str) -> str:
-        return f"coalesce(try_divide({total}, {n} + {double_sql(self._penalties[term])}), 0)"
+        return shrunk_sql(total, n, self._penalties[term])
 
     def refit_users(self, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The user effects given the staged slots' effects, and the slots with what those leave."""

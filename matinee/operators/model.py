@@ -124,6 +124,11 @@ class RatingModel:
         return cls(effects=bundle.tables, **bundle.values)
 
 
+def shrunk_sql(total: str, n: str, penalty: float) -> str:
+    """SQL for the effect of a key whose ``n`` rows have residuals that sum to ``total``; 0 without rows."""
+    return f"coalesce(try_divide({total}, {n} + {double_sql(penalty)}), 0)"
+
+
 def join_ages(rows: DataFrame, by_age: DataFrame) -> DataFrame:
     """Join a table with one row per ``year_diff``.
 
@@ -214,7 +219,7 @@ def _less(totals: DataFrame, effect: str) -> DataFrame:
 
 
 def _with_effect(totals: DataFrame, penalty: float) -> DataFrame:
-    return totals.withColumn("effect", F.expr(f"try_divide(total, n + {double_sql(penalty)})"))
+    return totals.withColumn("effect", F.expr(shrunk_sql("total", "n", penalty)))
 
 
 def _add_term(model: RatingModel, term: str, totals: DataFrame, choose: PenaltyChooser) -> RatingModel:

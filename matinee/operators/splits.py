@@ -40,7 +40,7 @@ class Division:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Ratings to develop the model on, and ratings to judge it by at the very end."""
+    """Ratings to develop the model on, and ratings to measure it on at the very end."""
 
     dev: DataFrame
     validation: DataFrame
@@ -54,6 +54,10 @@ class Splits(Holdout):
     test: DataFrame
     discarded: DataFrame
 
+    def kept(self) -> dict[str, DataFrame]:
+        """The four parts that are worth storing, by name."""
+        return {"dev": self.dev, "validation": self.validation, "train": self.train, "test": self.test}
+
 
 def divide(ratings: DataFrame, draw: Draw) -> Division:
     """Draw a share of each rating quartile, and find the drawn rows that the rest cannot predict."""

@@ -90,13 +90,12 @@ def rating_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table behind every chart, from the development ratings only, and list their numbers."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    dev = splits.hold_out(data.ratings().drop("rated_at")).dev
-    store.save_bundle(EXPLORATION, Bundle(_chart_tables(dev, data.traits()), {}))
-    return _as_sections(store.load_bundle(EXPLORATION).tables)
+    return _as_sections(store.build_bundle(EXPLORATION, lambda: Bundle(_chart_tables(data), {})).tables)
 
 
-def _chart_tables(ratings: DataFrame, traits: DataFrame) -> dict[str, DataFrame]:
-    """All charts from two passes over the ratings: one by user, one by movie and year."""
+def _chart_tables(data: Dataset) -> dict[str, DataFrame]:
+    """All charts from two passes over the development ratings: one by user, one by movie and year."""
+    ratings, traits = splits.hold_out(data.ratings().drop("rated_at")).dev, data.traits()
     by_year = stage(rating_totals(ratings, "movie_id", "rating_year"))
     by_user = stage(rating_totals(ratings, "user_id"))
     by_movie = profile.roll_up(by_year, "movie_id")

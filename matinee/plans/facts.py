@@ -27,25 +27,19 @@ def preview_facts(spark: SparkSession, data_dir: str, *, n_rows: int = PREVIEW_R
 
 def snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the enriched ratings, their preview and the four splits, and describe them as loaded."""
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    ratings, movies = data.ratings(), data.table("movies")
-    parts = splits.split(ratings)
-    tables = {
-        "facts": ratings,
-        "preview": preview(ratings),
-        "dev": parts.dev,
-        "validation": parts.validation,
-        "train": parts.train,
-        "test": parts.test,
-    }
-    enriched = {name: enrich(rows, movies).select(FACT_COLUMNS) for name, rows in tables.items()}
-    store.save_bundle(SNAPSHOT, Bundle(enriched, {}))
-    return describe_facts(**store.load_bundle(SNAPSHOT).tables).select(
-        *("table_name", "n_rows", "n_users", "n_movies", "n_null_genres"),
-        *("title_chars", "rating_sum", "last_rated_at"),
+    snapshot = Store(spark, output_dir).build_bundle(SNAPSHOT, lambda: _snapshot(Dataset(spark, data_dir)))
+    return describe_facts(**snapshot.tables).select(
+        "table_name", "n_rows", "n_users", "n_movies", "n_null_genres", "title_chars", "rating_sum", "last_rated_at"
     )
 
 
+def _snapshot(data: Dataset) -> Bundle:
+    """The ratings are split while they are narrow, and each part gets its titles as it is written."""
+    ratings, movies = data.ratings(), data.table("movies")
+    tables = {"facts": ratings, "preview": preview(ratings), **splits.split(ratings).kept()}
+    return Bundle({name: enrich(rows, movies).select(FACT_COLUMNS) for name, rows in tables.items()}, {})
+
+
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored ratings that break each of the model's assumptions."""
     data = Dataset(spark, data_dir)

@@ -15,7 +15,7 @@ from matinee.operators.solo_refit import score_each_alone
 from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import Dataset
 from matinee.sources.raw_files import write_sheet
-from matinee.sources.scratch import stage
+from matinee.sources.scratch import stage, stage_result
 from matinee.sources.store import Store
 
 BLANK_SHEET = "blank_sheet"
@@ -148,9 +148,9 @@ def recommend_each_sheet_alone(
 ) -> DataFrame:
     """Recommend to all new users at once, each as if theirs were the only sheet in the refit."""
     data = Dataset(spark, data_dir)
-    ratings, sheets = data.ratings(), newcomers.dated_sheets(data.table("rating_sheets"), year)
-    scored = score_each_alone(fit(ratings, data.traits(), penalties), ratings, sheets)
-    return newcomers.best_per_sheet(stage(scored.select("sheet_id", "row_no", "movie_id", "rating", "pred")), n)
+    ratings, sheets = data.ratings(), newcomers.dated_sheets(data.table("rating_sheets").drop("title"), year)
+    scored = stage_result(spark, lambda: score_each_alone(fit(ratings, data.traits(), penalties), ratings, sheets))
+    return newcomers.best_per_sheet(scored, n).select("sheet_id", "row_no", "movie_id", "rating", "pred", "rank")
 
 
 def score_sheets_without_refit(

@@ -35,10 +35,13 @@ def holdout_split(
     seed: int = VALIDATION_DRAW.seed,
 ) -> DataFrame:
     """Set ratings aside for final validation, all of whose users and movies the rest knows."""
-    store, draw = Store(spark, output_dir), Draw(share, seed)
-    parts = splits.hold_out(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), draw)
-    store.save_bundle(HOLDOUT, Bundle({"dev": parts.dev, "validation": parts.validation}, asdict(draw)))
-    return splits.label_splits(**store.load_bundle(HOLDOUT).tables)
+    draw = Draw(share, seed)
+
+    def build() -> Bundle:
+        parts = splits.hold_out(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), draw)
+        return Bundle({"dev": parts.dev, "validation": parts.validation}, asdict(draw))
+
+    return splits.label_splits(**Store(spark, output_dir).build_bundle(HOLDOUT, build).tables)
 
 
 def train_test_split(

@@ -40,9 +40,9 @@ class Workspace:
 
     def fit_model(self, penalties: Penalties = STANDING_PENALTIES) -> RatingModel:
         """Fit the model on the current ratings, store it, and return it as loaded from storage."""
-        model = fit(self.current_ratings(), self.data.traits(), penalties)
-        self.store.save_bundle(MODEL, model.to_bundle())
-        return self.model()
+        ratings, traits = self.current_ratings(), self.data.traits()
+        stored = self.store.build_bundle(MODEL, lambda: fit(ratings, traits, penalties).to_bundle())
+        return RatingModel.from_bundle(stored)
 
     def model(self) -> RatingModel:
         """The stored model. If there is none yet, it is fitted with the standing penalties."""
@@ -52,9 +52,9 @@ class Workspace:
 
     def learn_taste(self, settings: TasteSettings = DEFAULT_TASTE) -> Taste:
         """Learn vectors from what the stored model leaves unexplained, and store them."""
-        taste = factorize(residuals_of(self.model(), self.current_ratings()), settings)
-        self.store.save_bundle(TASTE, taste.to_bundle())
-        return self.taste()
+        model, ratings = self.model(), self.current_ratings()
+        stored = self.store.build_bundle(TASTE, lambda: factorize(residuals_of(model, ratings), settings).to_bundle())
+        return Taste.from_bundle(stored)
 
     def taste(self) -> Taste:
         """The stored taste vectors. If there are none yet, they are learned first."""

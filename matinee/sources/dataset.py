@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.facts import movie_traits, usable_ratings
 from matinee.sources import files
-from matinee.sources.raw_files import read_lines, read_numbered_lines, read_sheet_files
+from matinee.sources.raw_files import CSV_DIALECT, LINE, read_lines, read_numbered_lines, read_sheet_files
 
 PARQUET = ".parquet"
 SCHEMAS = {
@@ -67,12 +67,21 @@ class Dataset:
         return read_lines(self.spark, path, line_end)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """One input table as a stream, which picks up the Parquet files that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """One input table as a stream, which picks up the files that are added to it.
+
+        Streamed text files have no ``line_no``, and streamed CSV files must number their own sheets.
+        """
+        path = self._location(name)
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream needs a folder or a pattern; the braces make a single file a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}{PARQUET}}}")
+        if path.endswith(PARQUET):
+            # A stream needs a folder or a pattern; the braces make a single file a pattern.
+            folder, _, file = path.rpartition("/")
+            return reader.schema(SCHEMAS[name]).parquet(f"{folder}/{{{file}}}")
+        if name == "rating_sheets":
+            return reader.schema(SCHEMAS[name]).options(**CSV_DIALECT).csv(path)
+        return reader.schema(LINE).text(path).selectExpr("bigint(NULL) AS line_no", "line")
 
     def ratings(self) -> DataFrame:
         """The stored ratings that have a finite value, with their ``rating_year``."""

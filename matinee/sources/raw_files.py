@@ -10,17 +10,19 @@ from matinee.sources.store import marking_writer
 # CSV as spreadsheet programs write it: quotes are doubled, and spaces belong to the cell.
 CSV_DIALECT = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+LINE = "line string"
 SHEET_CELLS = "movie_id long, title string, rating string"
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Each ``line`` of the UTF-8 text files at ``path``. By default any usual line end counts."""
-    return spark.read.schema("line string").text(path, lineSep=line_end)
+    return spark.read.schema(LINE).text(path, lineSep=line_end)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +37,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     The files either all begin with the columns ``sheet_id`` and ``row_no``, or each is one filled-in
     copy of the blank sheet. Those are numbered from 1 in order of file name.
     """
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema="false")
+    reader = spark.read.options(**CSV_DIALECT)
     if "sheet_id" in reader.csv(path).columns:
         return reader.schema(f"sheet_id long, row_no long, {SHEET_CELLS}").csv(path)
     rows = _with_positions(reader.schema(SHEET_CELLS).csv(path))
@@ -53,14 +55,11 @@ def _with_positions(scan: DataFrame) -> DataFrame:
     """Add ``file_no``, ``position_in_file`` and overall ``position``, all from 1, to a file scan.
 
     A task reads each piece of a file in order, so only the pieces' row counts have to be added up:
-    the windows see one row per piece, and the rows themselves are never sorted.
+    the windows see one row per piece, and the rows themselves are never sorted. The scan is staged,
+    because a second one might cut the files differently once executors have come or gone.
     """
-    rows = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS serial",
-    )
+    places = ["_metadata.file_path AS file", "_metadata.file_block_start AS piece"]
+    rows = stage(scan.selectExpr("*", *places, "monotonically_increasing_id() AS serial"))
     overall = Window.orderBy("file", "piece")
     in_file = Window.partitionBy("file").orderBy("piece")
     pieces = (

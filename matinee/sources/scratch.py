@@ -5,7 +5,7 @@ checkpoint it can be read column by column, and Spark knows its size when it pla
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import OwnFolder
 
-# Column types that hold computed numbers, with the path from such a column to its Parquet leaf.
-COMPUTED_TYPES = {"double": "", "array<double>": ".list.element"}
-NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Ids and computed numbers rarely repeat, and trying a dictionary on them only slows the write.
+DICTIONARY = "parquet.enable.dictionary"
+REPETITIVE_TYPES = ("string", "int")
+WRITE_OPTIONS = {DICTIONARY: "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
@@ -64,12 +65,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now into a scratch table and read that, through ``spark`` if given."""
     spark = spark or rows.sparkSession
+    return _write_and_read(spark, rows, scratch_path(spark))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free all that it staged on the way there."""
     path = scratch_path(spark)
-    # Computed numbers rarely repeat, and trying a dictionary on them doubles the time to write.
-    no_dictionaries = {
-        f"parquet.enable.dictionary#{name}{COMPUTED_TYPES[kind]}": "false"
-        for name, kind in rows.dtypes
-        if kind in COMPUTED_TYPES
-    }
-    rows.write.options(**no_dictionaries, **NO_MARKER).parquet(path)
+    with scratch_scope(spark):
+        return _write_and_read(spark, build(), path)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    dictionaries = {f"{DICTIONARY}#{name}": "true" for name, kind in rows.dtypes if kind in REPETITIVE_TYPES}
+    rows.write.options(**WRITE_OPTIONS, **dictionaries).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from matinee.session import map_concurrently
 from matinee.sources import files
-from matinee.sources.scratch import scratch_path
+from matinee.sources.scratch import scratch_path, scratch_scope
 
 COMPLETE_MARKER = "_SUCCESS"
 BUNDLE_MANIFEST = "manifest.json"
@@ -96,7 +96,10 @@ class Store:
 
     def load_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a table, calling ``build`` and saving its result first if none is complete."""
-        return self.load(name) if self.has(name) else self.save(name, build())
+        if self.has(name):
+            return self.load(name)
+        with scratch_scope(self.spark):
+            return self.save(name, build())
 
     def save_bundle(self, name: str, bundle: Bundle) -> None:
         """Write a new version of a bundle. Readers see all of it or none."""
@@ -117,8 +120,12 @@ class Store:
         }
         return Bundle(tables, manifest["values"])
 
-    def load_or_build_bundle(self, name: str, build: Callable[[], Bundle]) -> Bundle:
-        """Read a bundle, calling ``build`` and saving its result first if none is complete."""
-        if not self.has(name):
+    def build_bundle(self, name: str, build: Callable[[], Bundle]) -> Bundle:
+        """Save what ``build`` returns, free the scratch space it took, and read the bundle back."""
+        with scratch_scope(self.spark):
             self.save_bundle(name, build())
         return self.load_bundle(name)
+
+    def load_or_build_bundle(self, name: str, build: Callable[[], Bundle]) -> Bundle:
+        """Read a bundle, building it first if none is complete."""
+        return self.load_bundle(name) if self.has(name) else self.build_bundle(name, build)

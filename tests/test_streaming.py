@@ -78,3 +78,20 @@ def test_a_list_disappears_once_its_last_movie_is_rated(spark, tmp_path):
     assert sheets.stream_sheet_recommendations(spark, data_dir, tmp_path / "out").count() == 2
     write_table(data_dir, "rating_sheets", [(1, 2, 10, "A again", "5")])
     assert tuples(sheets.stream_sheet_recommendations(spark, data_dir, tmp_path / "out")) == [(2, 10, 4.0, 1)]
+
+
+def test_text_files_can_be_streamed_as_they_are_delivered(spark, tmp_path):
+    (tmp_path / "rating_lines").mkdir()
+    # The second file has a line that is corrupted on purpose.
+    for name, text in {"monday": "1::2::4.5::946684800\n", "tuesday": "1::3::3::946684801\n1::3\n"}.items():
+        (tmp_path / "rating_lines" / name).write_text(text)
+        counts = tuples(lines.stream_ingest_lines(spark, tmp_path, tmp_path / "out"))
+    assert counts == [("accepted", 2000, 2, 7.5), ("fields", None, 1, None)]
+
+
+def test_csv_sheets_can_be_streamed_as_they_are_delivered(spark, tmp_path):
+    write_table(tmp_path, "ratings", [(1, 1, 10, 4.0, None)])
+    write_table(tmp_path, "movies", [])
+    (tmp_path / "rating_sheets").mkdir()
+    (tmp_path / "rating_sheets" / "new.csv").write_text("sheet_id,row_no,movie_id,title,rating\n5,1,10,A,\n")
+    assert tuples(sheets.stream_sheet_recommendations(spark, tmp_path)) == [(5, 10, 4.0, 1)]

@@ -43,7 +43,7 @@ def _rows_sharing(ratings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows whose keys occur more than once, each with the ``first_id`` among those rows."""
     groups = ratings.groupBy(*keys).agg(F.min("rating_id").alias("first_id"), F.count("*").alias("n"))
     repeated = stage(groups.where("n > 1").drop("n"))
-    return lookup(ratings, repeated, *keys).where("first_id IS NOT NULL")
+    return lookup(ratings, repeated, *keys, null_safe=True).where("first_id IS NOT NULL")
 
 
 def _count_problems(rows: DataFrame, problems: dict) -> DataFrame:

@@ -95,9 +95,7 @@ def converge(
         gap = checked.selectExpr(f"max(greatest(change, {gaps}))").first()[0] or 0.0
         if gap < tolerance:
             return fitter.model(slots, users)
-    raise NotConvergedError(
-        f"After {max_passes} passes an effect is still off by {gap:.3g}; {tolerance} is allowed."
-    )
+    raise NotConvergedError(f"After {max_passes} passes an effect is still off by {gap:.3g}; {tolerance} is allowed.")
 
 
 class _Backfitter:
@@ -123,13 +121,13 @@ class _Backfitter:
         offsets = slots.where("NOT held").selectExpr("movie_id", "rating_year", f"{OFFSET} AS offset")
         effect = self._shrunk(f"sum({self._centred} - offset)", "count(*)", "user")
         users = stage(
-            lookup(trained, offsets, "movie_id", "rating_year")
+            lookup(trained, offsets, "movie_id", "rating_year", null_safe=True)
             .groupBy("user_id")
             .agg(F.expr("count(*) AS n"), F.expr(f"{effect} AS effect"))
         )
         with_users = lookup(self._rows, users.drop("n"), "user_id")
         sums = _slot_sums(with_users, f"{self._centred} - coalesce(effect, 0)")
-        return users, stage(left_join(sums, slots.drop(*SLOT_SUMS), *SLOT))
+        return users, stage(left_join(sums, slots.drop(*SLOT_SUMS), *SLOT, null_safe=True))
 
     def with_refit(self, slots: DataFrame, term: str) -> DataFrame:
         """Add ``<term>_refit``, the effect that the slot's key would get given all other terms."""
@@ -140,7 +138,7 @@ class _Backfitter:
             return slots.withColumn("movie_refit", F.expr(self._shrunk(total, n, term)))
         refit = F.expr(f"{self._shrunk(total, n, term)} AS {term}_refit")
         effects = slots.groupBy(TERM_KEYS[term]).agg(refit)
-        return lookup(slots, effects, "genres") if term == "genres" else join_ages(slots, effects)
+        return lookup(slots, effects, "genres", null_safe=True) if term == "genres" else join_ages(slots, effects)
 
     def refit_movies_with_genres(self, slots: DataFrame) -> DataFrame:
         """The slots with the best movie and genres effects together, given the other two terms.
@@ -157,7 +155,7 @@ class _Backfitter:
         slack = f"(1 - {self._shrunk('movie_n', 'movie_n', 'movie')})"
         effect = self._shrunk(f"sum({slack} * ({own}))", f"sum({slack} * {N_TRAIN})", "genres")
         genres = movies.groupBy("genres").agg(F.expr(f"{effect} AS genres_effect"))
-        refitted = lookup(movies.drop("genres_effect"), genres, "genres", probe=slots)
+        refitted = lookup(movies.drop("genres_effect"), genres, "genres", probe=slots, null_safe=True)
         movie_effect = self._shrunk("movie_total - movie_n * genres_effect", "movie_n", "movie")
         changed = {"movie_effect": F.expr(movie_effect), "change": F.lit(0.0)}
         return refitted.withColumns(changed).select(slots.columns)

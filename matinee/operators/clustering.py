@@ -53,9 +53,7 @@ def flat_clusters(vectors: DataFrame, key: str, length: int, k: int, seed: int)
     )
 
 
-def nested_clusters(
-    vectors: DataFrame, key: str, length: int, cuts: Sequence[int], seed: int
-) -> DataFrame:
+def nested_clusters(vectors: DataFrame, key: str, length: int, cuts: Sequence[int], seed: int) -> DataFrame:
     """Add a column ``cluster_<k>`` for each cut of one hierarchy, naming clusters by lowest ``key``.
 
     The finest cut comes from k-means over all rows. The coarser ones merge its few groups by Ward's
@@ -79,9 +77,7 @@ def nested_clusters(
     return grouped.join(F.broadcast(hierarchy), "group").drop("group")
 
 
-def _k_means(
-    vectors: DataFrame, key: str, length: int, k: int, seed: int
-) -> tuple[DataFrame, list[_Cluster]]:
+def _k_means(vectors: DataFrame, key: str, length: int, k: int, seed: int) -> tuple[DataFrame, list[_Cluster]]:
     """The rows with their ``group``, and exactly ``k`` groups unless there are fewer distinct vectors."""
     n_vectors = vectors.count()
     if not n_vectors:

@@ -56,9 +56,7 @@ class Taste:
     def predict(self, model: RatingModel, rows: DataFrame) -> DataFrame:
         """Add the effects, the additive ``base_pred``, and ``pred`` with taste on top; both are clamped."""
         scored = model.with_effects(self.with_affinity(rows, self.users, "user_id"))
-        return scored.withColumns(
-            {"base_pred": clamp(model.score()), "pred": clamp(model.score() + F.col("affinity"))}
-        )
+        return scored.withColumns({"base_pred": clamp(model.score()), "pred": clamp(model.score() + F.col("affinity"))})
 
     def fold_in(self, residuals: DataFrame, owner_key: str) -> DataFrame:
         """Vectors for new raters, from their ``residual`` on movies whose vectors stay as they are."""
@@ -92,9 +90,7 @@ def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) ->
     """Learn a vector for every user and movie of ``residuals``."""
     if settings.length < 1 or settings.sweeps < 1 or not settings.penalty > 0:
         raise ValueError(f"Length, penalty and sweeps must be positive: {settings}.")
-    start = ", ".join(
-        f"xxhash64(movie_id, {settings.seed}L, {i}) / pow(2, 64)" for i in range(settings.length)
-    )
+    start = ", ".join(f"xxhash64(movie_id, {settings.seed}L, {i}) / pow(2, 64)" for i in range(settings.length))
     movies = stage(residuals.select("movie_id").distinct().selectExpr("*", f"array({start}) AS factors"))
     for _ in range(settings.sweeps):
         users = _solve(residuals, "user_id", movies, "movie_id", settings)
@@ -102,9 +98,7 @@ def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) ->
     return Taste(settings, users, movies)
 
 
-def _solve(
-    residuals: DataFrame, key: str, fixed: DataFrame, fixed_key: str, settings: TasteSettings
-) -> DataFrame:
+def _solve(residuals: DataFrame, key: str, fixed: DataFrame, fixed_key: str, settings: TasteSettings) -> DataFrame:
     """The best vector for each ``key``, given the ``fixed`` vectors of the other side."""
     length, penalty = settings.length, settings.penalty
     components = [f"x{i}" for i in range(length)]

@@ -6,9 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this many keys are salted. They are picked from a sample of the rows.
 MAX_HOT_KEYS = 1000
 PROBE_FRACTION = 0.02
+# The most of a table that one task puts in a hash table, and the least data that is worth a task.
+MAX_HASHED_BYTES = 16 << 20
 MIN_TASK_BYTES = 1 << 20
+# Spark does not cut files into pieces smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
 
 
@@ -29,36 +33,40 @@ def busy_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), worthwhile)
 
 
-def is_broadcast_sized(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def left_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """A left join in which null matches null, for ``rows`` that have few rows per key."""
+def left_join(rows: DataFrame, table: DataFrame, *keys: str, null_safe: bool = False) -> DataFrame:
+    """A left join for ``rows`` that have few rows per key. If ``null_safe``, null matches null."""
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
+    equals = "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"{key} {equals} {their}" for key, their in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, probe: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, *keys: str, null_safe: bool = False, probe: DataFrame | None = None
 ) -> DataFrame:
-    """A left join in which null matches null, for ``rows`` that may crowd on a few keys.
+    """A :func:`left_join` for ``rows`` that may crowd on a few keys.
 
     A table that is small enough is broadcast by Spark, and ``rows`` stay where they are. Otherwise
     both are shuffled, with the most frequent keys salted: their rows are dealt out over all
-    partitions, and their few rows of ``table`` are copied to each.
+    partitions, and their few rows of ``table`` are copied to each. If a partition's share of the
+    table fits in memory, it is hashed, which saves sorting ``rows``.
 
     ``probe`` is a frame with the same keys as ``rows`` that is cheaper to read. It is only used to
     find the frequent keys, which steers the partitioning and never the result.
     """
-    if is_broadcast_sized(table):
-        return left_join(rows, table, *keys)
+    spark, size = rows.sparkSession, estimated_bytes(table)
+    if size <= _broadcast_threshold(spark):
+        return left_join(rows, table, *keys, null_safe=null_safe)
     n_salts = _salts_per_key(rows if probe is None else probe, keys)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return left_join(_salted(rows, n_salts), copies, *keys, "_salt").drop("_salt")
+    if size <= MAX_HASHED_BYTES * shuffle_partitions(spark):
+        copies = copies.hint("shuffle_hash")
+    return left_join(_salted(rows, n_salts), copies, *keys, "_salt", null_safe=null_safe).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

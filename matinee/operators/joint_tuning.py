@@ -29,9 +29,7 @@ ROWS_PER_BLOCK = 1_000_000
 ROWS_PER_PIECE = 25_000
 SETTINGS_PER_PASS = 64
 
-BLOCK_TOTALS = (
-    "genre long, age int, held boolean, n long, totals array<double>, squares array<double>"
-)
+BLOCK_TOTALS = "genre long, age int, held boolean, n long, totals array<double>, squares array<double>"
 
 
 class JointTuning(NamedTuple):
@@ -127,14 +125,12 @@ class ErrorSurface:
         return self._pieces.join(users.agg(F.expr(f"array({effects}) AS effects")), "user_id")
 
 
-def _deal_into_blocks(
-    train: DataFrame, test: DataFrame, traits: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _deal_into_blocks(train: DataFrame, test: DataFrame, traits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows with their movie's totals and their ``block``, and the blocks of each cut user."""
     model = fit(train, traits, NO_PENALTIES, last_term="movie")
     movies = model.term_table("movie", "genres", "release_year")
     numbered = movies.groupBy("genres").agg(F.min("movie_id").alias("genre"))
-    movies = stage(lookup(movies, numbered, "genres").drop("genres"))
+    movies = stage(lookup(movies, numbered, "genres", null_safe=True).drop("genres"))
 
     rows = stack([train.withColumn("held", F.lit(False)), test.withColumn("held", F.lit(True))])
     n_pieces = F.ceil(F.count("*") / ROWS_PER_PIECE).alias("n_pieces")
@@ -144,7 +140,11 @@ def _deal_into_blocks(
         lookup(with_traits(rows, movies), cut_users, "user_id", probe=rows).selectExpr(
             f"pmod(hash(user_id, pmod(hash(rating_id), n_pieces)), {n_blocks}) AS block",
             "n_pieces IS NOT NULL AS is_cut",
-            *("user_id", "held", "genre", "year_diff", "movie_n"),
+            "user_id",
+            "held",
+            "genre",
+            "year_diff",
+            "movie_n",
             f"rating - {double_sql(model.mean)} AS centred",
             "movie_effect * movie_n AS movie_total",
         )
@@ -177,7 +177,7 @@ def _after_term(totals: DataFrame, key: str) -> DataFrame:
     """The sums of residuals and of their squares once the term with this key is taken off."""
     effect = F.expr(f"sum(total) / (sum(n) + max({key}_penalty)) AS effect")
     effects = totals.where("NOT held").groupBy("setting", key).agg(effect)
-    fitted = left_join(totals, stage(effects), "setting", key).fillna({"effect": 0.0})
+    fitted = left_join(totals, stage(effects), "setting", key, null_safe=True).fillna({"effect": 0.0})
     return fitted.withColumns(
         {
             "square": F.expr("square - effect * (2 * total - n * effect)"),

@@ -82,9 +82,7 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -
     )
 
 
-def cell_totals_after_users(
-    rows: pa.Table, cut_users: pa.Table, penalties: Sequence[tuple[float, float]]
-) -> pa.Table:
+def cell_totals_after_users(rows: pa.Table, cut_users: pa.Table, penalties: Sequence[tuple[float, float]]) -> pa.Table:
     """Fit a block's users under each pair of movie and user penalty, and total the residuals.
 
     The result has a row per genre, age and ``held``, with one total and one sum of squares per

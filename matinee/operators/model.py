@@ -63,9 +63,7 @@ class RatingModel:
 
     def term_table(self, term: str, *extra: str) -> DataFrame:
         """A term's table ready to be joined, with columns ``<term>_n`` and ``<term>_effect``."""
-        return self.effects[term].selectExpr(
-            TERM_KEYS[term], f"n AS {term}_n", f"effect AS {term}_effect", *extra
-        )
+        return self.effects[term].selectExpr(TERM_KEYS[term], f"n AS {term}_n", f"effect AS {term}_effect", *extra)
 
     def with_movie_effects(self, rows: DataFrame, traits: DataFrame | None = None) -> DataFrame:
         """Add the movie, genres and age terms to rows with a ``movie_id`` and a ``rating_year``.
@@ -74,11 +72,11 @@ class RatingModel:
         that the model has not seen should still get their genres and age.
         """
         if traits is None:
-            known = lookup(rows, self.term_table("movie", "genres", "release_year"), "movie_id")
+            known = lookup(rows, self.term_table("movie", "genres", "release_year"), "movie_id", null_safe=True)
         else:
             described = lookup(rows, traits, "movie_id")
-            known = lookup(described, self.term_table("movie"), "movie_id", probe=rows)
-        known = lookup(known, self.term_table("genres"), "genres")
+            known = lookup(described, self.term_table("movie"), "movie_id", probe=rows, null_safe=True)
+        known = lookup(known, self.term_table("genres"), "genres", null_safe=True)
         return join_ages(with_age(known), self.term_table("year_diff"))
 
     def with_effects(self, rows: DataFrame, traits: DataFrame | None = None) -> DataFrame:
@@ -134,14 +132,11 @@ def join_ages(rows: DataFrame, by_age: DataFrame) -> DataFrame:
 
     It can always be broadcast: timestamps span fewer than 600,000 years, whatever the data's size.
     """
-    return left_join(rows, F.broadcast(by_age), "year_diff")
+    return left_join(rows, F.broadcast(by_age), "year_diff", null_safe=True)
 
 
 def fit(
-    ratings: DataFrame,
-    traits: DataFrame | None,
-    penalties: Penalties = STANDING_PENALTIES,
-    last_term: str = TERMS[-1],
+    ratings: DataFrame, traits: DataFrame | None, penalties: Penalties = STANDING_PENALTIES, last_term: str = TERMS[-1]
 ) -> RatingModel:
     """Fit the terms up to ``last_term``. Only the genres and age terms need ``traits``."""
     given = Penalties(*penalties)._asdict()
@@ -172,7 +167,7 @@ def fit_choosing(
     if last_term == "movie":
         return model
 
-    with_movies = lookup(rows, model.term_table("movie"), "movie_id")
+    with_movies = lookup(rows, model.term_table("movie"), "movie_id", null_safe=True)
     by_user = _totals(with_movies, f"rating - {mean} - coalesce(movie_effect, 0)", "user_id")
     model = _add_term(model, "user", stage(by_user), choose)
     if last_term == "user":
@@ -183,13 +178,13 @@ def fit_choosing(
     by_year = _totals(with_users, residual, "movie_id", "rating_year")
     movies = _with_effect(_less(by_movie, mean), model.penalties["movie"])
     movies = movies.select("movie_id", "genres", "release_year", "effect")
-    by_year = with_age(left_join(by_year, movies, "movie_id"))
+    by_year = with_age(left_join(by_year, movies, "movie_id", null_safe=True))
     cells = stage(_roll_up(_less(by_year, "effect"), "genres", "year_diff"))
-    model = _add_term(model, "genres", _roll_up(cells, "genres"), choose)
+    model = _add_term(model, "genres", stage(_roll_up(cells, "genres")), choose)
     if last_term == "genres":
         return model
 
-    cells = left_join(cells, model.term_table("genres"), "genres")
+    cells = left_join(cells, model.term_table("genres"), "genres", null_safe=True)
     by_age = _roll_up(_less(cells, "genres_effect"), "year_diff")
     return _add_term(model, "year_diff", stage(by_age), choose)
 
@@ -228,6 +223,4 @@ def _add_term(model: RatingModel, term: str, totals: DataFrame, choose: PenaltyC
     if not penalty >= 0:
         raise ValueError(f"The {term} penalty must not be negative, but is {penalty}.")
     effects = _with_effect(totals, penalty).drop("total", "n_held", "total_held")
-    return replace(
-        model, penalties={**model.penalties, term: penalty}, effects={**model.effects, term: effects}
-    )
+    return replace(model, penalties={**model.penalties, term: penalty}, effects={**model.effects, term: effects})

@@ -77,7 +77,7 @@ def sheet_errors(scored: DataFrame) -> DataFrame:
 
 def best_per_sheet(scored: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` staged rows of each sheet with the highest ``pred``, ties kept, with their ``rank``."""
-    return top_with_ties(scored, F.round("pred", RANKING_DECIMALS), n, ["sheet_id"])
+    return top_with_ties(scored, F.floor(F.col("pred") * 10**RANKING_DECIMALS + 0.5), n, ["sheet_id"])
 
 
 def unrated_movies(scored: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class Panel:
         """
         known = lookup(rows, self.effects["movie"], "movie_id")
         known = _pick(with_age(known), "movie", variant)
-        known = _pick(lookup(known, self.effects["genres"], "genres"), "genres", variant)
+        known = _pick(lookup(known, self.effects["genres"], "genres", null_safe=True), "genres", variant)
         known = _pick(join_ages(known, self.effects["year_diff"]), "year_diff", variant)
         known = _pick(lookup(known, self.effects["user"], "user_id", probe=rows), "user", variant)
         score = " + ".join(["mean", *(f"coalesce({term}_effect, 0)" for term in TERMS)])
@@ -50,9 +50,7 @@ class Panel:
         ).withColumn("score", F.expr(score))
 
 
-def fit_panel(
-    ratings: DataFrame, traits: DataFrame, learns_from: Sequence[str], penalties: Penalties
-) -> Panel:
+def fit_panel(ratings: DataFrame, traits: DataFrame, learns_from: Sequence[str], penalties: Penalties) -> Panel:
     """Fit one variant on the ratings that meet each of the SQL conditions ``learns_from``."""
     variants = range(len(learns_from))
     penalty = Penalties(*penalties)._asdict()
@@ -70,9 +68,7 @@ def fit_panel(
         return [f"coalesce({term}_effects[{i}], 0)" for i in variants]
 
     def total_after(term: str, *keys: str) -> DataFrame:
-        residuals = [
-            f"rating - {double_sql(mean)} - {effect}" for mean, effect in zip(means, effects_of(term))
-        ]
+        residuals = [f"rating - {double_sql(mean)} - {effect}" for mean, effect in zip(means, effects_of(term))]
         return _totals(lookup(ratings, effects[term], TERM_KEYS[term]), learns_from, residuals, *keys)
 
     by_movie = _totals(ratings, learns_from, ["rating"] * len(variants), "movie_id")
@@ -87,7 +83,7 @@ def fit_panel(
     by_year = with_age(_less(by_year, effects_of("movie")))
     cells = stage(_roll_up(by_year, variants, "genres", "year_diff"))
     add_term("genres", _roll_up(cells, variants, "genres"))
-    cells = _less(left_join(cells, effects["genres"], "genres"), effects_of("genres"))
+    cells = _less(left_join(cells, effects["genres"], "genres", null_safe=True), effects_of("genres"))
     add_term("year_diff", _roll_up(cells, variants, "year_diff"))
     return Panel(sizes, means, effects)
 
@@ -97,9 +93,7 @@ def _pick(rows: DataFrame, term: str, variant: Column) -> DataFrame:
     return rows.withColumn(f"{term}_effect", F.get(f"{term}_effects", variant)).drop(f"{term}_effects")
 
 
-def _totals(
-    rows: DataFrame, learns_from: Sequence[str], values: Sequence[str], *keys: str
-) -> DataFrame:
+def _totals(rows: DataFrame, learns_from: Sequence[str], values: Sequence[str], *keys: str) -> DataFrame:
     sums = []
     for i, (learns, value) in enumerate(zip(learns_from, values)):
         sums.append(F.expr(f"count_if({learns}) AS n_{i}"))

@@ -24,9 +24,7 @@ FIELD_CHECKS = [
     ("scale", "stars", HALF_STARS),
     ("time", "seconds", EPOCH_SECONDS),
 ]
-VALID_RATING_LINE = FIELD_SEPARATOR.join(
-    f" *{form} *" for form in (IDENTIFIER, IDENTIFIER, HALF_STARS, EPOCH_SECONDS)
-)
+VALID_RATING_LINE = FIELD_SEPARATOR.join(f" *{form} *" for form in (IDENTIFIER, IDENTIFIER, HALF_STARS, EPOCH_SECONDS))
 
 
 class Parsed(NamedTuple):
@@ -62,9 +60,7 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
 def split_movie_lines(lines: DataFrame) -> DataFrame:
     """Add ``movie_id``, ``title`` and ``genres`` to every line. The text is left exactly as it is."""
     identifier, title, genres = split_fixed("line", FIELD_SEPARATOR, 3)
-    return lines.withColumns(
-        {"movie_id": parse_identifier(identifier), "title": title, "genres": genres}
-    )
+    return lines.withColumns({"movie_id": parse_identifier(identifier), "title": title, "genres": genres})
 
 
 def parse_movie_lines(lines: DataFrame) -> Parsed:

@@ -1,4 +1,4 @@
-"""What the ratings look like: totals by movie, user, genres and age, histograms and rankings.
+"""What the ratings look like: totals by movie, user, genres and age, rankings and summaries.
 
 Everything that needs a movie's attributes aggregates the ratings first and joins afterwards, so a
 hot movie is a single row by the time it meets a join.
@@ -13,20 +13,17 @@ from matinee.operators.ranking import top_with_ties
 from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 
-HISTOGRAM_BINS = 30
-BIN_EDGE_TOLERANCE = 1e-9
 # A movie is well known, and a genre combination is ranked, with strictly more ratings than this.
 WELL_KNOWN_RATINGS = 1000
 RANKED_GENRE_RATINGS = 500
+# The length of a ranking of genres, and of any list of movies.
 GENRES_PER_SIDE = 5
 LIST_LENGTH = 10
 
 
 def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """``n_ratings``, ``rating_sum`` and ``mean_rating`` per key."""
-    totals = ratings.groupBy(*keys).agg(
-        F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
-    )
+    totals = ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
     return _with_mean(totals)
 
 
@@ -74,48 +71,6 @@ def as_dimensions(value: str, **totals: DataFrame) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("dimension"), value) for name, rows in totals.items())
 
 
-def histogram(groups: DataFrame, x: Column, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count the rows of each ``dimension`` in equally wide bins of ``x``, empty bins included.
-
-    The first bin is centred on the least value and the last on the greatest. A value on the edge
-    between two bins falls in the lower. A dimension whose values are all equal has one bin.
-    """
-    if bins < 2:
-        raise ValueError(f"A histogram needs at least two bins, not {bins}.")
-    values = stage(groups.groupBy("dimension", x.alias("x")).agg(F.count("*").alias("n_groups")))
-    spark = groups.sparkSession
-    axes = [
-        (dimension, low, (high - low) / (bins - 1))
-        for dimension, low, high in values.groupBy("dimension").agg(F.min("x"), F.max("x")).collect()
-    ]
-    empty_bins = [
-        (dimension, number, low + number * width, 0)
-        for dimension, low, width in axes
-        for number in range(bins if width else 1)
-    ]
-    nearest = f"ceil(try_divide(x - low - {BIN_EDGE_TOLERANCE}, width) - 0.5)"
-    binned = values.join(
-        small_frame(spark, axes, "dimension string, low double, width double"), "dimension"
-    ).selectExpr("dimension", f"int(greatest({nearest}, 0)) AS bin", "n_groups")
-    every_bin = small_frame(spark, empty_bins, "dimension string, bin int, center double, n_groups long")
-    return (
-        stack([every_bin, binned])
-        .groupBy("dimension", "bin")
-        .agg(F.max("center").alias("center"), F.sum("n_groups").alias("n_groups"))
-    )
-
-
-def count_histogram(bins: int = HISTOGRAM_BINS, **totals: DataFrame) -> DataFrame:
-    """Log-scale histograms of the number of ratings per key."""
-    bars = histogram(as_dimensions("n_ratings", **totals), F.log10("n_ratings"), bins)
-    return bars.withColumn("center", F.pow(F.lit(10.0), "center"))
-
-
-def mean_histogram(bins: int = HISTOGRAM_BINS, **totals: DataFrame) -> DataFrame:
-    """Histograms of the mean rating per key."""
-    return histogram(as_dimensions("mean_rating", **totals), F.col("mean_rating"), bins)
-
-
 def well_supported(totals: DataFrame, more_than: int) -> DataFrame:
     """The keys with strictly more than the given number of ratings."""
     return totals.where(F.col("n_ratings") > more_than)
@@ -130,9 +85,7 @@ def best_and_worst_rated(
     totals: DataFrame, more_than: int = RANKED_GENRE_RATINGS, n: int = GENRES_PER_SIDE
 ) -> DataFrame:
     """Like :func:`best_rated` from both ends, as ``side`` ``top`` and ``bottom``."""
-    sides = stage(well_supported(totals, more_than)).selectExpr(
-        "explode(array('top', 'bottom')) AS side", "*"
-    )
+    sides = stage(well_supported(totals, more_than)).selectExpr("explode(array('top', 'bottom')) AS side", "*")
     return top_with_ties(sides, F.expr("if(side = 'top', mean_rating, -mean_rating)"), n, ["side"])
 
 
@@ -211,7 +164,10 @@ def describe_facts(**tables: DataFrame) -> DataFrame:
     rows = stack(
         facts.selectExpr(
             f"'{name}' AS table_name",
-            *("user_id", "movie_id", "rating", "rated_at"),
+            "user_id",
+            "movie_id",
+            "rating",
+            "rated_at",
             "char_length(title) AS title_length",
             "genres IS NULL AS lacks_genres",
         )

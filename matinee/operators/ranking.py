@@ -34,7 +34,8 @@ def top_with_ties(rows: DataFrame, score: Column, n: int, by: Sequence[str] = ()
         .where(F.col("rank") <= n)
         .withColumn("rank", F.col("rank").cast("int"))
     )
-    return lookup(scored, stage(ranks), *by, "_score").where("rank IS NOT NULL").drop("_score")
+    ranked = lookup(scored, stage(ranks), *by, "_score", null_safe=True)
+    return ranked.where("rank IS NOT NULL").drop("_score")
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -84,9 +84,7 @@ class _Strata:
     def pick(self, expressions: dict[int, str], default: str) -> Column:
         """The SQL expression that is given for the row's stratum."""
         *lower, top = (expressions.get(number, default) for number in range(len(self.sizes)))
-        cases = [
-            f"WHEN rating <= {double_sql(end)} THEN {sql}" for end, sql in zip(self.breaks, lower)
-        ]
+        cases = [f"WHEN rating <= {double_sql(end)} THEN {sql}" for end, sql in zip(self.breaks, lower)]
         return F.expr(f"CASE {' '.join(cases)} ELSE {top} END" if cases else top)
 
     def number(self) -> Column:

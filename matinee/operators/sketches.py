@@ -58,9 +58,7 @@ def audience_sketches(ratings: DataFrame, traits: DataFrame) -> DataFrame:
 
 def audience_growth(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Estimated users per ``genres`` in each of two tables of sketches, and in both together."""
-    both = stack(
-        [history.selectExpr("*", "users AS history"), feed.selectExpr("*", "users AS feed")]
-    )
+    both = stack([history.selectExpr("*", "users AS history"), feed.selectExpr("*", "users AS feed")])
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS)).alias(f"users_{name}")
         for name, sketch in {"history": "history", "feed": "feed", "total": "users"}.items()

@@ -70,9 +70,7 @@ def hold_out(ratings: DataFrame, draw: Draw = VALIDATION_DRAW) -> Holdout:
     return Holdout(dev=division.remainder, validation=division.covered)
 
 
-def split(
-    ratings: DataFrame, validation_draw: Draw = VALIDATION_DRAW, test_draw: Draw = TEST_DRAW
-) -> Splits:
+def split(ratings: DataFrame, validation_draw: Draw = VALIDATION_DRAW, test_draw: Draw = TEST_DRAW) -> Splits:
     """Set validation rows aside, then test rows from the rest. Uncovered test rows are discarded."""
     outer = _divide(stage_with_tickets(ratings, validation_draw.seed, test_draw.seed), validation_draw)
     inner = _divide(outer.remainder, test_draw).select(ratings.columns)
@@ -109,9 +107,7 @@ def _divide(ratings: DataFrame, draw: Draw) -> Division:
     """Only the drawn rows are joined and written; the undrawn ones stay a filter on ``ratings``."""
     rows = stratified_draw(ratings, draw)
     keys = rows.selectExpr("held_out", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
-    only_drawn = stage(
-        keys.groupBy("is_user", "id").agg(F.every("held_out").alias("lost")).where("lost")
-    )
+    only_drawn = stage(keys.groupBy("is_user", "id").agg(F.every("held_out").alias("lost")).where("lost"))
     lost_users = only_drawn.where("is_user").selectExpr("id AS user_id", "lost AS user_lost")
     lost_movies = only_drawn.where("NOT is_user").selectExpr("id AS movie_id", "lost AS movie_lost")
 

@@ -40,9 +40,7 @@ def approx_raters_by_genre(spark: SparkSession, data_dir: str, output_dir: str |
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     traits = data.traits()
-    history = store.load_or_build(
-        HISTORY_AUDIENCE, lambda: sketches.audience_sketches(data.ratings(), traits)
-    )
+    history = store.load_or_build(HISTORY_AUDIENCE, lambda: sketches.audience_sketches(data.ratings(), traits))
     feed = sketches.audience_sketches(usable_ratings(data.table("rating_feed")), traits)
     return sketches.audience_growth(history, feed)
 
@@ -66,9 +64,7 @@ def approx_error_quantiles(
     return sketches.approx_quantiles(errors, "rating", "error", percents)
 
 
-def approx_most_rated_movies(
-    spark: SparkSession, data_dir: str, *, share: float = MOST_RATED_SHARE
-) -> DataFrame:
+def approx_most_rated_movies(spark: SparkSession, data_dir: str, *, share: float = MOST_RATED_SHARE) -> DataFrame:
     """The movies that draw more than a given share of all ratings.
 
     Counts per movie combine on the map side and cost no more than a sketch, so they are exact.

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import double
 from matinee.functions.metrics import rmse, strict_rmse
-from matinee.operators import evaluation, splits
-from matinee.operators.evaluation import FOLD_SEED, GUESS_SEED, N_FOLDS
+from matinee.operators import evaluation, resampling, splits
+from matinee.operators.evaluation import GUESS_SEED
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties, fit
+from matinee.operators.resampling import FOLD_SEED, N_FOLDS
 from matinee.operators.tuning import Grids, tune
 from matinee.plans.modelling import modelling_splits
 from matinee.sources.dataset import Dataset
@@ -100,16 +101,12 @@ def validation_predictions(data: Dataset, penalties: Penalties = STANDING_PENALT
     return model.predict(parts.validation).withColumn("mean", double(model.mean))
 
 
-def error_by_support(
-    spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES
-) -> DataFrame:
+def error_by_support(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
     """How the validation error depends on the number of ratings that a movie or a user already has."""
     return evaluation.errors_by_support(validation_predictions(Dataset(spark, data_dir), penalties))
 
 
-def error_by_genre(
-    spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES
-) -> DataFrame:
+def error_by_genre(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
     """The validation error of each genre combination, beside that of predicting the mean."""
     predictions = validation_predictions(Dataset(spark, data_dir), penalties)
     return evaluation.errors_by(predictions, ["genres"], rmse(F.col("mean")).alias("rmse_mean_only"))
@@ -139,12 +136,10 @@ def cross_validate_model(
 ) -> DataFrame:
     """Repeat the evaluation over several folds, to see how much the error depends on the split."""
     data = Dataset(spark, data_dir)
-    return evaluation.cross_validate(data.ratings(), data.traits(), penalties, n_folds, seed)
+    return resampling.cross_validate(data.ratings(), data.traits(), penalties, n_folds, seed)
 
 
-def backtest_by_year(
-    spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES
-) -> DataFrame:
+def backtest_by_year(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
     """How well the model would have predicted each year's ratings from the earlier years alone."""
     data = Dataset(spark, data_dir)
-    return evaluation.backtest(data.ratings(), data.traits(), penalties)
+    return resampling.backtest(data.ratings(), data.traits(), penalties)

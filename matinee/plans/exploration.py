@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import profile, splits
+from matinee.operators.histograms import HISTOGRAM_BINS, count_histogram, mean_histogram
 from matinee.operators.joins import stack
 from matinee.operators.profile import (
     GENRES_PER_SIDE,
-    HISTOGRAM_BINS,
     LIST_LENGTH,
     RANKED_GENRE_RATINGS,
     WELL_KNOWN_RATINGS,
@@ -48,15 +48,13 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_histogram(spark: SparkSession, data_dir: str, *, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Log-scale histograms of the number of ratings per movie, per user and per genre combination."""
     data = Dataset(spark, data_dir)
-    return profile.count_histogram(bins, **profile.totals_by_dimension(data.ratings(), data.traits()))
+    return count_histogram(bins, **profile.totals_by_dimension(data.ratings(), data.traits()))
 
 
 def mean_rating_histogram(spark: SparkSession, data_dir: str, *, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Histograms of the mean rating per movie and per user."""
     ratings = Dataset(spark, data_dir).ratings()
-    return profile.mean_histogram(
-        bins, movie=rating_totals(ratings, "movie_id"), user=rating_totals(ratings, "user_id")
-    )
+    return mean_histogram(bins, movie=rating_totals(ratings, "movie_id"), user=rating_totals(ratings, "user_id"))
 
 
 def top_and_bottom_genres(
@@ -102,8 +100,8 @@ def _chart_tables(data: Dataset) -> dict[str, DataFrame]:
     by_genres = profile.genre_totals(by_movie, traits)
     by_age = profile.age_totals(by_year, traits)
     return {
-        "activity": profile.count_histogram(movie=by_movie, user=by_user, genres=by_genres),
-        "means": profile.mean_histogram(movie=by_movie, user=by_user),
+        "activity": count_histogram(movie=by_movie, user=by_user, genres=by_genres),
+        "means": mean_histogram(movie=by_movie, user=by_user),
         "genres": profile.best_and_worst_rated(by_genres),
         "ages": by_age,
         "trend": profile.trend_line(by_age),

@@ -55,11 +55,7 @@ def build_release_facts(space: Workspace) -> DataFrame:
     ratings = parsing.parse_rating_lines(space.data.table("rating_lines"))
     movies = parsing.parse_movie_lines(space.data.table("movie_lines"))
     stored = space.store.save_all(
-        {
-            RATING_QUARANTINE: ratings.rejected,
-            MOVIE_QUARANTINE: movies.rejected,
-            RELEASE_MOVIES: movies.accepted,
-        }
+        {RATING_QUARANTINE: ratings.rejected, MOVIE_QUARANTINE: movies.rejected, RELEASE_MOVIES: movies.accepted}
     )
 
     def described(rows: DataFrame) -> DataFrame:
@@ -79,7 +75,10 @@ def load_or_build_facts(spark: SparkSession, data_dir: str, output_dir: str | No
     return describe_facts(facts=space.store.load(RELEASE_FACTS)).select(
         F.lit("loaded" if is_complete else "built").alias("action"),
         F.col("n_rows").alias("n_ratings"),
-        *("n_users", "n_movies", "n_untitled", "rating_sum"),
+        "n_users",
+        "n_movies",
+        "n_untitled",
+        "rating_sum",
     )
 
 

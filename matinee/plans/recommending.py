@@ -44,8 +44,7 @@ def prepare_new_users(spark: SparkSession, data_dir: str, *, year: int = CURRENT
     data = Dataset(spark, data_dir)
     rows = with_traits(_new_users(data, year), newcomers.traits_of_rated(data.ratings(), data.traits()))
     return rows.select(
-        *("sheet_id", "row_no", "user_id", "movie_id", "title", "rating"),
-        *("genres", "release_year", "year_diff"),
+        "sheet_id", "row_no", "user_id", "movie_id", "title", "rating", "genres", "release_year", "year_diff"
     )
 
 
@@ -55,8 +54,16 @@ def append_new_user_ratings(spark: SparkSession, data_dir: str, *, year: int = C
     rated = newcomers.rated_rows(prepare_new_users(spark, data_dir, year=year))
     rows = stack([with_traits(data.ratings(), data.traits()), rated.withColumn("rating_year", F.lit(year))])
     return rows.select(
-        *("rating_id", "sheet_id", "row_no", "user_id", "movie_id", "rating", "rated_at"),
-        *("genres", "rating_year", "year_diff"),
+        "rating_id",
+        "sheet_id",
+        "row_no",
+        "user_id",
+        "movie_id",
+        "rating",
+        "rated_at",
+        "genres",
+        "rating_year",
+        "year_diff",
     )
 
 
@@ -74,7 +81,7 @@ def refit_with_new_users(
         .groupBy("term", "level")
         .count()
     )
-    counted = left_join(model.describe(), new_rows, "term", "level")
+    counted = left_join(model.describe(), new_rows, "term", "level", null_safe=True)
     return counted.selectExpr("term", "level", "n", "coalesce(count, 0) AS n_new", "effect")
 
 
@@ -168,7 +175,10 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     space = Workspace(spark, data_dir, output_dir)
     requests = space.data.table("rating_requests").withColumn("rating_year", utc_year("asked_at"))
     predictions = space.model().predict(requests, space.data.traits()).selectExpr(
-        *("request_id", "user_id", "movie_id", "year_diff"),
+        "request_id",
+        "user_id",
+        "movie_id",
+        "year_diff",
         "user_n IS NOT NULL AS known_user",
         "movie_n IS NOT NULL AS known_movie",
         "pred",

@@ -14,6 +14,7 @@ from matinee.sources.store import Bundle, Store
 HOLDOUT = "holdout"
 TRAIN_TEST = "train_test"
 SPLIT_COLUMNS = ["rating_id", "user_id", "movie_id", "rating"]
+# The size and the seed of the sample for the scatter plot.
 SCATTER_SAMPLE_SIZE = 100_000
 SAMPLE_SEED = 4
 

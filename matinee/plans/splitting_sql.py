@@ -8,9 +8,7 @@ STRATIFIED_SPLIT = statement(
 
 HOLDOUT_SPLIT = statement(FACTS, HOLDOUT, "SELECT rating_id, user_id, movie_id, rating, split FROM holdout")
 
-TRAIN_TEST_SPLIT = statement(
-    FACTS, SPLITS, "SELECT rating_id, user_id, movie_id, rating, split FROM train_test"
-)
+TRAIN_TEST_SPLIT = statement(FACTS, SPLITS, "SELECT rating_id, user_id, movie_id, rating, split FROM train_test")
 
 UNCOVERED_HOLDOUT_ROWS = statement(
     FACTS,

@@ -38,9 +38,7 @@ class Dataset:
     the path of any table that lies elsewhere.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, locations: Mapping[str, str | None] | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str | None] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._locations = locations or {}

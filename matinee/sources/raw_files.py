@@ -41,9 +41,7 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     if "sheet_id" in reader.csv(path).columns:
         return reader.schema(f"sheet_id long, row_no long, {SHEET_CELLS}").csv(path)
     rows = _with_positions(reader.schema(SHEET_CELLS).csv(path))
-    return rows.selectExpr(
-        "file_no AS sheet_id", "position_in_file AS row_no", "movie_id", "title", "rating"
-    )
+    return rows.selectExpr("file_no AS sheet_id", "position_in_file AS row_no", "movie_id", "title", "rating")
 
 
 def write_sheet(sheet: DataFrame, path: str) -> None:

@@ -36,9 +36,7 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     return seen.agg(is_new.alias("is_new"), *values).where("is_new").select(stream.columns)
 
 
-def run_stream(
-    stream: DataFrame, store: Store, name: str, take: Callable[[DataFrame, int], None], pace: Pace
-) -> None:
+def run_stream(stream: DataFrame, store: Store, name: str, take: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Call ``take(batch, entry_number)`` for each batch, resuming where the last run ended.
 
     After a stop Spark repeats the unfinished batch with the same rows and the same number, which a

@@ -20,8 +20,16 @@ from matinee.streaming import results_sql
 from tests.support import assert_same_rows, run_sql
 
 SQL_MODULES = (
-    *(ingest_sql, facts_sql, splitting_sql, exploration_sql, estimates_sql),
-    *(modelling_sql, evaluation_sql, study_sql, recommending_sql, results_sql),
+    ingest_sql,
+    facts_sql,
+    splitting_sql,
+    exploration_sql,
+    estimates_sql,
+    modelling_sql,
+    evaluation_sql,
+    study_sql,
+    recommending_sql,
+    results_sql,
 )
 JOBS = find_jobs()
 STATEMENTS = {

@@ -38,8 +38,8 @@ def test_a_small_table_is_broadcast(spark, table):
 @pytest.mark.parametrize("hot_key", ["7", "NULL", "5000"])
 def test_a_hot_key_is_spread_out_when_the_table_is_large(spark, setting, table, hot_key):
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        joined = lookup(skewed_rows(spark, hot_key), table, "key").withColumn("task", F.spark_partition_id())
-        rows = tuples(joined)
+        joined = lookup(skewed_rows(spark, hot_key), table, "key", null_safe=True)
+        rows = tuples(joined.withColumn("task", F.spark_partition_id()))
     assert [row[0] for row in rows] == list(range(N_ROWS))
     assert all(doubled == (-2 if key is None else 2 * key if key < 900 else None) for _, key, doubled, _ in rows)
     assert np.bincount([task for *_, task in rows]).max() < 0.3 * N_ROWS

@@ -39,7 +39,7 @@ def test_a_release_in_text_files_gives_the_same_table_as_in_parquet(spark, tmp_p
 
 
 def test_each_bad_line_gets_the_first_check_that_it_fails(spark, tmp_path):
-    # These lines are corrupted on purpose.
+    # These corrupted lines are made up for the test.
     reasons = {
         "": "fields",
         "1::2::3::4::": "fields",

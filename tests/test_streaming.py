@@ -82,7 +82,7 @@ def test_a_list_disappears_once_its_last_movie_is_rated(spark, tmp_path):
 
 def test_text_files_can_be_streamed_as_they_are_delivered(spark, tmp_path):
     (tmp_path / "rating_lines").mkdir()
-    # The second file has a line that is corrupted on purpose.
+    # The corrupted last line is made up for the test.
     for name, text in {"monday": "1::2::4.5::946684800\n", "tuesday": "1::3::3::946684801\n1::3\n"}.items():
         (tmp_path / "rating_lines" / name).write_text(text)
         counts = tuples(lines.stream_ingest_lines(spark, tmp_path, tmp_path / "out"))

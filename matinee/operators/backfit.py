@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import double_sql
 from matinee.operators.facts import with_age
+from matinee.operators.fitting import mark_held_out
 from matinee.operators.joins import gather, left_join, lookup, stack
 from matinee.operators.model import (
     MOVIE_TERMS,
@@ -18,7 +19,6 @@ from matinee.operators.model import (
     Penalties,
     RatingModel,
     join_ages,
-    mark_held_out,
     shrunk_sql,
 )
 from matinee.sources.scratch import stage
@@ -69,7 +69,7 @@ def error_path(
     ]
     passes = train.sparkSession.range(1, n_passes + 1).selectExpr("int(id) AS pass_no")
     by_pass = stack([*slot_history, user_changes, passes]).groupBy("pass_no")
-    return by_pass.agg(*errors, F.max("change").alias("max_change"))
+    return by_pass.agg(*errors, F.max("change").alias("max_change")).orderBy("pass_no")
 
 
 def converge(

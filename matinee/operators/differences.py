@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.metrics import support
 from matinee.operators.joins import left_join, stack
-from matinee.operators.model import TERM_KEYS, TERMS, RatingModel
+from matinee.operators.model import TERMS, TERM_KEYS, RatingModel
 from matinee.sources.small import small_frame
 
 

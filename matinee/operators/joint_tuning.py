@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from matinee.functions.literals import double_sql
 from matinee.operators import kernels
 from matinee.operators.facts import with_traits
+from matinee.operators.fitting import fit
 from matinee.operators.joins import busy_partitions, left_join, lookup, stack
-from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties, fit
+from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties
 from matinee.operators.tuning import Grids, complete_grids
 from matinee.sources.scratch import stage
 

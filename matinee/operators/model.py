@@ -5,13 +5,10 @@
 The terms are fitted in that order, once each. A key's effect is the sum of what the mean and the
 earlier terms leave of its ratings, divided by their number plus the term's penalty, which shrinks
 poorly supported effects towards zero. Null is a key like any other.
-
-A fit reads the ratings three times and joins them twice, by movie and by user. The genres and age
-terms are fitted from totals per movie and year.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +18,6 @@ from matinee.functions.literals import double, double_sql
 from matinee.functions.stars import clamp
 from matinee.operators.facts import with_age
 from matinee.operators.joins import left_join, lookup, stack
-from matinee.sources.scratch import stage
 from matinee.sources.store import Bundle
 
 # The terms in the order of fitting, each with its key column.
@@ -29,7 +25,6 @@ TERM_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres", "year_d
 TERMS = tuple(TERM_KEYS)
 # The terms that depend on the movie and the year, but not on who rates.
 MOVIE_TERMS = ("movie", "genres", "year_diff")
-MODEL_INPUT = ["user_id", "movie_id", "rating", "rating_year"]
 
 
 class Penalties(NamedTuple):
@@ -44,9 +39,6 @@ class Penalties(NamedTuple):
 STANDING_PENALTIES = Penalties()
 NO_PENALTIES = Penalties(0.0, 0.0, 0.0, 0.0)
 
-PenaltyChooser = Callable[[str, DataFrame, "RatingModel"], float]
-"""Picks a penalty, given the term, its totals (see :func:`fit_choosing`) and the model so far."""
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -58,8 +50,8 @@ class RatingModel:
 
     mean: float | None
     n: int
-    penalties: Mapping[str, float] = field(default_factory=dict)
-    effects: Mapping[str, DataFrame] = field(default_factory=dict)
+    penalties: Mapping[str, float]
+    effects: Mapping[str, DataFrame]
 
     def term_table(self, term: str, *extra: str) -> DataFrame:
         """A term's table ready to be joined, with columns ``<term>_n`` and ``<term>_effect``."""
@@ -133,94 +125,3 @@ def join_ages(rows: DataFrame, by_age: DataFrame) -> DataFrame:
     It can always be broadcast: timestamps span fewer than 600,000 years, whatever the data's size.
     """
     return left_join(rows, F.broadcast(by_age), "year_diff", null_safe=True)
-
-
-def fit(
-    ratings: DataFrame, traits: DataFrame | None, penalties: Penalties = STANDING_PENALTIES, last_term: str = TERMS[-1]
-) -> RatingModel:
-    """Fit the terms up to ``last_term``. Only the genres and age terms need ``traits``."""
-    given = Penalties(*penalties)._asdict()
-    return fit_choosing(mark_held_out(ratings), traits, lambda term, *_: given[term], last_term)
-
-
-def mark_held_out(ratings: DataFrame, held_out: DataFrame | None = None) -> DataFrame:
-    """The model's input columns of both frames, with ``held`` telling them apart."""
-    parts = [(ratings, False)] if held_out is None else [(ratings, False), (held_out, True)]
-    return stack(rows.select(*MODEL_INPUT, F.lit(held).alias("held")) for rows, held in parts)
-
-
-def fit_choosing(
-    rows: DataFrame, traits: DataFrame | None, choose: PenaltyChooser, last_term: str = TERMS[-1]
-) -> RatingModel:
-    """Fit on the rows that are not ``held``, asking ``choose`` for each penalty on the way.
-
-    A term's totals have a row per key with the number ``n`` of its training rows and the ``total``
-    of their residuals before the term, and the same for held rows in ``n_held`` and ``total_held``.
-    """
-    by_movie = _totals(rows, "rating", "movie_id")
-    by_movie = stage(by_movie if traits is None else left_join(by_movie, traits, "movie_id"))
-    n, total = by_movie.agg(F.sum("n"), F.sum("total")).first()
-    model = RatingModel(mean=total / n if n else None, n=n or 0)
-    mean = double_sql(model.mean)
-
-    model = _add_term(model, "movie", _less(by_movie, mean), choose)
-    if last_term == "movie":
-        return model
-
-    with_movies = lookup(rows, model.term_table("movie"), "movie_id", null_safe=True)
-    by_user = _totals(with_movies, f"rating - {mean} - coalesce(movie_effect, 0)", "user_id")
-    model = _add_term(model, "user", stage(by_user), choose)
-    if last_term == "user":
-        return model
-
-    with_users = lookup(rows, model.term_table("user"), "user_id")
-    residual = f"rating - {mean} - coalesce(user_effect, 0)"
-    by_year = _totals(with_users, residual, "movie_id", "rating_year")
-    movies = _with_effect(_less(by_movie, mean), model.penalties["movie"])
-    movies = movies.select("movie_id", "genres", "release_year", "effect")
-    by_year = with_age(left_join(by_year, movies, "movie_id", null_safe=True))
-    cells = stage(_roll_up(_less(by_year, "effect"), "genres", "year_diff"))
-    model = _add_term(model, "genres", stage(_roll_up(cells, "genres")), choose)
-    if last_term == "genres":
-        return model
-
-    cells = left_join(cells, model.term_table("genres"), "genres", null_safe=True)
-    by_age = _roll_up(_less(cells, "genres_effect"), "year_diff")
-    return _add_term(model, "year_diff", stage(by_age), choose)
-
-
-def _totals(rows: DataFrame, residual: str, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.expr("count_if(NOT held) AS n"),
-        F.expr(f"sum(if(held, 0, {residual})) AS total"),
-        F.expr("count_if(held) AS n_held"),
-        F.expr(f"sum(if(held, {residual}, 0)) AS total_held"),
-    )
-
-
-def _roll_up(totals: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n", "total", "n_held", "total_held")]
-    return totals.groupBy(*keys).agg(*sums)
-
-
-def _less(totals: DataFrame, effect: str) -> DataFrame:
-    """The totals once ``effect`` is taken off every row behind them."""
-    return totals.withColumns(
-        {
-            "total": F.expr(f"total - n * coalesce({effect}, 0)"),
-            "total_held": F.expr(f"total_held - n_held * coalesce({effect}, 0)"),
-        }
-    )
-
-
-def _with_effect(totals: DataFrame, penalty: float) -> DataFrame:
-    return totals.withColumn("effect", F.expr(shrunk_sql("total", "n", penalty)))
-
-
-def _add_term(model: RatingModel, term: str, totals: DataFrame, choose: PenaltyChooser) -> RatingModel:
-    totals = totals.where("n > 0")
-    penalty = float(choose(term, totals, model))
-    if not penalty >= 0:
-        raise ValueError(f"The {term} penalty must not be negative, but is {penalty}.")
-    effects = _with_effect(totals, penalty).drop("total", "n_held", "total_held")
-    return replace(model, penalties={**model.penalties, term: penalty}, effects={**model.effects, term: effects})

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from matinee.functions.literals import double
 from matinee.functions.metrics import rmse
 from matinee.functions.stars import clamp
+from matinee.operators.fitting import MODEL_INPUT, fit
 from matinee.operators.joins import lookup, stack
-from matinee.operators.model import MODEL_INPUT, STANDING_PENALTIES, Penalties, RatingModel, fit
+from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel
 from matinee.operators.parsing import parse_sheet_cells
 from matinee.operators.profile import LIST_LENGTH
 from matinee.operators.ranking import top_with_ties

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from matinee.functions import lottery
 from matinee.functions.metrics import rmse
 from matinee.functions.stars import clamp
+from matinee.operators.fitting import MAX_VARIANTS, MODEL_INPUT, Panel, Variant
 from matinee.operators.joins import spread, stack
-from matinee.operators.model import MODEL_INPUT, STANDING_PENALTIES, Penalties
-from matinee.operators.panel import MAX_VARIANTS, fit_panel
+from matinee.operators.model import STANDING_PENALTIES, Penalties
 from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 
@@ -34,7 +34,7 @@ def cross_validate(
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}.")
     fold = (lottery.ticket(seed) % n_folds).cast("int")
     rows = stage(spread(ratings, "rating_id").select(*MODEL_INPUT, fold.alias("fold")))
-    panel = fit_panel(rows, traits, [f"fold != {number}" for number in range(n_folds)], penalties)
+    panel = Panel(rows, traits, [Variant(penalties, f"fold != {number}") for number in range(n_folds)])
 
     covered = F.isnotnull("movie_effect") & F.isnotnull("user_effect")
     errors = (
@@ -47,7 +47,7 @@ def cross_validate(
         )
     )
     folds = small_frame(ratings.sparkSession, enumerate(panel.sizes), "fold int, n_train long")
-    return folds.join(errors, "fold", "left").fillna(0, ["n_test", "n_discarded"])
+    return folds.join(errors, "fold", "left").fillna(0, ["n_test", "n_discarded"]).orderBy("fold")
 
 
 def backtest(ratings: DataFrame, traits: DataFrame, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
@@ -61,7 +61,7 @@ def backtest(ratings: DataFrame, traits: DataFrame, penalties: Penalties = STAND
     )
     reports = [small_frame(ratings.sparkSession, [], schema)]
     for batch in batched(years[1:], MAX_VARIANTS):
-        panel = fit_panel(rows, traits, [f"rating_year < {year}" for year in batch], penalties)
+        panel = Panel(rows, traits, [Variant(penalties, f"rating_year < {year}") for year in batch])
         year = F.col("rating_year")
         variant = (F.array_position(F.lit(list(batch)), year) - 1).cast("int")
         reports.append(
@@ -75,4 +75,4 @@ def backtest(ratings: DataFrame, traits: DataFrame, penalties: Penalties = STAND
                 rmse(F.col("mean")).alias("rmse_mean_only"),
             )
         )
-    return stack(reports)
+    return stack(reports).orderBy("rating_year")

@@ -7,9 +7,10 @@ from matinee.functions.literals import double
 from matinee.functions.metrics import rmse, strict_rmse
 from matinee.operators import evaluation, resampling, splits
 from matinee.operators.evaluation import GUESS_SEED
-from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties, fit
+from matinee.operators.fitting import fit
+from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties
 from matinee.operators.resampling import FOLD_SEED, N_FOLDS
-from matinee.operators.tuning import Grids, tune
+from matinee.operators.tuning import Grids, plain_and_tuned, tune
 from matinee.plans.modelling import modelling_splits
 from matinee.sources.dataset import Dataset
 from matinee.sources.store import Store
@@ -64,7 +65,7 @@ def model_scoreboard(
     """Compare eleven predictors, from guessing to the tuned and clamped model, by test error."""
     data = Dataset(spark, data_dir)
     parts = modelling_splits(data)
-    plain, tuned = evaluation.plain_and_tuned(parts.train, parts.test, data.traits(), grids)
+    plain, tuned = plain_and_tuned(parts.train, parts.test, data.traits(), grids)
     board = evaluation.scoreboard(plain, tuned, parts.test)
     return Store(spark, output_dir).save(SCOREBOARD, board).orderBy("position")
 
@@ -73,7 +74,7 @@ def regularization_gain(spark: SparkSession, data_dir: str, *, grids: Grids | No
     """By how much the tuned penalties lower the test error, with one to four effects."""
     data = Dataset(spark, data_dir)
     parts = modelling_splits(data)
-    return evaluation.gains_by_depth(*evaluation.plain_and_tuned(parts.train, parts.test, data.traits(), grids))
+    return evaluation.gains_by_depth(*plain_and_tuned(parts.train, parts.test, data.traits(), grids))
 
 
 def postprocess_errors(spark: SparkSession, data_dir: str, *, grids: Grids | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def top_and_bottom_genres(
 ) -> DataFrame:
     """The best and the worst rated among the genre combinations with many ratings."""
     ranked = profile.best_and_worst_rated(genre_rating_stats(spark, data_dir), more_than, n)
-    return ranked.select("side", "genres", "rank", "n_ratings", "mean_rating")
+    return ranked.select("side", "genres", "rank", "n_ratings", "mean_rating").orderBy(F.desc("side"), "rank")
 
 
 def top_rated_movies(
@@ -70,7 +70,7 @@ def top_rated_movies(
 ) -> DataFrame:
     """The best rated among the well-known movies."""
     ranked = profile.best_rated(movie_catalog(spark, data_dir), more_than, n)
-    return ranked.select("movie_id", "title", "rank", "n_ratings", "mean_rating")
+    return ranked.select("movie_id", "title", "rank", "n_ratings", "mean_rating").orderBy("rank", "movie_id")
 
 
 def rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from matinee.functions.dates import utc_year
 from matinee.functions.literals import double
 from matinee.operators import newcomers, profile, shortlists
 from matinee.operators.facts import with_traits
+from matinee.operators.fitting import fit
 from matinee.operators.joins import left_join, lookup, stack
-from matinee.operators.model import STANDING_PENALTIES, TERM_KEYS, Penalties, fit
+from matinee.operators.model import STANDING_PENALTIES, TERM_KEYS, Penalties
 from matinee.operators.newcomers import CURRENT_YEAR
 from matinee.operators.profile import LIST_LENGTH, WELL_KNOWN_RATINGS
 from matinee.operators.solo_refit import score_each_alone

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.factorization import DEFAULT_TASTE, Taste, TasteSettings, factorize, residuals_of
 from matinee.operators.facts import usable_ratings
-from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel, fit
+from matinee.operators.fitting import fit
+from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel
 from matinee.sources.dataset import SCHEMAS, Dataset
 from matinee.sources.ledger import Ledger
 from matinee.sources.store import Store

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import utc_date
 from matinee.functions.literals import double_sql
+from matinee.operators.fitting import fit
 from matinee.operators.joins import lookup
-from matinee.operators.model import STANDING_PENALTIES, RatingModel, fit
+from matinee.operators.model import STANDING_PENALTIES, RatingModel
 from matinee.operators.profile import rating_totals
 from matinee.plans.workspace import Workspace
 from matinee.sources.ledger import Ledger, summed_by

@@ -5,7 +5,8 @@ from itertools import product
 import pytest
 
 from matinee.operators import backfit, joint_tuning, tuning
-from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERM_KEYS, TERMS, Penalties, fit
+from matinee.operators.fitting import fit
+from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, TERM_KEYS, Penalties
 from matinee.plans import modelling, recommending
 from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import Dataset

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 
-from matinee.operators import evaluation
 from matinee.plans import ingest, modelling, recommending, study
 from matinee.plans.study_sql import RELEASE_TO_VALIDATION_ERROR
 from matinee.plans.workspace import MODEL, Workspace
@@ -86,9 +85,9 @@ def test_scoring_needs_only_the_stored_model_and_leaves_it_as_it_is(spark, odd_d
 
 
 def test_a_stopped_study_reuses_its_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
-    for owner, step in [(evaluation, "plain_and_tuned"), (study, "fit")]:
+    for step in ("plain_and_tuned", "fit"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(owner, step, stop)
+            patch.setattr(study, step, stop)
             study.release_to_validation_error(spark, odd_dir, tmp_path)
     finished = files_under(tmp_path)
 

@@ -85,7 +85,8 @@ def _k_means(vectors: DataFrame, key: str, length: int, k: int, seed: int) -> tu
     # The seeding depends on the order of the rows, so that order is fixed first, whatever the cluster.
     in_order = vectors.repartition(min(ceil(n_vectors / VECTORS_PER_TASK), MAX_TASKS), key).sortWithinPartitions(key)
     features = in_order.select(array_to_vector("factors").alias("features"))
-    centres = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(features).clusterCenters()
+    # The block solver fails when there are fewer distinct vectors than groups.
+    centres = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row").fit(features).clusterCenters()
     while True:
         grouped = stage(_with_nearest(vectors, np.array(centres)))
         summary = grouped.groupBy("group").agg(F.min(key), F.count("*"), mean_vector("factors", length))

@@ -97,9 +97,10 @@ class Panel:
         """
         scored = rows
         for term in ("movie", "genres", "year_diff", "user"):
-            columns = self._effect_columns(term)
-            scored = self._with_effects(scored, term, probe=rows if term == "user" else None)
-            scored = scored.withColumn(f"{term}_effect", F.array(*columns)[variant]).drop(*columns)
+            as_array = f"array({', '.join(self._effect_columns(term))}) AS effects"
+            table = stage(self._effects(term).selectExpr(*self._describing(term), as_array))
+            scored = _join_term(scored, term, table, probe=rows if term == "user" else None)
+            scored = scored.withColumn(f"{term}_effect", F.get("effects", variant)).drop("effects")
         sizes, means = F.lit(self.sizes).cast("array<long>"), F.expr(doubles_sql(self.means))
         score = " + ".join(["mean", *(f"coalesce({term}_effect, 0)" for term in TERMS)])
         scored = scored.withColumns({"n_train": sizes[variant], "mean": means[variant]})
@@ -112,7 +113,7 @@ class Panel:
         def totals_after(term: str, *keys: str) -> DataFrame:
             effects = self._effect_columns(term)
             residuals = [f"rating - {mean} - coalesce({effect}, 0)" for mean, effect in zip(means, effects)]
-            return sums.of_rows(self._with_effects(self._ratings, term), residuals, *keys)
+            return sums.of_rows(_join_term(self._ratings, term, self._effects(term)), residuals, *keys)
 
         def less(totals: DataFrame, term: str) -> DataFrame:
             joined = left_join(totals, self._effects(term), TERM_KEYS[term], null_safe=True)
@@ -148,10 +149,11 @@ class Panel:
         effects = [f"{self._effect_sql(term, i)} AS {name}" for i, name in enumerate(self._effect_columns(term))]
         return self._totals[term].selectExpr(*self._describing(term), *effects)
 
-    def _with_effects(self, rows: DataFrame, term: str, probe: DataFrame | None = None) -> DataFrame:
-        if term == "year_diff":
-            return join_ages(with_age(rows), self._effects(term))
-        return lookup(rows, self._effects(term), TERM_KEYS[term], null_safe=term != "user", probe=probe)
+
+def _join_term(rows: DataFrame, term: str, table: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    if term == "year_diff":
+        return join_ages(with_age(rows), table)
+    return lookup(rows, table, TERM_KEYS[term], null_safe=term != "user", probe=probe)
 
 
 class _Sums:

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+# So many scores are worked on at a time, which keeps them in the processor's cache.
 SCORES_PER_CHUNK = 1 << 17
+TINY = np.finfo(float).tiny
 
 # The kernels travel with their tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +26,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
+def row_chunks(n_rows: int, n_columns: int) -> list[slice]:
+    """Slices that cut the rows of a matrix of scores into chunks; one even if there are no rows."""
+    step = max(SCORES_PER_CHUNK // max(n_columns, 1), 1)
+    return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
+
+
 def true_columns(mask: np.ndarray) -> pa.Array:
     """For each row of a boolean matrix, the list of the columns in which it is true."""
     ends = np.concatenate([[0], mask.sum(axis=1).cumsum()])
@@ -43,6 +51,22 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres]).argmin(axis=0)
 
 
+def score_bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Per query and block, a dot product that no vector within the block's box and radius exceeds.
+
+    Of all vectors within the radius, the one in the query's direction scores best. Any other falls
+    short in proportion to its squared distance from that one, which is at least the box's distance.
+    """
+    norms = np.linalg.norm(queries, axis=1, keepdims=True)
+    directions = queries / np.maximum(norms, TINY)
+    gaps = np.zeros((len(queries), len(radii)))
+    for direction, low, high in zip(directions.T, lows.T, highs.T):
+        ideal = np.outer(direction, radii)
+        gaps += (ideal - ideal.clip(low, high)) ** 2
+    by_radius = norms * (radii - gaps / np.maximum(2 * radii, TINY))
+    return np.minimum(by_radius, np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T)
+
+
 def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -> pa.Table:
     """Each query's ``n`` candidates with the greatest dot product, ties by lower id.
 
@@ -59,12 +83,10 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -
 
     n = min(n, len(ids))
     best, score = np.empty((len(vectors), n), np.intp), np.empty((len(vectors), n))
-    step = max(SCORES_PER_CHUNK // max(len(ids), 1), 1)
-    for start in range(0, len(vectors), step):
-        chunk = slice(start, start + step)
+    for chunk in row_chunks(len(vectors), len(ids)):
         scores = sum(np.outer(vectors[chunk, i], columns[i]) for i in range(length))
-        barred = slice(*np.searchsorted(excluded_row, [start, start + step]))
-        scores[excluded_row[barred] - start, excluded_column[barred]] = -np.inf
+        barred = slice(*np.searchsorted(excluded_row, [chunk.start, chunk.stop]))
+        scores[excluded_row[barred] - chunk.start, excluded_column[barred]] = -np.inf
         each = np.arange(len(scores))
         for place in range(n):
             best[chunk, place] = winner = scores.argmax(axis=1)

@@ -171,7 +171,8 @@ SELECT '{term}' AS term, count(*) AS n_users, min(overall) AS mse_gain,
 FROM (SELECT *, sum(gain) OVER () / sum(n) OVER () AS overall
       FROM (SELECT count(*) AS n,
                    sum(pow(rating - ({_first_terms(i)}), 2) - pow(rating - ({_first_terms(i + 1)}), 2)) AS gain
-            FROM model WHERE NOT learns GROUP BY user_id))"""
+            FROM model WHERE NOT learns GROUP BY user_id))
+HAVING n_users > 0"""
         for i, term in enumerate(TERM_KEYS)
     ),
 )

@@ -55,7 +55,8 @@ PENALTY_CURVES = statement(
     SPLITS,
     TUNING,
     " UNION ALL ".join(
-        f"SELECT *, penalty = (SELECT penalty FROM best_{term}) AS is_best FROM curve_{term}" for term in TERM_KEYS
+        f"SELECT *, penalty IS NOT DISTINCT FROM (SELECT penalty FROM best_{term}) AS is_best FROM curve_{term}"
+        for term in TERM_KEYS
     ),
 )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 TERM_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres", "year_diff": "year_diff"}
 STANDING = ("2", "5.25", "4", "340")
 PLAIN = ("0", "0", "0", "0")
-TUNED = tuple(f"(SELECT penalty FROM best_{term})" for term in TERM_KEYS)
+TUNED = tuple(f"(SELECT coalesce(penalty, {default}) FROM best_{term})" for term, default in zip(TERM_KEYS, STANDING))
 
 
 def statement(*parts: str) -> str:
@@ -115,9 +115,12 @@ totals_{term} AS MATERIALIZED (
     FROM {rows}),
 curve_{term} AS MATERIALIZED (
     SELECT '{term}' AS term, penalty, sqrt(favg(pow(residual - coalesce(total / (n + penalty), 0), 2))) AS rmse
-    FROM (SELECT *, unnest({grid})::DOUBLE AS penalty FROM totals_{term} WHERE NOT learns)
+    FROM (SELECT *, unnest({grid})::DOUBLE AS penalty FROM totals_{term} WHERE NOT learns
+          UNION ALL BY NAME SELECT unnest({grid})::DOUBLE AS penalty)
     GROUP BY penalty),
-best_{term} AS MATERIALIZED (SELECT * FROM curve_{term} ORDER BY rmse, penalty LIMIT 1),
+best_{term} AS MATERIALIZED (
+    SELECT '{term}' AS term, min(penalty) AS penalty, min(rmse) AS rmse
+    FROM curve_{term} WHERE rmse = (SELECT min(rmse) FROM curve_{term})),
 after_{term} AS (
     SELECT * EXCLUDE (n, total)
            REPLACE (residual - coalesce(total / (n + (SELECT penalty FROM best_{term})), 0) AS residual)

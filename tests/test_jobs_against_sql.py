@@ -17,7 +17,7 @@ from matinee.plans import (
     study_sql,
 )
 from matinee.streaming import results_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, run_sql, write_tables
 
 SQL_MODULES = (
     ingest_sql,
@@ -37,25 +37,49 @@ STATEMENTS = {
 }
 JOBS_AT_ONCE = 6
 
+# Each case is a job and the fixture that has its tables.
+CASES = [
+    *((name, "odd_dir") for name in STATEMENTS),
+    *((name, "sample_dir") for name in ("ingest_release", "exploration_report", "model_scoreboard", "recommend")),
+    *((name, "tiny_dir") for name in ("tune_penalties", "penalty_curves", "postprocess_errors", "validate_model")),
+    *((name, "tiny_dir") for name in ("activity_histogram", "rating_age_trend", "split_balance", "recommend")),
+    *((name, "empty_dir") for name in ("dataset_summary", "audit_ratings", "snapshot_tables", "baseline_errors")),
+]
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, odd_dir):
-    """The selected jobs' results. On tables this small they mostly plan, so several run at once."""
-    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        return {name: pool.submit(lambda job=JOBS[name]: job(spark, odd_dir).toArrow()) for name in selected}
+def tiny_dir(tmp_path_factory):
+    """Equal ratings that share no user or movie, so that no split can have test rows."""
+    ratings = [(number, number, number, 4.0, at("2000-01-01")) for number in (1, 2, 3)]
+    tables = {"ratings": ratings, "movies": [(1, "Only (1990)", "")], "rating_sheets": [(1, 1, None, None, None)]}
+    return write_tables(tmp_path_factory.mktemp("tiny"), **tables)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(results, odd_dir, name):
-    expected = run_sql(STATEMENTS[name], odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. On tables this small the jobs mostly plan, so several run at once."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
-@pytest.mark.parametrize("name", ["ingest_release", "model_scoreboard", "recommend"])
-def test_on_supplied_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_returns_what_its_statement_says(request, results, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from matinee.operators import clustering
+from matinee.operators import clustering, kernels
 from matinee.operators.factorization import TasteSettings, factorize, residuals_of
 from matinee.operators.matching import top_matches
 from matinee.plans import taste
@@ -176,6 +176,15 @@ def test_matching_is_exact_with_one_block_and_with_many(spark, block_size):
     assert tuples(found) == expected
 
 
+def test_no_vector_scores_above_the_bound_of_its_block():
+    rng = np.random.default_rng(4)
+    blocks = rng.normal(size=(50, 1, 3)) + rng.normal(size=(50, 6, 3)) * rng.random((50, 1, 1))
+    queries = rng.normal(size=(300, 3))
+    blocks[0] = queries[0] = 0
+    bounds = kernels.score_bounds(queries, blocks.min(1), blocks.max(1), np.linalg.norm(blocks, axis=2).max(1))
+    assert np.all((blocks @ queries.T).max(1).T <= bounds + 1e-12)
+
+
 def test_audiences_are_compact_and_named_by_their_lowest_user(spark, sample_dir, learned):
     table = taste.user_taste_clusters(spark, sample_dir, learned[0]).toPandas()
     vectors, labels = np.stack(table.factors), table.cluster.to_numpy()
@@ -209,6 +218,11 @@ def test_there_are_no_more_clusters_than_distinct_vectors(spark):
     assert len({row.cluster_2 for row in found}) == 2
 
 
+def test_vectors_that_are_all_zero_form_one_cluster(spark):
+    rows = small_frame(spark, [(key, [0.0] * 4) for key in (7, 8, 9)], "id long, factors array<double>")
+    assert {(row.cluster, row.distance) for row in clustering.flat_clusters(rows, "id", 4, 8, 1).collect()} == {(7, 0)}
+
+
 def test_outliers_that_starve_the_seeding_do_not_cost_clusters(spark):
     rows = small_frame(spark, [(key, [100.0 ** min(key, 9)]) for key in range(12)], "id long, factors array<double>")
     assert clustering.flat_clusters(rows, "id", 1, 8, seed=1).select("cluster").distinct().count() == 8

@@ -29,7 +29,11 @@ def sampled_rating_by_age(
 
 
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate in one pass the users, movies and rated pairs of each year and of the whole history."""
+    """Estimate in one pass the users, movies and rated pairs of each year and of the whole history.
+
+    ``period`` is a year, ``unknown`` or ``all``. ``n_ratings`` is exact; the other counts are off by about
+    1%.
+    """
     return sketches.distinct_counts_by_year(Dataset(spark, data_dir).ratings())
 
 

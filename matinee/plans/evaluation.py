@@ -45,7 +45,10 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test error per rating year, without silently skipping ratings that have no prediction."""
+    """The test error per rating year, without silently skipping ratings that have no prediction.
+
+    ``rmse`` is null for a year with any such rating, and ``rmse_predicted`` covers the others.
+    """
     prediction = F.col("pred_full")
     return (
         _plain_test_predictions(Dataset(spark, data_dir))
@@ -62,7 +65,11 @@ def strict_prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scoreboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grids: Grids | None = None
 ) -> DataFrame:
-    """Compare eleven predictors, from guessing to the tuned and clamped model, by test error."""
+    """Compare eleven predictors, from guessing to the tuned and clamped model, by test error.
+
+    ``improvement`` is the percent by which a row lowers the error of the row above. The regularized models
+    start again from the movie effect, so the first of them has none.
+    """
     data = Dataset(spark, data_dir)
     parts = modelling_splits(data)
     plain, tuned = plain_and_tuned(parts.train, parts.test, data.traits(), grids)
@@ -78,7 +85,10 @@ def regularization_gain(spark: SparkSession, data_dir: str, *, grids: Grids | No
 
 
 def postprocess_errors(spark: SparkSession, data_dir: str, *, grids: Grids | None = None) -> DataFrame:
-    """Whether clamping the tuned model's predictions, and rounding them to half stars, helps."""
+    """Whether clamping the tuned model's predictions, and rounding them to half stars, helps.
+
+    ``variant`` is ``raw``, ``clamped`` to the star scale, or clamped and ``rounded``.
+    """
     data = Dataset(spark, data_dir)
     parts = modelling_splits(data)
     model = tune(parts.train, parts.test, data.traits(), grids).model
@@ -103,7 +113,10 @@ def validation_predictions(data: Dataset, penalties: Penalties = STANDING_PENALT
 
 
 def error_by_support(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
-    """How the validation error depends on the number of ratings that a movie or a user already has."""
+    """How the validation error depends on the number of ratings that a movie or a user already has.
+
+    ``support`` is that number's order of magnitude, and ``bias`` the mean of prediction minus rating.
+    """
     return evaluation.errors_by_support(validation_predictions(Dataset(spark, data_dir), penalties))
 
 
@@ -121,7 +134,10 @@ def prediction_calibration(
 
 
 def term_significance(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
-    """Whether each term's gain on the test ratings is larger than chance would make it."""
+    """Whether each term's gain on the test ratings is larger than chance would make it.
+
+    ``mse_gain`` is the fall in mean squared error. A ``z_score`` above about 2 speaks for a real gain.
+    """
     data = Dataset(spark, data_dir)
     parts = modelling_splits(data)
     return evaluation.term_gains(fit(parts.train, data.traits(), penalties), parts.test)
@@ -135,12 +151,19 @@ def cross_validate_model(
     n_folds: int = N_FOLDS,
     seed: int = FOLD_SEED,
 ) -> DataFrame:
-    """Repeat the evaluation over several folds, to see how much the error depends on the split."""
+    """Repeat the evaluation over several folds, to see how much the error depends on the split.
+
+    A fold's rows whose user or movie the other folds lack are discarded, as in a single split.
+    """
     data = Dataset(spark, data_dir)
     return resampling.cross_validate(data.ratings(), data.traits(), penalties, n_folds, seed)
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
-    """How well the model would have predicted each year's ratings from the earlier years alone."""
+    """How well the model would have predicted each year's ratings from the earlier years alone.
+
+    A random split lets the model see the future. Here it cannot, and it meets new users and movies, which are
+    counted and predicted without an effect of their own.
+    """
     data = Dataset(spark, data_dir)
     return resampling.backtest(data.ratings(), data.traits(), penalties)

@@ -21,7 +21,10 @@ EXPLORATION = "exploration"
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, sparsity, mean and ranges of the rating data, in one row."""
+    """The size, sparsity, mean and ranges of the rating data, in one row.
+
+    ``unrated_share`` is the part of all possible pairs of user and movie that a model would have to predict.
+    """
     data = Dataset(spark, data_dir)
     return profile.summarize(data.ratings(), data.traits())
 
@@ -46,7 +49,10 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_histogram(spark: SparkSession, data_dir: str, *, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Log-scale histograms of the number of ratings per movie, per user and per genre combination."""
+    """Log-scale histograms of the number of ratings per movie, per user and per genre combination.
+
+    ``center`` is the number of ratings in the middle of a bin, and ``n_groups`` counts the keys in it.
+    """
     data = Dataset(spark, data_dir)
     return count_histogram(bins, **profile.totals_by_dimension(data.ratings(), data.traits()))
 
@@ -60,7 +66,10 @@ def mean_rating_histogram(spark: SparkSession, data_dir: str, *, bins: int = HIS
 def top_and_bottom_genres(
     spark: SparkSession, data_dir: str, *, more_than: int = RANKED_GENRE_RATINGS, n: int = GENRES_PER_SIDE
 ) -> DataFrame:
-    """The best and the worst rated among the genre combinations with many ratings."""
+    """The best and the worst rated among the genre combinations with many ratings.
+
+    ``side`` is ``top`` or ``bottom``. Ties share a rank and are all kept.
+    """
     ranked = profile.best_and_worst_rated(genre_rating_stats(spark, data_dir), more_than, n)
     return ranked.select("side", "genres", "rank", "n_ratings", "mean_rating").orderBy(F.desc("side"), "rank")
 
@@ -81,12 +90,20 @@ def rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The straight line, with its standard error, that shows whether older movies are rated higher."""
+    """The straight line, with its standard error, that shows whether older movies are rated higher.
+
+    The line runs through the mean rating of each known age, and every age weighs the same.
+    """
     return profile.trend_line(rating_by_age(spark, data_dir))
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the table behind every chart, from the development ratings only, and list their numbers."""
+    """Store the table behind every chart, from the development ratings only, and list their numbers.
+
+    Validation rows stay out, so that nothing seen here can shape the model towards them. A row's ``section``
+    names its chart, ``label`` its bin, genres or age, ``n`` what it counts, and ``value`` the bin's center,
+    the mean rating or the coefficient.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     return _as_sections(store.build_bundle(EXPLORATION, lambda: Bundle(_chart_tables(data), {})).tables)
 

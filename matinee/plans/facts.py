@@ -26,7 +26,10 @@ def preview_facts(spark: SparkSession, data_dir: str, *, n_rows: int = PREVIEW_R
 
 
 def snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the enriched ratings, their preview and the four splits, and describe them as loaded."""
+    """Store the enriched ratings, their preview and the four splits, and describe them as loaded.
+
+    The figures come from the stored copies, so they show whether anything was lost on the way.
+    """
     snapshot = Store(spark, output_dir).build_bundle(SNAPSHOT, lambda: _snapshot(Dataset(spark, data_dir)))
     return describe_facts(**snapshot.tables).select(
         "table_name", "n_rows", "n_users", "n_movies", "n_null_genres", "title_chars", "rating_sum", "last_rated_at"
@@ -41,6 +44,11 @@ def _snapshot(data: Dataset) -> Bundle:
 
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored ratings that break each of the model's assumptions."""
+    """Count the stored ratings that break each of the model's assumptions.
+
+    The problems are ``missing_rating``, ``off_scale``, ``missing_time``, ``unlisted_movie``,
+    ``no_release_year``, ``before_release``, and ``repeated_pair`` and ``repeated_row`` for all but the first
+    of their kind. A rating can have several. ``first_rating_id`` points to an example.
+    """
     data = Dataset(spark, data_dir)
     return audit(data.table("ratings"), data.traits())

@@ -19,31 +19,53 @@ CATALOG = "catalog"
 
 
 def read_ratings(spark: SparkSession, data_dir: str, *, line_end: str | None = None) -> DataFrame:
-    """The valid lines of a release's ratings file, in typed columns."""
+    """The valid lines of a release's ratings file, in typed columns.
+
+    A valid line is ``user::movie::rating::seconds``, with unsigned ids of up to 18 digits, a rating on the
+    star scale and up to ten digits of seconds since 1970. Spaces around a field do no harm, and repeated
+    lines all stay.
+    """
     lines = Dataset(spark, data_dir).lines("rating_lines", line_end)
     return parsing.parse_rating_lines(lines).accepted
 
 
 def rejected_rating_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the invalid lines of a ratings file, each with the first check that it fails."""
+    """Quarantine the invalid lines of a ratings file, each with the first check that it fails.
+
+    The checks, in order, are ``fields`` (there must be four), ``user``, ``movie``, ``rating`` (a plain
+    number), ``scale`` and ``time``. The line is kept unchanged, so that it can be repaired and delivered
+    again.
+    """
     space = Workspace(spark, data_dir, output_dir)
     rejected = parsing.parse_rating_lines(space.data.table("rating_lines")).rejected
     return space.store.save(RATING_QUARANTINE, rejected)
 
 
 def read_movies(spark: SparkSession, data_dir: str, *, line_end: str | None = None) -> DataFrame:
-    """Every line of a release's movies file as id, title and genres, with the text left intact."""
+    """Every line of a release's movies file as id, title and genres, with the text left intact.
+
+    A line is cut at its first two ``::`` and not read as CSV, so quotes in titles survive. Missing fields are
+    empty, and an unreadable id is null.
+    """
     lines = Dataset(spark, data_dir).lines("movie_lines", line_end)
     return parsing.split_movie_lines(lines).drop("line")
 
 
 def read_rating_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-filled sheets, with each typed cell turned into a number and a status."""
+    """The hand-filled sheets, with each typed cell turned into a number and a status.
+
+    The status is ``rated``, ``off_scale`` for any other plain number, ``blank``, or ``unreadable`` for cells
+    such as ``3,5`` and ``n/a``. The last two have a null rating.
+    """
     return parsing.parse_sheet_cells(Dataset(spark, data_dir).table("rating_sheets")).drop("title")
 
 
 def ingest_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a release's two raw files into one stored table of ratings with title and genres."""
+    """Turn a release's two raw files into one stored table of ratings with title and genres.
+
+    A rating's id is its line number. Of several lines for one movie the first counts, and a rating of a movie
+    without a line keeps a null title. Bad lines of either file go to a quarantine.
+    """
     return build_release_facts(Workspace(spark, data_dir, output_dir))
 
 
@@ -83,7 +105,11 @@ def load_or_build_facts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def merge_movie_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert a delivered movies file into the stored catalog, and say what changed for each movie."""
+    """Upsert a delivered movies file into the stored catalog, and say what changed for each movie.
+
+    ``change`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a movie that the release lacks. No
+    movie is ever deleted, and the old catalog stays readable until the new one is complete.
+    """
     space = Workspace(spark, data_dir, output_dir)
     store = space.store
     release = parsing.parse_movie_lines(space.data.table("movie_lines"))

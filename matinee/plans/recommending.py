@@ -27,7 +27,10 @@ USER_LISTS = "user_lists"
 def export_rating_sheet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, more_than: int = WELL_KNOWN_RATINGS
 ) -> DataFrame:
-    """Write, as CSV, the blank sheet of well-known movies that a new user fills in."""
+    """Write, as CSV, the blank sheet of well-known movies that a new user fills in.
+
+    A movie is well known with strictly more than ``more_than`` ratings.
+    """
     data = Dataset(spark, data_dir)
     well_known = profile.well_supported(profile.catalog(data.ratings(), data.table("movies")), more_than)
     sheet = stage(well_known.select("movie_id", "title", double(None).alias("rating")))
@@ -41,7 +44,11 @@ def _new_users(data: Dataset, year: int) -> DataFrame:
 
 
 def prepare_new_users(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
-    """Give each filled-in sheet a fresh user id, and each of its rows what the model needs."""
+    """Give each filled-in sheet a fresh user id, and each of its rows what the model needs.
+
+    The id is the greatest stored one plus ``sheet_id``. Movies are matched by id and never by the title on
+    the sheet, and only those with a history get genres and a release year.
+    """
     data = Dataset(spark, data_dir)
     rows = with_traits(_new_users(data, year), newcomers.traits_of_rated(data.ratings(), data.traits()))
     return rows.select(
@@ -92,7 +99,10 @@ def _score_after_refit(data: Dataset, year: int, penalties: Penalties = STANDING
 
 
 def new_user_rmse(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
-    """How closely the refitted model reproduces each new user's own ratings."""
+    """How closely the refitted model reproduces each new user's own ratings.
+
+    These ratings were part of the fit and the scores are not clamped, so the error is an optimistic one.
+    """
     return newcomers.sheet_errors(_score_after_refit(Dataset(spark, data_dir), year))
 
 
@@ -164,7 +174,10 @@ def recommend_each_sheet_alone(
 def score_sheets_without_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Score every sheet row from the stored model, estimating only each new user's own effect."""
+    """Score every sheet row from the stored model, estimating only each new user's own effect.
+
+    This is far cheaper than a refit, and no sheet bears on another.
+    """
     space = Workspace(spark, data_dir, output_dir)
     sheets = newcomers.dated_sheets(space.data.table("rating_sheets").drop("title"), year)
     scored = newcomers.score_folded_in(space.model(), sheets)
@@ -172,7 +185,10 @@ def score_sheets_without_refit(
 
 
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict, from the stored model, the rating for every requested pair of user and movie."""
+    """Predict, from the stored model, the rating for every requested pair of user and movie.
+
+    An unknown user or movie adds no effect; ``known_user`` and ``known_movie`` say when that happened.
+    """
     space = Workspace(spark, data_dir, output_dir)
     requests = space.data.table("rating_requests").withColumn("rating_year", utc_year("asked_at"))
     predictions = space.model().predict(requests, space.data.traits()).selectExpr(
@@ -196,7 +212,10 @@ def recommend_existing_users(
     year: int = CURRENT_YEAR,
     more_than: int = WELL_KNOWN_RATINGS,
 ) -> DataFrame:
-    """Store, for every user of the history, the ``n`` best well-known movies they have not rated."""
+    """Store, for every user of the history, the ``n`` best well-known movies they have not rated.
+
+    Movies are ordered by their unclamped score, and equal ones by id.
+    """
     space = Workspace(spark, data_dir, output_dir)
     model = space.model()
     candidates = shortlists.score_well_known(model, more_than, year)
@@ -216,7 +235,11 @@ def recommendation_overlap(
     year: int = CURRENT_YEAR,
     more_than: int = WELL_KNOWN_RATINGS,
 ) -> DataFrame:
-    """How generic each new user's list is: its overlap with the movies that are simply best rated."""
+    """How generic each new user's list is: its overlap with the movies that are simply best rated.
+
+    ``n_overall_top`` counts the listed movies among the best rated of all, and ``n_sheet_top`` those among
+    the best rated on the sheet. ``generic_share`` is the latter's share of the list.
+    """
     data = Dataset(spark, data_dir)
     by_movie = stage(profile.rating_totals(data.ratings(), "movie_id"))
     overall_top = profile.best_rated(by_movie, more_than, n)

@@ -22,7 +22,11 @@ SAMPLE_SEED = 4
 def stratified_split(
     spark: SparkSession, data_dir: str, *, share: float = TEST_DRAW.share, seed: int = TEST_DRAW.seed
 ) -> DataFrame:
-    """Hold out an exact share of each rating quartile, with no regard to who or what was rated."""
+    """Hold out an exact share of each rating quartile, with no regard to who or what was rated.
+
+    Each stratum holds out its share, rounded up: the rows with the smallest MD5 digest of
+    ``<seed>:<rating_id>``. So both parts have the same spread of ratings, whatever the order of the input.
+    """
     ratings = stage_with_tickets(Dataset(spark, data_dir).ratings().select("rating_id", "rating"), seed)
     return stratified_draw(ratings, Draw(share, seed)).select("rating_id", "rating", "stratum", "held_out")
 
@@ -35,7 +39,11 @@ def holdout_split(
     share: float = VALIDATION_DRAW.share,
     seed: int = VALIDATION_DRAW.seed,
 ) -> DataFrame:
-    """Set ratings aside for final validation, all of whose users and movies the rest knows."""
+    """Set ratings aside for final validation, all of whose users and movies the rest knows.
+
+    Rows are drawn as in ``stratified_split``. A drawn row whose user or movie no undrawn row has could not be
+    predicted, and goes back to ``dev``; the others are ``validation``.
+    """
     draw = Draw(share, seed)
 
     def build() -> Bundle:
@@ -53,7 +61,10 @@ def train_test_split(
     share: float = TEST_DRAW.share,
     seed: int = TEST_DRAW.seed,
 ) -> DataFrame:
-    """Split the development ratings for tuning, discarding test rows that training cannot predict."""
+    """Split the development ratings for tuning, discarding test rows that training cannot predict.
+
+    ``split`` is ``train``, ``test`` or ``discarded``. Discarded rows are reported but not stored.
+    """
     store, draw = Store(spark, output_dir), Draw(share, seed)
     parts = splits.split(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), test_draw=draw)
     store.save_bundle(TRAIN_TEST, Bundle({"train": parts.train, "test": parts.test}, asdict(draw)))
@@ -61,12 +72,19 @@ def train_test_split(
 
 
 def uncovered_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows drawn for validation whose user or movie the remaining ratings lack."""
+    """The rows drawn for validation whose user or movie the remaining ratings lack.
+
+    These are the rows that ``holdout_split`` returns to ``dev``. ``missing`` is ``user``, ``movie`` or
+    ``both``.
+    """
     return splits.divide(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), VALIDATION_DRAW).uncovered
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each rating level in each split, beside its share of all ratings."""
+    """The share of each rating level in each split, beside its share of all ratings.
+
+    The splits are stratified by quartile only; this shows that single levels are balanced as well.
+    """
     parts = splits.split(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS))
     return splits.level_shares(
         train=parts.train, test=parts.test, discarded=parts.discarded, validation=parts.validation

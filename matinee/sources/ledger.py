@@ -1,6 +1,6 @@
 """Tables that grow or change in batches, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,10 @@ from matinee.sources.store import Store, Version
 
 MERGE_EVERY = 16
 
+Merge = Callable[[DataFrame], DataFrame]
 
-def summed_by(key: str) -> Callable[[DataFrame], DataFrame]:
+
+def summed_by(key: str) -> Merge:
     """The merge for a ledger of increments: add up all other columns per key."""
 
     def merge(entries: DataFrame) -> DataFrame:
@@ -25,10 +27,12 @@ def summed_by(key: str) -> Callable[[DataFrame], DataFrame]:
 class Ledger:
     """A stored table made of numbered entries, each one folder that is written once.
 
-    An append-only table is the union of its entries. For a table with upserts, ``merge`` reduces
-    that union to the current rows, for example by keeping the latest row of each key. It must
-    accept its own output, because every ``merge_every`` entries the merged rows are stored, and
-    readers then start from those.
+    An append-only table is the union of its entries. For a table with upserts, ``merge`` reduces that
+    union to the current rows, for example by keeping the latest row of each key. It must accept its own
+    output, because every ``merge_every`` entries the merged rows are stored, and readers start from those.
+
+    A table that is much larger than its batches should name the non-null ``keys`` that ``merge`` leaves
+    one row of. Only the rows that later entries touch are then merged again, and the rest is just scanned.
     """
 
     def __init__(
@@ -36,7 +40,8 @@ class Ledger:
         store: Store,
         name: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Merge | None = None,
+        keys: Sequence[str] = (),
         merge_every: int = MERGE_EVERY,
     ):
         self.name = name
@@ -45,6 +50,7 @@ class Ledger:
         self._merged = f"{name}/merged"
         self._schema = schema
         self._merge = merge
+        self._keys = list(keys)
         self._merge_every = merge_every
 
     def next_number(self) -> int:
@@ -55,22 +61,29 @@ class Ledger:
         """Store ``build()`` as entry ``number``. Posting a number a second time changes nothing."""
         if number < self.next_number():
             return
-        self.store.save(self._entries, build(), number)
+        self.store.save(self._entries, self._merge(build()) if self._keys else build(), number)
         if self._merge and len(self._live_versions()) > self._merge_every:
             self.store.save(self._merged, self.read(), number)
 
+    def read(self) -> DataFrame:
+        """The table as it stands. Later entries do not change the frame that is returned."""
+        versions = self._live_versions()
+        if not self._keys:
+            return self._merge(self._rows(versions)) if self._merge else self._rows(versions)
+        base, changes = self._rows(versions[:1]), self._rows(versions[1:])
+        touched, untouched = (base.join(changes, self._keys, how) for how in ("left_semi", "left_anti"))
+        return self._merge(changes.unionByName(touched)).unionByName(untouched)
+
     def _live_versions(self) -> list[Version]:
+        """The last merged rows, if any, and then the entries since, oldest first."""
         merged = next(self.store.versions(self._merged), None)
         covered = merged.number if merged else -1
         later = takewhile(lambda entry: entry.number > covered, self.store.versions(self._entries))
         one_per_number = {entry.number: entry for entry in later}
-        return [*filter(None, [merged]), *one_per_number.values()]
+        return [*filter(None, [merged]), *sorted(one_per_number.values())]
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later entries do not change the frame that is returned."""
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
         spark = self.store.spark
-        paths = [version.path for version in self._live_versions()]
-        if not paths:
+        if not versions:
             return small_frame(spark, [], self._schema)
-        rows = spark.read.schema(self._schema).parquet(*paths)
-        return self._merge(rows) if self._merge else rows
+        return spark.read.schema(self._schema).parquet(*[version.path for version in versions])

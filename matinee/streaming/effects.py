@@ -116,7 +116,10 @@ def daily_errors(store: Store) -> DataFrame:
 def stream_error_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
-    """Score arriving ratings with the stored model and track its daily error, to see when to refit."""
+    """Score arriving ratings with the stored model and track its daily error, to see when to refit.
+
+    A day is the day of arrival. ``n_cold`` counts the ratings whose user or movie the model lacks.
+    """
     space = Workspace(spark, data_dir, output_dir)
     model, traits = space.model(), space.data.traits()
 

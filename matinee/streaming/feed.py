@@ -46,7 +46,11 @@ def feed_facts(store: Store) -> Ledger:
 def stream_rating_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
-    """Turn the live feed into enriched rows, each stored once however often it is delivered."""
+    """Turn the live feed into enriched rows, each stored once however often it is delivered.
+
+    ``delay_seconds`` is how long after it was given a rating arrived; a clock that runs ahead makes it
+    negative.
+    """
     space = Workspace(spark, data_dir, output_dir)
     facts, movies = feed_facts(space.store), space.data.table("movies")
     delay = whole_seconds_between("rated_at", "received_at").alias("delay_seconds")
@@ -70,7 +74,7 @@ def _latest_per_pair(ratings: DataFrame) -> DataFrame:
 def current_ratings(store: Store) -> Ledger:
     """Each user's current rating of each movie."""
     schema = "user_id long, movie_id long, rating_id long, rating double, rated_at timestamp, origin string"
-    return Ledger(store, CURRENT_RATINGS, schema, _latest_per_pair)
+    return Ledger(store, CURRENT_RATINGS, schema, _latest_per_pair, keys=["user_id", "movie_id"])
 
 
 def stream_upsert_current_ratings(

@@ -1,5 +1,7 @@
 """Stored tables, ledgers and scratch space."""
 
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -66,12 +68,22 @@ def test_merging_keeps_a_ledger_short_and_its_rows_the_same(spark, store):
     schema = "key long, n long"
     ledger = Ledger(store, "counts", schema, summed_by("key"), merge_every=2)
     for number in range(7):
-        entry = small_frame(spark, [(None, 1), (number % 2, 10)], schema)
-        ledger.post(number, lambda: entry)
+        ledger.post(number, partial(small_frame, spark, [(None, 1), (number % 2, 10)], schema))
     assert tuples(ledger.read()) == [(None, 7), (0, 40), (1, 30)]
     assert len({Path(file).parent for file in ledger.read().inputFiles()}) <= 2
 
 
+def test_a_keyed_ledger_is_current_after_every_entry(spark, store):
+    schema = "key long, n long"
+    ledger = Ledger(store, "counts", schema, summed_by("key"), keys=["key"], merge_every=3)
+    ledger.post(0, lambda: spark.range(8).selectExpr("id % 4 AS key", "1L AS n"))
+    expected = Counter(dict.fromkeys(range(4), 2))
+    for number, key in enumerate([3, 9, 3, 0, 9], start=1):
+        ledger.post(number, partial(small_frame, spark, [(key, 10)], schema))
+        expected[key] += 10
+        assert tuples(ledger.read()) == sorted(expected.items())
+
+
 def test_tables_are_staged_in_the_shared_folder(spark):
     (file,) = stage(spark.range(0, 5, 1, 1)).inputFiles()
     assert local_path(file).is_relative_to(local_path(shared_folder(spark)))

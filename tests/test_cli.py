@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from matinee import cli
@@ -31,3 +33,9 @@ def test_a_job_prints_and_stores_its_result(spark, odd_dir, tmp_path, capsys):
     cli.main(["top_rated_movies", *options])
     assert "mean_rating" in capsys.readouterr().out
     assert Store(spark, tmp_path).load("best").count() == 3
+
+
+@pytest.mark.parametrize("document", ["README.md", "docs/JOBS.md"])
+def test_every_job_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in text] == []

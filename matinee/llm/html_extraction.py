@@ -31,11 +31,12 @@ DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+WHOLE_PAGE = ("", "html", "body")
 PROSE_TAGS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 
 # A paragraph has its first point with FULL_PARAGRAPH characters, and up to three more for its length.
 FULL_PARAGRAPH, CHARS_PER_POINT, MAX_LENGTH_POINTS = 25, 100, 3
-# The share of a paragraph's points that its container gets, and those above it.
+# The share of a paragraph's points that its container gets, and those above it, short of the whole page.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Points count this many times for a container that calls itself the article.
 ARTICLE_FACTOR = 3
@@ -92,7 +93,8 @@ class _Page:
             points = length_points + sum(map(text.count, ",，、،"))
             container = block.parent if block.tag in PARAGRAPHS else block
             for ancestor, share in zip(_upwards(container), ANCESTOR_SHARES):
-                self.points[ancestor.number] += points * share
+                if ancestor is container or ancestor.tag not in WHOLE_PAGE:
+                    self.points[ancestor.number] += points * share
         for element in reversed(elements[1:]):
             self.chars[element.parent.number] += self.chars[element.number]
             self.link_chars[element.parent.number] += self.link_chars[element.number]
@@ -127,10 +129,11 @@ class _Page:
         Beside an element that declares itself the article, only another such element can belong to it.
         """
         yield best
+        top_score = max(map(self.score, self.elements[best.number : best.last + 1]))
         for sibling in self.elements[1:]:
             if sibling.parent is not best.parent or self.link_density(sibling) > MENU_LINK_DENSITY:
                 continue
-            scores_well = self.score(sibling) >= SIBLING_SHARE * self.score(best)
+            scores_well = self.score(sibling) >= SIBLING_SHARE * top_score
             if _is_article(best):
                 belongs = sibling.tag == "h1" or _is_article(sibling) and scores_well
             else:
@@ -174,7 +177,7 @@ def _furniture(elements: list[Element]) -> list[bool]:
     for element in elements[1:]:
         number, parent, declared = element.number, element.parent.number, element.attributes.get
         marks = (FURNITURE_TAGS & {element.tag}) | (FURNITURE_ROLES & {declared("role")})
-        if element.attributes and element.tag not in ("html", "body", "code", *HEADINGS) and not wraps[number]:
+        if element.attributes and element.tag not in (*WHOLE_PAGE, "code", *HEADINGS) and not wraps[number]:
             marks |= FURNITURE_WORDS & _name_words(element)
         excused = {"form"} if wraps[number] else {"header"} if in_article[parent] else set()
         hidden = "hidden" in element.attributes or declared("aria-hidden") == "true"

@@ -214,6 +214,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Length may only excuse matches. Were it to add to them, a short insult would pass."""
     coefficients = np.zeros(inputs.shape[1])
     if not toxic.any():
         return np.array([-20.0, *coefficients[1:]])
@@ -221,4 +222,4 @@ def _fit_logistic(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         predicted = _sigmoid(inputs @ coefficients)
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(coefficients))
         coefficients += np.linalg.solve(curvature, inputs.T @ (toxic - predicted) - RIDGE * coefficients)
-    return coefficients
+    return coefficients if coefficients[-1] <= 0 else _fit_logistic(inputs * (1, 1, 0), toxic)

@@ -11,7 +11,6 @@ so that they link with each other without being compared. The rest of such a cel
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np

@@ -19,7 +19,7 @@ PIECES, TRAINER, NORMALIZER = 1, 2, 3
 TEXT, SCORE, TYPE = 1, 2, 3
 MODEL_TYPE, SPLITS_AT_SPACES, MARKS_WORD_ENDS, UNKNOWN_SURFACE = 3, 22, 24, 44
 CHARACTER_MAP, ADDS_PREFIX, SQUEEZES_SPACES = 2, 3, 4
-NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10

@@ -1,13 +1,14 @@
 """Joins and partitioning that hold up when one movie, user or sheet has a third of all rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Up to this many keys are salted. They are picked from a sample of the rows.
-MAX_HOT_KEYS = 1000
+# Up to this many keys for each partition are salted. They are picked from a sample of the rows.
+HOT_KEYS_PER_PARTITION = 2
 PROBE_FRACTION = 0.02
 # The most of a table that one task puts in a hash table, and the least data that is worth a task.
 MAX_HASHED_BYTES = 16 << 20
@@ -33,9 +34,10 @@ def busy_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(spark), worthwhile)
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def left_join(rows: DataFrame, table: DataFrame, *keys: str, null_safe: bool = False) -> DataFrame:
@@ -59,14 +61,44 @@ def lookup(
     ``probe`` is a frame with the same keys as ``rows`` that is cheaper to read. It is only used to
     find the frequent keys, which steers the partitioning and never the result.
     """
-    spark, size = rows.sparkSession, estimated_bytes(table)
-    if size <= _broadcast_threshold(spark):
+    if can_broadcast(table):
         return left_join(rows, table, *keys, null_safe=null_safe)
     n_salts = _salts_per_key(rows if probe is None else probe, keys)
+    return left_join(_salted(rows, n_salts), _copies(table, n_salts), *keys, "_salt", null_safe=null_safe).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`lookup` for staged ``rows`` that meet one table after another.
+
+    The first table that is too large to broadcast has the rows salted and partitioned. They stay so,
+    in the cache, and from then on only the tables are shuffled.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def laid_out() -> tuple[DataFrame, Column]:
+            n_salts = _salts_per_key(rows, [key])
+            placed = _salted(rows, n_salts).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+            cleanup.callback(placed.persist().unpersist)
+            # Only a cache that is filled tells the planner how it is partitioned.
+            placed.count()
+            return placed, n_salts
+
+        def join(table: DataFrame) -> DataFrame:
+            if can_broadcast(table):
+                return left_join(rows, table, key)
+            placed, n_salts = laid_out()
+            return left_join(placed, _copies(table, n_salts), key, "_salt").drop("_salt")
+
+        yield join
+
+
+def _copies(table: DataFrame, n_salts: Column) -> DataFrame:
+    """Each row of a table once for every ``_salt`` of its key."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    if size <= MAX_HASHED_BYTES * shuffle_partitions(spark):
-        copies = copies.hint("shuffle_hash")
-    return left_join(_salted(rows, n_salts), copies, *keys, "_salt", null_safe=null_safe).drop("_salt")
+    fits_in_memory = estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    return copies.hint("shuffle_hash") if fits_in_memory else copies
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -90,10 +122,11 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     With the ``k`` most frequent keys dealt out, any other has at most about one ``k``-th of the rows.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    fingerprint = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(fingerprint.alias("key")).count()
-    frequent = counts.where("count > 1").orderBy(F.desc("count"), "key").take(min(2 * partitions, MAX_HOT_KEYS))
-    return F.when(fingerprint.isin([row.key for row in frequent]), partitions).otherwise(1)
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.expr(f"{fingerprint} AS key")).count()
+    frequent = counts.where("count > 1").orderBy(F.desc("count"), "key").take(HOT_KEYS_PER_PARTITION * partitions)
+    listed = ", ".join(f"{row.key}L" for row in frequent) or "NULL"
+    return F.expr(f"if({fingerprint} IN ({listed}), {partitions}, 1)")
 
 
 def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:

@@ -1,15 +1,22 @@
 """Tables that grow or change in batches, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import can_broadcast
+from matinee.sources import files
 from matinee.sources.small import small_frame
 from matinee.sources.store import Store, Version
 
-MERGE_EVERY = 16
+MAX_FOLDERS = 16
+# A folder is rewritten only once the later ones together have this share of its bytes.
+REWRITE_SHARE = 0.25
+# So many numbers share a parent folder, so that finding the newest never lists them all.
+PAGE_LENGTH = 256
+ENTRIES, MERGED = "entries", "merged"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -29,10 +36,11 @@ class Ledger:
 
     An append-only table is the union of its entries. For a table with upserts, ``merge`` reduces that
     union to the current rows, for example by keeping the latest row of each key. It must accept its own
-    output, because every ``merge_every`` entries the merged rows are stored, and readers start from those.
+    output: when a reader would need more than ``max_folders``, the small, recent ones are merged into one,
+    sorted by ``order`` if that is given.
 
     A table that is much larger than its batches should name the non-null ``keys`` that ``merge`` leaves
-    one row of. Only the rows that later entries touch are then merged again, and the rest is just scanned.
+    one row of. While the changes are few, only the rows that they touch are then merged on reading.
     """
 
     def __init__(
@@ -40,50 +48,66 @@ class Ledger:
         store: Store,
         name: str,
         schema: str,
-        merge: Merge | None = None,
+        merge: Merge = lambda rows: rows,
         keys: Sequence[str] = (),
-        merge_every: int = MERGE_EVERY,
+        order: Sequence[str] = (),
+        max_folders: int = MAX_FOLDERS,
     ):
         self.name = name
         self.store = store
-        self._entries = f"{name}/entries"
-        self._merged = f"{name}/merged"
         self._schema = schema
         self._merge = merge
         self._keys = list(keys)
-        self._merge_every = merge_every
+        self._order = list(order)
+        self._max_folders = max_folders
 
     def next_number(self) -> int:
         """The number after that of the last complete entry; 0 for an empty ledger."""
-        return next((version.number + 1 for version in self.store.versions(self._entries)), 0)
+        return next((version.number + 1 for version in self._newest_first(ENTRIES)), 0)
 
     def post(self, number: int, build: Callable[[], DataFrame]) -> None:
         """Store ``build()`` as entry ``number``. Posting a number a second time changes nothing."""
         if number < self.next_number():
             return
-        self.store.save(self._entries, self._merge(build()) if self._keys else build(), number)
-        if self._merge and len(self._live_versions()) > self._merge_every:
-            self.store.save(self._merged, self.read(), number)
+        self.store.save(self._page(ENTRIES, number), self._merge(build()) if self._keys else build(), number)
+        if len(folders := self._live_folders()) > self._max_folders:
+            self._merge_recent(folders, number)
 
     def read(self) -> DataFrame:
         """The table as it stands. Later entries do not change the frame that is returned."""
-        versions = self._live_versions()
-        if not self._keys:
-            return self._merge(self._rows(versions)) if self._merge else self._rows(versions)
-        base, changes = self._rows(versions[:1]), self._rows(versions[1:])
+        folders = self._live_folders()
+        if not self._keys or not can_broadcast((changes := self._rows(folders[1:])).select(self._keys)):
+            return self._merge(self._rows(folders))
+        base = self._rows(folders[:1])
         touched, untouched = (base.join(changes, self._keys, how) for how in ("left_semi", "left_anti"))
         return self._merge(changes.unionByName(touched)).unionByName(untouched)
 
-    def _live_versions(self) -> list[Version]:
-        """The last merged rows, if any, and then the entries since, oldest first."""
-        merged = next(self.store.versions(self._merged), None)
-        covered = merged.number if merged else -1
-        later = takewhile(lambda entry: entry.number > covered, self.store.versions(self._entries))
-        one_per_number = {entry.number: entry for entry in later}
-        return [*filter(None, [merged]), *sorted(one_per_number.values())]
-
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+    def _merge_recent(self, folders: list[str], number: int) -> None:
+        sizes = [files.size(self.store.spark, folder) for folder in folders]
+        n_kept = 0
+        while n_kept < self._max_folders - 1 and sum(sizes[n_kept + 1 :]) < REWRITE_SHARE * sizes[n_kept]:
+            n_kept += 1
+        merged = self._merge(self._rows(folders[n_kept:]))
+        merged = merged.orderBy(self._order) if self._order else merged
+        kept = [folder.removeprefix(self.store.root) for folder in folders[:n_kept]]
+        self.store.save(self._page(MERGED, number), merged, number, origin={"follows": kept})
+
+    def _page(self, kind: str, number: int) -> str:
+        return f"{self.name}/{kind}/{number // PAGE_LENGTH:06d}"
+
+    def _newest_first(self, kind: str) -> Iterator[Version]:
+        for page in reversed(files.list_names(self.store.spark, f"{self.store.root}/{self.name}/{kind}")):
+            yield from self.store.versions(f"{self.name}/{kind}/{page}")
+
+    def _live_folders(self) -> list[str]:
+        """The folders that the last merge left alone, its own, and the entries since, oldest first."""
+        folders, covered = [], -1
+        if merged := next(self._newest_first(MERGED), None):
+            folders = [*(self.store.root + kept for kept in self.store.origin_of(merged)["follows"]), merged.path]
+            covered = merged.number
+        later = takewhile(lambda entry: entry.number > covered, self._newest_first(ENTRIES))
+        return [*folders, *reversed({entry.number: entry.path for entry in later}.values())]
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
         spark = self.store.spark
-        if not versions:
-            return small_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*[version.path for version in versions])
+        return spark.read.schema(self._schema).parquet(*folders) if folders else small_frame(spark, [], self._schema)

@@ -2,7 +2,8 @@
 
 Saving a table adds a version, and loading gives the newest complete one. So a rerun replaces a
 table without doubling it, a stopped job leaves the previous version readable, and nothing under an
-output location is ever overwritten or removed.
+output location is ever overwritten or removed. A version's folder name is its *edition*. It may also
+record its *origin*, a few JSON values that say what it was computed from.
 
     <root>/scoreboard/00000001-3fa2c1d0/part-....parquet
     <root>/scoreboard/00000001-3fa2c1d0/_SUCCESS
@@ -22,6 +23,7 @@ from matinee.sources import files
 from matinee.sources.scratch import scratch_path, scratch_scope
 
 COMPLETE_MARKER = "_SUCCESS"
+ORIGIN = "_origin.json"
 BUNDLE_MANIFEST = "manifest.json"
 VERSION_NAME = re.compile(r"([0-9]{8,})-[0-9a-f]{8}")
 
@@ -63,14 +65,28 @@ class Store:
             if files.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}"):
                 yield version
 
-    def has(self, name: str) -> bool:
-        """Whether a complete version exists. The remains of a stopped write do not count."""
-        return any(self.versions(name))
+    def has(self, name: str, origin: dict | None = None) -> bool:
+        """Whether a complete version exists, the newest being of the given origin. A stopped write is none."""
+        newest = next(self.versions(name), None)
+        return newest is not None and (origin is None or self.origin_of(newest) == origin)
 
-    def current_path(self, name: str) -> str:
-        """The folder of the newest complete version."""
-        for version in self.versions(name):
-            return version.path
+    def origin_of(self, version: Version) -> dict | None:
+        """What a version was computed from, if that was recorded."""
+        path = f"{version.path}/{ORIGIN}"
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+
+    def edition(self, name: str) -> str | None:
+        """The edition of the newest complete version, if there is one."""
+        return next((version.path.rpartition("/")[2] for version in self.versions(name)), None)
+
+    def editions(self, *names: str) -> dict[str, str | None]:
+        """The editions of several tables, which serve as the origin of what is computed from them."""
+        return {name: self.edition(name) for name in names}
+
+    def current_path(self, name: str, edition: str | None = None) -> str:
+        """The folder of the given edition, by default that of the newest complete version."""
+        if edition := edition or self.edition(name):
+            return f"{self.root}/{name}/{edition}"
         raise FileNotFoundError(f"There is no complete table '{name}' under {self.root}.")
 
     def new_path(self, name: str, number: int | None = None) -> str:
@@ -79,20 +95,26 @@ class Store:
             number = 1 + max((version.number for version in self._attempts(name)), default=0)
         return f"{self.root}/{name}/{number:08d}-{uuid4().hex[:8]}"
 
-    def save(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, number: int | None = None, origin: dict | None = None) -> DataFrame:
         """Write a new version of a table and return it as read from storage."""
-        path = self.new_path(name, number)
-        marking_writer(rows).parquet(path)
+        path = self._begin(name, number, origin)
+        marking_writer(rows).mode("append").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _begin(self, name: str, number: int | None, origin: dict | None) -> str:
+        path = self.new_path(name, number)
+        if origin is not None:
+            files.write_text(self.spark, f"{path}/{ORIGIN}", json.dumps(origin))
+        return path
+
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save several independent tables at the same time."""
         saved = map_concurrently(self.spark, lambda name: self.save(name, tables[name]), tables)
         return dict(zip(tables, saved))
 
-    def load(self, name: str) -> DataFrame:
-        """Read the newest complete version of a table."""
-        return self.spark.read.parquet(self.current_path(name))
+    def load(self, name: str, edition: str | None = None) -> DataFrame:
+        """Read the newest complete version of a table, or the given edition."""
+        return self.spark.read.parquet(self.current_path(name, edition))
 
     def load_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read a table, calling ``build`` and saving its result first if none is complete."""
@@ -101,18 +123,18 @@ class Store:
         with scratch_scope(self.spark):
             return self.save(name, build())
 
-    def save_bundle(self, name: str, bundle: Bundle) -> None:
+    def save_bundle(self, name: str, bundle: Bundle, origin: dict | None = None) -> None:
         """Write a new version of a bundle. Readers see all of it or none."""
-        path, tables = self.new_path(name), bundle.tables
+        path, tables = self._begin(name, None, origin), bundle.tables
         map_concurrently(self.spark, lambda part: tables[part].write.parquet(f"{path}/{part}"), tables)
         schemas = {part: rows.schema.jsonValue() for part, rows in tables.items()}
         manifest = json.dumps({"values": bundle.values, "tables": schemas}, indent=1)
         files.write_text(self.spark, f"{path}/{BUNDLE_MANIFEST}", manifest)
         files.write_text(self.spark, f"{path}/{COMPLETE_MARKER}", "")
 
-    def load_bundle(self, name: str) -> Bundle:
-        """Read the newest complete version of a bundle."""
-        path = self.current_path(name)
+    def load_bundle(self, name: str, edition: str | None = None) -> Bundle:
+        """Read the newest complete version of a bundle, or the given edition."""
+        path = self.current_path(name, edition)
         manifest = json.loads(files.read_text(self.spark, f"{path}/{BUNDLE_MANIFEST}"))
         tables = {
             part: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{part}")
@@ -120,12 +142,12 @@ class Store:
         }
         return Bundle(tables, manifest["values"])
 
-    def build_bundle(self, name: str, build: Callable[[], Bundle]) -> Bundle:
+    def build_bundle(self, name: str, build: Callable[[], Bundle], origin: dict | None = None) -> Bundle:
         """Save what ``build`` returns, free the scratch space it took, and read the bundle back."""
         with scratch_scope(self.spark):
-            self.save_bundle(name, build())
+            self.save_bundle(name, build(), origin)
         return self.load_bundle(name)
 
-    def load_or_build_bundle(self, name: str, build: Callable[[], Bundle]) -> Bundle:
-        """Read a bundle, building it first if none is complete."""
-        return self.load_bundle(name) if self.has(name) else self.build_bundle(name, build)
+    def load_or_build_bundle(self, name: str, build: Callable[[], Bundle], origin: dict | None = None) -> Bundle:
+        """Read a bundle, building it first if none is complete or the newest is of another origin."""
+        return self.load_bundle(name) if self.has(name, origin) else self.build_bundle(name, build, origin)

@@ -66,16 +66,55 @@ def test_a_ledger_ignores_an_entry_that_it_already_has(spark, store):
 
 def test_merging_keeps_a_ledger_short_and_its_rows_the_same(spark, store):
     schema = "key long, n long"
-    ledger = Ledger(store, "counts", schema, summed_by("key"), merge_every=2)
+    ledger = Ledger(store, "counts", schema, summed_by("key"), max_folders=2)
     for number in range(7):
         ledger.post(number, partial(small_frame, spark, [(None, 1), (number % 2, 10)], schema))
     assert tuples(ledger.read()) == [(None, 7), (0, 40), (1, 30)]
     assert len({Path(file).parent for file in ledger.read().inputFiles()}) <= 2
 
 
+def folders_read(ledger: Ledger) -> set[Path]:
+    return {local_path(file).parent for file in ledger.read().inputFiles()}
+
+
+def test_small_batches_never_rewrite_a_large_base_and_leave_few_folders_to_read(spark, store, monkeypatch):
+    monkeypatch.setattr("matinee.sources.ledger.PAGE_LENGTH", 8)
+    schema = "key long, n long"
+    ledger = Ledger(store, "counts", schema, summed_by("key"), keys=["key"], max_folders=4)
+    ledger.post(0, lambda: spark.range(100_000).selectExpr("id AS key", "1L AS n"))
+    (base,) = folders_read(ledger)
+    for number in range(1, 21):
+        ledger.post(number, partial(small_frame, spark, [(number % 3 - 1, 10)], schema))
+        assert base in folders_read(ledger) and len(folders_read(ledger)) <= 4
+    assert tuples(ledger.read().where("n > 1")) == [(-1, 60), (0, 71), (1, 71)]
+
+
+def test_a_ledger_without_upserts_is_compacted_in_order(spark, store):
+    ledger = Ledger(store, "rows", "id long", order=["id"], max_folders=3)
+    for number in range(4):
+        ledger.post(number, partial(spark.range, 20 - number, 0, -4))
+    assert len(folders_read(ledger)) == 1
+    assert [row.id for row in ledger.read().collect()] == list(range(1, 21))
+
+
+def test_many_changes_are_merged_with_the_base_in_one_shuffle(spark, store, setting):
+    ledger = Ledger(store, "counts", "key long, n long", summed_by("key"), keys=["key"])
+    for number in range(2):
+        ledger.post(number, lambda: spark.range(2).selectExpr("id AS key", "1L AS n"))
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert ledger.read()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert tuples(ledger.read()) == [(0, 2), (1, 2)]
+
+
+def test_a_result_of_another_origin_is_built_anew(store):
+    for origin, value, expected in (("a", 1, 1), ("a", 2, 1), ("b", 3, 3)):
+        loaded = store.load_or_build_bundle("result", partial(Bundle, {}, {"value": value}), {"input": origin})
+        assert loaded.values == {"value": expected}
+
+
 def test_a_keyed_ledger_is_current_after_every_entry(spark, store):
     schema = "key long, n long"
-    ledger = Ledger(store, "counts", schema, summed_by("key"), keys=["key"], merge_every=3)
+    ledger = Ledger(store, "counts", schema, summed_by("key"), keys=["key"], max_folders=3)
     ledger.post(0, lambda: spark.range(8).selectExpr("id % 4 AS key", "1L AS n"))
     expected = Counter(dict.fromkeys(range(4), 2))
     for number, key in enumerate([3, 9, 3, 0, 9], start=1):

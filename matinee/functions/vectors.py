@@ -23,8 +23,3 @@ def direction(vector: str, length: int) -> Column:
     norm = F.sqrt(dot(vector, vector, length))
     scaled = F.array(*[F.col(vector)[i] / norm for i in range(length)])
     return F.when(norm > 0, scaled).otherwise(F.col(vector))
-
-
-def mean_vector(vector: str, length: int) -> Column:
-    """Aggregate: the mean of a vector column."""
-    return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(length))})")

@@ -1,25 +1,36 @@
 """Grouping taste vectors: flat by k-means, and as a hierarchy over the k-means groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.vectors import distance, mean_vector
+from matinee.functions.vectors import distance
 from matinee.operators import kernels
-from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 
-MAX_ITERATIONS = 30
-VECTORS_PER_TASK = 20_000
-MAX_TASKS = 20_000
+# The first centres come from this many vectors for each group: those whose ids have the least hashes.
+SEEDS_PER_GROUP = 256
+SEED_STEPS = 50
+# Far coarser than the noise from the order of a sum, so that a seed repeats a run exactly.
+CENTRE_DECIMALS = 9
+
+
+class Settling(NamedTuple):
+    """K-means ends once at most the share ``tolerance`` of the vectors is nearer to another group's mean.
+
+    It fails if that takes more than ``max_iterations``.
+    """
+
+    tolerance: float = 0.005
+    max_iterations: int = 300
+
+
+DEFAULT_SETTLING = Settling()
 
 
 class _Cluster(NamedTuple):
@@ -40,9 +51,11 @@ class _Cluster(NamedTuple):
         return self.size * other.size / (self.size + other.size) * np.sum((self.mean - other.mean) ** 2)
 
 
-def flat_clusters(vectors: DataFrame, key: str, length: int, k: int, seed: int) -> DataFrame:
+def flat_clusters(
+    vectors: DataFrame, key: str, length: int, k: int, seed: int, settling: Settling = DEFAULT_SETTLING
+) -> DataFrame:
     """Add one of ``k`` values of ``cluster``, its lowest ``key``, and the ``distance`` to its mean."""
-    grouped, clusters = _k_means(vectors, key, length, k, seed)
+    grouped, clusters = _k_means(vectors, key, length, k, seed, settling)
     described = small_frame(
         vectors.sparkSession,
         [(*cluster.groups, cluster.name, cluster.mean.tolist()) for cluster in clusters],
@@ -53,13 +66,15 @@ def flat_clusters(vectors: DataFrame, key: str, length: int, k: int, seed: int)
     )
 
 
-def nested_clusters(vectors: DataFrame, key: str, length: int, cuts: Sequence[int], seed: int) -> DataFrame:
+def nested_clusters(
+    vectors: DataFrame, key: str, length: int, cuts: Sequence[int], seed: int, settling: Settling = DEFAULT_SETTLING
+) -> DataFrame:
     """Add a column ``cluster_<k>`` for each cut of one hierarchy, naming clusters by lowest ``key``.
 
     The finest cut comes from k-means over all rows. The coarser ones merge its few groups by Ward's
     criterion, which needs only their sizes and means.
     """
-    grouped, clusters = _k_means(vectors, key, length, max(cuts), seed)
+    grouped, clusters = _k_means(vectors, key, length, max(cuts), seed, settling)
     names = {group: {} for cluster in clusters for group in cluster.groups}
     for cut in sorted(cuts, reverse=True):
         while len(clusters) > cut:
@@ -77,28 +92,56 @@ def nested_clusters(vectors: DataFrame, key: str, length: int, cuts: Sequence[in
     return grouped.join(F.broadcast(hierarchy), "group").drop("group")
 
 
-def _k_means(vectors: DataFrame, key: str, length: int, k: int, seed: int) -> tuple[DataFrame, list[_Cluster]]:
+def _k_means(
+    vectors: DataFrame, key: str, length: int, k: int, seed: int, settling: Settling
+) -> tuple[DataFrame, list[_Cluster]]:
     """The rows with their ``group``, and exactly ``k`` groups unless there are fewer distinct vectors."""
-    n_vectors = vectors.count()
-    if not n_vectors:
+    drawn = vectors.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(SEEDS_PER_GROUP * k).select("factors").toArrow()
+    if not drawn.num_rows:
         return vectors.withColumn("group", F.lit(0)), []
-    # The seeding depends on the order of the rows, so that order is fixed first, whatever the cluster.
-    in_order = vectors.repartition(min(ceil(n_vectors / VECTORS_PER_TASK), MAX_TASKS), key).sortWithinPartitions(key)
-    features = in_order.select(array_to_vector("factors").alias("features"))
-    # The block solver fails when there are fewer distinct vectors than groups.
-    centres = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, solver="row").fit(features).clusterCenters()
-    while True:
-        grouped = stage(_with_nearest(vectors, np.array(centres)))
-        summary = grouped.groupBy("group").agg(F.min(key), F.count("*"), mean_vector("factors", length))
-        clusters = [
-            _Cluster(name, (group,), size, np.array(mean))
-            for group, name, size, mean in sorted(summary.collect())
-        ]
-        # K-means can end with empty groups. The vector that fits worst then founds a new one.
-        outlier = _farthest(grouped, centres, key, length) if len(clusters) < k else None
-        if outlier is None:
-            return grouped, clusters
-        centres = [*[centres[cluster.groups[0]] for cluster in clusters], outlier]
+    centres = _first_centres(kernels.to_matrix(drawn["factors"], length), k, seed)
+    clusters, _ = _regroup(vectors, key, centres, centres)
+    for _ in range(settling.max_iterations):
+        # A group can fall empty, or lack a seed. The vector that fits worst then founds a new one.
+        outlier = _farthest(_with_nearest(vectors, centres), centres, key, length) if len(clusters) < k else None
+        centres = centres[[cluster.groups[0] for cluster in clusters]]
+        if outlier is not None:
+            centres = np.vstack([centres, outlier])
+            clusters, _ = _regroup(vectors, key, centres, centres)
+            continue
+        means = np.array([cluster.mean for cluster in clusters]).round(CENTRE_DECIMALS)
+        regrouped, n_moved = _regroup(vectors, key, means, centres)
+        if n_moved <= settling.tolerance * sum(cluster.size for cluster in clusters):
+            numbered = [cluster._replace(groups=(group,)) for group, cluster in enumerate(clusters)]
+            return _with_nearest(vectors, centres), numbered
+        centres, clusters = means, regrouped
+    raise RuntimeError(f"The groups were still changing after {settling.max_iterations} iterations.")
+
+
+def _first_centres(seeds: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` centres that suit the seeds, by k-means++ and some of Lloyd's steps."""
+    random, centres = np.random.default_rng(abs(seed)), seeds[:1].copy()
+    while len(centres) < k and (gaps := np.square(seeds[:, None] - centres).sum(axis=2).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(seeds, p=gaps / gaps.sum())])
+    for _ in range(SEED_STEPS if len(centres) == k else 0):
+        groups = kernels.nearest_centre(seeds, centres)
+        for group in np.unique(groups):
+            centres[group] = seeds[groups == group].mean(axis=0)
+    return centres
+
+
+def _regroup(vectors: DataFrame, key: str, centres: np.ndarray, earlier: np.ndarray) -> tuple[list[_Cluster], int]:
+    """The groups around the centres, and how many vectors had another under the ``earlier`` centres."""
+    length = centres.shape[1]
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernels.group_totals(batch, centres, earlier) for batch in batches)
+
+    totals = vectors.select(key, "factors").mapInArrow(tally, kernels.GROUP_TOTALS).groupBy("group")
+    mean = F.array(*[F.sum(F.col("total")[i]) / F.sum("size") for i in range(length)])
+    rows = sorted(totals.agg(F.min("name"), F.sum("size"), mean, F.sum("n_moved")).collect())
+    clusters = [_Cluster(name, (group,), size, np.array(mean)) for group, name, size, mean, _ in rows]
+    return clusters, sum(row[-1] for row in rows)
 
 
 def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -110,9 +153,9 @@ def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return vectors.withColumn("group", nearest_centre("factors"))
 
 
-def _farthest(grouped: DataFrame, centres: list, key: str, length: int) -> np.ndarray | None:
+def _farthest(grouped: DataFrame, centres: np.ndarray, key: str, length: int) -> np.ndarray | None:
     """The vector that is farthest from its centre; ``None`` if all lie on theirs."""
-    placed = grouped.withColumn("centre", F.lit(np.array(centres).tolist())[F.col("group")])
+    placed = grouped.withColumn("centre", F.lit(centres.tolist())[F.col("group")])
     gaps = placed.withColumn("gap", distance("factors", "centre", length)).where("gap > 0")
     worst = gaps.orderBy(F.desc("gap"), key).first()
     return None if worst is None else np.array(worst.factors)

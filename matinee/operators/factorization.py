@@ -3,10 +3,12 @@
 The vectors are learned by alternating least squares. Each half-step sums every key's normal
 equations in an ordinary aggregation, so a movie with a third of all ratings is combined on the map
 side like any other. MLlib's ALS would gather those ratings in one task, and takes only 32-bit ids.
+The residuals are laid out once for each side, so that a half-step moves only vectors and sums.
 """
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,22 +18,29 @@ from pyspark.sql import functions as F
 from matinee.functions.stars import clamp
 from matinee.functions.vectors import dot
 from matinee.operators import kernels
-from matinee.operators.joins import gather, lookup, stack
+from matinee.operators.joins import gather, lookup, repeated_lookup, stack
 from matinee.operators.model import RatingModel
 from matinee.sources.scratch import stage
 from matinee.sources.store import Bundle
 
 # Far coarser than the noise from the order of a sum, so that a seed repeats a run exactly.
 VECTOR_DECIMALS = 6
+# Where there is nothing to learn, the vectors dwindle, and a sweep gains less than this share of the squared error.
+NEGLIGIBLE_GAIN = 1e-4
 
 
 class TasteSettings(NamedTuple):
-    """The length of the vectors, the ridge penalty on each, the number of sweeps, and the seed."""
+    """The length of the vectors, the ridge penalty on each, the seed, and when to stop.
+
+    Learning ends with the first sweep that adds less than the share ``tolerance`` to what the vectors
+    have gained so far. It fails if that takes more than ``max_sweeps``.
+    """
 
     length: int = 4
     penalty: float = 8.0
-    sweeps: int = 6
     seed: int = 5
+    tolerance: float = 0.02
+    max_sweeps: int = 50
 
 
 DEFAULT_TASTE = TasteSettings()
@@ -60,7 +69,8 @@ class Taste:
 
     def fold_in(self, residuals: DataFrame, owner_key: str) -> DataFrame:
         """Vectors for new raters, from their ``residual`` on movies whose vectors stay as they are."""
-        return _solve(residuals, owner_key, self.movies, "movie_id", self.settings)
+        paired = lookup(residuals, _flat(self.movies, "movie_id", self.settings), "movie_id")
+        return _solve(paired, owner_key, self.settings).drop("explained")
 
     def describe(self) -> DataFrame:
         """All vectors in one table of ``kind``, ``id``, ``n`` and ``factors``."""
@@ -87,22 +97,39 @@ def residuals_of(model: RatingModel, ratings: DataFrame) -> DataFrame:
 
 
 def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) -> Taste:
-    """Learn a vector for every user and movie of ``residuals``."""
-    if settings.length < 1 or settings.sweeps < 1 or not settings.penalty > 0:
-        raise ValueError(f"Length, penalty and sweeps must be positive: {settings}.")
+    """Learn a vector for every user and movie of the staged ``residuals``.
+
+    The gain is by how much the vectors lower the squared error plus their penalties. No sweep lowers it.
+    """
+    if settings.length < 1 or not settings.penalty > 0 or not settings.tolerance > 0:
+        raise ValueError(f"Length, penalty and tolerance must be positive: {settings}.")
     start = ", ".join(f"xxhash64(movie_id, {settings.seed}L, {i}) / pow(2, 64)" for i in range(settings.length))
-    movies = stage(residuals.select("movie_id").distinct().selectExpr("*", f"array({start}) AS factors"))
-    for _ in range(settings.sweeps):
-        users = _solve(residuals, "user_id", movies, "movie_id", settings)
-        movies = _solve(residuals, "movie_id", users, "user_id", settings)
-    return Taste(settings, users, movies)
+    by_movie = residuals.groupBy("movie_id").agg(F.expr("sum(residual * residual) AS squares"))
+    movies = stage(by_movie.selectExpr("*", f"array({start}) AS factors"))
+    negligible, gain = NEGLIGIBLE_GAIN * (movies.agg(F.sum("squares")).first()[0] or 0.0), -inf
+
+    with repeated_lookup(residuals, "movie_id") as with_movies, repeated_lookup(residuals, "user_id") as with_users:
+        for _ in range(settings.max_sweeps):
+            users = _solve(with_movies(_flat(movies, "movie_id", settings)), "user_id", settings)
+            movies = _solve(with_users(_flat(users, "user_id", settings)), "movie_id", settings)
+            penalties = users.select(-settings.penalty * dot("factors", "factors", settings.length))
+            before, gain = gain, movies.select("explained").union(penalties).agg(F.sum("explained")).first()[0] or 0.0
+            if gain - before <= max(settings.tolerance * gain, negligible):
+                return Taste(settings, users.drop("explained"), movies.drop("explained"))
+    raise RuntimeError(f"The taste vectors were still improving after {settings.max_sweeps} sweeps.")
+
+
+def _flat(vectors: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
+    return vectors.selectExpr(key, *[f"factors[{i}] AS x{i}" for i in range(settings.length)])
+
 
+def _solve(paired: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
+    """The best vector for each ``key``, from residuals with the other side's fixed vectors.
 
-def _solve(residuals: DataFrame, key: str, fixed: DataFrame, fixed_key: str, settings: TasteSettings) -> DataFrame:
-    """The best vector for each ``key``, given the ``fixed`` vectors of the other side."""
+    ``explained`` is by how much it lowers the key's squared error, less its own penalty.
+    """
     length, penalty = settings.length, settings.penalty
     components = [f"x{i}" for i in range(length)]
-    flat = fixed.selectExpr(fixed_key, *[f"factors[{i}] AS x{i}" for i in range(length)])
     products = [
         *combinations_with_replacement(components, 2),
         *[(component, "residual") for component in components],
@@ -114,10 +141,6 @@ def _solve(residuals: DataFrame, key: str, fixed: DataFrame, fixed_key: str, set
         matrix = kernels.to_matrix(equations, len(products))
         return kernels.to_lists(kernels.solve_ridge(matrix, length, penalty).round(VECTOR_DECIMALS))
 
-    equations = (
-        lookup(residuals, flat, fixed_key)
-        .where("x0 IS NOT NULL")
-        .groupBy(key)
-        .agg(F.count("*").alias("n"), sums.alias("sums"))
-    )
-    return stage(equations.select(key, "n", solve_ridge("sums").alias("factors")))
+    equations = paired.where("x0 IS NOT NULL").groupBy(key).agg(F.count("*").alias("n"), sums.alias("sums"))
+    solved = equations.withColumns({"factors": solve_ridge("sums"), "pulls": F.slice("sums", -length, length)})
+    return stage(solved.select(key, "n", "factors", dot("factors", "pulls", length).alias("explained")))

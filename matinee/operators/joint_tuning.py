@@ -7,6 +7,7 @@ and hands back totals per genres and age, from which the last two terms and the
 """
 
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import batched, count
 from math import ceil
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from matinee.functions.literals import double_sql
 from matinee.operators import kernels
 from matinee.operators.facts import with_traits
 from matinee.operators.fitting import fit
-from matinee.operators.joins import busy_partitions, left_join, lookup, stack
+from matinee.operators.joins import busy_partitions, left_join, lookup, shuffle_partitions, stack
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties
 from matinee.operators.tuning import Grids, complete_grids
 from matinee.sources.scratch import stage
@@ -51,9 +52,12 @@ def tune_jointly(
     min_improvement: float = MIN_IMPROVEMENT,
 ) -> JointTuning:
     """Visit the terms in turn, adopting a grid's best value, until none lowers the error enough."""
-    grids = complete_grids(grids)
-    surface = ErrorSurface(train, test, traits)
-    current = start = Penalties(*map(float, start))
+    with closing(ErrorSurface(train, test, traits)) as surface:
+        return _descend(surface, Penalties(*map(float, start)), complete_grids(grids), min_improvement)
+
+
+def _descend(surface: "ErrorSurface", start: Penalties, grids: Grids, min_improvement: float) -> JointTuning:
+    current = start
     for n_rounds in count(1):
         before = current
         for term in TERMS:
@@ -77,6 +81,9 @@ class ErrorSurface:
 
     def __init__(self, train: DataFrame, test: DataFrame, traits: DataFrame):
         self._rows, self._pieces = _deal_into_blocks(train, test, traits)
+        self._blocks = self._by_block(self._rows).sortWithinPartitions("block").persist()
+        # Only a cache that is filled tells the planner how it is partitioned.
+        self._blocks.count()
         self._errors: dict[Penalties, float | None] = {}
         self._cells: list[tuple[list[tuple[float, float]], DataFrame]] = []
 
@@ -89,6 +96,13 @@ class ErrorSurface:
             self._errors.update((setting, found.get(index)) for index, setting in enumerate(batch))
         return {setting: self._errors[setting] for setting in settings}
 
+    def close(self) -> None:
+        """Free the cached blocks."""
+        self._blocks.unpersist()
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "block")
+
     def _cells_for(self, wanted: set[tuple[float, float]]) -> tuple[list, DataFrame]:
         """Totals per genres and age after the first two terms, for pairs of their penalties."""
         for pairs, cells in self._cells:
@@ -102,10 +116,7 @@ class ErrorSurface:
         def fit_block(rows: pa.Table, cut_users: pa.Table) -> pa.Table:
             return kernels.cell_totals_after_users(rows, cut_users, pairs)
 
-        def by_block(rows: DataFrame):
-            return rows.repartition(busy_partitions(self._rows), "block").groupBy("block")
-
-        blocks = by_block(self._rows).cogroup(by_block(self._cut_user_effects(pairs)))
+        blocks = self._blocks.groupBy("block").cogroup(self._by_block(self._cut_user_effects(pairs)).groupBy("block"))
         sums = [
             F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(len(pairs)))}) AS {name}")
             for name in ("totals", "squares")

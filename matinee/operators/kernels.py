@@ -11,6 +11,10 @@ from pyspark import cloudpickle
 # So many scores are worked on at a time, which keeps them in the processor's cache.
 SCORES_PER_CHUNK = 1 << 17
 TINY = np.finfo(float).tiny
+BOUND_TOLERANCE = 1e-9
+# Among blocks with about the same bound, a query starts with the one whose middle scores best.
+MIDDLE_WEIGHT = 0.02
+GROUP_TOTALS = "group long, name long, size long, total array<double>, n_moved long"
 
 # The kernels travel with their tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,12 +36,6 @@ def row_chunks(n_rows: int, n_columns: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
 
 
-def true_columns(mask: np.ndarray) -> pa.Array:
-    """For each row of a boolean matrix, the list of the columns in which it is true."""
-    ends = np.concatenate([[0], mask.sum(axis=1).cumsum()])
-    return pa.ListArray.from_arrays(ends, mask.nonzero()[1].astype(np.int32))
-
-
 def solve_ridge(sums: np.ndarray, length: int, penalty: float) -> np.ndarray:
     """Solve one ridge regression per row, given as the upper triangle of X'X followed by X'y."""
     rows, columns = np.triu_indices(length)
@@ -51,6 +49,23 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres]).argmin(axis=0)
 
 
+def group_totals(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:
+    """For the ids and vectors nearest to each centre: the least id, their number, their sum, and those that moved."""
+    vectors = to_matrix(batch[1], centres.shape[1])
+    nearest = nearest_centre(vectors, centres)
+    order = np.argsort(nearest, kind="stable")
+    groups, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
+    return pa.record_batch(
+        {
+            "group": groups,
+            "name": np.minimum.reduceat(batch[0].to_numpy()[order], starts),
+            "size": sizes,
+            "total": to_lists(np.add.reduceat(vectors[order], starts)),
+            "n_moved": np.add.reduceat((nearest != nearest_centre(vectors, earlier))[order], starts),
+        }
+    )
+
+
 def score_bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """Per query and block, a dot product that no vector within the block's box and radius exceeds.
 
@@ -67,6 +82,31 @@ def score_bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, radii
     return np.minimum(by_radius, np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T)
 
 
+def blocks_to_visit(visits: pa.Table, outlines: pa.Table, length: int, only_best: bool) -> pa.Table:
+    """Each visit once for each outlined block that might reach its ``to_beat``, or for the most promising."""
+    queries = to_matrix(visits["vector"], length)
+    floors = visits["to_beat"].fill_null(-np.inf).to_numpy() - BOUND_TOLERANCE
+    lows, highs = (to_matrix(outlines[corner], length) for corner in ("low", "high"))
+    found = []
+    for chunk in row_chunks(len(queries), len(lows)):
+        bounds = score_bounds(queries[chunk], lows, highs, outlines["radius"].to_numpy())
+        if only_best:
+            best = (bounds + MIDDLE_WEIGHT * queries[chunk] @ (lows + highs).T / 2).argmax(axis=1, keepdims=True)
+            wanted = np.arange(len(lows)) == best
+        else:
+            wanted = bounds >= floors[chunk, None]
+        found.append(np.argwhere(wanted) + (chunk.start, 0))
+    visit, outline = np.concatenate(found).T
+    return pa.table(
+        {
+            "query_id": visits["query_id"].take(visit),
+            "vector": to_lists(queries[visit]),
+            "to_beat": visits["to_beat"].take(visit),
+            "block": outlines["part"].take(outline),
+        }
+    )
+
+
 def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -> pa.Table:
     """Each query's ``n`` candidates with the greatest dot product, ties by lower id.
 

@@ -13,6 +13,7 @@ from matinee.plans import (
     ingest,
     modelling,
     recommending,
+    serving,
     splitting,
     study,
     taste,
@@ -21,7 +22,8 @@ from matinee.session import build_session
 from matinee.sources.store import Store
 from matinee.streaming import effects, feed, lines, sheets
 
-BATCH_MODULES = (ingest, facts, splitting, exploration, estimates, modelling, evaluation, study, recommending, taste)
+STUDY_MODULES = (ingest, facts, splitting, exploration, estimates, modelling, evaluation, study)
+SERVING_MODULES = (recommending, serving, taste)
 STREAMING_MODULES = (lines, feed, effects, sheets)
 SHOWN_ROWS = 20
 
@@ -30,7 +32,7 @@ def find_jobs() -> dict[str, Callable]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAMING_MODULES)
+        for module in (*STUDY_MODULES, *SERVING_MODULES, *STREAMING_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

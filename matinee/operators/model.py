@@ -35,6 +35,11 @@ class Penalties(NamedTuple):
     genres: float = 4.0
     year_diff: float = 340.0
 
+    @classmethod
+    def where_chosen(cls, chosen: Mapping[str, float | None]) -> "Penalties":
+        """The chosen penalties, and the standing ones for the terms that have none."""
+        return cls(**{term: penalty for term, penalty in chosen.items() if penalty is not None})
+
 
 STANDING_PENALTIES = Penalties()
 NO_PENALTIES = Penalties(0.0, 0.0, 0.0, 0.0)

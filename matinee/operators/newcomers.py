@@ -26,9 +26,13 @@ def dated_sheets(sheets: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
 
 
 def with_new_user_ids(sheets: DataFrame, all_ratings: DataFrame) -> DataFrame:
-    """Give each sheet the ``user_id`` that lies ``sheet_id`` above the greatest stored one."""
-    greatest = all_ratings.agg(F.max("user_id")).first()[0] or 0
-    return sheets.withColumn("user_id", F.col("sheet_id") + greatest)
+    """Give each sheet the ``user_id`` that lies ``sheet_id`` above the greatest stored one.
+
+    If any ``sheet_id`` is below 1, all ids are raised so that the least still lies above that one.
+    """
+    ids = stack([all_ratings.select("user_id"), sheets.select("sheet_id")])
+    offset = ids.selectExpr("coalesce(max(user_id), 0) + greatest(1 - min(sheet_id), 0)").first()[0]
+    return sheets.withColumn("user_id", F.col("sheet_id") + offset)
 
 
 def traits_of_rated(ratings: DataFrame, traits: DataFrame) -> DataFrame:
@@ -49,9 +53,13 @@ def refit(
     return fit(rows, traits_of_rated(ratings, traits), penalties)
 
 
-def score_refitted(model: RatingModel, sheets: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``score`` and its clamped form ``pred``, from a model that was fitted with the sheets."""
-    scored = model.with_effects(sheets).select(*sheets.columns, model.score(strict=strict).alias("score"))
+def score_refitted(model: RatingModel, sheets: DataFrame, known_ages_only: bool = False) -> DataFrame:
+    """Add ``score`` and its clamped form ``pred``, from a model that was fitted with the sheets.
+
+    With ``known_ages_only``, both are null for a row of an age that the model lacks.
+    """
+    score = F.when(F.isnotnull("year_diff_effect"), model.score()) if known_ages_only else model.score()
+    scored = model.with_effects(sheets).select(*sheets.columns, score.alias("score"))
     return scored.withColumn("pred", clamp(F.col("score")))
 
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from itertools import accumulate, pairwise
 from math import ceil, floor
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import stage
+from matinee.sources.small import small_frame
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 SERIAL_BITS = 33
@@ -51,6 +53,17 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return numbered.withColumn("position", position).drop("_serial")
 
 
+def with_running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far``, each column's total up to and including the row, in an order that has no ties."""
+    parted = stage(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    totals = np.array(sorted(parted.groupBy("_part").sum(*columns).collect()), int).reshape(-1, len(columns) + 1)
+    before = np.cumsum(totals[:, 1:], axis=0) - totals[:, 1:]
+    starts = small_frame(rows.sparkSession, zip(totals[:, 0], before), "_part int, _before array<long>")
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    running = {f"{name}_so_far": F.col("_before")[i] + F.sum(name).over(in_part) for i, name in enumerate(columns)}
+    return parted.join(F.broadcast(starts), "_part").withColumns(running).drop("_part", "_before")
+
+
 class Distribution:
     """The exact distribution of a column without nulls.
 

@@ -25,6 +25,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 MAX_RANGES = 10_000
 # It looks closely within this many standard deviations of where it expects the last ticket.
 SEARCH_DEVIATIONS = 4
+LAST_TICKET = 2**lottery.TICKET_BITS - 1
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,30 @@ def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:
     return ratings.withColumns({"stratum": strata.number(), "held_out": held_out})
 
 
-def exact_sample(ratings: DataFrame, size: int, seed: int) -> DataFrame:
+def draw_sample(ratings: DataFrame, size: int, seed: int) -> DataFrame:
+    """An :func:`exact_sample` for which little more than the sample itself is written.
+
+    The scan keeps the tickets up to a bound that is all but sure to hold enough, and is raised if not.
+    """
+    n_rows, ticket = ratings.count(), _ticket_column(seed)
+    with_tickets = spread(ratings, "rating_id").withColumn(ticket, lottery.ticket(seed))
+    if size >= n_rows:
+        return with_tickets
+    expected = max(size + SEARCH_DEVIATIONS * sqrt(abs(size)), 1)
+    while True:
+        last_ticket = min(ceil(expected / max(n_rows, 1) * LAST_TICKET), LAST_TICKET)
+        likely = stage(with_tickets.where(F.col(ticket) <= last_ticket))
+        if likely.count() >= size:
+            return exact_sample(likely, size, seed, last_ticket)
+        expected *= 2
+
+
+def exact_sample(ratings: DataFrame, size: int, seed: int, last_ticket: int = LAST_TICKET) -> DataFrame:
     """Exactly ``size`` of the rows with tickets, or all. A smaller sample is part of a larger."""
     if size < 0:
         raise ValueError(f"A sample cannot have {size} rows.")
     everything = _Strata([], [ratings.count()])
-    return ratings.where(_is_drawn(ratings, everything, seed, lambda n_rows: min(size, n_rows)))
+    return ratings.where(_is_drawn(ratings, everything, seed, lambda n_rows: min(size, n_rows), last_ticket))
 
 
 def _ticket_column(seed: int) -> str:
@@ -98,7 +117,7 @@ class _Search:
     rank: int
     size: int
     low: int = 0
-    high: int = 2**lottery.TICKET_BITS - 1
+    high: int = LAST_TICKET
 
     @property
     def is_settled(self) -> bool:
@@ -130,13 +149,15 @@ class _Search:
         raise RuntimeError("The ratings changed while rows were being drawn from them.")
 
 
-def _is_drawn(ratings: DataFrame, strata: _Strata, seed: int, quota: Callable[[int], int]) -> Column:
+def _is_drawn(
+    ratings: DataFrame, strata: _Strata, seed: int, quota: Callable[[int], int], last_ticket: int = LAST_TICKET
+) -> Column:
     """True for the ``quota(n)`` rows with the smallest digests in each stratum of ``n`` rows.
 
     The search takes one pass for millions of rows and two or three for trillions.
     """
     ticket, stratum = _ticket_column(seed), strata.number().alias("stratum")
-    searches = {key: _Search(quota(n), n) for key, n in enumerate(strata.sizes) if quota(n)}
+    searches = {key: _Search(quota(n), n, high=last_ticket) for key, n in enumerate(strata.sizes) if quota(n)}
     while cuts := {
         key: search.range_of(ticket)
         for key, search in searches.items()

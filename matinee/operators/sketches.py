@@ -31,8 +31,9 @@ def distinct_counts_by_year(ratings: DataFrame) -> DataFrame:
         )
     )
     periods = "explode(array(coalesce(string(rating_year), 'unknown'), 'all')) AS period"
+    even_if_empty = ratings.sparkSession.range(1).selectExpr("'all' AS period", "0L AS n_ratings")
     return (
-        sketches.selectExpr(periods, "*")
+        stack([sketches.selectExpr(periods, "*"), even_if_empty])
         .groupBy("period")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),

@@ -75,13 +75,17 @@ def split(ratings: DataFrame, validation_draw: Draw = VALIDATION_DRAW, test_draw
     outer = _divide(stage_with_tickets(ratings, validation_draw.seed, test_draw.seed), validation_draw)
     inner = _divide(outer.remainder, test_draw).select(ratings.columns)
     outer = outer.select(ratings.columns)
-    return Splits(
-        dev=outer.remainder,
-        validation=outer.covered,
-        train=inner.undrawn,
-        test=inner.covered,
-        discarded=inner.uncovered.drop("missing"),
-    )
+    return _with_division(Holdout(dev=outer.remainder, validation=outer.covered), inner)
+
+
+def split_dev(holdout: Holdout, draw: Draw = TEST_DRAW) -> Splits:
+    """The second step of :func:`split`, for a hold-out that is already there."""
+    return _with_division(holdout, divide(holdout.dev, draw))
+
+
+def _with_division(holdout: Holdout, of_dev: Division) -> Splits:
+    discarded = of_dev.uncovered.drop("missing")
+    return Splits(holdout.dev, holdout.validation, train=of_dev.undrawn, test=of_dev.covered, discarded=discarded)
 
 
 def label_splits(**parts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from matinee.operators import profile, sketches
 from matinee.operators.facts import usable_ratings
 from matinee.plans.evaluation import validation_predictions
 from matinee.plans.splitting import SAMPLE_SEED, sample_ratings
+from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import Dataset
 from matinee.sources.scratch import stage
 from matinee.sources.store import Store
@@ -60,10 +61,10 @@ def approx_activity_quantiles(
 
 
 def approx_error_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = ERROR_PERCENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, percents: Sequence[int] = ERROR_PERCENTS
 ) -> DataFrame:
     """Estimate the median and the tail of the absolute validation error at each rating level."""
-    predictions = validation_predictions(Dataset(spark, data_dir))
+    predictions = validation_predictions(Workspace(spark, data_dir, output_dir))
     errors = predictions.selectExpr("rating", "abs(pred - rating) AS error")
     return sketches.approx_quantiles(errors, "rating", "error", percents)
 

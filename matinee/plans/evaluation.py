@@ -5,32 +5,34 @@ from pyspark.sql import functions as F
 
 from matinee.functions.literals import double
 from matinee.functions.metrics import rmse, strict_rmse
-from matinee.operators import evaluation, resampling, splits
+from matinee.operators import evaluation, resampling
 from matinee.operators.evaluation import GUESS_SEED
 from matinee.operators.fitting import fit
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties
 from matinee.operators.resampling import FOLD_SEED, N_FOLDS
 from matinee.operators.tuning import Grids, plain_and_tuned, tune
-from matinee.plans.modelling import modelling_splits
+from matinee.plans.workspace import HOLDOUT, PENALTIES, Workspace
 from matinee.sources.dataset import Dataset
-from matinee.sources.store import Store
+from matinee.sources.scratch import scratch_scope, stage_result
 
 SCOREBOARD = "scoreboard"
 # The predictions with the first one, two, three and four terms.
 PARTIAL_PREDICTIONS = ("pred_movie", "pred_user", "pred_genres", "pred_full")
 
 
-def baseline_errors(spark: SparkSession, data_dir: str, *, seed: int = GUESS_SEED) -> DataFrame:
+def baseline_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = GUESS_SEED
+) -> DataFrame:
     """The test error of guessing at random and of always predicting the training mean."""
-    parts = modelling_splits(Dataset(spark, data_dir))
+    parts = Workspace(spark, data_dir, output_dir).splits()
     mean = parts.train.agg(F.avg("rating")).first()[0]
     figures = evaluation.compare_predictors(parts.test, evaluation.baselines(mean, seed))
     return figures.selectExpr("predictor AS method", "n_test", "mean_pred", "rmse")
 
 
-def _plain_test_predictions(data: Dataset) -> DataFrame:
-    parts = modelling_splits(data)
-    model = fit(parts.train, data.traits(), NO_PENALTIES)
+def _plain_test_predictions(space: Workspace) -> DataFrame:
+    parts = space.splits()
+    model = fit(parts.train, space.data.traits(), NO_PENALTIES)
     predictions = {
         name: model.score(TERMS[:n_terms], strict=True)
         for n_terms, name in enumerate(PARTIAL_PREDICTIONS, start=1)
@@ -38,20 +40,20 @@ def _plain_test_predictions(data: Dataset) -> DataFrame:
     return model.with_effects(parts.test).withColumns(predictions)
 
 
-def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_test_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every test rating with one to four plain effects; null where training lacks a key."""
-    predictions = _plain_test_predictions(Dataset(spark, data_dir))
+    predictions = _plain_test_predictions(Workspace(spark, data_dir, output_dir))
     return predictions.select("rating_id", "rating", *PARTIAL_PREDICTIONS)
 
 
-def strict_prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_prediction_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The test error per rating year, without silently skipping ratings that have no prediction.
 
     ``rmse`` is null for a year with any such rating, and ``rmse_predicted`` covers the others.
     """
     prediction = F.col("pred_full")
     return (
-        _plain_test_predictions(Dataset(spark, data_dir))
+        _plain_test_predictions(Workspace(spark, data_dir, output_dir))
         .groupBy("rating_year")
         .agg(
             F.count("*").alias("n"),
@@ -70,77 +72,100 @@ def model_scoreboard(
     ``improvement`` is the percent by which a row lowers the error of the row above. The regularized models
     start again from the movie effect, so the first of them has none.
     """
-    data = Dataset(spark, data_dir)
-    parts = modelling_splits(data)
-    plain, tuned = plain_and_tuned(parts.train, parts.test, data.traits(), grids)
-    board = evaluation.scoreboard(plain, tuned, parts.test)
-    return Store(spark, output_dir).save(SCOREBOARD, board).orderBy("position")
+    space = Workspace(spark, data_dir, output_dir)
+    with scratch_scope(spark):
+        parts = space.splits()
+        plain, tuned = plain_and_tuned(parts.train, parts.test, space.data.traits(), grids)
+        board = evaluation.scoreboard(plain, tuned, parts.test)
+        return space.store.save(SCOREBOARD, board, origin=space.split_origin()).orderBy("position")
 
 
-def regularization_gain(spark: SparkSession, data_dir: str, *, grids: Grids | None = None) -> DataFrame:
+def regularization_gain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grids: Grids | None = None
+) -> DataFrame:
     """By how much the tuned penalties lower the test error, with one to four effects."""
-    data = Dataset(spark, data_dir)
-    parts = modelling_splits(data)
-    return evaluation.gains_by_depth(*plain_and_tuned(parts.train, parts.test, data.traits(), grids))
+    space = Workspace(spark, data_dir, output_dir)
+    parts = space.splits()
+    return evaluation.gains_by_depth(*plain_and_tuned(parts.train, parts.test, space.data.traits(), grids))
 
 
-def postprocess_errors(spark: SparkSession, data_dir: str, *, grids: Grids | None = None) -> DataFrame:
+def postprocess_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grids: Grids | None = None
+) -> DataFrame:
     """Whether clamping the tuned model's predictions, and rounding them to half stars, helps.
 
     ``variant`` is ``raw``, ``clamped`` to the star scale, or clamped and ``rounded``.
     """
-    data = Dataset(spark, data_dir)
-    parts = modelling_splits(data)
-    model = tune(parts.train, parts.test, data.traits(), grids).model
+    space = Workspace(spark, data_dir, output_dir)
+    parts = space.splits()
+    model = tune(parts.train, parts.test, space.data.traits(), grids).model
     variants = evaluation.corrections(model.score())
     figures = evaluation.compare_predictors(model.with_effects(parts.test), variants)
     return figures.selectExpr("predictor AS variant", "n_test", "min_pred", "max_pred", "rmse")
 
 
-def validate_model(spark: SparkSession, data_dir: str, *, grids: Grids | None = None) -> DataFrame:
-    """Tune, refit on all development ratings, and report the error on the untouched validation set."""
-    data = Dataset(spark, data_dir)
-    parts, traits = modelling_splits(data), data.traits()
-    penalties = tune(parts.train, parts.test, traits, grids).penalties
-    return evaluation.validation_error(fit(parts.dev, traits, penalties), parts.validation)
+def validate_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grids: Grids | None = None
+) -> DataFrame:
+    """Tune, refit on all development ratings, and report the error on the untouched validation set.
+
+    Unless ``grids`` are given, penalties that ``tune_penalties`` chose on the stored split are taken as they
+    are. Without test rows none is chosen: they are reported as null, and the fit uses the standing ones.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+
+    def validate() -> DataFrame:
+        parts, traits = space.splits(), space.data.traits()
+        is_tuned = not grids and space.store.has(HOLDOUT) and space.store.has(PENALTIES, space.split_origin())
+        chosen = space.chosen_penalties() if is_tuned else tune(parts.train, parts.test, traits, grids).chosen
+        model = fit(parts.dev, traits, Penalties.where_chosen(chosen))
+        return evaluation.validation_error(model, parts.validation, chosen)
+
+    return stage_result(spark, validate)
 
 
-def validation_predictions(data: Dataset, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
+def validation_predictions(space: Workspace, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
     """The validation rows with the effects, ``pred`` and ``mean`` of the model of all the others."""
-    parts = splits.hold_out(data.ratings().drop("rated_at"))
-    model = fit(parts.dev, data.traits(), penalties)
+    parts = space.holdout()
+    model = fit(parts.dev, space.data.traits(), penalties)
     return model.predict(parts.validation).withColumn("mean", double(model.mean))
 
 
-def error_by_support(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
+def error_by_support(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalties: Penalties = STANDING_PENALTIES
+) -> DataFrame:
     """How the validation error depends on the number of ratings that a movie or a user already has.
 
     ``support`` is that number's order of magnitude, and ``bias`` the mean of prediction minus rating.
     """
-    return evaluation.errors_by_support(validation_predictions(Dataset(spark, data_dir), penalties))
+    return evaluation.errors_by_support(validation_predictions(Workspace(spark, data_dir, output_dir), penalties))
 
 
-def error_by_genre(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
+def error_by_genre(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalties: Penalties = STANDING_PENALTIES
+) -> DataFrame:
     """The validation error of each genre combination, beside that of predicting the mean."""
-    predictions = validation_predictions(Dataset(spark, data_dir), penalties)
+    predictions = validation_predictions(Workspace(spark, data_dir, output_dir), penalties)
     return evaluation.errors_by(predictions, ["genres"], rmse(F.col("mean")).alias("rmse_mean_only"))
 
 
 def prediction_calibration(
-    spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalties: Penalties = STANDING_PENALTIES
 ) -> DataFrame:
     """Whether predictions mean what they say: the validation ratings behind each predicted half star."""
-    return evaluation.calibration(validation_predictions(Dataset(spark, data_dir), penalties))
+    return evaluation.calibration(validation_predictions(Workspace(spark, data_dir, output_dir), penalties))
 
 
-def term_significance(spark: SparkSession, data_dir: str, *, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
+def term_significance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalties: Penalties = STANDING_PENALTIES
+) -> DataFrame:
     """Whether each term's gain on the test ratings is larger than chance would make it.
 
     ``mse_gain`` is the fall in mean squared error. A ``z_score`` above about 2 speaks for a real gain.
     """
-    data = Dataset(spark, data_dir)
-    parts = modelling_splits(data)
-    return evaluation.term_gains(fit(parts.train, data.traits(), penalties), parts.test)
+    space = Workspace(spark, data_dir, output_dir)
+    parts = space.splits()
+    return evaluation.term_gains(fit(parts.train, space.data.traits(), penalties), parts.test)
 
 
 def cross_validate_model(

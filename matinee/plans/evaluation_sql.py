@@ -21,7 +21,7 @@ _PLAIN_FIT = fitted("plain", learning("train", "test"), PLAIN)
 _STANDING_FIT = fitted("model", learning("dev", "validation"))
 TUNED_FIT = fitted("tuned", learning("train", "test"), TUNED)
 FINAL_FIT = fitted("final", learning("dev", "validation"), TUNED)
-CHOSEN_PENALTIES = ", ".join(f"{penalty} AS penalty_{term}" for term, penalty in zip(TERM_KEYS, TUNED))
+CHOSEN_PENALTIES = ", ".join(f"(SELECT penalty FROM best_{term}) AS penalty_{term}" for term in TERM_KEYS)
 
 
 def _test_error(model: str, prediction: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import profile, splits
+from matinee.operators import profile
 from matinee.operators.histograms import HISTOGRAM_BINS, count_histogram, mean_histogram
 from matinee.operators.joins import stack
 from matinee.operators.profile import (
@@ -13,9 +13,10 @@ from matinee.operators.profile import (
     WELL_KNOWN_RATINGS,
     rating_totals,
 )
+from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import Dataset
 from matinee.sources.scratch import stage
-from matinee.sources.store import Bundle, Store
+from matinee.sources.store import Bundle
 
 EXPLORATION = "exploration"
 
@@ -104,13 +105,13 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     names its chart, ``label`` its bin, genres or age, ``n`` what it counts, and ``value`` the bin's center,
     the mean rating or the coefficient.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    return _as_sections(store.build_bundle(EXPLORATION, lambda: Bundle(_chart_tables(data), {})).tables)
+    space = Workspace(spark, data_dir, output_dir)
+    return _as_sections(space.store.build_bundle(EXPLORATION, lambda: Bundle(_chart_tables(space), {})).tables)
 
 
-def _chart_tables(data: Dataset) -> dict[str, DataFrame]:
+def _chart_tables(space: Workspace) -> dict[str, DataFrame]:
     """All charts from two passes over the development ratings: one by user, one by movie and year."""
-    ratings, traits = splits.hold_out(data.ratings().drop("rated_at")).dev, data.traits()
+    ratings, traits = space.holdout().dev, space.data.traits()
     by_year = stage(rating_totals(ratings, "movie_id", "rating_year"))
     by_user = stage(rating_totals(ratings, "user_id"))
     by_movie = profile.roll_up(by_year, "movie_id")

@@ -7,15 +7,15 @@ from matinee.operators import merging, parsing
 from matinee.operators.facts import RATING_COLUMNS, preview
 from matinee.operators.joins import lookup
 from matinee.operators.profile import describe_facts
-from matinee.plans.workspace import Workspace
+from matinee.plans.workspace import CATALOG, Workspace
 from matinee.sources.dataset import Dataset
+from matinee.sources.scratch import stage
 
 RELEASE_FACTS = "release_facts"
 RELEASE_PREVIEW = "release_preview"
 RELEASE_MOVIES = "release_movies"
 RATING_QUARANTINE = "rejected_rating_lines"
 MOVIE_QUARANTINE = "rejected_movie_lines"
-CATALOG = "catalog"
 
 
 def read_ratings(spark: SparkSession, data_dir: str, *, line_end: str | None = None) -> DataFrame:
@@ -51,13 +51,13 @@ def read_movies(spark: SparkSession, data_dir: str, *, line_end: str | None = No
     return parsing.split_movie_lines(lines).drop("line")
 
 
-def read_rating_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_rating_sheets(spark: SparkSession, data_dir: str, *, sheets_path: str | None = None) -> DataFrame:
     """The hand-filled sheets, with each typed cell turned into a number and a status.
 
     The status is ``rated``, ``off_scale`` for any other plain number, ``blank``, or ``unreadable`` for cells
     such as ``3,5`` and ``n/a``. The last two have a null rating.
     """
-    return parsing.parse_sheet_cells(Dataset(spark, data_dir).table("rating_sheets")).drop("title")
+    return parsing.parse_sheet_cells(Dataset(spark, data_dir, sheets_path).table("rating_sheets")).drop("title")
 
 
 def ingest_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,11 +111,16 @@ def merge_movie_release(spark: SparkSession, data_dir: str, output_dir: str | No
     movie is ever deleted, and the old catalog stays readable until the new one is complete.
     """
     space = Workspace(spark, data_dir, output_dir)
-    store = space.store
-    release = parsing.parse_movie_lines(space.data.table("movie_lines"))
-    stored = store.load_or_build(CATALOG, lambda: space.data.table("movies"))
-    merged = merging.upsert_movies(stored, release.accepted)
-    return store.save_all({MOVIE_QUARANTINE: release.rejected, CATALOG: merged})[CATALOG]
+    return merge_movies(space, space.data)
+
+
+def merge_movies(space: Workspace, release: Dataset) -> DataFrame:
+    """Quarantine and merge a release's movie lines. A catalog that they do not change keeps its edition."""
+    lines = parsing.parse_movie_lines(release.table("movie_lines"))
+    space.store.save(MOVIE_QUARANTINE, lines.rejected)
+    merged = stage(merging.upsert_movies(space.catalog(), lines.accepted))
+    is_same = merged.where("change IN ('inserted', 'updated')").isEmpty()
+    return merged if is_same else space.store.save(CATALOG, merged)
 
 
 def merge_rating_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,10 +129,15 @@ def merge_rating_release(spark: SparkSession, data_dir: str, output_dir: str | N
     Only the added rows are written, as one entry that becomes visible at once or not at all.
     """
     space = Workspace(spark, data_dir, output_dir)
-    release = parsing.parse_rating_lines(space.data.table("rating_lines"))
-    space.store.save(RATING_QUARANTINE, release.rejected)
-    history = space.history()
-    before = history.read()
-    matched = merging.match_release(before, release.accepted)
-    history.post(history.next_number(), lambda: merging.rows_to_add(before, matched))
-    return merging.merge_report(history.read(), matched)
+    matched = merge_ratings(space, space.data)
+    return merging.merge_report(space.history().read(), matched)
+
+
+def merge_ratings(space: Workspace, release: Dataset) -> DataFrame:
+    """Quarantine and append a release's rating lines, and return how they matched the history."""
+    lines = parsing.parse_rating_lines(release.table("rating_lines"))
+    space.store.save(RATING_QUARANTINE, lines.rejected)
+    before = space.history().read()
+    matched = merging.match_release(before, lines.accepted)
+    space.append_to_history(merging.rows_to_add(before, matched))
+    return matched

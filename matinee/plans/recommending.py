@@ -1,4 +1,10 @@
-"""Jobs that score and recommend with the additive model, for new and for existing users."""
+"""Jobs that score and recommend with the additive model, for new and for existing users.
+
+Every job for new users takes ``sheets_path``, which names sheets other than those in the data folder: a
+table ending in ``.parquet``, or CSV files.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,21 +13,28 @@ from matinee.functions.dates import utc_year
 from matinee.functions.literals import double
 from matinee.operators import newcomers, profile, shortlists
 from matinee.operators.facts import with_traits
-from matinee.operators.fitting import fit
 from matinee.operators.joins import left_join, lookup, stack
 from matinee.operators.model import STANDING_PENALTIES, TERM_KEYS, Penalties
 from matinee.operators.newcomers import CURRENT_YEAR
 from matinee.operators.profile import LIST_LENGTH, WELL_KNOWN_RATINGS
-from matinee.operators.solo_refit import score_each_alone
-from matinee.plans.workspace import Workspace
+from matinee.operators.sheet_lists import SheetRecommender
+from matinee.plans.workspace import MODEL, Workspace
+from matinee.session import map_concurrently
 from matinee.sources.dataset import Dataset
 from matinee.sources.raw_files import write_sheet
-from matinee.sources.scratch import stage, stage_result
-from matinee.sources.store import Store
+from matinee.sources.scratch import scratch_scope, stage
+from matinee.sources.store import Bundle, Store
 
 BLANK_SHEET = "blank_sheet"
 REQUEST_PREDICTIONS = "request_predictions"
 USER_LISTS = "user_lists"
+SHEET_ANSWERS = "sheet_answers"
+RECOMMENDERS = {
+    "recommend": SheetRecommender.best,
+    "recommend_unrated": SheetRecommender.unrated,
+    "recommend_familiar_ages": SheetRecommender.of_familiar_ages,
+    "recommend_each_sheet_alone": SheetRecommender.each_alone,
+}
 
 
 def export_rating_sheet(
@@ -29,7 +42,8 @@ def export_rating_sheet(
 ) -> DataFrame:
     """Write, as CSV, the blank sheet of well-known movies that a new user fills in.
 
-    A movie is well known with strictly more than ``more_than`` ratings.
+    A movie is well known with strictly more than ``more_than`` ratings. A large sheet comes in several part
+    files; a filled-in copy of their folder is read back as one sheet.
     """
     data = Dataset(spark, data_dir)
     well_known = profile.well_supported(profile.catalog(data.ratings(), data.table("movies")), more_than)
@@ -38,28 +52,31 @@ def export_rating_sheet(
     return sheet
 
 
-def _new_users(data: Dataset, year: int) -> DataFrame:
-    sheets = newcomers.dated_sheets(data.table("rating_sheets"), year)
-    return newcomers.with_new_user_ids(sheets, data.table("ratings"))
+def _recommender(data: Dataset, year: int, penalties: Penalties = STANDING_PENALTIES) -> SheetRecommender:
+    return SheetRecommender(data.table("ratings"), data.traits(), data.table("rating_sheets"), year, penalties)
 
 
-def prepare_new_users(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def prepare_new_users(
+    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, sheets_path: str | None = None
+) -> DataFrame:
     """Give each filled-in sheet a fresh user id, and each of its rows what the model needs.
 
     The id is the greatest stored one plus ``sheet_id``. Movies are matched by id and never by the title on
     the sheet, and only those with a history get genres and a release year.
     """
-    data = Dataset(spark, data_dir)
-    rows = with_traits(_new_users(data, year), newcomers.traits_of_rated(data.ratings(), data.traits()))
+    data = Dataset(spark, data_dir, sheets_path)
+    rows = with_traits(_recommender(data, year).sheets, newcomers.traits_of_rated(data.ratings(), data.traits()))
     return rows.select(
         "sheet_id", "row_no", "user_id", "movie_id", "title", "rating", "genres", "release_year", "year_diff"
     )
 
 
-def append_new_user_ratings(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def append_new_user_ratings(
+    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, sheets_path: str | None = None
+) -> DataFrame:
     """The history followed by the rated sheet rows. The stored history itself stays as it is."""
-    data = Dataset(spark, data_dir)
-    rated = newcomers.rated_rows(prepare_new_users(spark, data_dir, year=year))
+    data = Dataset(spark, data_dir, sheets_path)
+    rated = newcomers.rated_rows(prepare_new_users(spark, data_dir, year=year, sheets_path=sheets_path))
     rows = stack([with_traits(data.ratings(), data.traits()), rated.withColumn("rating_year", F.lit(year))])
     return rows.select(
         "rating_id",
@@ -76,11 +93,16 @@ def append_new_user_ratings(spark: SparkSession, data_dir: str, *, year: int = C
 
 
 def refit_with_new_users(
-    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, penalties: Penalties = STANDING_PENALTIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = CURRENT_YEAR,
+    penalties: Penalties = STANDING_PENALTIES,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Refit the mean and all effects with the sheets' ratings; ``n_new`` counts those for each key."""
-    data = Dataset(spark, data_dir)
-    sheets = _new_users(data, year)
+    data = Dataset(spark, data_dir, sheets_path)
+    sheets = _recommender(data, year).sheets
     model = newcomers.refit(data.ratings(), data.traits(), sheets, penalties)
     levels = ", ".join(f"'{term}', string({key})" for term, key in TERM_KEYS.items())
     new_rows = (
@@ -93,23 +115,17 @@ def refit_with_new_users(
     return counted.selectExpr("term", "level", "n", "coalesce(count, 0) AS n_new", "effect")
 
 
-def _score_after_refit(data: Dataset, year: int, penalties: Penalties = STANDING_PENALTIES) -> DataFrame:
-    sheets = _new_users(data, year)
-    return newcomers.score_refitted(newcomers.refit(data.ratings(), data.traits(), sheets, penalties), sheets)
-
-
-def new_user_rmse(spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR) -> DataFrame:
+def new_user_rmse(
+    spark: SparkSession, data_dir: str, *, year: int = CURRENT_YEAR, sheets_path: str | None = None
+) -> DataFrame:
     """How closely the refitted model reproduces each new user's own ratings.
 
     These ratings were part of the fit and the scores are not clamped, so the error is an optimistic one.
     """
-    return newcomers.sheet_errors(_score_after_refit(Dataset(spark, data_dir), year))
+    return _recommender(Dataset(spark, data_dir, sheets_path), year).errors
 
 
-def _as_lists(scored: DataFrame, n: int) -> DataFrame:
-    scored = stage(scored)
-    errors = stage(newcomers.sheet_errors(scored).selectExpr("sheet_id", "rmse AS user_rmse"))
-    lists = lookup(newcomers.best_per_sheet(scored, n), errors, "sheet_id", probe=scored)
+def _best_first(lists: DataFrame) -> DataFrame:
     return lists.select(
         "sheet_id", "row_no", "movie_id", "title", "rating", "pred", "rank", "user_rmse"
     ).orderBy("sheet_id", F.desc("pred"), "row_no")
@@ -126,34 +142,38 @@ def recommend(
 ) -> DataFrame:
     """Each new user's ``n`` best sheet rows, best first, with the model's error on their ratings.
 
-    All sheets share one refit. ``sheets_path`` names sheets other than those in ``data_dir``: a
-    table ending in ``.parquet``, or CSV files.
+    All sheets share one refit.
     """
-    data = Dataset(spark, data_dir, {"rating_sheets": sheets_path})
-    return _as_lists(_score_after_refit(data, year, penalties), n)
+    return _best_first(_recommender(Dataset(spark, data_dir, sheets_path), year, penalties).best(n))
 
 
 def recommend_familiar_ages(
-    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = LIST_LENGTH,
+    year: int = CURRENT_YEAR,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Like ``recommend``, but with the age effects learned from the sheets' ratings alone.
 
-    The history enters the refit undated, and a row with any key that the refit lacks is left out.
+    The history enters the refit undated, and a row of an age that the refit lacks is left out.
     So only movies of an age that some new user has rated, or of unknown age, are recommended.
     """
-    data = Dataset(spark, data_dir)
-    sheets = _new_users(data, year)
-    undated = data.ratings().withColumn("rating_year", F.lit(None).cast("int"))
-    model = newcomers.refit(undated, data.traits(), sheets)
-    return _as_lists(newcomers.score_refitted(model, sheets, strict=True), n)
+    return _best_first(_recommender(Dataset(spark, data_dir, sheets_path), year).of_familiar_ages(n))
 
 
 def recommend_unrated(
-    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = LIST_LENGTH,
+    year: int = CURRENT_YEAR,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Each new user's ``n`` best movies among those on their sheet that they have not rated."""
-    candidates = stage(newcomers.unrated_movies(_score_after_refit(Dataset(spark, data_dir), year)))
-    return newcomers.best_per_sheet(candidates, n).select("sheet_id", "movie_id", "title", "pred", "rank")
+    lists = _recommender(Dataset(spark, data_dir, sheets_path), year).unrated(n)
+    return lists.select("sheet_id", "movie_id", "title", "pred", "rank")
 
 
 def recommend_each_sheet_alone(
@@ -163,22 +183,66 @@ def recommend_each_sheet_alone(
     n: int = LIST_LENGTH,
     year: int = CURRENT_YEAR,
     penalties: Penalties = STANDING_PENALTIES,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Recommend to all new users at once, each as if theirs were the only sheet in the refit."""
-    data = Dataset(spark, data_dir)
-    ratings, sheets = data.ratings(), newcomers.dated_sheets(data.table("rating_sheets").drop("title"), year)
-    scored = stage_result(spark, lambda: score_each_alone(fit(ratings, data.traits(), penalties), ratings, sheets))
-    return newcomers.best_per_sheet(scored, n).select("sheet_id", "row_no", "movie_id", "rating", "pred", "rank")
+    lists = _recommender(Dataset(spark, data_dir, sheets_path), year, penalties).each_alone(n)
+    return lists.select("sheet_id", "row_no", "movie_id", "rating", "pred", "rank")
+
+
+def recommend_from_sheet_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sheets_path: str | None = None,
+    recommenders: Sequence[str] = tuple(RECOMMENDERS),
+    n: int = LIST_LENGTH,
+    year: int = CURRENT_YEAR,
+) -> DataFrame:
+    """Answer the sheets that users have handed back, with each of the named recommenders.
+
+    The lists are stored with their titles, best first. The result has one row for each recommender, sheet and
+    movie, with the ``n_entries`` of that movie in the list and the sheet's figures from ``new_user_rmse``.
+    """
+    if not recommenders or not set(recommenders) <= set(RECOMMENDERS):
+        raise ValueError(f"Choose one or more of the recommenders {', '.join(RECOMMENDERS)}.")
+    space = Workspace(spark, data_dir, output_dir, sheets_path)
+
+    def answer() -> Bundle:
+        sheets = stage(space.data.table("rating_sheets"))
+        recommender = SheetRecommender(space.data.table("ratings"), space.data.traits(), sheets, year)
+        errors = recommender.errors
+
+        def lists_of(name: str) -> DataFrame:
+            lists = RECOMMENDERS[name](recommender, n)
+            return lists.select(F.lit(name).alias("recommender"), "sheet_id", "movie_id", "title", "pred", "rank")
+
+        lists = stack(map_concurrently(spark, lists_of, dict.fromkeys(recommenders)))
+        in_order = lists.orderBy("recommender", "sheet_id", F.desc("pred"), "movie_id", "title")
+        return Bundle({"lists": in_order, "errors": errors}, {"n": n, "year": year})
+
+    answers = space.store.build_bundle(SHEET_ANSWERS, answer).tables
+    entries = answers["lists"].groupBy("recommender", "sheet_id", "movie_id").agg(
+        F.max("pred").alias("pred"), F.min("rank").alias("rank"), F.count("*").alias("n_entries")
+    )
+    figures = answers["errors"].selectExpr("sheet_id", "n_rows", "n_rated", "rmse AS user_rmse")
+    return lookup(entries, figures, "sheet_id", probe=answers["lists"])
 
 
 def score_sheets_without_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = CURRENT_YEAR,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Score every sheet row from the stored model, estimating only each new user's own effect.
 
     This is far cheaper than a refit, and no sheet bears on another.
     """
-    space = Workspace(spark, data_dir, output_dir)
+    space = Workspace(spark, data_dir, output_dir, sheets_path)
     sheets = newcomers.dated_sheets(space.data.table("rating_sheets").drop("title"), year)
     scored = newcomers.score_folded_in(space.model(), sheets)
     return scored.select("sheet_id", "row_no", "movie_id", "rating", "user_effect", "pred")
@@ -191,7 +255,7 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     space = Workspace(spark, data_dir, output_dir)
     requests = space.data.table("rating_requests").withColumn("rating_year", utc_year("asked_at"))
-    predictions = space.model().predict(requests, space.data.traits()).selectExpr(
+    predictions = space.model().predict(requests, space.current_traits()).selectExpr(
         "request_id",
         "user_id",
         "movie_id",
@@ -214,16 +278,26 @@ def recommend_existing_users(
 ) -> DataFrame:
     """Store, for every user of the history, the ``n`` best well-known movies they have not rated.
 
-    Movies are ordered by their unclamped score, and equal ones by id.
+    Movies are ordered by their unclamped score, and equal ones by id. If the history or the catalog has
+    changed since the stored model was fitted, it is refitted first.
     """
-    space = Workspace(spark, data_dir, output_dir)
-    model = space.model()
-    candidates = shortlists.score_well_known(model, more_than, year)
-    return space.store.save(USER_LISTS, shortlists.best_unrated(model, space.current_ratings(), candidates, n))
+    return renew_user_lists(Workspace(spark, data_dir, output_dir), n, year, more_than)
+
+
+def renew_user_lists(space: Workspace, n: int, year: int, more_than: int) -> DataFrame:
+    """The stored lists of the current model, which are made first unless they are there."""
+    model = space.current_model()
+    origin = space.store.editions(MODEL) | {"n": n, "year": year, "more_than": more_than}
+    if space.store.has(USER_LISTS, origin):
+        return space.store.load(USER_LISTS)
+    with scratch_scope(space.spark):
+        candidates = shortlists.score_well_known(model, more_than, year)
+        lists = shortlists.best_unrated(model, space.current_ratings(), candidates, n)
+        return space.store.save(USER_LISTS, lists, origin=origin)
 
 
 def _offers_and_lists(data: Dataset, n: int, year: int) -> tuple[DataFrame, DataFrame]:
-    scored = stage(_score_after_refit(data, year).select("sheet_id", "movie_id", "pred"))
+    scored = _recommender(data, year).scored.select("sheet_id", "movie_id", "pred")
     return scored, newcomers.best_per_sheet(scored, n)
 
 
@@ -234,22 +308,28 @@ def recommendation_overlap(
     n: int = LIST_LENGTH,
     year: int = CURRENT_YEAR,
     more_than: int = WELL_KNOWN_RATINGS,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """How generic each new user's list is: its overlap with the movies that are simply best rated.
 
     ``n_overall_top`` counts the listed movies among the best rated of all, and ``n_sheet_top`` those among
     the best rated on the sheet. ``generic_share`` is the latter's share of the list.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, sheets_path)
     by_movie = stage(profile.rating_totals(data.ratings(), "movie_id"))
     overall_top = profile.best_rated(by_movie, more_than, n)
     return newcomers.list_overlap(*_offers_and_lists(data, n, year), by_movie, overall_top, n)
 
 
 def recommendation_exposure(
-    spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH, year: int = CURRENT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = LIST_LENGTH,
+    year: int = CURRENT_YEAR,
+    sheets_path: str | None = None,
 ) -> DataFrame:
     """Which movies the new users' lists concentrate on, and which are offered but never chosen."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, sheets_path)
     by_movie = profile.rating_totals(data.ratings(), "movie_id")
     return newcomers.exposure(*_offers_and_lists(data, n, year), by_movie)

@@ -6,8 +6,10 @@ from matinee.plans.shared_sql import FACTS, clamped, enriched, fitted, learning,
 
 NEW_USERS = f"""{FACTS}, {CATALOG}, {SHEET_NUMBERS},
 new_users AS (
-    SELECT sheet_id, row_no, (SELECT max(user_id) FROM ratings) + sheet_id AS user_id, movie_id,
-           sheets.title, rating, genres, release_year, 2021 - release_year AS year_diff
+    SELECT sheet_id, row_no,
+           (SELECT coalesce(max(user_id), 0) FROM ratings) + sheet_id
+               + (SELECT greatest(1 - min(sheet_id), 0) FROM sheets) AS user_id,
+           movie_id, sheets.title, rating, genres, release_year, 2021 - release_year AS year_diff
     FROM sheets LEFT JOIN catalog USING (movie_id))"""
 
 _SHEET_INPUT = "SELECT *, rating IS NOT NULL AS learns FROM new_users"
@@ -70,7 +72,7 @@ RECOMMEND = statement(_REFIT, _LISTS, "SELECT * FROM lists")
 RECOMMEND_FAMILIAR_AGES = statement(
     NEW_USERS,
     fitted("refit", f"SELECT * EXCLUDE (year_diff), true AS learns FROM facts UNION ALL BY NAME {_SHEET_INPUT}"),
-    "scored AS (FROM refit WHERE sheet_id IS NOT NULL AND least(movie_n, user_n, genres_n, year_diff_n) > 0)",
+    "scored AS (FROM refit WHERE sheet_id IS NOT NULL AND year_diff_n > 0)",
     _LISTS,
     "SELECT * FROM lists",
 )
@@ -90,22 +92,28 @@ SELECT request_id, user_id, movie_id, year_diff, user_n > 0 AS known_user, movie
 FROM model WHERE NOT learns""",
 )
 
-RECOMMEND_EXISTING_USERS = statement(
-    FACTS,
-    CATALOG,
-    """
+
+def user_lists(facts: str = FACTS) -> str:
+    """The lists of the users of some ``facts``."""
+    return statement(
+        facts,
+        CATALOG,
+        """
 unrated AS (
     SELECT user_id, unnest((SELECT list(movie_id) FROM catalog WHERE n_ratings > 1000)) AS movie_id
     FROM (SELECT DISTINCT user_id FROM facts)
     EXCEPT SELECT user_id, movie_id FROM facts),
 candidates AS (
     SELECT user_id, movie_id, genres, 2021 - release_year AS year_diff FROM unrated JOIN catalog USING (movie_id))""",
-    fitted("model", learning("facts", "candidates")),
-    """
+        fitted("model", learning("facts", "candidates")),
+        """
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INTEGER AS rank,
        movie_id, pred
 FROM model WHERE NOT learns QUALIFY rank <= 10""",
-)
+    )
+
+
+RECOMMEND_EXISTING_USERS = user_lists()
 
 _OFFERS = """
 offers AS (

@@ -130,8 +130,12 @@ after_{term} AS (
 FACTS = enriched("facts", "ratings")
 
 _DRAW_COLUMNS = "stratum, drawn, user_known, movie_known"
-HOLDOUT = f"""
-{drawn("first_draw", "facts", 10, 1)},
+
+
+def held_out(seed: int) -> str:
+    """The ``dev`` and ``validation`` rows of the facts."""
+    return f"""
+{drawn("first_draw", "facts", 10, seed)},
 holdout AS (
     SELECT * EXCLUDE ({_DRAW_COLUMNS}),
            CASE WHEN drawn AND user_known AND movie_known THEN 'validation' ELSE 'dev' END AS split
@@ -139,7 +143,10 @@ holdout AS (
 dev AS (SELECT * EXCLUDE (split) FROM holdout WHERE split = 'dev'),
 validation AS (SELECT * EXCLUDE (split) FROM holdout WHERE split = 'validation')"""
 
-SPLITS = f"""{HOLDOUT},
+
+HOLDOUT = held_out(1)
+
+TRAIN_TEST = f"""
 {drawn("second_draw", "dev", 5, 2)},
 train_test AS (
     SELECT * EXCLUDE ({_DRAW_COLUMNS}),
@@ -149,6 +156,8 @@ train_test AS (
 train AS (SELECT * EXCLUDE (split) FROM train_test WHERE split = 'train'),
 test AS (SELECT * EXCLUDE (split) FROM train_test WHERE split = 'test')"""
 
+SPLITS = f"{HOLDOUT}, {TRAIN_TEST}"
+
 TUNING = ",".join(
     [
         f"""after_mean AS (

@@ -1,18 +1,14 @@
 """Jobs that split and sample the ratings, exactly and repeatably."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import splits
 from matinee.operators.facts import with_traits
-from matinee.operators.sampling import Draw, exact_sample, stage_with_tickets, stratified_draw
+from matinee.operators.sampling import Draw, draw_sample, stage_with_tickets, stratified_draw
 from matinee.operators.splits import TEST_DRAW, VALIDATION_DRAW
+from matinee.plans.workspace import Workspace
 from matinee.sources.dataset import Dataset
-from matinee.sources.store import Bundle, Store
 
-HOLDOUT = "holdout"
-TRAIN_TEST = "train_test"
 SPLIT_COLUMNS = ["rating_id", "user_id", "movie_id", "rating"]
 # The size and the seed of the sample for the scatter plot.
 SCATTER_SAMPLE_SIZE = 100_000
@@ -42,15 +38,11 @@ def holdout_split(
     """Set ratings aside for final validation, all of whose users and movies the rest knows.
 
     Rows are drawn as in ``stratified_split``. A drawn row whose user or movie no undrawn row has could not be
-    predicted, and goes back to ``dev``; the others are ``validation``.
+    predicted, and goes back to ``dev``; the others are ``validation``. Every job that needs a split and is given
+    the same ``output_dir`` works on these stored rows.
     """
-    draw = Draw(share, seed)
-
-    def build() -> Bundle:
-        parts = splits.hold_out(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), draw)
-        return Bundle({"dev": parts.dev, "validation": parts.validation}, asdict(draw))
-
-    return splits.label_splits(**Store(spark, output_dir).build_bundle(HOLDOUT, build).tables)
+    parts = Workspace(spark, data_dir, output_dir).store_holdout(Draw(share, seed))
+    return splits.label_splits(dev=parts.dev, validation=parts.validation).select(*SPLIT_COLUMNS, "split")
 
 
 def train_test_split(
@@ -63,12 +55,12 @@ def train_test_split(
 ) -> DataFrame:
     """Split the development ratings for tuning, discarding test rows that training cannot predict.
 
-    ``split`` is ``train``, ``test`` or ``discarded``. Discarded rows are reported but not stored.
+    ``split`` is ``train``, ``test`` or ``discarded``. The development ratings are those that ``holdout_split``
+    stored at the same location, or else the standard ones.
     """
-    store, draw = Store(spark, output_dir), Draw(share, seed)
-    parts = splits.split(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), test_draw=draw)
-    store.save_bundle(TRAIN_TEST, Bundle({"train": parts.train, "test": parts.test}, asdict(draw)))
-    return splits.label_splits(**store.load_bundle(TRAIN_TEST).tables, discarded=parts.discarded)
+    parts = Workspace(spark, data_dir, output_dir).store_train_test(Draw(share, seed))
+    labelled = splits.label_splits(train=parts.train, test=parts.test, discarded=parts.discarded)
+    return labelled.select(*SPLIT_COLUMNS, "split")
 
 
 def uncovered_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +72,12 @@ def uncovered_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.divide(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS), VALIDATION_DRAW).uncovered
 
 
-def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The share of each rating level in each split, beside its share of all ratings.
 
     The splits are stratified by quartile only; this shows that single levels are balanced as well.
     """
-    parts = splits.split(Dataset(spark, data_dir).ratings().select(SPLIT_COLUMNS))
+    parts = Workspace(spark, data_dir, output_dir).splits()
     return splits.level_shares(
         train=parts.train, test=parts.test, discarded=parts.discarded, validation=parts.validation
     )
@@ -97,5 +89,4 @@ def sample_ratings(
     """A sample of exactly ``size`` ratings with their movie's age, for a scatter plot."""
     data = Dataset(spark, data_dir)
     ratings = data.ratings().select("rating_id", "movie_id", "rating", "rating_year")
-    sample = exact_sample(stage_with_tickets(ratings, seed), size, seed)
-    return with_traits(sample, data.traits()).select("rating_id", "rating", "year_diff")
+    return with_traits(draw_sample(ratings, size, seed), data.traits()).select("rating_id", "rating", "year_diff")

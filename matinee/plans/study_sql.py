@@ -1,8 +1,8 @@
-"""What the whole study returns, in DuckDB SQL."""
+"""What the whole studies return, in DuckDB SQL."""
 
 from matinee.plans.evaluation_sql import CHOSEN_PENALTIES, FINAL_FIT, TUNED_FIT
 from matinee.plans.ingest_sql import CHECKED_LINES, SPLIT_MOVIE_LINES
-from matinee.plans.shared_sql import SPLITS, TUNING, enriched, rmse, statement
+from matinee.plans.shared_sql import FACTS, SPLITS, TRAIN_TEST, TUNING, enriched, held_out, rmse, statement
 
 RELEASE_TO_VALIDATION_ERROR = statement(
     CHECKED_LINES,
@@ -21,3 +21,18 @@ SELECT count(*) AS n_lines, count(reason) AS n_rejected,
        (SELECT {rmse("pred", "NOT learns")} FROM final) AS validation_rmse
 FROM checked_lines""",
 )
+
+STUDY_ON_STORED_SPLIT = statement(
+    FACTS,
+    held_out(7),
+    TRAIN_TEST,
+    TUNING,
+    TUNED_FIT,
+    FINAL_FIT,
+    f"""
+SELECT (SELECT count(*) FROM dev) AS n_dev, (SELECT count(*) FROM validation) AS n_validation,
+       (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test, 0::BIGINT AS n_leaked,
+       {CHOSEN_PENALTIES},
+       (SELECT {rmse("pred", "NOT learns")} FROM tuned) AS test_rmse,
+       (SELECT {rmse("pred", "NOT learns")} FROM final) AS validation_rmse""",
+)

@@ -1,28 +1,47 @@
-"""What jobs hand on to one another when they are given the same output location."""
+"""What jobs hand on to one another when they are given the same output location.
+
+Each stored result records its origin: the model its history and catalog, the vectors their model,
+and whatever was tuned its split. A result of another origin is never taken for the current one.
+"""
+
+from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.operators import splits
 from matinee.operators.factorization import DEFAULT_TASTE, Taste, TasteSettings, factorize, residuals_of
-from matinee.operators.facts import usable_ratings
+from matinee.operators.facts import movie_traits, usable_ratings
 from matinee.operators.fitting import fit
 from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel
+from matinee.operators.sampling import Draw
+from matinee.operators.splits import TEST_DRAW, VALIDATION_DRAW, Holdout, Splits
 from matinee.sources.dataset import SCHEMAS, Dataset
 from matinee.sources.ledger import Ledger
-from matinee.sources.store import Store
+from matinee.sources.scratch import scratch_scope
+from matinee.sources.store import Bundle, Store
 
 MODEL = "model"
 TASTE = "taste"
 PENALTIES = "penalties"
+TASTE_TRIALS = "taste_trials"
 HISTORY = "history"
+CATALOG = "catalog"
+HOLDOUT = "holdout"
+TRAIN_TEST = "train_test"
 
 
 class Workspace:
     """A job's input tables ``data`` and its output ``store``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_path: str | None = None
+    ):
         self.spark = spark
-        self.data = Dataset(spark, data_dir)
+        self.data = Dataset(spark, data_dir, sheets_path)
         self.store = Store(spark, output_dir)
+        self._is_kept = bool(output_dir)
         self._history = Ledger(self.store, HISTORY, SCHEMAS["ratings"])
 
     def history(self) -> Ledger:
@@ -30,35 +49,129 @@ class Workspace:
         self._history.post(0, lambda: self.data.table("ratings"))
         return self._history
 
+    def append_to_history(self, rows: DataFrame) -> None:
+        """Append rows that are cheap to compute. If there are none, what was fitted stays current."""
+        if not rows.isEmpty():
+            self.history().post(self._history.next_number(), lambda: rows)
+
     def current_ratings(self) -> DataFrame:
         """The usable ratings, including any that earlier jobs have appended to the history."""
         return usable_ratings(self._history.read()) if self._history.next_number() else self.data.ratings()
 
-    def tuned_penalties(self) -> Penalties:
-        """The penalties that the last tuning chose; the standing ones where it could not choose."""
-        chosen = self.store.load(PENALTIES).where("penalty IS NOT NULL").select("term", "penalty")
-        return STANDING_PENALTIES._replace(**dict(chosen.collect()))
+    def catalog(self) -> DataFrame:
+        """The catalog that releases are merged into. It starts as a copy of ``movies``."""
+        return self.store.load_or_build(CATALOG, lambda: self.data.table("movies"))
+
+    def current_traits(self) -> DataFrame:
+        """The movies' traits, including what earlier jobs have merged into the catalog."""
+        return movie_traits(self.catalog()) if self.store.has(CATALOG) else self.data.traits()
+
+    def before_delivery(self, name: str, delivery: DataFrame, describe: Callable[[], dict]) -> dict:
+        """What ``describe`` returned when these rows were first delivered, so that a rerun compares with the same."""
+        digest = delivery.agg(F.count("*"), F.bit_xor(F.xxhash64(*delivery.columns))).first()
+        return self.store.load_or_build_bundle(name, lambda: Bundle({}, describe()), {"delivery": list(digest)}).values
+
+    def _model_origin(self) -> dict:
+        """The stored history and catalog by their number, and input tables in their place by their size."""
+        entries, edition = self._history.next_number(), self.store.edition(CATALOG)
+        history = {HISTORY: entries} if entries else {"ratings_bytes": self.data.size("ratings")}
+        return history | ({CATALOG: edition} if edition else {"movies_bytes": self.data.size("movies")})
 
     def fit_model(self, penalties: Penalties = STANDING_PENALTIES) -> RatingModel:
         """Fit the model on the current ratings, store it, and return it as loaded from storage."""
-        ratings, traits = self.current_ratings(), self.data.traits()
-        stored = self.store.build_bundle(MODEL, lambda: fit(ratings, traits, penalties).to_bundle())
+        origin, ratings, traits = self._model_origin(), self.current_ratings(), self.current_traits()
+        stored = self.store.build_bundle(MODEL, lambda: fit(ratings, traits, penalties).to_bundle(), origin)
         return RatingModel.from_bundle(stored)
 
-    def model(self) -> RatingModel:
-        """The stored model. If there is none yet, it is fitted with the standing penalties."""
+    def model(self, edition: str | None = None) -> RatingModel:
+        """The stored model, or an earlier edition. If there is none, it is fitted with the standing penalties."""
         if not self.store.has(MODEL):
             return self.fit_model()
-        return RatingModel.from_bundle(self.store.load_bundle(MODEL))
+        return RatingModel.from_bundle(self.store.load_bundle(MODEL, edition))
+
+    def current_model(self) -> RatingModel:
+        """The model of the current ratings: the stored one, refitted with its penalties if they have changed."""
+        model = self.model()
+        return model if self.store.has(MODEL, self._model_origin()) else self.fit_model(Penalties(**model.penalties))
+
+    def pinned_model(self, name: str) -> RatingModel:
+        """A copy of the model that was stored when this name was first asked for. Refits leave it alone."""
+        return RatingModel.from_bundle(self.store.load_or_build_bundle(name, lambda: self.model().to_bundle()))
 
     def learn_taste(self, settings: TasteSettings = DEFAULT_TASTE) -> Taste:
-        """Learn vectors from what the stored model leaves unexplained, and store them."""
-        model, ratings = self.model(), self.current_ratings()
-        stored = self.store.build_bundle(TASTE, lambda: factorize(residuals_of(model, ratings), settings).to_bundle())
-        return Taste.from_bundle(stored)
+        """Learn vectors from what the current model leaves unexplained, and store them."""
+        model, ratings = self.current_model(), self.current_ratings()
+
+        def learn() -> Bundle:
+            return factorize(residuals_of(model, ratings), settings).to_bundle()
+
+        return Taste.from_bundle(self.store.build_bundle(TASTE, learn, self.store.editions(MODEL)))
 
     def taste(self) -> Taste:
-        """The stored taste vectors. If there are none yet, they are learned first."""
+        """The vectors that go with the stored model. Others are learned again, with their settings."""
         if not self.store.has(TASTE):
             return self.learn_taste()
-        return Taste.from_bundle(self.store.load_bundle(TASTE))
+        stored = Taste.from_bundle(self.store.load_bundle(TASTE))
+        return stored if self.store.has(TASTE, self.store.editions(MODEL)) else self.learn_taste(stored.settings)
+
+    def current_taste(self) -> Taste:
+        """The vectors of every user and movie of the current ratings."""
+        self.current_model()
+        return self.taste()
+
+    def _ratings_to_split(self) -> DataFrame:
+        return self.data.ratings().drop("rated_at")
+
+    def store_holdout(self, draw: Draw = VALIDATION_DRAW) -> Holdout:
+        """Set validation rows aside, and store both parts for all later jobs."""
+
+        def build() -> Bundle:
+            parts = splits.hold_out(self._ratings_to_split(), draw)
+            return Bundle({"dev": parts.dev, "validation": parts.validation}, asdict(draw))
+
+        return Holdout(**self.store.build_bundle(HOLDOUT, build).tables)
+
+    def holdout(self) -> Holdout:
+        """The stored hold-out, or else the standard one, which is drawn for this job alone."""
+        if self.store.has(HOLDOUT):
+            return Holdout(**self.store.load_bundle(HOLDOUT).tables)
+        return splits.hold_out(self._ratings_to_split())
+
+    def store_train_test(self, draw: Draw = TEST_DRAW) -> Splits:
+        """Divide the hold-out's ``dev`` rows and store the parts. A location that is kept gets the hold-out too."""
+        if self._is_kept and not self.store.has(HOLDOUT):
+            self.store_holdout()
+        if self.store.has(HOLDOUT):
+            parts = splits.split_dev(self.holdout(), draw)
+        else:
+            parts = splits.split(self._ratings_to_split(), test_draw=draw)
+        tables = {"train": parts.train, "test": parts.test, "discarded": parts.discarded}
+        self.store.save_bundle(TRAIN_TEST, Bundle(tables, asdict(draw)), self.store.editions(HOLDOUT))
+        return Splits(parts.dev, parts.validation, **self.store.load_bundle(TRAIN_TEST).tables)
+
+    def splits(self) -> Splits:
+        """The stored hold-out with its stored division, or else the standard splits, drawn for this job alone."""
+        if not self.store.has(HOLDOUT):
+            return splits.split(self._ratings_to_split())
+        if not self.store.has(TRAIN_TEST, self.store.editions(HOLDOUT)):
+            with scratch_scope(self.spark):
+                self.store_train_test()
+        return Splits(**self.store.load_bundle(HOLDOUT).tables, **self.store.load_bundle(TRAIN_TEST).tables)
+
+    def split_origin(self) -> dict:
+        """The origin of a result that was measured on :meth:`splits`."""
+        return self.store.editions(HOLDOUT, TRAIN_TEST)
+
+    def _tuned(self, name: str) -> DataFrame:
+        if self.store.has(name) and not self.store.has(name, self.split_origin()):
+            raise ValueError(f"The stored {name} come from an earlier split. Tune again.")
+        return self.store.load(name)
+
+    def chosen_penalties(self) -> dict[str, float | None]:
+        """The penalties that the last tuning chose; ``None`` where it had no test rows to choose by."""
+        return dict(self._tuned(PENALTIES).select("term", "penalty").collect())
+
+    def tuned_taste(self, settings: TasteSettings) -> TasteSettings:
+        """``settings`` with the length and the penalty that the last tuning chose."""
+        best = self._tuned(TASTE_TRIALS).where("is_best").first()
+        return settings._replace(length=best.length, penalty=best.penalty)

@@ -1,7 +1,5 @@
 """The input tables of the rating service, each under its declared schema."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.facts import movie_traits, usable_ratings
@@ -34,14 +32,14 @@ class Dataset:
     """A folder with a Parquet file or folder ``<name>.parquet`` for each table that a job reads.
 
     Release lines and sheets may lie there as they were delivered instead: text files under
-    ``rating_lines/`` and ``movie_lines/``, CSV files under ``rating_sheets/``. ``locations`` names
-    the path of any table that lies elsewhere.
+    ``rating_lines/`` and ``movie_lines/``, CSV files under ``rating_sheets/``. ``sheets_path`` names
+    sheets that lie elsewhere: a table ending in ``.parquet``, or CSV files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str | None] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, sheets_path: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._locations = locations or {}
+        self._locations = {"rating_sheets": sheets_path}
 
     def _location(self, name: str) -> str:
         if given := self._locations.get(name):
@@ -57,6 +55,10 @@ class Dataset:
             return RAW_READERS[name](self.spark, path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def size(self, name: str) -> int:
+        """The bytes of one input table."""
+        return files.size(self.spark, self._location(name))
+
     def lines(self, name: str, line_end: str | None = None) -> DataFrame:
         """The ``line`` column of a table of lines, which saves text files the pass that numbers them."""
         path = self._location(name)

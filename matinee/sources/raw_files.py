@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
+from matinee.operators.ranking import with_running_totals
 from matinee.sources.scratch import stage
 from matinee.sources.store import marking_writer
 
@@ -17,6 +18,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 LINE = "line string"
+PART_NAME = "/part-[^/]*$"
 SHEET_CELLS = "movie_id long, title string, rating string"
 
 
@@ -34,12 +36,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the CSV sheets at ``path``, with the rating cell as it was typed.
 
-    The files either all begin with the columns ``sheet_id`` and ``row_no``, or each is one filled-in
-    copy of the blank sheet. Those are numbered from 1 in order of file name.
+    The files either all begin with the columns ``sheet_id`` and ``row_no``, or are filled-in copies of
+    the blank sheet. Then the files of one folder whose names begin with ``part-`` are one sheet, as they
+    were handed out, and any other file is one by itself. Sheets are numbered from 1 in order of path.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    if "sheet_id" in reader.csv(path).columns:
-        return reader.schema(f"sheet_id long, row_no long, {SHEET_CELLS}").csv(path)
+    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True)
+    numbered = reader.schema(f"sheet_id long, row_no long, {SHEET_CELLS}").csv(path)
+    header = spark.read.text(path, recursiveFileLookup=True).first()
+    if not header or "sheet_id" in header.value:
+        return numbered
     rows = _with_positions(reader.schema(SHEET_CELLS).csv(path))
     return rows.selectExpr("file_no AS sheet_id", "position_in_file AS row_no", "movie_id", "title", "rating")
 
@@ -52,24 +57,25 @@ def write_sheet(sheet: DataFrame, path: str) -> None:
 def _with_positions(scan: DataFrame) -> DataFrame:
     """Add ``file_no``, ``position_in_file`` and overall ``position``, all from 1, to a file scan.
 
-    A task reads each piece of a file in order, so only the pieces' row counts have to be added up:
-    the windows see one row per piece, and the rows themselves are never sorted. The scan is staged,
-    because a second one might cut the files differently once executors have come or gone.
+    The part files of a folder count as one file. A task reads each piece of a file in order, so only
+    the pieces' row counts have to be added up, and the rows themselves are never sorted. The scan is
+    staged, because a second one might cut the files differently once executors have come or gone.
     """
     places = ["_metadata.file_path AS file", "_metadata.file_block_start AS piece"]
     rows = stage(scan.selectExpr("*", *places, "monotonically_increasing_id() AS serial"))
-    overall = Window.orderBy("file", "piece")
-    in_file = Window.partitionBy("file").orderBy("piece")
+    in_file = Window.partitionBy("whole_file").orderBy("file", "piece")
     pieces = (
         rows.groupBy("file", "piece")
         .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-        .select(
-            "file",
-            "piece",
-            F.dense_rank().over(Window.orderBy("file")).cast("long").alias("file_no"),
-            (F.sum("n").over(overall) - F.col("last_serial")).alias("shift"),
-            (F.sum("n").over(in_file) - F.col("last_serial")).alias("shift_in_file"),
-        )
+        .withColumn("whole_file", F.regexp_replace("file", PART_NAME, ""))
+        .withColumns({"opens": (F.row_number().over(in_file) == 1).cast("long"), "in_file": F.sum("n").over(in_file)})
+    )
+    pieces = with_running_totals(pieces, ["whole_file", "file", "piece"], ["opens", "n"]).selectExpr(
+        "file",
+        "piece",
+        "opens_so_far AS file_no",
+        "n_so_far - last_serial AS shift",
+        "in_file - last_serial AS shift_in_file",
     )
     return lookup(rows, stage(pieces), "file", "piece").selectExpr(
         *scan.columns,

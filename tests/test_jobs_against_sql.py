@@ -13,6 +13,7 @@ from matinee.plans import (
     ingest_sql,
     modelling_sql,
     recommending_sql,
+    serving_sql,
     splitting_sql,
     study_sql,
 )
@@ -29,6 +30,7 @@ SQL_MODULES = (
     evaluation_sql,
     study_sql,
     recommending_sql,
+    serving_sql,
     results_sql,
 )
 JOBS = find_jobs()

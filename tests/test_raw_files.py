@@ -1,6 +1,7 @@
 """Reading delivered text files and sheets, and writing the blank sheet."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
@@ -91,3 +92,21 @@ def test_awkward_titles_survive_the_blank_sheet(spark, tmp_path):
     (file,) = Path(path).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         assert [row["title"] for row in csv.DictReader(text)] == [title or "" for _, title, _ in expected]
+
+
+def test_a_blank_sheet_in_several_parts_comes_back_as_one_user(spark, odd_dir, tmp_path, setting):
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        movies = [row[0] for row in tuples(recommending.export_rating_sheet(spark, odd_dir, tmp_path, more_than=20))]
+    handed_out = Path(Store(spark, tmp_path).current_path(recommending.BLANK_SHEET))
+    assert len(list(handed_out.glob("*.csv"))) > 1
+    for user in ("ann", "bob"):
+        shutil.copytree(handed_out, tmp_path / "returned" / user)
+
+    for folder, sheets in ((handed_out, [1]), (tmp_path / "returned", [1, 2])):
+        found = ingest.read_rating_sheets(spark, odd_dir, sheets_path=folder).select("sheet_id", "row_no", "movie_id")
+        assert tuples(found) == [(sheet, *row) for sheet in sheets for row in enumerate(movies, start=1)]
+
+
+def test_a_number_beyond_a_double_is_unreadable(spark, tmp_path):
+    data_dir = write_tables(tmp_path, rating_sheets=[(1, 1, 10, None, "9" * 400), (1, 2, 10, None, "-" + "9" * 400)])
+    assert {row[3:] for row in tuples(ingest.read_rating_sheets(spark, data_dir))} == {(None, "unreadable")}

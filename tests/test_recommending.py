@@ -1,19 +1,23 @@
 """Recommendations whose shortcuts are checked against doing it the long way."""
 
+import csv
 import random
+from collections import Counter
 
 import pytest
 
+from matinee.operators import sparse
 from matinee.operators.shortlists import first_free_positions
-from matinee.plans import recommending
+from matinee.plans import recommending, recommending_sql
 from matinee.plans.recommending_sql import PREPARE_NEW_USERS, RECOMMEND_EXISTING_USERS
 from matinee.sources.small import small_frame
+from matinee.sources.store import Store
 from tests import brute_force
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
 
 
-@pytest.mark.parametrize("penalties", [brute_force.STANDING, (0, 0, 0, 0)])
-def test_each_sheet_alone_equals_one_full_refit_per_sheet(spark, odd_dir, penalties):
+def refit_for_each_sheet(odd_dir: str, penalties=brute_force.STANDING) -> list[dict]:
     facts = brute_force.rows_of("facts", odd_dir)
     expected = []
     for rows in brute_force.grouped(records(run_sql(PREPARE_NEW_USERS, odd_dir)), "sheet_id").values():
@@ -23,10 +27,74 @@ def test_each_sheet_alone_equals_one_full_refit_per_sheet(spark, odd_dir, penalt
             rank = 1 + sum(round(other, 9) > round(pred, 9) for other in preds)
             own = {name: row[name] for name in ("sheet_id", "row_no", "movie_id", "rating")}
             expected.append({**own, "pred": pred, "rank": rank})
+    return expected
+
+
+@pytest.mark.parametrize("penalties", [brute_force.STANDING, (0, 0, 0, 0)])
+def test_each_sheet_alone_equals_one_full_refit_per_sheet(spark, odd_dir, penalties):
+    expected = refit_for_each_sheet(odd_dir, penalties)
     found = recommending.recommend_each_sheet_alone(spark, odd_dir, n=len(expected), penalties=penalties)
     assert_same_rows(found, expected)
 
 
+def test_doubling_an_account_only_doubles_the_work_of_refitting_each_sheet(spark, tmp_path, monkeypatch):
+    n_terms, terms = Counter(), sparse._terms
+    for n in (100, 200):
+        tables = {
+            "ratings": [(movie, 1, movie, 1.0 + movie % 4, None) for movie in range(n)],
+            "movies": [(movie, "", f"Genre {movie}") for movie in range(n)],
+            "rating_sheets": [(1 + movie, 1, movie, None, "4") for movie in range(n)],
+        }
+        monkeypatch.setattr(sparse, "_terms", lambda joined, n=n: n_terms.update({n: joined.count()}) or terms(joined))
+        recommending.recommend_each_sheet_alone(spark, write_tables(tmp_path / str(n), **tables))
+    assert n_terms[200] <= 2.1 * n_terms[100]
+
+
+def test_sheet_files_get_the_list_of_every_recommender_however_they_are_cut(spark, odd_dir, tmp_path):
+    rows = [(*row[:3], f'"{row[3]}",\nÅ', row[4]) for row in odd_tables()["rating_sheets"]]
+    (tmp_path / "in").mkdir()
+    for part in range(3):
+        with (tmp_path / "in" / f"{part}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([("sheet_id", "row_no", "movie_id", "title", "rating"), *rows[part::3]])
+    found = recommending.recommend_from_sheet_files(spark, odd_dir, tmp_path / "out", sheets_path=tmp_path / "in")
+
+    *stated, alone = recommending.RECOMMENDERS
+    lists = {name: records(run_sql(getattr(recommending_sql, name.upper()), odd_dir)) for name in stated}
+    lists[alone] = [row for row in refit_for_each_sheet(odd_dir) if row["rank"] <= 10]
+    errors = {row[0]: row[2:] for row in tuples(run_sql(recommending_sql.NEW_USER_RMSE, odd_dir))}
+    expected = [
+        (name, sheet, movie, entries[0]["pred"], entries[0]["rank"], len(entries), *errors[sheet])
+        for name in lists
+        for sheet, listed in brute_force.grouped(lists[name], "sheet_id").items()
+        for movie, entries in brute_force.grouped(listed, "movie_id").items()
+    ]
+    assert_same_rows(found, [dict(zip(found.columns, row)) for row in expected])
+    stored = Store(spark, tmp_path / "out").load_bundle(recommending.SHEET_ANSWERS).tables["lists"].collect()
+    assert stored == sorted(stored, key=lambda row: (row.recommender, row.sheet_id, -row.pred))
+    assert {row.title for row in stored} <= {row[3] for row in rows}
+
+
+def test_an_unknown_recommender_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="recommend_unrated"):
+        recommending.recommend_from_sheet_files(spark, odd_dir, recommenders=["best"])
+
+
+def test_familiar_ages_leave_out_unknown_ages_but_no_sheet(spark, tmp_path):
+    tables = {
+        "ratings": [(movie, 1, movie, 3.0, None) for movie in (10, 20, 30)],
+        "movies": [(10, "A (2000)", ""), (20, "B (2000)", ""), (30, "C (1950)", "")],
+        "rating_sheets": [(1, 1, 10, None, "4"), (2, 1, 20, None, None), (2, 2, 30, None, None), (2, 3, 99, None, "")],
+    }
+    found = recommending.recommend_familiar_ages(spark, write_tables(tmp_path, **tables))
+    assert tuples(found.select("sheet_id", "movie_id")) == [(1, 10), (2, 20), (2, 99)]
+
+
+def test_sheets_numbered_below_one_take_no_existing_id(spark, tmp_path):
+    sheets = [(sheet, 1, 10, None, None) for sheet in (-2, 0, 5)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 40, 10, None, None)], rating_sheets=sheets)
+    assert tuples(recommending.prepare_new_users(spark, data_dir).select("user_id")) == [(41,), (43,), (48,)]
+
+
 @pytest.mark.parametrize("n_positions", [0, 7, 64, 300])
 def test_first_free_positions_match_a_scan(spark, n_positions):
     rng = random.Random(n_positions)

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from matinee.plans import ingest, modelling, recommending, study
+from matinee.plans import ingest, modelling, recommending, serving, study
+from matinee.plans.serving_sql import REFRESH_AFTER_RELEASE
 from matinee.plans.study_sql import RELEASE_TO_VALIDATION_ERROR
 from matinee.plans.workspace import MODEL, Workspace
+from matinee.sources import files
 from matinee.sources.store import COMPLETE_MARKER, Store
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, run_sql, tuples, write_tables
@@ -62,16 +64,34 @@ def test_merging_the_same_ratings_again_adds_nothing(spark, odd_dir, tmp_path):
 
 def test_a_stopped_refit_leaves_the_old_model_and_appends_nothing_twice(spark, odd_dir, tmp_path, monkeypatch):
     space = Workspace(spark, odd_dir, tmp_path)
-    old = space.model()
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("matinee.sources.files.write_text", stop)
-        modelling.refit_after_feed(spark, odd_dir, tmp_path)
-    assert space.model().n == old.n
+    old, write_text = space.model(), files.write_text
+
+    def stop_completing_the_model(session, path: str, text: str) -> None:
+        (stop if f"/{MODEL}/" in path and path.endswith(COMPLETE_MARKER) else write_text)(session, path, text)
+
+    for stopping_write in (stop, stop_completing_the_model):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(files, "write_text", stopping_write)
+            modelling.refit_after_feed(spark, odd_dir, tmp_path)
+        assert space.model().n == old.n
     n_appended = space.current_ratings().count()
 
     report = {row.term: row for row in modelling.refit_after_feed(spark, odd_dir, tmp_path).collect()}
     assert space.model().n == n_appended > old.n
     assert report["mean"].max_abs_change == pytest.approx(abs(space.model().mean - old.mean))
+    assert_same_rows(modelling.refit_after_feed(spark, odd_dir, tmp_path), [row.asDict() for row in report.values()])
+
+
+def test_a_stopped_or_repeated_refresh_still_compares_with_the_lists_before(spark, odd_dir, tmp_path, monkeypatch):
+    served = tuples(recommending.recommend_existing_users(spark, odd_dir, tmp_path, more_than=20))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("matinee.operators.shortlists.best_unrated", stop)
+        serving.refresh_after_release(spark, odd_dir, tmp_path, more_than=20)
+    assert tuples(Store(spark, tmp_path).load(recommending.USER_LISTS)) == served
+
+    expected = run_sql(REFRESH_AFTER_RELEASE.replace("n_ratings > 1000", "n_ratings > 20"), odd_dir)
+    for _ in range(2):
+        assert_same_rows(serving.refresh_after_release(spark, odd_dir, tmp_path, more_than=20), expected)
 
 
 def test_scoring_needs_only_the_stored_model_and_leaves_it_as_it_is(spark, odd_dir, tmp_path):

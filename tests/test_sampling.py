@@ -10,7 +10,9 @@ from numpy import quantile
 from matinee.operators import sampling, splits
 from matinee.operators.sampling import Draw, exact_sample, stage_with_tickets, stratified_draw
 from matinee.plans import splitting
+from matinee.plans.workspace import TRAIN_TEST
 from matinee.sources.dataset import Dataset
+from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 from matinee.sources.store import Store
 from tests.support import tuples
@@ -54,6 +56,15 @@ def test_a_sample_has_exactly_the_first_rows_of_the_draw(lots, size):
     assert ids(exact_sample(lots, size, 4)) == set(in_draw_order(range(3000), 4)[:size])
 
 
+@pytest.mark.parametrize(("size", "deviations"), [(0, 4), (400, 4), (400, 0.01), (150, 0.01), (3000, 4)])
+def test_a_sample_stages_little_more_than_itself_and_stays_exact(spark, monkeypatch, size, deviations):
+    staged = [0]
+    monkeypatch.setattr(sampling, "SEARCH_DEVIATIONS", deviations)
+    monkeypatch.setattr(sampling, "stage", lambda rows: staged.append(rows.count()) or stage(rows))
+    sample = sampling.draw_sample(spark.range(3000).toDF("rating_id"), size, 4)
+    assert ids(sample) == set(in_draw_order(range(3000), 4)[:size]) and max(staged) <= 2.5 * size + 5
+
+
 def test_the_search_narrows_down_in_several_passes(lots, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_RANGES", 12)
     assert ids(exact_sample(lots, 777, 4)) == set(in_draw_order(range(3000), 4)[:777])
@@ -79,7 +90,7 @@ def test_splits_partition_the_ratings_whatever_their_order(spark, odd_dir):
 
 def test_share_and_seed_are_parameters_and_the_tables_are_stored(spark, odd_dir, tmp_path):
     labelled = splitting.train_test_split(spark, odd_dir, tmp_path, share=0.5, seed=9)
-    stored, draw = Store(spark, tmp_path).load_bundle(splitting.TRAIN_TEST)
+    stored, draw = Store(spark, tmp_path).load_bundle(TRAIN_TEST)
     assert draw == {"share": 0.5, "seed": 9}
     assert stored["train"].count() == pytest.approx(labelled.count() / 2, abs=2)
     assert ids(stored["train"]) | ids(stored["test"]) == ids(labelled.where("split != 'discarded'"))

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from matinee.operators import clustering, kernels
+from matinee.operators import clustering, factorization, joins, kernels
 from matinee.operators.factorization import TasteSettings, factorize, residuals_of
 from matinee.operators.matching import top_matches
 from matinee.plans import taste
@@ -83,7 +83,7 @@ def test_taste_lowers_the_error_on_held_out_ratings(odd_dir, predictions):
 
 def test_a_seed_repeats_the_vectors_however_the_rows_are_partitioned(spark, sample_dir, learned):
     space = Workspace(spark, sample_dir, learned[0])
-    residuals, settings = residuals_of(space.model(), space.data.ratings()), TasteSettings(length=2, sweeps=1)
+    residuals, settings = residuals_of(space.model(), space.data.ratings()), TasteSettings(length=2, tolerance=0.9)
     first = tuples(factorize(residuals, settings).movies)
     assert tuples(factorize(residuals.repartition(5), settings).movies) == first
     assert tuples(factorize(residuals, settings._replace(seed=1)).movies) != first
@@ -96,6 +96,38 @@ def test_tuning_validates_only_the_setting_with_the_least_test_error(spark, odd_
     assert rows[1].validation_rmse < rows[1].additive_validation_rmse
 
 
+def test_the_default_search_is_no_worse_than_not_tuning_and_stores_its_choice(spark, odd_dir, tmp_path):
+    rows = {(row.length, row.penalty): row for row in taste.tune_factorization(spark, odd_dir, tmp_path).collect()}
+    (best,) = (setting for setting, row in rows.items() if row.is_best)
+    default = TasteSettings()
+    assert min(rows)[0] < default.length < max(rows)[0] and min(rows)[1] < default.penalty < max(rows)[1]
+    assert rows[best].test_rmse <= rows[default[:2]].test_rmse
+    assert Workspace(spark, odd_dir, tmp_path).tuned_taste(default) == TasteSettings(*best)
+
+
+def test_learning_that_does_not_settle_fails(spark):
+    residuals = small_frame(spark, [(1, 1, 3.0), (2, 1, -3.0)], "user_id long, movie_id long, residual double")
+    with pytest.raises(RuntimeError, match="still improving"):
+        factorize(residuals, TasteSettings(max_sweeps=1))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_sweeps_find_hot_keys_once_per_side_and_leave_the_residuals_in_place(spark, sample_dir, learned, monkeypatch):
+    space = Workspace(spark, sample_dir, learned[0])
+    residuals = residuals_of(space.model(), space.data.ratings())
+    probed, plans, find_hot_keys, solve = [], [], joins._salts_per_key, factorization._solve
+
+    def watched_solve(paired, *rest):
+        plans.append(paired._jdf.queryExecution().executedPlan().toString())
+        return solve(paired, *rest)
+
+    monkeypatch.setattr(joins, "_salts_per_key", lambda rows, keys: probed.extend(keys) or find_hot_keys(rows, keys))
+    monkeypatch.setattr(factorization, "_solve", watched_solve)
+    factorize(residuals, TasteSettings(length=2, tolerance=0.9))
+    assert probed == ["movie_id", "user_id"] and len(plans) >= 4
+    assert all("InMemoryTableScan" in plan.partition("Exchange")[0] for plan in plans)
+
+
 def test_personal_lists_match_scoring_every_candidate(spark, sample_dir, learned, facts):
     output_dir, vectors = learned
     additive = brute_force.fit(facts)
@@ -153,8 +185,8 @@ def test_sheets_of_opposite_taste_get_different_lists(spark, learned, tmp_path):
     assert all(row["pred"] == row["base_pred"] for row in lists[3])
 
 
-@pytest.mark.parametrize("block_size", [7, 1000])
-def test_matching_is_exact_with_one_block_and_with_many(spark, block_size):
+@pytest.mark.parametrize(("block_size", "fan_out"), [(7, 4), (7, 256), (1000, 256)])
+def test_matching_is_exact_with_one_block_and_with_many(spark, block_size, fan_out):
     rng = np.random.default_rng(3)
     queries, candidates = rng.integers(-4, 5, (60, 3)) / 2, rng.integers(-4, 5, (200, 3)) / 2
     queries[0] = 0
@@ -168,6 +200,7 @@ def test_matching_is_exact_with_one_block_and_with_many(spark, block_size):
         length=3,
         n=5,
         block_size=block_size,
+        fan_out=fan_out,
     )
     expected = []
     for query, scores in enumerate(queries @ candidates.T):
@@ -226,3 +259,30 @@ def test_vectors_that_are_all_zero_form_one_cluster(spark):
 def test_outliers_that_starve_the_seeding_do_not_cost_clusters(spark):
     rows = small_frame(spark, [(key, [100.0 ** min(key, 9)]) for key in range(12)], "id long, factors array<double>")
     assert clustering.flat_clusters(rows, "id", 1, 8, seed=1).select("cluster").distinct().count() == 8
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    vectors = np.random.default_rng(5).normal(size=(5000, 2)).tolist()
+    return small_frame(spark, enumerate(vectors), "id long, factors array<double>")
+
+
+def test_clusters_settle_and_do_not_depend_on_the_partitioning(scattered):
+    table, again = (
+        clustering.flat_clusters(rows, "id", 2, 3, seed=1).orderBy("id").toPandas()
+        for rows in (scattered, scattered.repartition(3))
+    )
+    vectors = np.stack(table.factors)
+    gaps = [np.linalg.norm(vectors - vectors[table.cluster == name].mean(0), axis=1) for name in set(table.cluster)]
+    assert np.mean(table.distance > np.min(gaps, axis=0) + 1e-8) <= clustering.DEFAULT_SETTLING.tolerance
+    assert table.cluster.tolist() == again.cluster.tolist()
+
+
+def test_clustering_that_does_not_settle_fails(scattered):
+    with pytest.raises(RuntimeError, match="still changing"):
+        clustering.flat_clusters(scattered, "id", 2, 3, 1, clustering.Settling(tolerance=0, max_iterations=1))
+
+
+def test_a_rare_vector_that_no_seed_has_still_gets_its_cluster(spark):
+    rows = spark.range(50_000).selectExpr("id", "array(if(id = 77, 1D, 0D)) AS factors")
+    assert tuples(clustering.flat_clusters(rows, "id", 1, 2, seed=1).select("cluster").distinct()) == [(0,), (77,)]

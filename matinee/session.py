@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and a helper for independent Spark actions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# The same for the state of a stream, which grows with the ids that it has seen.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +32,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_changing_settings = Lock()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session tuned for the jobs. Their results do not depend on these settings."""
@@ -39,6 +46,20 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return spark
 
 
+@contextmanager
+def defaults_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not made itself."""
+    with _changing_settings:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply ``action`` to each item at the same time, so that small Spark jobs share the cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -118,10 +118,11 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Score arriving ratings with the stored model and track its daily error, to see when to refit.
 
-    A day is the day of arrival. ``n_cold`` counts the ratings whose user or movie the model lacks.
+    A day is the day of arrival. ``n_cold`` counts the ratings whose user or movie the model lacks. The model
+    stays the one that was stored when the stream first started.
     """
     space = Workspace(spark, data_dir, output_dir)
-    model, traits = space.model(), space.data.traits()
+    model, traits = space.pinned_model(f"{DAILY_ERRORS}/model"), space.data.traits()
 
     def errors(rows: DataFrame) -> DataFrame:
         return model.predict(rows, traits).groupBy(utc_date("received_at").alias("day")).agg(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import STATE_SETTINGS, defaults_for_now
 from matinee.sources.scratch import scratch_scope, stage
 from matinee.sources.store import Store
 
@@ -41,6 +42,7 @@ def run_stream(stream: DataFrame, store: Store, name: str, take: Callable[[DataF
 
     After a stop Spark repeats the unfinished batch with the same rows and the same number, which a
     ledger that already has that entry ignores. Numbers start at 1, leaving 0 for a starting state.
+    The state is kept in RocksDB, off the heap, unless the session names another store.
     """
     spark = store.spark
 
@@ -50,13 +52,9 @@ def run_stream(stream: DataFrame, store: Store, name: str, take: Callable[[DataF
             take(stage(batch, spark), batch_id + 1)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(take_staged)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.root}/{name}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(take_staged).outputMode("update").trigger(**trigger)
+    with defaults_for_now(spark, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{store.root}/{name}/progress").start()
     try:
         query.awaitTermination()
     finally:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.literals import double
 from matinee.operators import newcomers
 from matinee.operators.joins import keep_matching, lookup, stack
 from matinee.operators.newcomers import CURRENT_YEAR
@@ -16,6 +17,7 @@ from matinee.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 SHEET_ROWS = "sheet_rows"
 SHEET_LISTS = "sheet_lists"
+ID_RANGES = 64
 
 
 def _newest_lists(entries: DataFrame) -> DataFrame:
@@ -35,10 +37,12 @@ def current_lists(store: Store) -> DataFrame:
 
 
 def _rows_of(sheets: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """All rows of the given sheets. Their range of ids lets the scan skip the files of older ones."""
+    """All rows of the given sheets. A few ranges around their ids let the scan skip the others' row groups."""
     first, last = sheets.agg(F.min("sheet_id"), F.max("sheet_id")).first()
-    nearby = all_rows.where(F.col("sheet_id").between(first, last))
-    return keep_matching(nearby, sheets, "sheet_id")
+    stretch = F.width_bucket(F.col("sheet_id"), double(first), double(last), ID_RANGES)
+    ranges = sheets.groupBy(stretch).agg(F.min("sheet_id"), F.max("sheet_id")).collect()
+    nearby = " OR ".join(f"sheet_id >= {low}L AND sheet_id <= {high}L" for _, low, high in ranges)
+    return keep_matching(all_rows.where(nearby or "false"), sheets, "sheet_id")
 
 
 def stream_sheet_recommendations(
@@ -50,10 +54,13 @@ def stream_sheet_recommendations(
     year: int = CURRENT_YEAR,
     pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
-    """Keep each new user's best unrated movies current, redoing only the sheets that a batch touches."""
+    """Keep each new user's best unrated movies current, redoing only the sheets that a batch touches.
+
+    The model stays the one that was stored when the stream first started.
+    """
     space = Workspace(spark, data_dir, output_dir)
-    model = space.model()
-    arrived, lists = Ledger(space.store, SHEET_ROWS, SCHEMAS["rating_sheets"]), _list_editions(space.store)
+    model, lists = space.pinned_model(f"{SHEET_LISTS}/model"), _list_editions(space.store)
+    arrived = Ledger(space.store, SHEET_ROWS, SCHEMAS["rating_sheets"], order=["sheet_id", "row_no"])
 
     def new_edition(batch: DataFrame, number: int) -> DataFrame:
         touched = batch.select("sheet_id").distinct()

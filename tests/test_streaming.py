@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matinee.plans.modelling import refit_after_feed
+from matinee.session import STATE_SETTINGS
 from matinee.sources.ledger import Ledger
 from matinee.sources.store import Store
 from matinee.streaming import effects, feed, lines, results_sql, sheets
@@ -27,7 +29,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def run_with_a_stop(spark, job, folder):
-    """Deliver the rows shuffled in three files, of which the second ends in a stop."""
+    """Deliver the rows shuffled in three files, of which the second ends in a stop and maybe a refit."""
     tables, name = odd_tables(), STREAMED_TABLES[job]
     rows = tables[name]
     random.Random(5).shuffle(rows)
@@ -35,6 +37,8 @@ def run_with_a_stop(spark, job, folder):
     write_table(data_dir, name, rows[1::3])
     with pytest.raises(StreamingQueryException, match="killed"):
         job(spark, data_dir, folder / "out", pace=FILE_BY_FILE)
+    if job in (effects.stream_error_monitor, sheets.stream_sheet_recommendations):
+        refit_after_feed(spark, data_dir, folder / "out")
     write_table(data_dir, name, rows[2::3])
     return job(spark, data_dir, folder / "out", pace=FILE_BY_FILE).toArrow()
 
@@ -72,6 +76,13 @@ def test_movie_effects_can_be_read_after_every_batch(spark, tmp_path):
     assert tuples(effects.live_movie_effects(store)) == [(10, 1, 0, 2.5, 0.5), (20, 1, 1, 2.5, -0.375)]
 
 
+def test_state_goes_to_rocksdb_in_a_session_that_names_no_store(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", rating_feed=[(3, 1, 20, 1.5, None, None)])
+    feed.stream_rating_facts(spark, data_dir, tmp_path / "out")
+    assert any((tmp_path / "out").rglob("*.changelog"))
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None, None]
+
+
 def test_a_list_disappears_once_its_last_movie_is_rated(spark, tmp_path):
     first_rows = [(1, 1, 10, "A", None), (2, 1, 10, "A", None)]
     data_dir = write_tables(tmp_path / "data", ratings=[(1, 1, 10, 4.0, None)], rating_sheets=first_rows)

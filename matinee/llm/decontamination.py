@@ -5,6 +5,9 @@ windows are joined by their hashes. Windows that lie at the same distance in doc
 an alignment. It counts only if its slots are consistent: whatever stands for one name, unit or
 quantity of the item does so throughout, and different names stay different. Names are told by their
 capitals, so the windows are also joined as they are spelled, which finds copies in another case.
+
+The windows that a document shares with the benchmark are its *excerpt*. Documents with equal excerpts are
+aligned once, so a passage that is common to many documents and many items does not pair them all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.characters import Characters, ranges, shifted
 from matinee.llm.templates import NAME, NUMBER, PRONOUN, WORD, Tokens, plain_tokens, range_hashes, template_tokens
 from matinee.llm.workers import Batches, Columns, map_batches, text_slices
-from matinee.operators.joins import lookup
-from matinee.sources.scratch import stage, stage_result
+from matinee.operators.joins import keep_matching, lookup
+from matinee.sources.scratch import stage
 
 # A Bloom filter of the items' windows keeps nearly all other windows out of the join. It is broadcast,
 # and never larger than 32 MiB; a benchmark that outgrows it only lets more windows through.
@@ -34,6 +37,8 @@ ITEM_WINDOWS = (
     "kinds array<tinyint>, parameters array<long>"
 )
 DOCUMENT_WINDOWS = "doc_id long, template boolean, hash long, position long, start long, end long, values array<long>"
+WINDOW_KEY = ("hash", "template")
+MATCH_COLUMNS = ("item_id", "reparameterized", "coverage", "origin + start AS start", "origin + end AS end")
 
 
 class Evidence(NamedTuple):
@@ -59,18 +64,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     and ``end`` between which the matches lie. Null and empty texts, items of fewer than ``min_words``
     words and documents without an id match nothing. Rows with one id count as one document or item.
     """
-
-    def matches() -> DataFrame:
-        items = benchmark.select("item_id", "text")
-        item_windows = stage(map_batches(items, partial(_item_windows, evidence), ITEM_WINDOWS))
-        counts = dict(item_windows.groupBy("length").count().collect())
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, sum(counts.values())))
-        known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-        windows = stage(map_batches(known, partial(_document_windows, sorted(counts), bloom), DOCUMENT_WINDOWS))
-        hits = lookup(windows, item_windows, "hash", "template").where("offset IS NOT NULL")
-        return _weigh(_consistent_alignments(hits), evidence)
-
-    return stage_result(docs.sparkSession, matches)
+    holders, matches = _match(docs, benchmark, evidence)
+    return lookup(holders, matches, "excerpt").where("coverage IS NOT NULL").selectExpr("doc_id", *MATCH_COLUMNS)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -78,27 +73,62 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, evidence: Eviden
 
     The best is the one with the greatest coverage, and among those the one with the least ``item_id``.
     """
-    match = F.struct("item_id", "reparameterized", "coverage", "start", "end")
-    per_document = find_contamination(docs, benchmark, evidence).groupBy("doc_id")
-    best = per_document.agg(
-        F.count("*").alias("n_items"), F.min_by(match, F.struct(-F.col("coverage"), "item_id")).alias("match")
-    )
-    return lookup(docs.select("doc_id"), best, "doc_id").selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "match.*"
-    )
+    flagged = lookup(docs.select("doc_id"), _best_matches(docs, benchmark, evidence), "doc_id")
+    return flagged.fillna({"contaminated": False, "n_items": 0})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id :func:`find_contamination` does not name."""
-    leaks = find_contamination(docs, benchmark, evidence).select("doc_id", F.lit(True).alias("leaks")).distinct()
+    leaks = _best_matches(docs, benchmark, evidence).select("doc_id", "contaminated")
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    return lookup(rows, leaks, "doc_id").where("leaks IS NULL").select("doc.*")
+    return lookup(rows, leaks, "doc_id").where("contaminated IS NULL").select("doc.*")
+
+
+def _best_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    holders, matches = _match(docs, benchmark, evidence)
+    match = F.min_by(F.struct(*matches.drop("excerpt").columns), F.struct(-F.col("coverage"), "item_id"))
+    best = matches.groupBy("excerpt").agg(F.count("*").alias("n_items"), match.alias("match"))
+    found = lookup(holders, best.select("excerpt", "n_items", "match.*"), "excerpt").where("n_items IS NOT NULL")
+    return stage(found.selectExpr("doc_id", "true AS contaminated", "n_items", *MATCH_COLUMNS))
+
+
+def _match(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``excerpt`` and its ``origin`` in the text, and the items that each excerpt matches."""
+    items = benchmark.select("item_id", "text")
+    item_windows = stage(map_batches(items, partial(_item_windows, evidence), ITEM_WINDOWS))
+    counts = dict(item_windows.groupBy("length").count().collect())
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, sum(counts.values())))
+
+    known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    windows = stage(map_batches(known, partial(_document_windows, sorted(counts), bloom), DOCUMENT_WINDOWS))
+    shared = stage(_as_excerpts(keep_matching(windows, item_windows.select(*WINDOW_KEY).distinct(), *WINDOW_KEY)))
+    excerpts = shared.drop("doc_id", "origin").distinct()
+    hits = lookup(excerpts, item_windows, *WINDOW_KEY, probe=shared)
+    matches = stage(_weigh(_consistent_alignments(hits), evidence))
+    return shared.select("doc_id", "excerpt", "origin").distinct(), matches
+
+
+def _as_excerpts(windows: DataFrame) -> DataFrame:
+    """Count each document's windows from its first, at ``origin``, and add their digest as ``excerpt``."""
+    whole = Window.partitionBy("doc_id")
+    first_position = [F.min(F.when(F.col("template") == kind, F.col("position"))).over(whole) for kind in (True, False)]
+    origin = F.min("start").over(whole)
+    relative = windows.withColumns(
+        {
+            "position": F.col("position") - F.when(F.col("template"), first_position[0]).otherwise(first_position[1]),
+            "start": F.col("start") - origin,
+            "end": F.col("end") - origin,
+            "origin": origin,
+        }
+    )
+    digest = F.xxhash64(*windows.drop("doc_id").columns).cast("decimal(20)")
+    return relative.withColumn("excerpt", F.sum(digest).over(whole))
 
 
 def _consistent_alignments(hits: DataFrame) -> DataFrame:
     """The item's tokens that each alignment covers. None has more windows than its item."""
     slots = F.arrays_zip(F.col("kinds").alias("kind"), F.col("parameters").alias("old"), F.col("values").alias("new"))
-    alignments = hits.groupBy("doc_id", "item_id", "template", "n_tokens", F.col("position") - F.col("offset")).agg(
+    alignments = hits.groupBy("excerpt", "item_id", "template", "n_tokens", F.col("position") - F.col("offset")).agg(
         _union(F.expr("sequence(offset, offset + length - 1)")).alias("covered"),
         _union(slots).alias("slots"),
         F.min("start").alias("start"),
@@ -118,15 +148,15 @@ def _all_distinct(array: Column) -> Column:
 
 
 def _weigh(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    """Add up each item's alignments in a document, since an inserted or missing word starts a new one."""
+    """Add up each item's alignments in an excerpt, since an inserted or missing word starts a new one."""
     extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    totals = alignments.groupBy("doc_id", "item_id", "template", "n_tokens").agg(
+    totals = alignments.groupBy("excerpt", "item_id", "template", "n_tokens").agg(
         F.size(_union(F.col("covered"))).alias("n_covered"), *extent
     )
     coverage, template = F.col("n_covered") / F.col("n_tokens"), F.col("template")
     enough = (F.col("n_covered") >= evidence.min_tokens) | (coverage >= evidence.nearly_all)
     found = totals.where(enough & (~template | (coverage >= evidence.min_template)))
-    return found.groupBy("doc_id", "item_id").agg(
+    return found.groupBy("excerpt", "item_id").agg(
         F.max_by(template, F.struct(coverage, ~template)).alias("reparameterized"),
         F.max(coverage).alias("coverage"),
         *extent,

@@ -4,6 +4,9 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
+
+from pyspark.sql import DataFrame
 
 from matinee.plans import (
     estimates,
@@ -25,19 +28,21 @@ from matinee.streaming import effects, feed, lines, sheets
 STUDY_MODULES = (ingest, facts, splitting, exploration, estimates, modelling, evaluation, study)
 SERVING_MODULES = (recommending, serving, taste)
 STREAMING_MODULES = (lines, feed, effects, sheets)
+JOB_MODULES = (*STUDY_MODULES, *SERVING_MODULES, *STREAMING_MODULES)
 SHOWN_ROWS = 20
 
 
-def find_jobs() -> dict[str, Callable]:
-    """Every public function of the job modules that takes a session and a data folder."""
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
+    """Every public function of the modules that turns a session and a data folder into a DataFrame."""
     return {
         name: function
-        for module in (*STUDY_MODULES, *SERVING_MODULES, *STREAMING_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 
@@ -59,11 +64,11 @@ def _reader(option: inspect.Parameter) -> Callable[[str], object]:
     return json_value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="matinee", description="Movie-rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="matinee", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -77,9 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job and print the first rows of its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     given = parser.parse_args(arguments)
     if given.save_as and not given.output:
         parser.error("--save-as needs --output")

@@ -64,7 +64,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = sample.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text")
 
     with scratch_scope(docs.sparkSession):
-        distinct = sample.repartition(busy_partitions(docs), "example").dropDuplicates(["example"])
+        distinct = sample.distinct().repartition(busy_partitions(docs), "example")
         examples = _without_copies(stage(restore_texts(distinct, spelling, ("example", "toxic"))))
         lexicon = _learn_lexicon(examples)
         matcher = _Matcher(lexicon)

@@ -1,7 +1,8 @@
-"""The input tables of a training corpus, each under its declared schema."""
+"""The input tables of a training corpus, and the folds of its documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.operators.joins import spread
 
@@ -16,8 +17,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of ``<data_dir>/<name>.parquet``, shared out over the cores if it is one small file."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """The known columns of ``<data_dir>/<name>.parquet``, shared out over the cores if it is one small file.
+
+    Each gets its declared type, except that vectors keep the precision in which they are stored.
+    """
+    stored = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns]
+    types = {field.name: field.dataType for field in fields if (field.name, "array<double>") not in stored.dtypes}
+    rows = stored.select([field.name for field in fields])
+    rows = rows.withColumns({column: F.col(column).cast(declared) for column, declared in types.items()})
     return spread(rows, rows.columns[0])
 
 

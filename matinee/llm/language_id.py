@@ -162,7 +162,7 @@ def _fit_bits(sample: DataFrame, code: np.ndarray) -> np.ndarray:
         weights = _fit_shard(shard.sort_by([("language", "ascending"), ("text", "ascending")]), code).ravel()
         return pa.table({"place": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    ship_package(sample.sparkSession.sparkContext)
+    ship_package(sample.sparkSession)
     totals = shards.applyInArrow(fit, "place long, weight double").groupBy("place").sum("weight").toArrow()
     weights = np.zeros((code.shape[1], 1 << BUCKET_BITS), np.float32)
     weights.flat[totals[0].to_numpy()] = totals[1].to_numpy() / n_shards

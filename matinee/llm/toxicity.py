@@ -88,8 +88,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_score: float = REJECT_SCORE) -> DataFrame:
     """The rows of ``docs`` whose own ``text`` scores less than ``reject_score``, unchanged and without a shuffle."""
-    others = F.struct(F.lit(0), *(docs[f"`{name}`"] for name in docs.columns if name != "text"))
-    rows = docs.select(others.alias("others"), "text")
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    rows = rows.select(F.col("doc").withField("text", F.lit("")).alias("others"), "text")
     scored = map_texts(rows, "text", _scorer(docs, model), "score double", keep=["others", "text"])
     columns = [F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
     return scored.where(F.col("score") < reject_score).select(*columns)

@@ -3,14 +3,12 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,26 +23,30 @@ SLICE_BYTES = 1 << 19
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_supplied_applications: set[str] = set()
 
-@cache
-def ship_package(context: SparkContext) -> None:
+
+def ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications:
+        return
     package, archive = Path(matinee.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as modules:
         for module in sorted(package.rglob("*.py")):
             modules.write(module, module.relative_to(package.parent))
-    spark = SparkSession.active()
     folder = files.OwnFolder(spark, shared_folder(spark)).path
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
     files.write_bytes(spark, path, archive.getvalue())
     context.addPyFile(path)
+    _supplied_applications.add(context.applicationId)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Apply ``function`` to the batches of each partition. It yields the result's columns, batch by batch."""
-    ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 

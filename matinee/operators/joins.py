@@ -1,5 +1,6 @@
 """Joins and partitioning that hold up when one movie, user or sheet has a third of all rows."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache, reduce
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Up to this many keys for each partition are salted. They are picked from a sample of the rows.
 HOT_KEYS_PER_PARTITION = 2
+# Together they get about this many salts for each partition, which bounds the copies of the other side.
+SALTS_PER_PARTITION = 4
 PROBE_FRACTION = 0.02
 # The most of a table that one task puts in a hash table, and the least data that is worth a task.
 MAX_HASHED_BYTES = 16 << 20
@@ -54,7 +57,7 @@ def lookup(
     """A :func:`left_join` for ``rows`` that may crowd on a few keys.
 
     A table that is small enough is broadcast by Spark, and ``rows`` stay where they are. Otherwise
-    both are shuffled, with the most frequent keys salted: their rows are dealt out over all
+    both are shuffled, with the most frequent keys salted: their rows are dealt out over several
     partitions, and their few rows of ``table`` are copied to each. If a partition's share of the
     table fits in memory, it is hashed, which saves sorting ``rows``.
 
@@ -117,7 +120,7 @@ def gather(rows: DataFrame, key: str, probe: DataFrame | None = None) -> DataFra
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many partitions a row's key is dealt out: all for a frequent key, else one.
+    """Over how many partitions a row's key is dealt out: the more, the more frequent it is.
 
     With the ``k`` most frequent keys dealt out, any other has at most about one ``k``-th of the rows.
     """
@@ -125,8 +128,12 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     fingerprint = f"xxhash64({', '.join(keys)})"
     counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.expr(f"{fingerprint} AS key")).count()
     frequent = counts.where("count > 1").orderBy(F.desc("count"), "key").take(HOT_KEYS_PER_PARTITION * partitions)
-    listed = ", ".join(f"{row.key}L" for row in frequent) or "NULL"
-    return F.expr(f"if({fingerprint} IN ({listed}), {partitions}, 1)")
+    total, by_salts = sum(count for _, count in frequent), defaultdict(list)
+    for key, count in frequent:
+        share = SALTS_PER_PARTITION * partitions * count // total
+        by_salts[min(partitions, 1 << share.bit_length())].append(f"{key}L")
+    cases = " ".join(f"WHEN {fingerprint} IN ({', '.join(listed)}) THEN {n}" for n, listed in by_salts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
 
 
 def _salted(rows: DataFrame, n_salts: Column) -> DataFrame:

@@ -42,7 +42,7 @@ def hand_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def odd_splits(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    parts = modelling.modelling_splits(data)
+    parts = Workspace(spark, odd_dir).splits()
     return parts.train, parts.test, data.traits()
 
 

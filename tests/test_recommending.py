@@ -4,6 +4,7 @@ import csv
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from matinee.operators import sparse
@@ -37,6 +38,19 @@ def test_each_sheet_alone_equals_one_full_refit_per_sheet(spark, odd_dir, penalt
     assert_same_rows(found, expected)
 
 
+def test_a_product_at_given_places_is_the_same_for_narrow_and_wide_rows(spark):
+    rng = np.random.default_rng(6)
+    first, wanted = (rng.random((3, 20)) * (rng.random((3, 20)) < [[0.15], [0.3], [0.9]]) for _ in range(2))
+    second = rng.random((20, 20)) * (rng.random((20, 20)) < 0.3)
+
+    def entries(matrix: np.ndarray):
+        cells = [(*place, matrix[*place]) for place in np.argwhere(matrix).tolist()]
+        return small_frame(spark, cells, "source long, target long, value double")
+
+    found = sparse.summed(sparse.product_at(entries(first), entries(second), entries(wanted).drop("value")))
+    assert_same_rows(found, entries(first @ second * (wanted > 0)))
+
+
 def test_doubling_an_account_only_doubles_the_work_of_refitting_each_sheet(spark, tmp_path, monkeypatch):
     n_terms, terms = Counter(), sparse._terms
     for n in (100, 200):

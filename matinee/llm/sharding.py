@@ -20,7 +20,7 @@ from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 
 N_SHARDS = 16
-# The number of ranges, and with it all that reaches the driver, follows the shards and the partitions.
+# The number of ranges, and with it all that is collected, follows the shards and the partitions.
 RANGES_PER_SHARD, RANGES_PER_PARTITION = 64, 4
 SAMPLES_PER_RANGE = 16
 # A range is overfull with this many times the mean range's bytes or rows.

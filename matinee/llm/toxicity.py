@@ -32,7 +32,7 @@ STEM_LETTERS = range(3, 8)
 # Labelled texts that share one of their few least shingle hashes count as copies, and one of them is learned.
 SKETCH_SIZE = 3
 
-# A stem is considered if toxic texts have it this many times as often; the likeliest are handed to the driver.
+# A stem is considered if toxic texts have it this many times as often; only the likeliest are collected.
 MIN_RATE_RATIO = 4
 CANDIDATE_STEMS = 20_000
 # A stem joins the lexicon if it raises the log-likelihood of the texts that are not yet explained by this much.

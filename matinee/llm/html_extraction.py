@@ -22,15 +22,17 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond responses share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that open with these words describe an element, as "has-sidebar" and "tag-cookies" do.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+POST_TAGS = ("article", "div")
 WHOLE_PAGE = ("", "html", "body")
 PROSE_TAGS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 
@@ -38,7 +40,7 @@ PROSE_TAGS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".sp
 FULL_PARAGRAPH, CHARS_PER_POINT, MAX_LENGTH_POINTS = 25, 100, 3
 # The share of a paragraph's points that its container gets, and those above it, short of the whole page.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# Points count this many times for a container that calls itself the article.
+# Points count this many times for a container that calls itself the article, and again if it has the title.
 ARTICLE_FACTOR = 3
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
@@ -85,6 +87,7 @@ class _Page:
     def __init__(self, elements: list[Element], runs: list[Run]):
         self.elements = elements
         self.paragraphs = list(_paragraphs(runs, _furniture(elements)))
+        self.titled = {block.parent for block, _, link_chars in self.paragraphs if block.tag == "h1" and not link_chars}
         self.chars, self.link_chars, self.points = ([0] * len(elements) for _ in range(3))
         for block, text, link_chars in self.paragraphs:
             self.chars[block.number] += len(text)
@@ -105,11 +108,19 @@ class _Page:
     def is_menu(self, element: Element) -> bool:
         return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > MENU_LINK_DENSITY
 
+    def is_thread(self, element: Element) -> bool:
+        """Whether its text lies in many containers of which none has most, as that of comments and teasers does."""
+        inner = self.elements[element.number + 1 : element.last + 1]
+        sizes = [self.chars[child.number] for child in inner if child.parent is element and child.tag in POST_TAGS]
+        return len(sizes) > 2 and sum(sizes) > self.chars[element.number] / 2 > max(sizes)
+
+    def prose_points(self, element: Element) -> float:
+        return self.points[element.number] * (1 - self.link_density(element))
+
     def score(self, element: Element) -> float:
-        points = self.points[element.number] * (1 - self.link_density(element))
-        if points and (_is_article(element) or _name_words(element) & ARTICLE_WORDS):
-            return points * ARTICLE_FACTOR
-        return points
+        points = self.prose_points(element)
+        is_named = bool(points and (_is_article(element) or _name_words(element) & ARTICLE_WORDS))
+        return points * ARTICLE_FACTOR ** (is_named + (element in self.titled))
 
     def best_container(self) -> Element:
         """The container with the best score, widened to the article that it is a part of, or else to its wrappers."""
@@ -129,17 +140,17 @@ class _Page:
         Beside an element that declares itself the article, only another such element can belong to it.
         """
         yield best
-        top_score = max(map(self.score, self.elements[best.number : best.last + 1]))
+        top_score = max(map(self.prose_points, self.elements[best.number : best.last + 1]))
         for sibling in self.elements[1:]:
             if sibling.parent is not best.parent or self.link_density(sibling) > MENU_LINK_DENSITY:
                 continue
-            scores_well = self.score(sibling) >= SIBLING_SHARE * top_score
+            scores_well = self.prose_points(sibling) >= SIBLING_SHARE * top_score
+            style = (sibling.tag, sibling.attributes.get("class"))
+            continues = style == (best.tag, best.attributes.get("class")) and (style[1] or best.tag == "section")
             if _is_article(best):
                 belongs = sibling.tag == "h1" or _is_article(sibling) and scores_well
             else:
-                style = (sibling.tag, sibling.attributes.get("class"))
-                continues = style == (best.tag, best.attributes.get("class")) and (style[1] or best.tag == "section")
-                belongs = scores_well or continues or sibling.tag in PROSE_TAGS
+                belongs = continues or sibling.tag in PROSE_TAGS or scores_well and not self.is_thread(sibling)
             if belongs:
                 yield sibling
 

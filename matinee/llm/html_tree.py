@@ -42,10 +42,6 @@ class Element:
     parent: "Element | None" = field(repr=False)
     last: int = 0
 
-    def holds(self, other: "Element") -> bool:
-        """Whether ``other`` is this element or lies within it."""
-        return self.number <= other.number <= self.last
-
 
 class Piece(NamedTuple):
     """Decoded text, the innermost element around it, and whether it is part of a link."""

@@ -21,6 +21,7 @@ LAYOUTS = {
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
     "long comments": f'<div>{STORY}</div><div id="comments">{f"<article><p>{NOISE}</p></article>" * 30}</div>',
+    "unnamed comments": f"<div>{STORY}</div><div><h3>Said</h3>{f'<div><b>Kim</b><p>{NOISE}</p></div>' * 8}</div>",
     "furniture inside": (
         f'<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{NOISE}</div><ul>{LINKS}</ul><p>Short.'
         f'<form><p>{NOISE}</form><p hidden>{NOISE}<p style="display: none">{NOISE}<p>{TWO}'

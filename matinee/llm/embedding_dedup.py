@@ -48,8 +48,8 @@ def near_duplicates(
     is found at any size of the table, and more of closer ones.
 
     Only vectors of one label and length are compared. A row links with nothing if its id, label or
-    vector is null, or if the vector is zero or has a null or non-finite component. Repeated rows link
-    with each other, and rows with one id share a component.
+    vector is null, or if the vector is zero or has a null or non-finite component. Repeated rows each get
+    their row, and link with each other.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     is_usable = F.expr(

@@ -69,7 +69,7 @@ def drop_near_duplicates(
     Of several rows with that id, the one with the least text stays. Rows without an id all stay.
     """
     found = near_duplicates(docs, shingle_words, max_distance).where("doc_id IS NOT NULL").groupBy("doc_id")
-    fates = found.agg(F.count("*").alias("n_rows"), F.expr("min(component_id) < doc_id").alias("goes"))
+    fates = found.agg(F.count("*").alias("n_rows"), F.expr("max(component_id) < doc_id").alias("goes"))
     special = stage(fates.where("goes OR n_rows > 1").drop("n_rows"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     kept = lookup(rows, special, "doc_id").where("goes IS NULL").select("doc")
@@ -84,8 +84,8 @@ def fingerprint_components(
 ) -> DataFrame:
     """Add to ``doc_id`` and ``fingerprint`` the least id that links of ``max_distance`` bits or fewer reach.
 
-    No link is missed, whatever ``cell_size`` is. Repeated rows each get their row, rows with one id
-    share a component, and a row without an id links with nothing and has no component.
+    No link is missed, whatever ``cell_size`` is. Repeated rows each get their row, and a row without
+    an id links with nothing and has no component.
     """
     prints = prints.select("doc_id", "fingerprint")
 

@@ -64,9 +64,9 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     ``loss_end``. With ``keep_unanswered``, a conversation that does not end in a reply gives one more
     example, whole and with an empty mask.
 
-    Rows are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate
-    turns. A null role or text is empty, and rows without ``conv_id`` form one conversation. Since the
-    last example holds all turns, a conversation must fit in one row.
+    Rows are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate turns. A
+    null role or text is empty, and rows without ``conv_id`` form one conversation. Since the last example holds
+    all turns, a conversation must fit in one row. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))

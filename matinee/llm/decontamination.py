@@ -59,10 +59,11 @@ class Evidence(NamedTuple):
 def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that it holds.
 
-    The columns are ``doc_id``, ``item_id``, ``reparameterized`` (more of the item matches as a template
-    than as it is spelled), ``coverage`` (the matching share of the item) and the code points ``start``
-    and ``end`` between which the matches lie. Null and empty texts, items of fewer than ``min_words``
-    words and documents without an id match nothing. Rows with one id count as one document or item.
+    The columns are ``doc_id``, ``item_id``, ``reparameterized`` (more of the item matches as a template than as
+    it is spelled), ``coverage`` (the matching share of the item) and the code points ``start`` and ``end``
+    between which the matches lie. Null and empty texts, items of fewer than ``min_words`` words and documents
+    without an id match nothing. Rows with one id count as one document or item. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     holders, matches = _match(docs, benchmark, evidence)
     return lookup(holders, matches, "excerpt").where("coverage IS NOT NULL").selectExpr("doc_id", *MATCH_COLUMNS)

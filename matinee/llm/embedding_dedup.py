@@ -47,9 +47,9 @@ def near_duplicates(
     (that is its own). No pair below the threshold is linked. Of those right at it the share ``recall``
     is found at any size of the table, and more of closer ones.
 
-    Only vectors of one label and length are compared. A row links with nothing if its id, label or
-    vector is null, or if the vector is zero or has a null or non-finite component. Repeated rows each get
-    their row, and link with each other.
+    Only vectors of one label and length are compared. A row links with nothing if its id, label or vector is
+    null, or if the vector is zero or has a null or non-finite component. Repeated rows each get their row, and
+    link with each other. Other columns are ignored, and an empty table gives no rows.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     is_usable = F.expr(

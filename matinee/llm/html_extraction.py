@@ -57,7 +57,8 @@ class Paragraph(NamedTuple):
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and its :func:`main_text`.
 
-    The ``text`` is empty if the page is null, empty or has no article. Repeated rows each get their row.
+    The ``text`` is empty if the page is null, empty or has no article. Repeated rows each get their row. Pages
+    of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(htmls) -> list[list[str]]:

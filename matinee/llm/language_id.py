@@ -102,8 +102,9 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred``, ``score`` and ``ambiguous``.
 
-    A text that is null or has no letter, and any text if no language was learned, is ``und`` with the
-    score 0 and ambiguous. Of equally near languages the first in the alphabet is taken.
+    A text that is null or has no letter, and any text if no language was learned, is ``und`` with the score 0
+    and ambiguous. Of equally near languages the first in the alphabet is taken. Repeated rows each get their
+    row. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -60,8 +60,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and the ``spans`` of its secrets.
 
     A span has ``start``, ``rule`` (its number), ``end`` and ``kind``, and spans are in that order. They count
-    code points, with the end excluded, and those of different rules may overlap. Null and empty texts
-    have none. Rows with a repeated or null id are each scanned on their own.
+    code points, with the end excluded, and those of different rules may overlap. Null and empty texts have
+    none. Rows with a repeated or null id are each scanned on their own. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _scan(docs.select("doc_id", "text"), rules).select("doc.doc_id", "spans")
 

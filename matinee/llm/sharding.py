@@ -51,9 +51,10 @@ def with_text_keys(docs: DataFrame) -> DataFrame:
 def assign_shards(records: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """Set ``shard`` and, gapless from 0 within it, ``slot`` for rows with ``doc_id``, ``key`` and a positive ``size``.
 
-    Rows of one key stay in one shard, unless they are too large for one. Repeated rows get slots next
-    to each other, a null key or id counts as 0 and a null size as 1, and shards stay empty if there
-    are too few rows. The result does not depend on how the input is partitioned.
+    Rows of one key stay in one shard, unless they are too large for one. Repeated rows get slots next to each
+    other, a null key or id counts as 0 and a null size as 1, and shards stay empty if there are too few rows.
+    The result does not depend on how the input is partitioned. Other columns are passed on, except an earlier
+    ``shard`` or ``slot``.
     """
     spark = records.sparkSession
     placed = records.selectExpr(

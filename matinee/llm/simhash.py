@@ -51,7 +51,8 @@ def near_duplicates(
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Null, empty and blank texts have the fingerprint 0 and link like any other. See
-    :func:`fingerprint_components` for the components.
+    :func:`fingerprint_components` for the components. A tied bit is 0. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprints(texts: pa.Array) -> Columns:

@@ -27,10 +27,11 @@ TRIE_BYTES = 16 << 20
 def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the pieces' ``ids`` and ``n_tokens``.
 
-    With ``verify``, the ids are decoded again and ``round_trips`` says whether that gave the text.
-    Null and empty texts have no ids, and control strings such as ``</s>`` are ordinary text. The ids are
-    SentencePiece's own, except that a literal U+2581 is kept apart from a space, so that it too comes back.
-    The model is by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    With ``verify``, the ids are decoded again and ``round_trips`` says whether that gave the text. Null and
+    empty texts have no ids, and control strings such as ``</s>`` are ordinary text. The ids are SentencePiece's
+    own, except that a literal U+2581 is kept apart from a space, so that it too comes back. The model is by
+    default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names. Repeated rows each get their
+    row. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     serialized = _share_model(docs.sparkSession, model_path)
 

@@ -81,7 +81,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and a ``score`` from 0 to 1.
 
-    A null text counts as empty, and scores as a text without any toxic word.
+    A null text counts as empty, and scores as a text without any toxic word. Repeated rows each get their row.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(docs, "text", _scorer(docs, model), "score double", keep=["doc_id"])
 

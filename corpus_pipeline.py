@@ -16,27 +16,42 @@ from matinee.sources.scratch import stage_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model of the folder's documents and labels rejects."""
+    """Drop the documents that the model of the folder's documents and labels rejects.
+
+    Each row is judged by its own whole text, and a null text as an empty one.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose SimHashes are linked by 3 bits or fewer."""
+    """Keep the document with the least id of each group whose SimHashes are linked by 3 bits or fewer.
+
+    Null and blank texts form one group, repeated rows leave one, and rows without an id stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Rows with one id stay or go together, and rows without a text or an id stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count ``n_chars`` anew in the texts that changed."""
+    """Replace every secret by a placeholder, and count ``n_chars`` anew in the texts that changed.
+
+    Every row stays, and a null text stays null.
+    """
     return secret_scan.redact_secrets(docs, length_column="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, their number, and whether they decode to its text."""
+    """Each document's SentencePiece ``ids``, their number, and whether they decode to its text.
+
+    Every row gets a row, and a null or empty text has no ids.
+    """
     return tokenization.encode(docs, verify=True)
 
 

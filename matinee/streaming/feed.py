@@ -13,7 +13,7 @@ from matinee.sources.dataset import SCHEMAS
 from matinee.sources.ledger import Ledger, summed_by
 from matinee.sources.scratch import stage
 from matinee.sources.store import Store
-from matinee.streaming.runner import ALL_AVAILABLE, Pace, first_arrivals, run_stream
+from matinee.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 HISTORY_IDS = "history_ids"
 FEED_FACTS = "feed_facts"
@@ -34,7 +34,7 @@ def follow_new_ratings(
     def take(batch: DataFrame, number: int) -> None:
         ledger.post(number, lambda: entry_for(stage(without_known_ids(batch, stored_ids))))
 
-    run_stream(first_arrivals(_usable_feed(space, pace), "rating_id"), space.store, ledger.name, take, pace)
+    run_stream(_usable_feed(space, pace), space.store, ledger.name, take, pace, once_per=["rating_id"])
 
 
 def feed_facts(store: Store) -> Ledger:
@@ -59,7 +59,7 @@ def stream_rating_facts(
         columns = [*RATING_COLUMNS, "title", "genres", "year_diff", delay]
         facts.post(number, lambda: enrich(batch, movies).select(columns))
 
-    run_stream(first_arrivals(_usable_feed(space, pace), "rating_id"), space.store, FEED_FACTS, take, pace)
+    run_stream(_usable_feed(space, pace), space.store, FEED_FACTS, take, pace, once_per=["rating_id"])
     return facts.read()
 
 
@@ -131,5 +131,5 @@ def stream_daily_activity(
         )
         totals.post(number, lambda: increments)
 
-    run_stream(first_arrivals(sightings, "day", "kind", "id"), space.store, DAILY_ACTIVITY, take, pace)
+    run_stream(sightings, space.store, DAILY_ACTIVITY, take, pace, once_per=["day", "kind", "id"])
     return daily_activity(space.store)

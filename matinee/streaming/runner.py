@@ -1,11 +1,12 @@
 """Running a stream into ledgers, so that every row takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import stack
 from matinee.session import STATE_SETTINGS, defaults_for_now
 from matinee.sources.scratch import scratch_scope, stage
 from matinee.sources.store import Store
@@ -25,21 +26,35 @@ class Pace(NamedTuple):
 ALL_AVAILABLE = Pace()
 
 
-def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """Let each key through once, with any one of its rows, in the batch that first has it.
+def _with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each batch's rows, and for each of their keys one more with the number of its rows in all batches so far.
 
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation combines
-    them beforehand. The current time is that of the batch, also when the batch is repeated.
+    them beforehand. The state holds nothing but the keys and their counts.
     """
-    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return seen.agg(is_new.alias("is_new"), *values).where("is_new").select(stream.columns)
+    return stack([stream, stream.groupBy(*keys).agg(F.count("*").alias("n_so_far"))])
 
 
-def run_stream(stream: DataFrame, store: Store, name: str, take: Callable[[DataFrame, int], None], pace: Pace) -> None:
+def _first_arrivals(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row, of the greatest values, for each key that has had no rows but those of this batch."""
+    columns = batch.drop("n_so_far").columns
+    values = [F.max(name).alias(name) for name in columns if name not in keys]
+    is_new = F.expr("count_if(n_so_far IS NULL) = max(n_so_far) AS is_new")
+    return batch.groupBy(*keys).agg(is_new, *values).where("is_new").select(columns)
+
+
+def run_stream(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    take: Callable[[DataFrame, int], None],
+    pace: Pace,
+    once_per: Sequence[str] = (),
+) -> None:
     """Call ``take(batch, entry_number)`` for each batch, resuming where the last run ended.
 
+    With ``once_per``, each value of those columns is let through once, in the batch that first has it.
+
     After a stop Spark repeats the unfinished batch with the same rows and the same number, which a
     ledger that already has that entry ignores. Numbers start at 1, leaving 0 for a starting state.
     The state is kept in RocksDB, off the heap, unless the session names another store.
@@ -49,8 +64,9 @@ def run_stream(stream: DataFrame, store: Store, name: str, take: Callable[[DataF
     def take_staged(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Staging runs the stateful steps once, and frees what follows from the stream's fixed plan.
-            take(stage(batch, spark), batch_id + 1)
+            take(stage(_first_arrivals(batch, once_per) if once_per else batch, spark), batch_id + 1)
 
+    stream = _with_running_counts(stream, once_per) if once_per else stream
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(take_staged).outputMode("update").trigger(**trigger)
     with defaults_for_now(spark, STATE_SETTINGS):

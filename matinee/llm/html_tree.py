@@ -29,7 +29,8 @@ IMPLIED_ENDS = {
 # What Python's parser refuses although browsers accept it: marked sections and overlong numeric references.
 MARKED_SECTION = re.compile(r"<!\[")
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+# A tag or comment that never ends takes the rest of the page with it, as in a browser.
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass(slots=True, eq=False)
@@ -61,8 +62,8 @@ class Run(NamedTuple):
 def parse(html: str) -> tuple[list[Element], list[Run]]:
     """The elements, from an unnamed root on, and the runs of text, both in page order."""
     builder = _TreeBuilder()
-    builder.feed(UNFINISHED_TAG.sub("", LONG_REFERENCE.sub(r"&#\1", MARKED_SECTION.sub("<! [", html))))
-    if not builder.rawdata.startswith("<!--"):
+    builder.feed(LONG_REFERENCE.sub(r"&#\1", MARKED_SECTION.sub("<! [", html)))
+    if not UNFINISHED_TAG.match(builder.rawdata):
         builder.close()
     for element in reversed(builder.elements[1:]):
         element.parent.last = max(element.parent.last, element.last)

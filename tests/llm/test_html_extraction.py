@@ -49,6 +49,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><ul><li>one<li>two</ul><pre>a\n b</pre></article>", "one two a b"),
         ("<p>1 < 2 <![oops]> &#" + "9" * 5000 + "; <a href=", "1 < 2 \ufffd"),
         ("<p>text<!-- never closed <p>more", "text"),
+        ("<p>text" + "<a " * 50_000, "text"),
         ("<head><title>Tab</title><p>no body tag", "no body tag"),
         ("<div>" * 20_000 + "deep", "deep"),
         ('<nav>menu</nav><div class="ad">buy</div><article></article>', ""),

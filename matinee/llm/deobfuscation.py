@@ -8,6 +8,7 @@ one are decoded side by side.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -82,16 +83,14 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            tallies = [_tally(part["text"]) for part in text_slices([batch], "text")]
-            grams, index = np.unique(np.concatenate([grams for grams, _ in tallies]), return_inverse=True)
-            yield grams, np.bincount(index, np.concatenate([counts for _, counts in tallies]))
+            yield reduce(_add_tallies, (_tally(part["text"]) for part in text_slices([batch], "text")))
 
     def spread_over_cells(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             yield from ((cells, batch["n"]) for order in ORDERS for cells in _cells(batch["gram"].to_numpy(), order))
 
-    grams = map_batches(docs.select("text"), count, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
-    filled = map_batches(grams, spread_over_cells, "cell long, n double").groupBy("cell").sum("n").toArrow()
+    grams = map_batches(docs.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    filled = map_batches(grams, spread_over_cells, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(1 << TABLE_BITS, np.float32)
     counts[filled[0].to_numpy()] = filled[1].to_numpy() - 1
     return CharacterModel(counts)
@@ -102,6 +101,13 @@ def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams[grams != 0], return_counts=True)
 
 
+def _add_tallies(one: Columns, other: Columns) -> Columns:
+    grams, counts = map(np.concatenate, zip(one, other))
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(np.diff(grams[order], prepend=0))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def restore_texts(docs: DataFrame, model: CharacterModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of each row, and its ``text`` as :func:`restore` reads it. Null becomes empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

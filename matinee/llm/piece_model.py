@@ -10,8 +10,7 @@ So the same pass, with only such steps allowed, finds the one path that the mode
 
 import math
 import struct
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 MARKER = "\u2581"
 # Numbers of the fields and of the enumerations in the model file's protocol buffer.
@@ -24,12 +23,27 @@ UNIGRAM, BPE = 1, 2
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10
 REMEMBERED_STEPS = 1 << 18
+# Two pieces are remembered as the digits of one number in this base.
+PAIR_BASE = 16_777_259
 
 NO_PIECE = -1
 # For a prefix: the best path's score, its last piece and that one's length, and the longest ending that begins a piece.
 Step = tuple[float, int, int, str]
 
 
+class _Memo(dict):
+    """The results of a function, forgotten when they get too many. It is far smaller than an LRU cache."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED_STEPS:
+            self.clear()
+        return self.setdefault(key, self._function(key))
+
+
 class PieceModel:
     """The pieces of a serialized model, with the word marker written as a space.
 
@@ -51,11 +65,11 @@ class PieceModel:
         self._texts = [piece[TEXT].decode().replace(MARKER, " ") for piece in pieces]
         self._scores = [struct.unpack("<f", piece.get(SCORE, bytes(4)))[0] for piece in pieces]
         self._ids = {text: number for number, text in enumerate(self._texts) if types[number] == NORMAL}
+        self._arcs = {text: (number, len(text), self._scores[number]) for text, number in self._ids.items()}
         self._beginnings = {text[:length] for text in self._ids for length in range(len(text) + 1)}
         self._byte_ids = {int(self._texts[at][1:-1], 16): at for at, kind in enumerate(types) if kind == BYTE}
         self._unknown_id, self._unknown_score = types.index(UNKNOWN), min(self._scores) - UNKNOWN_PENALTY
-        self._may_follow = lru_cache(REMEMBERED_STEPS)(self._survives_merging)
-        self._advance = lru_cache(REMEMBERED_STEPS)(self._pieces_ending)
+        self._may_follow, self._advance = _Memo(self._survives_merging), _Memo(self._pieces_ending)
 
         self.surfaces = [b"" if kind == CONTROL else text.encode() for text, kind in zip(self._texts, types)]
         self.surfaces[self._unknown_id] = trainer.get(UNKNOWN_SURFACE, " \u2047 ".encode())
@@ -79,12 +93,12 @@ class PieceModel:
 
     def _best_step(self, path: list[Step], character: str) -> Step:
         """The step for the trie's node that ``character`` leads to from the end of ``path``."""
-        tail, pieces = self._advance(path[-1][3] + character)
+        tail, pieces = self._advance[path[-1][3] + character]
         best = None
         for piece, length, piece_score in pieces:
             score, before, _, _ = path[-length]
             if self._merges:
-                if piece == NO_PIECE or self._may_follow(before, piece):
+                if piece == NO_PIECE or self._may_follow[before * PAIR_BASE + piece]:
                     return score + piece_score, piece, length, tail
             elif not best or score + piece_score > best[0]:
                 best = score + piece_score, piece, length, tail
@@ -93,7 +107,7 @@ class PieceModel:
     def _pieces_ending(self, text: str) -> tuple[str, list[tuple[int, int, float]]]:
         """The longest ending of a text that begins a piece, and the pieces that end the text, longest first."""
         endings = [text[skip:] for skip in range(len(text) + 1)]
-        pieces = [(self._ids[end], len(end), self._scores[self._ids[end]]) for end in endings if end in self._ids]
+        pieces = [self._arcs[ending] for ending in endings if ending in self._arcs]
         if text[-1] not in self._ids:
             pieces.append((NO_PIECE, 1, self._unknown_score))
         return next(ending for ending in endings if ending in self._beginnings), pieces
@@ -111,9 +125,9 @@ class PieceModel:
                 ids.append(self._unknown_id)
         return ids[::-1]
 
-    def _survives_merging(self, before: int, piece: int) -> bool:
+    def _survives_merging(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in these two."""
-        wanted = [self._texts[number] for number in (before, piece) if number != NO_PIECE]
+        wanted = [self._texts[number] for number in divmod(pair, PAIR_BASE) if number != NO_PIECE]
         parts = list("".join(wanted))
         while True:
             best, best_score = None, -math.inf

@@ -6,6 +6,7 @@ they share the work on their prefixes, and copies each word's ids to wherever it
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.llm.characters import shifted, strings
 from matinee.llm.piece_model import PieceModel
-from matinee.llm.workers import Batches, Columns, map_batches, map_texts
+from matinee.llm.workers import Batches, Columns, map_batches, map_texts, release_memory
 from matinee.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # So much text shares one trie. More means fewer distinct words to segment, and more memory.
 TRIE_BYTES = 16 << 20
+# All other steps take so many rows at a time, which keeps their intermediate copies small.
+ROWS_AT_A_TIME = 256
 
 
 def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
@@ -37,7 +40,9 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False)
 
     def run(texts: pa.Array) -> Columns:
         model = _load(serialized.value)
+        release_memory()
         ids = encode_texts(model, texts)
+        release_memory()
         checks = [pc.equal(decode_ids(model, ids), texts.fill_null(""))] if verify else []
         return [ids, pc.list_value_length(ids), *checks]
 
@@ -76,37 +81,56 @@ def _share_model(spark: SparkSession, path: str | None) -> Broadcast:
 def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     """The ids of each text."""
     words, first_words = _marked_words(model, texts)
-    coded = words.dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
+    release_memory()
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    in_order = (word for part in _few_at_a_time(words.dictionary.take(order)) for word in part.to_pylist())
     ids, ends = array("i"), array("i", [0])
-    for pieces in model.segment(coded.dictionary.take(order).to_pylist()):
+    for pieces in model.segment(in_order):
         ids.extend(pieces)
         ends.append(len(ids))
-    segmented = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-    per_word = segmented.take(np.argsort(order)).take(coded.indices)
-    return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+    segmented = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
 
+    def spelled_out(worded: pa.ListArray) -> pa.ListArray:
+        per_word = segmented.take(worded.flatten())
+        return pa.ListArray.from_arrays(per_word.offsets.take(_offsets(worded)), per_word.values)
 
-def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    by_text = pa.ListArray.from_arrays(first_words, words.indices)
+    return pa.concat_arrays([spelled_out(part) for part in _few_at_a_time(by_text)])
+
+
+def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
     """All words, each with the spaces before it, and the number of each text's first word."""
-    normalized = strings(texts)
-    if model.squeezes_spaces:
-        normalized = [" ".join(filter(None, text.split(" "))) for text in normalized]
-    marked = [(f" {text}" if text and model.adds_prefix else text).encode() for text in normalized]
-    content, bounds = b"".join([*marked, b" "]), np.cumsum([0, *map(len, marked)])
+    content, starts, n_words = bytearray(), array("i"), [0]
+    for text in (text for part in _few_at_a_time(texts) for text in strings(part)):
+        squeezed = " ".join(filter(None, text.split(" "))) if model.squeezes_spaces else text
+        marked = (f" {squeezed}" if squeezed and model.adds_prefix else squeezed).encode()
+        is_space = np.frombuffer(marked, np.uint8) == ord(" ")
+        opens = is_space & ~shifted(is_space)
+        opens[:1] = True
+        starts.frombytes((np.flatnonzero(opens) + len(content)).astype(np.int32).tobytes())
+        content += marked
+        n_words.append(len(starts))
+    starts.append(len(content))
+    words = pa.StringArray.from_buffers(n_words[-1], pa.py_buffer(starts), pa.py_buffer(content))
+    return words.dictionary_encode(), n_words
+
+
+def _few_at_a_time(column: pa.Array) -> Iterator[pa.Array]:
+    return (column.slice(start, ROWS_AT_A_TIME) for start in range(0, len(column) or 1, ROWS_AT_A_TIME))
 
-    is_space = np.frombuffer(content, np.uint8) == ord(" ")
-    opens = is_space & ~shifted(is_space)
-    opens[bounds] = True
-    offsets = np.flatnonzero(opens).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
-    return words, np.searchsorted(offsets, bounds)
+
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    return np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy()])
 
 
 def decode_ids(model: PieceModel, ids: pa.ListArray) -> pa.StringArray:
     """The text of each list of ids."""
-    flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(model.surfaces)
-    surfaces = pa.array([*model.surfaces, b""]).take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
-    offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
-    texts = strings(pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b""))
-    return pa.array([text.removeprefix(" " * model.adds_prefix) for text in texts], pa.string())
+    surfaces = pa.array([*model.surfaces, b""])
+    return pa.concat_arrays([_joined(part, surfaces, " " * model.adds_prefix) for part in _few_at_a_time(ids)])
+
+
+def _joined(ids: pa.ListArray, surfaces: pa.Array, prefix: str) -> pa.StringArray:
+    flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(surfaces) - 1
+    pieces = surfaces.take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
+    texts = strings(pc.binary_join(pa.ListArray.from_arrays(_offsets(ids), pieces), b""))
+    return pa.array([text.removeprefix(prefix) for text in texts], pa.string())

@@ -51,12 +51,24 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
+        for columns in function(_releasing(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
 
 
+def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and would otherwise keep the peaks of all its allocators."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     column: str,

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.trigram_index import ANYTHING, build_postings, find_candidates, trigram_query
+from matinee.llm.trigram_index import ANYTHING, build_postings, find_candidates, posting_id, trigram_query
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import stage
 
@@ -56,15 +56,17 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and the ``spans`` of its secrets.
 
     A span has ``start``, ``rule`` (its number), ``end`` and ``kind``, and spans are in that order. They count
     code points, with the end excluded, and those of different rules may overlap. Null and empty texts have
     none. Rows with a repeated or null id are each scanned on their own. Texts of any length are read whole,
     other columns are ignored, and an empty table gives no rows.
+
+    ``postings`` is a stored index of these documents, which spares a scan for new rules the building of one.
     """
-    return _scan(docs.select("doc_id", "text"), rules).select("doc.doc_id", "spans")
+    return _scan(docs.select("doc_id", "text"), rules, postings).select("doc.doc_id", "spans")
 
 
 def redact_secrets(
@@ -80,14 +82,15 @@ def redact_secrets(
     return _scan(docs, rules).withColumn("redacted", redacted).select(*columns)
 
 
-def _scan(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _scan(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None = None) -> DataFrame:
     """Each whole row as ``doc``, beside its ``spans``."""
     if len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("Each rule needs a kind of its own.")
-    rows = docs.selectExpr("coalesce(doc_id, 0L) AS id", "struct(*) AS doc")
+    rows = docs.select(posting_id().alias("id"), F.struct("*").alias("doc"))
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != ANYTHING}
-    trigrams = set().union(*(query.trigrams() for query in queries.values()))
-    candidates = stage(find_candidates(build_postings(rows.select("id", "doc.text"), trigrams), queries))
+    if postings is None:
+        postings = build_postings(docs, set().union(*(query.trigrams() for query in queries.values())))
+    candidates = stage(find_candidates(postings, queries))
 
     def verified(number: int, rule: Rule) -> Column:
         is_candidate = F.lit(rule.kind not in queries) | F.array_contains("satisfies", rule.kind).eqNullSafe(True)

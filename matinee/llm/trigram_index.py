@@ -19,6 +19,8 @@ MAX_SPELLINGS = 16
 MAX_CLASS_CHARS = 6
 # A posting is a bit mask over this many consecutive ids. So even a trigram of every document has no long row.
 BLOCK_BITS = 6
+# Texts are cut into overlapping pieces first, so that no trigram carries a long text along.
+PIECE_BYTES = 512
 
 
 class Query(NamedTuple):
@@ -113,15 +115,25 @@ def _class(members: list[tuple]) -> set[str] | Query:
     return characters if len(characters) <= MAX_CLASS_CHARS else ANYTHING
 
 
-def build_postings(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """The posting lists of the given trigrams over ``id`` and ``text``: ``trigram``, ``block`` and the mask ``ids``.
+def posting_id() -> Column:
+    """The id under which a document is indexed. Null counts as 0."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
 
-    The table can be stored, and answers every query that keeps to these trigrams.
+
+def build_postings(docs: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
+    """The posting lists of ``docs`` (``doc_id``, ``text``): ``trigram``, ``block`` and the mask of its ``ids``.
+
+    By default every ASCII trigram is indexed, and the table can be stored to answer any later query.
+    For a single scan it is enough to keep the ``trigrams`` that will be asked for.
     """
-    folded = docs.select("id", F.lower("text").alias("folded"))
-    present = [F.when(F.col("folded").contains(trigram), trigram) for trigram in sorted(trigrams)]
-    occurrences = folded.select("id", F.explode(F.array(*present).cast("array<string>")).alias("trigram"))
-    blocks = occurrences.where("trigram IS NOT NULL").groupBy("trigram", F.shiftright("id", BLOCK_BITS).alias("block"))
+    folded = docs.select(posting_id().alias("id"), F.lower("text").cast("binary").alias("bytes"))
+    cut = f"transform(sequence(0, length(bytes), {PIECE_BYTES}), at -> substr(bytes, at + 1, {PIECE_BYTES + 2}))"
+    pieces = folded.selectExpr("id", f"explode({cut}) AS piece")
+    places = pieces.where("length(piece) > 2").withColumn("at", F.explode(F.expr("sequence(1, length(piece) - 2)")))
+    occurrences = places.selectExpr("id", "string(substr(piece, at, 3)) AS trigram")
+    is_ascii = F.is_valid_utf8("trigram") & (F.length("trigram") == 3)
+    wanted = occurrences.where(is_ascii if trigrams is None else F.col("trigram").isin(sorted(trigrams)))
+    blocks = wanted.groupBy("trigram", F.shiftright("id", BLOCK_BITS).alias("block"))
     return blocks.agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(id, {1 << BLOCK_BITS}))))").alias("ids"))
 
 

@@ -65,7 +65,7 @@ def test_only_patterns_without_mandatory_trigrams_need_a_full_scan():
 
 def test_candidates_are_the_intersection_of_the_postings(spark):
     texts = {-65: "abcd", -1: "abc bcd xyz", 0: "abc", 63: "XYZ", 64: "bcd", 2**62: "abcd", 7: None}
-    docs = frame(spark, texts.items()).selectExpr("doc_id AS id", "text")
+    docs = frame(spark, texts.items())
     wanted = {"both": trigram_query("abcd"), "either": trigram_query("abcd|xyz")}
     found = find_candidates(build_postings(docs, ["abc", "bcd", "xyz"]), wanted)
     expected = dict.fromkeys((-65, -1, 2**62), {"both", "either"}) | {63: {"either"}}
@@ -83,6 +83,16 @@ def test_spans_match_a_full_scan(spark):
     assert {span[-1] for _, spans in found for span in spans} == {rule.kind for rule in RULES}
 
 
+def test_a_full_index_has_every_trigram_and_serves_any_rules(spark):
+    texts = [f"{prose(400, key)[: 495 + key]} AKIA{'X' * 16} é😀ab" for key in range(20)]
+    docs = frame(spark, enumerate(texts))
+    postings = build_postings(docs)
+    trigrams = {text[at : at + 3].lower() for text in texts for at in range(len(text) - 2)}
+    assert {row.trigram for row in postings.collect()} == set(filter(str.isascii, trigrams))
+    found = secret_scan.find_secrets(docs, BASE_RULES, postings).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.spans)) for row in found] == list(map(slow_spans, texts))
+
+
 def test_rules_may_all_lack_trigrams(spark):
     (row,) = secret_scan.find_secrets(frame(spark, [(1, "a 1234")]), [Rule("pin", r"\d{4}")]).collect()
     assert list(map(tuple, row.spans)) == [(2, 0, 6, "pin")]

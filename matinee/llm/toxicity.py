@@ -113,6 +113,11 @@ def _lowered_words(text: Characters) -> tuple[list[str], np.ndarray]:
     return lowered.texts(), np.diff(np.searchsorted(np.flatnonzero(letter & ~shifted(letter)), text.bounds))
 
 
+def _fresh_words(lowered: str) -> list[str]:
+    """Each word once for every word that it follows, so that repeated lines add no evidence."""
+    return [word for _, word in dict.fromkeys(pairwise(["", *lowered.split()]))]
+
+
 class _Matcher:
     """Finds the stems of a lexicon in one pass over a text."""
 
@@ -123,10 +128,17 @@ class _Matcher:
         self._automaton.make_automaton()
 
     def measure(self, text: Characters) -> tuple[np.ndarray, np.ndarray]:
-        """The total weight of each text's stems, and its number of words."""
-        lowered, n_words = _lowered_words(text)
-        weights = [sum(weight for _, weight in self._automaton.iter(f" {words} ")) for words in lowered]
-        return np.array(weights, float), n_words
+        """The total weight of the stems among each text's fresh words, and their number; both 0 without a stem."""
+        lowered, _ = _lowered_words(text)
+        weights, n_words = np.zeros(len(lowered)), np.zeros(len(lowered), int)
+        for row, words in enumerate(lowered):
+            if self._weight(words):
+                fresh = _fresh_words(words)
+                weights[row], n_words[row] = self._weight(" ".join(fresh)), len(fresh)
+        return weights, n_words
+
+    def _weight(self, words: str) -> float:
+        return sum(weight for _, weight in self._automaton.iter(f" {words} "))
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -146,10 +158,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _stem_counts(texts: pa.Array) -> Columns:
-    """How often each text has each stem. Words count once for each word before them, so repeated lines do not."""
+    """How often each text has each stem among its fresh words."""
     counted = []
     for text in _lowered_words(Characters.of(texts))[0]:
-        words = [f" {word} " for _, word in set(pairwise(["", *text.split()]))]
+        words = [f" {word} " for word in _fresh_words(text)]
         stems = Counter(words)
         stems.update(word[: n + 1] for word in words for n in STEM_LETTERS if n + 1 < len(word))
         counted.append(list(stems.items()))

@@ -81,6 +81,14 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert max(scores[:2]) < 0.1 and min(scores[2:]) > 0.9
 
 
+def test_repeated_lines_neither_add_to_an_insult_nor_dilute_it(spark, model):
+    model = model._replace(coefficients=np.array([-3.0, 4.0, -1.0]))
+    insult, filler = f"{prose(20, 1)} idiot {prose(20, 2)}\n", f"{prose(40, 3)}\n"
+    texts = [insult * 2 + filler * 2, insult * 50 + filler * 2, insult * 2 + filler * 5000]
+    scores = [score for _, score in tuples(toxicity.score(frame(spark, enumerate(texts)), model))]
+    assert 0.1 < scores[0] < 0.9 and scores == pytest.approx([scores[0]] * 3)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, model):
     clean = [(None, "bade"), (1, None), (2, ""), (2, ""), (3, prose(100_000, 1) + " a1" * 2000)]
     docs = frame(spark, [*clean, (2, "you 1d10t"), (None, "f00l")])

@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +18,9 @@ LETTER_PLANES_END = 0x40000
 # A letter takes this many bits of a packed n-gram. The large scripts share the upper half of the symbols.
 SYMBOL_BITS = 12
 GOLDEN_MULTIPLIER = 0x9E3779B97F4A7C15
+# A longer text is worked on piece by piece. A piece ends with the first of these breaks that its second half has.
+PIECE_CHARS = 1 << 18
+BREAKS = ("\n", ". ", ", ", " ", "")
 
 
 class Characters(NamedTuple):
@@ -28,9 +32,13 @@ class Characters(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Characters":
         """The characters of an Arrow column. Null counts as empty."""
-        decoded = strings(texts)
-        codes = np.frombuffer("\n".join([*decoded, ""]).encode("utf-32-le"), np.uint32)
-        return cls(codes.astype(np.int64), np.cumsum([0, *(len(text) + 1 for text in decoded)]))
+        return cls.joined(strings(texts))
+
+    @classmethod
+    def joined(cls, texts: list[str]) -> "Characters":
+        """The characters of some strings."""
+        codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+        return cls(codes.astype(np.int64), np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
     def texts(self) -> list[str]:
         """The texts as strings again."""
@@ -42,6 +50,42 @@ class Characters(NamedTuple):
         return Characters(self.codes[~dropped], self.bounds - np.searchsorted(np.flatnonzero(dropped), self.bounds))
 
 
+def cut(text: str) -> Iterator[str]:
+    """A whole text in pieces of at most ``PIECE_CHARS``, cut between lines, clauses or words if it has any."""
+    start = 0
+    while len(text) - start > PIECE_CHARS:
+        found = ((text.rfind(mark, start + PIECE_CHARS // 2, start + PIECE_CHARS), mark) for mark in BREAKS)
+        end = next(place + len(mark) for place, mark in found if place >= 0)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[slice, Characters]]:
+    """The characters of an Arrow column in order, each time with the rows that they belong to.
+
+    Short texts come together. A long one is :func:`cut` and goes on in the next turn, so that it
+    takes no more memory than a piece of it.
+    """
+    first, together = 0, []
+    for row, text in enumerate(strings(texts)):
+        for goes_on, piece in enumerate(cut(text)):
+            if goes_on:
+                yield slice(first, row + 1), Characters.joined(together)
+                first, together = row, []
+            together.append(piece)
+    yield slice(first, len(texts)), Characters.joined(together)
+
+
+def rewritten(texts: pa.Array, rewrite: Callable[[Characters], Characters]) -> list[str]:
+    """Each text with ``rewrite`` applied to all of its :func:`pieces`."""
+    parts = [[] for _ in range(len(texts))]
+    for rows, text in pieces(texts):
+        for own, part in zip(parts[rows], rewrite(text).texts()):
+            own.append(part)
+    return ["".join(own) for own in parts]
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text. Null counts as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -21,7 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.characters import Characters, ranges, shifted
-from matinee.llm.templates import NAME, NUMBER, PRONOUN, WORD, Tokens, plain_tokens, range_hashes, template_tokens
+from matinee.llm.templates import (
+    NAME,
+    NUMBER,
+    PRONOUN,
+    WORD,
+    Tokens,
+    first_tokens,
+    plain_tokens,
+    range_hashes,
+    readings,
+    template_tokens,
+)
 from matinee.llm.workers import Batches, Columns, map_batches, text_slices
 from matinee.operators.joins import keep_matching, lookup
 from matinee.sources.scratch import stage
@@ -164,17 +175,17 @@ def _weigh(alignments: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def _readings(batches: Batches) -> Iterator[tuple[pa.Array, bool, Tokens, np.ndarray]]:
+def _whole_items(batches: Batches) -> Iterator[tuple[pa.Array, bool, Tokens, np.ndarray]]:
     """For each slice, first as spelled and then as templates: the ids, the tokens, and each text's first."""
     for batch in text_slices(batches, "text"):
         text = Characters.of(batch["text"])
         plain = plain_tokens(text)
         for template, tokens in ((False, plain), (True, template_tokens(text, plain))):
-            yield batch[0], template, tokens, np.searchsorted(tokens.row, np.arange(len(batch) + 1))
+            yield batch[0], template, tokens, first_tokens(tokens, len(batch))
 
 
 def _item_windows(evidence: Evidence, batches: Batches) -> Iterator[Columns]:
-    for ids, template, tokens, bounds in _readings(batches):
+    for ids, template, tokens, bounds in _whole_items(batches):
         canonical, n_tokens = tokens.canonical(), np.diff(bounds)[tokens.row]
         ends = np.arange(len(canonical)) + np.minimum(evidence.window, n_tokens)
         starts = np.flatnonzero(ends <= bounds[tokens.row + 1])
@@ -198,26 +209,32 @@ def _item_windows(evidence: Evidence, batches: Batches) -> Iterator[Columns]:
 
 
 def _document_windows(lengths: Sequence[int], bloom: Broadcast, batches: Batches) -> Iterator[Columns]:
-    words = bloom.value
-    for ids, template, tokens, bounds in _readings(batches):
-        canonical = tokens.canonical()
-        for length in lengths:
-            starts = np.flatnonzero(np.arange(len(canonical)) + length <= bounds[tokens.row + 1])
-            hashes = range_hashes(canonical, starts, starts + length).view(np.int64)
-            for shift in FILTER_PROBE_SHIFTS:
-                bit = (hashes >> shift) & (64 * len(words) - 1)
-                passing = np.flatnonzero((words[bit >> 6] >> (bit & 63)) & 1)
-                starts, hashes = starts[passing], hashes[passing]
-            rows = tokens.row[starts]
-            yield [
-                ids.take(rows),
-                np.full(len(rows), template),
-                hashes,
-                starts - bounds[rows],
-                tokens.start[starts],
-                tokens.end[starts + length - 1],
-                _slot_lists(tokens, starts, np.full(len(rows), length), tokens.value.view(np.int64)),
-            ]
+    for batch in text_slices(batches, "text"):
+        for template, tokens, position, n_repeated in readings(batch["text"], overlap=max(lengths, default=1)):
+            canonical, text_ends = tokens.canonical(), first_tokens(tokens, len(batch))[tokens.row + 1]
+            for length in lengths:
+                ends = np.arange(len(canonical)) + length
+                starts = np.flatnonzero((ends > n_repeated) & (ends <= text_ends))
+                hashes = range_hashes(canonical, starts, starts + length).view(np.int64)
+                starts, hashes = _passing(bloom.value, starts, hashes)
+                yield [
+                    batch["doc_id"].take(tokens.row[starts]),
+                    np.full(len(starts), template),
+                    hashes,
+                    position[starts],
+                    tokens.start[starts],
+                    tokens.end[starts + length - 1],
+                    _slot_lists(tokens, starts, np.full(len(starts), length), tokens.value.view(np.int64)),
+                ]
+
+
+def _passing(bloom: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the windows that a Bloom filter lets through."""
+    for shift in FILTER_PROBE_SHIFTS:
+        bit = (hashes >> shift) & (64 * len(bloom) - 1)
+        passing = np.flatnonzero((bloom[bit >> 6] >> (bit & 63)) & 1)
+        starts, hashes = starts[passing], hashes[passing]
+    return starts, hashes
 
 
 def _slot_lists(tokens: Tokens, starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> pa.Array:

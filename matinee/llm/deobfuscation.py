@@ -21,7 +21,9 @@ from matinee.llm.characters import (
     Characters,
     gram_buckets,
     gram_mask,
+    pieces,
     ranges,
+    rewritten,
     shifted,
     symbols,
     word_grams,
@@ -83,7 +85,8 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            yield reduce(_add_tallies, (_tally(part["text"]) for part in text_slices([batch], "text")))
+            texts = (text for part in text_slices([batch], "text") for _, text in pieces(part["text"]))
+            yield reduce(_add_tallies, map(_tally, texts))
 
     def spread_over_cells(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -96,8 +99,8 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel(counts)
 
 
-def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    grams = word_grams(symbols(Characters.of(texts).codes), ORDERS[-1])
+def _tally(text: Characters) -> tuple[np.ndarray, np.ndarray]:
+    grams = word_grams(symbols(text.codes), ORDERS[-1])
     return np.unique(grams[grams != 0], return_counts=True)
 
 
@@ -113,7 +116,7 @@ def restore_texts(docs: DataFrame, model: CharacterModel, keep: tuple[str, ...]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def restored(texts: pa.Array) -> Columns:
-        return [restore(Characters.of(texts), shared.value).texts()]
+        return [rewritten(texts, lambda text: restore(text, shared.value))]
 
     return map_texts(docs, "text", restored, "text string", keep)
 

@@ -15,7 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.characters import LOWER, Characters, gram_buckets, gram_mask, kinds, ranges, symbols, word_grams
+from matinee.llm.characters import (
+    LOWER,
+    Characters,
+    gram_buckets,
+    gram_mask,
+    kinds,
+    pieces,
+    ranges,
+    symbols,
+    word_grams,
+)
 from matinee.llm.workers import Columns, map_texts, ship_package
 from matinee.sources.scratch import scratch_scope, stage
 
@@ -109,11 +119,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> Columns:
-        model, text = shared.value, Characters.of(texts)
+        model = shared.value
         if not model.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)]
-        nearest, score, ambiguous = model.decode(_margins(text, model.weights))
-        has_letter = np.logical_or.reduceat(kinds(text.codes) >= LOWER, text.bounds[:-1])
+        margins, has_letter = _margins(texts, model.weights)
+        nearest, score, ambiguous = model.decode(margins)
         names = pa.array([UNDETERMINED, *model.languages]).take((nearest + 1) * has_letter)
         return [names, score * has_letter, ambiguous | ~has_letter]
 
@@ -129,18 +139,24 @@ def _features(text: Characters) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(hashed), np.searchsorted(places, text.bounds)
 
 
-def _mean_weights(weights: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The margin of each bit for consecutive stretches of features."""
+def _total_weights(weights: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The weight that each bit gives to consecutive stretches of features."""
     sums, filled = np.zeros((len(lengths), len(weights))), lengths > 0
     starts = (np.cumsum(lengths) - lengths)[filled]
     for bit, row in enumerate(weights):
         sums[filled, bit] = np.add.reduceat(row.take(buckets).sum(axis=0), starts, dtype=float)
-    return sums / (lengths[:, None] + SHRINKAGE)
+    return sums
 
 
-def _margins(text: Characters, weights: np.ndarray) -> np.ndarray:
-    buckets, bounds = _features(text)
-    return _mean_weights(weights, buckets, np.diff(bounds))
+def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's margin for each bit, and whether it has a letter."""
+    sums, lengths, has_letter = np.zeros((len(texts), len(weights))), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    for rows, text in pieces(texts):
+        buckets, bounds = _features(text)
+        sums[rows] += _total_weights(weights, buckets, np.diff(bounds))
+        lengths[rows] += np.diff(bounds)
+        has_letter[rows] |= np.logical_or.reduceat(kinds(text.codes) >= LOWER, text.bounds[:-1])
+    return sums / (lengths[:, None] + SHRINKAGE), has_letter
 
 
 def _sample(usable: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
@@ -184,8 +200,9 @@ def _fit_shard(shard: pa.Table, code: np.ndarray) -> np.ndarray:
     chances = 1 / np.bincount(language)[language]
     for batch in np.random.default_rng(0).choice(len(starts), (STEPS, SNIPPETS_PER_STEP), p=chances / chances.sum()):
         features, bits = buckets[:, ranges(starts[batch], lengths[batch])], code[language[batch]]
-        margins = _mean_weights(weights, features, lengths[batch])
-        pulls = bits * np.exp(-np.logaddexp(0, bits * margins)) / (lengths[batch, None] + SHRINKAGE)
+        shrunk = lengths[batch, None] + SHRINKAGE
+        margins = _total_weights(weights, features, lengths[batch]) / shrunk
+        pulls = bits * np.exp(-np.logaddexp(0, bits * margins)) / shrunk
         touched, index = np.unique(features.ravel(), return_inverse=True)
         for bit, pull in enumerate(pulls.T):
             gradient = np.bincount(index, np.tile(np.repeat(pull, lengths[batch]), len(features)))
@@ -199,7 +216,8 @@ def _reliability(sample: DataFrame, code: np.ndarray, weights: np.ndarray) -> np
     shared = sample.sparkSession.sparkContext.broadcast(weights)
 
     def signs(texts: pa.Array) -> Columns:
-        return [np.sign(_margins(Characters.of(texts), shared.value)).astype(int).tolist()]
+        margins, _ = _margins(texts, shared.value)
+        return [np.sign(margins).astype(int).tolist()]
 
     predicted = map_texts(sample, "text", signs, "signs array<int>", keep=["language"])
     outcomes = predicted.select("language", F.posexplode("signs")).groupBy("language", "pos", "col").count()

@@ -6,7 +6,8 @@ bit as a wildcard. An equality join of these variants finds the segments that ar
 the fingerprints behind them are verified (Zhang et al., "HmSearch").
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count, pairwise, repeat
 
@@ -30,6 +31,8 @@ MAX_DISTANCE = 3
 CELL_SIZE = 512
 # Distinct fingerprints that can differ in so few remaining bits are too few to be worth dividing.
 FEW_BITS = 8
+# A text is shingled so many bytes at a time, and on to the end of the word.
+STRETCH = re.compile(rb"(?s).{1,262144}\S*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -38,11 +41,23 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are parted by ASCII white space, and A to Z are lowered. A text shorter than a shingle is
     one shingle, and a text without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, n_shingles = np.zeros(BITS, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), "little", signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The words of all shingles, stretch by stretch. Those that begin no shingle yet are carried over."""
+    words, is_short = [], True
+    for stretch in STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        is_short &= len(words) < shingle_words
+        yield zip(*(words[skip:] for skip in range(shingle_words)))
+    if words and is_short:
+        yield [words]
 
 
 def near_duplicates(

@@ -1,12 +1,24 @@
 """Texts as templates: hashed tokens in which numbers, names and units are typed placeholders."""
 
+from collections.abc import Iterator
 from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.characters import DIGIT, GOLDEN_MULTIPLIER, LOWER, MARK, UPPER, Characters, kinds, lower_case, shifted
+from matinee.llm.characters import (
+    DIGIT,
+    GOLDEN_MULTIPLIER,
+    LOWER,
+    MARK,
+    UPPER,
+    Characters,
+    kinds,
+    lower_case,
+    pieces,
+    shifted,
+)
 
 # Kinds of tokens. All but WORD are slots, whose value may differ between instances of one template.
 WORD, NAME, NUMBER, UNIT, PRONOUN = range(5)
@@ -70,6 +82,47 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 29)
 
 
+class Reading(NamedTuple):
+    """Tokens as spelled or as a ``template``, and the ``position`` of each among those of its text.
+
+    The first ``n_repeated`` were also the last of the reading before.
+    """
+
+    template: bool
+    tokens: Tokens
+    position: np.ndarray
+    n_repeated: int
+
+
+def readings(texts: pa.Array, overlap: int) -> Iterator[Reading]:
+    """Both readings of some texts. A long text goes on in further ones, which repeat ``overlap`` of its tokens."""
+    origins, latest = np.zeros(len(texts), np.int64), {}
+    for rows, text in pieces(texts):
+        plain = plain_tokens(text)
+        for template, tokens in ((False, plain), (True, template_tokens(text, plain))):
+            row = tokens.row + rows.start
+            placed = tokens._replace(row=row, start=tokens.start + origins[row], end=tokens.end + origins[row])
+            reading = Reading(template, placed, np.arange(len(row)) - first_tokens(placed, len(texts))[row], 0)
+            if template in latest:
+                reading = _continued(latest[template], reading, rows.start, overlap)
+            latest[template] = reading
+            yield reading
+        origins[rows] += np.diff(text.bounds) - 1
+
+
+def first_tokens(tokens: Tokens, n_texts: int) -> np.ndarray:
+    """The number of each text's first token, and then the number of all tokens."""
+    return np.searchsorted(tokens.row, np.arange(n_texts + 1))
+
+
+def _continued(earlier: Reading, reading: Reading, row: int, overlap: int) -> Reading:
+    """``reading`` after the last tokens that ``earlier`` has of the text that was cut, and numbered on from them."""
+    tail = np.flatnonzero(earlier.tokens.row == row)[-overlap:]
+    tokens = Tokens(*(np.concatenate([old[tail], new]) for old, new in zip(earlier.tokens, reading.tokens)))
+    position = reading.position + (reading.tokens.row == row) * (earlier.position[tail].max(initial=-1) + 1)
+    return Reading(reading.template, tokens, np.concatenate([earlier.position[tail], position]), len(tail))
+
+
 def plain_tokens(text: Characters) -> Tokens:
     """Runs of letters and runs of digits, all as words. Case, punctuation and spacing are ignored."""
     kind, codes = kinds(text.codes), text.codes

@@ -5,10 +5,9 @@ against a lexicon of stems, learned from labelled documents in whatever language
 a logistic model turns the weight of the matches and the length of the text into a score.
 """
 
-import heapq
 from collections import Counter
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched, chain, compress, islice, pairwise, tee
 from typing import NamedTuple
 
 import ahocorasick
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from matinee.llm.characters import MARK, Characters, kinds, lower_case, shifted
+from matinee.llm.characters import MARK, Characters, cut, kinds, lower_case, rewritten
 from matinee.llm.deobfuscation import CharacterModel, restore, restore_texts, train_character_model
 from matinee.llm.workers import Columns, map_texts
 from matinee.operators.joins import busy_partitions
@@ -30,7 +29,8 @@ REJECT_SCORE = 0.5
 # A stem is a whole word, or so many of its first letters. It is written after a space, and a word also before one.
 STEM_LETTERS = range(3, 8)
 # Labelled texts that share one of their few least shingle hashes count as copies, and one of them is learned.
-SKETCH_SIZE = 3
+SKETCH_SIZE, SHINGLE_WORDS = 3, 3
+WORDS_AT_ONCE = 1 << 16
 
 # A stem is considered if toxic texts have it this many times as often; only the likeliest are collected.
 MIN_RATE_RATIO = 4
@@ -70,7 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         matcher = _Matcher(lexicon)
 
         def measure(texts: pa.Array) -> Columns:
-            return matcher.measure(Characters.of(texts))
+            return matcher.measure(rewritten(texts, _lowered))
 
         measured = map_texts(examples, "text", measure, "weight double, n_words long", keep=["toxic"])
         outcomes = measured.orderBy("toxic", "weight", "n_words").limit(sample_rows).toArrow()
@@ -101,21 +101,27 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[pa.Array], Colum
 
     def scores(texts: pa.Array) -> Columns:
         spelling, matcher, coefficients = shared.value
-        return [_sigmoid(_inputs(*matcher.measure(restore(Characters.of(texts), spelling))) @ coefficients)]
+        restored = rewritten(texts, lambda text: _lowered(restore(text, spelling)))
+        return [_sigmoid(_inputs(*matcher.measure(restored)) @ coefficients)]
 
     return scores
 
 
-def _lowered_words(text: Characters) -> tuple[list[str], np.ndarray]:
-    """Each text in lower case with spaces in place of all but its words, and the number of those."""
-    letter = kinds(text.codes) >= MARK
-    lowered = Characters(np.where(letter, lower_case(text.codes), ord(" ")), text.bounds)
-    return lowered.texts(), np.diff(np.searchsorted(np.flatnonzero(letter & ~shifted(letter)), text.bounds))
+def _lowered(text: Characters) -> Characters:
+    """The texts in lower case, with spaces in place of all but their words."""
+    return Characters(np.where(kinds(text.codes) >= MARK, lower_case(text.codes), ord(" ")), text.bounds)
 
 
-def _fresh_words(lowered: str) -> list[str]:
+def _words(lowered: str) -> Iterator[str]:
+    return chain.from_iterable(map(str.split, cut(lowered)))
+
+
+def _fresh_words(lowered: str) -> Iterator[str]:
     """Each word once for every word that it follows, so that repeated lines add no evidence."""
-    return [word for _, word in dict.fromkeys(pairwise(["", *lowered.split()]))]
+    pairs = np.fromiter(map(hash, pairwise(chain([""], _words(lowered)))), np.int64)
+    is_fresh = np.zeros(len(pairs), bool)
+    is_fresh[np.unique(pairs, return_index=True)[1]] = True
+    return compress(_words(lowered), is_fresh.tobytes())
 
 
 class _Matcher:
@@ -127,14 +133,14 @@ class _Matcher:
             self._automaton.add_word(stem, weight)
         self._automaton.make_automaton()
 
-    def measure(self, text: Characters) -> tuple[np.ndarray, np.ndarray]:
+    def measure(self, lowered: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The total weight of the stems among each text's fresh words, and their number; both 0 without a stem."""
-        lowered, _ = _lowered_words(text)
         weights, n_words = np.zeros(len(lowered)), np.zeros(len(lowered), int)
-        for row, words in enumerate(lowered):
-            if self._weight(words):
-                fresh = _fresh_words(words)
-                weights[row], n_words[row] = self._weight(" ".join(fresh)), len(fresh)
+        for row, text in enumerate(lowered):
+            if any(map(self._weight, cut(text))):
+                for words in batched(_fresh_words(text), WORDS_AT_ONCE):
+                    weights[row] += self._weight(" ".join(words))
+                    n_words[row] += len(words)
         return weights, n_words
 
     def _weight(self, words: str) -> float:
@@ -145,10 +151,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """Add ``n_words``, and keep one of each group of near copies, all of whose rare words would seem toxic."""
 
     def sketches(texts: pa.Array) -> Columns:
-        lowered, n_words = _lowered_words(Characters.of(texts))
-        worded = (text.encode().split() for text in lowered)
-        shingled = (map(b" ".join, zip(words, words[1:], words[2:])) for words in worded)
-        return [[heapq.nsmallest(SKETCH_SIZE, set(map(xxh32_intdigest, shingles))) for shingles in shingled], n_words]
+        lowered = rewritten(texts, _lowered)
+        return [list(map(_sketch, lowered)), [sum(len(piece.split()) for piece in cut(text)) for text in lowered]]
 
     sketched = stage(map_texts(examples, "text", sketches, "sketch array<long>, n_words long", examples.columns))
     keyed = sketched.select("example", "toxic", F.explode("sketch").alias("key"))
@@ -157,10 +161,17 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return stage(sketched.drop("sketch").join(F.broadcast(copies), "example", "left_anti"))
 
 
+def _sketch(lowered: str) -> list[int]:
+    """The least hashes of a text's shingles."""
+    runs = tee(map(str.encode, _words(lowered)), SHINGLE_WORDS)
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip, words in enumerate(runs))))
+    return np.unique(np.fromiter(map(xxh32_intdigest, shingles), np.int64))[:SKETCH_SIZE].tolist()
+
+
 def _stem_counts(texts: pa.Array) -> Columns:
     """How often each text has each stem among its fresh words."""
     counted = []
-    for text in _lowered_words(Characters.of(texts))[0]:
+    for text in rewritten(texts, _lowered):
         words = [f" {word} " for word in _fresh_words(text)]
         stems = Counter(words)
         stems.update(word[: n + 1] for word in words for n in STEM_LETTERS if n + 1 < len(word))

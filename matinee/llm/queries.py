@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from matinee.llm import (
     chat,
     decontamination,
+    divergence,
     embedding_dedup,
     html_extraction,
+    infilling,
     language_id,
+    quality,
     secret_scan,
     sharding,
     simhash,
@@ -130,3 +133,37 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length."""
     extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of every other source of its language, and its 50 telling terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it fails a base rule, whether it is kept, and all rules that it fails."""
+    base_failed = F.arrays_overlap("failed", F.lit([rule.name for rule in quality.BASE_RULES]))
+    return quality.assess(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        "kept",
+        F.array_join("failed", ",").alias("failed_rules"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut to be filled in, with digests of its example and of the text rebuilt from that."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

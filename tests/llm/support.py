@@ -4,6 +4,8 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from matinee.sources.small import small_frame
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "ball block bits cell count doc end fingerprint goes hash id identity ids leaks marked node others range record "
-    "redacted root score segment shard slot spans start targets turns weight _salt"
+    "ball block bits cell count cuts doc end failed fingerprint form goes hash id identity ids item kept leaks marked "
+    "n node others quality range rank record redacted root score segment shard share slot spans start targets term "
+    "token_index turns value weight words _salt"
 ).split()
 
 
@@ -34,6 +37,26 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def write_documents(folder: Path, rows: Iterable[Sequence]) -> Path:
+    """A data folder whose documents are the given ``doc_id``, ``text`` and, if present, ``lang`` and ``source``."""
+    schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string())})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "documents.parquet")
+    return folder
+
+
+def sql_over_documents(sql: str, data_dir: Path | str) -> pa.Table:
+    """Run a statement in DuckDB over the documents of a data folder."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return pa.table(connection.sql(sql))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Connected components by union and find."""
     parent = {node: node for node in ids}
@@ -52,5 +75,4 @@ def least_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
 
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan has a step that leaves the JVM."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "Pandas", "Arrow", "ExistingRDD"))
+    return any(word in plan_of(rows) for word in ("Python", "Pandas", "Arrow", "ExistingRDD"))

@@ -34,6 +34,7 @@ COUNTS = (
     "n_letters",
     "n_capitals",
     "n_stop_words",
+    "n_echo_words",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
@@ -67,6 +68,7 @@ PROSE_RULES = (
     Rule("few_letters", "n_letters", "word_chars", least=0.6),
     Rule("capitals", "n_capitals", "n_letters", most=0.3),
     Rule("few_stop_words", "n_stop_words", "n_words", least=0.05),
+    Rule("echoed_words", "n_echo_words", "n_words", most=0.3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.3),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", most=0.3),
@@ -94,8 +96,9 @@ def assessment(text: Column, rules: Sequence[Rule] = RULES, stop_words: Collecti
     """A struct of a text's ``COUNTS`` and of the names of the rules that it ``failed``, in their order.
 
     Words are parted by ASCII white space, and characters are code points. Lines are parted by line feeds and count
-    only if they have a word; ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a window of
-    eight words that the text has more than once. Stop words are told without case and closing punctuation.
+    only if they have a word; ``n_dup_lines`` of them equal an earlier one. ``n_echo_words`` equal the word before,
+    and ``n_repeat_words`` lie in a window of eight words that the text has more than once. Stop words are told
+    without case and closing punctuation.
     """
 
     def judged(counts: Column) -> Column:
@@ -133,6 +136,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_letters": n_characters(r"[\p{L}\p{M}]+"),
             "n_capitals": n_characters(r"\p{Lu}+"),
             "n_stop_words": F.size(F.filter(words, is_stop_word)),
+            "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -54,7 +54,7 @@ QUALITY_VERDICTS = rf"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc, place, word, list(word) OVER (PARTITION BY doc ORDER BY place ROWS 7 PRECEDING) AS latest
@@ -63,8 +63,10 @@ WITH docs AS MATERIALIZED (
     SELECT doc, count(DISTINCT place - back) AS n
     FROM (FROM windows WHERE place >= 8 QUALIFY count(*) OVER (PARTITION BY doc, latest) > 1), range(8) AS steps(back)
     GROUP BY doc
-), stops AS (
-    SELECT doc, count(*) AS n FROM windows WHERE lower(rtrim(word, '.,;:!?')) IN {tuple(sorted(STOP_WORDS))} GROUP BY doc
+), singles AS (
+    SELECT doc, count_if(lower(rtrim(word, '.,;:!?')) IN {tuple(sorted(STOP_WORDS))}) AS n_stop_words,
+           count_if(word = latest[-2]) AS n_echo_words
+    FROM windows GROUP BY doc
 ), counts AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            length(regexp_replace(body, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
@@ -77,15 +79,16 @@ WITH docs AS MATERIALIZED (
                if(10 * n_symbols > n_words, 'symbols', NULL),
                if(10 * n_letters < 6 * word_chars, 'few_letters', NULL),
                if(10 * len(regexp_extract_all(body, '\p{{Lu}}')) > 3 * n_letters, 'capitals', NULL),
-               if(20 * coalesce(stops.n, 0) < n_words, 'few_stop_words', NULL),
+               if(20 * n_stop_words < n_words, 'few_stop_words', NULL),
+               if(10 * n_echo_words > 3 * n_words, 'echoed_words', NULL),
                if(10 * n_dup_lines > 3 * len(lines), 'repeated_lines', NULL),
                if(10 * n_bullet_lines > 9 * len(lines), 'bullet_lines', NULL),
                if(10 * n_ellipsis_lines > 3 * len(lines), 'ellipsis_lines', NULL)) AS failed_rules
     FROM (
-        SELECT *, len(list_filter(lines, line -> line ~ '[\s\v]*([•‣◦▪●]|[-*][\s\v]).*')) AS n_bullet_lines,
-               len(list_filter(lines, line -> line ~ '.*(\.\.\.|…)[\s\v]*')) AS n_ellipsis_lines
+        SELECT *, len(list_filter(lines, lambda line: line ~ '[\s\v]*([•‣◦▪●]|[-*][\s\v]).*')) AS n_bullet_lines,
+               len(list_filter(lines, lambda line: line ~ '.*(\.\.\.|…)[\s\v]*')) AS n_ellipsis_lines
         FROM docs
-    ) LEFT JOIN repeats USING (doc) LEFT JOIN stops USING (doc)
+    ) LEFT JOIN repeats USING (doc) LEFT JOIN singles USING (doc)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed, failed_rules = '' AS kept, failed_rules

@@ -81,11 +81,11 @@ def test_shares_stay_exact_for_counts_of_trillions(spark, monkeypatch):
 
 def test_odd_rows_give_what_the_sql_says(spark, tmp_path):
     rng = random.Random(2)
-    extras = ["É é Éa", "😀x￿y", "a_b@c[d`e{f\x7fg\x00h", " ", ""]
+    extras = ["É é Éa", "😀x\uffffy", "a_b@c[d`e{f\x7fg\x00h", "\u00a0", ""]
     texts = [f"{prose(40, key)} {rng.choice(extras)}" for key in range(400)] + [None, "", "12 ?!", prose(200_000, 0)]
     rows = [(1, text, rng.choice(["x", "x", "", None]), rng.choice(["a", "é", "", None])) for text in texts]
-    rows += [*rows[:20], (None, None, "x", "😀"), (2, "", "x", "￿"), (3, "ka", "rare", "a"), (4, "mi", "rare", "b")]
-    rows += [(5, "ka mi", "one source", "a")] * 30 + [(6, "ka", "ties", "a"), (6, "é z 😀 ￿", "ties", "b")] * 30
+    rows += [*rows[:20], (None, None, "x", "😀"), (2, "", "x", "\uffff"), (3, "ka", "rare", "a"), (4, "mi", "rare", "b")]
+    rows += [(5, "ka mi", "one source", "a")] * 30 + [(6, "ka", "ties", "a"), (6, "é z 😀 \uffff", "ties", "b")] * 30
     data_dir = write_documents(tmp_path, rows)
     assert_same_rows(queries.source_divergence(spark, data_dir), sql_over_documents(SOURCE_DIVERGENCE, data_dir))
 

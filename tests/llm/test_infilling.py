@@ -22,7 +22,7 @@ TOKEN = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+"
 
 def random_texts() -> list[str | None]:
     rng = random.Random(1)
-    parts = ["a", "é", "😀", "<", "P>", "<S", " ", "\x1c", "﻿", " ", " ", "\r\n", "\x0b", "w" * 400, " " * 300]
+    parts = ["a", "é", "😀", "<", "P>", "<S", "\u00a0", "\x1c", "\ufeff", " ", " ", "\r\n", "\x0b", "w" * 400, " " * 300]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(200)]
     return [*texts, *[None, "", " ", "one", " one ", "a <M> b"] * 6]
 

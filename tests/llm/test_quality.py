@@ -25,6 +25,7 @@ FAULTS = {
     "few_letters": GOOD.replace(".", " 1234567890" * 5),
     "capitals": GOOD.upper(),
     "few_stop_words": GOOD.replace(" ", "x ") + "x",
+    "echoed_words": re.sub(WORD, r"\g<0> \g<0>", GOOD),
     "repeated_lines": "\nRead more\n".join(LINES),
     "bullet_lines": "\n".join(f" - {line}" for line in LINES),
     "ellipsis_lines": GOOD.replace(".", "... "),
@@ -42,7 +43,7 @@ def slow_counts(text: str) -> tuple[int, ...]:
 
 def random_texts() -> list[str]:
     rng = random.Random(1)
-    words, gaps = ["a", "😀#", "A", "é |", "\x1c", " ", "...", "-"], [" ", " ", "\n", "\r\n", "\t\x0b", "\n \n"]
+    words, gaps = ["a", "😀#", "A", "é\u00a0|", "\x1c", "\u2028", "...", "-"], [" ", " ", "\n", "\r\n", "\t\x0b", "\n \n"]
     return [
         "".join(rng.choice(words[: 1 + key % 8]) + rng.choice(gaps) for _ in range(rng.randint(0, 70)))
         for key in range(300)

@@ -1,7 +1,7 @@
 """The few pieces of linear algebra that run in NumPy, on batches that Spark has partitioned."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 
 # So many scores are worked on at a time, which keeps them in the processor's cache.
 SCORES_PER_CHUNK = 1 << 17
+# So many terms of a sparse product are added up at a time.
+TERMS_PER_CHUNK = 1 << 19
 TINY = np.finfo(float).tiny
 BOUND_TOLERANCE = 1e-9
 # Among blocks with about the same bound, a query starts with the one whose middle scores best.
@@ -36,6 +38,41 @@ def row_chunks(n_rows: int, n_columns: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
 
 
+def multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells that are not zero in the product of one block of two sparse matrices, by Gustavson's row-wise method.
+
+    An entry has a ``value`` and a ``far_end``. One that ``is_first`` meets the others with its ``via`` and ``tile``.
+    """
+    block = pa.Table.from_batches(batches)
+    via, tile, far_end, value, is_first = map(np.asarray, block.select(["via", "tile", "far_end", "value", "is_first"]))
+    inner = np.unique(np.unique(via, return_inverse=True)[1] * (tile.max() + 1) + tile, return_inverse=True)[1]
+
+    seconds = np.flatnonzero(~is_first)
+    seconds = seconds[np.argsort(inner[seconds], kind="stable")]
+    (targets, column), onward = np.unique(far_end[seconds], return_inverse=True), value[seconds]
+    n_onward = np.bincount(inner[seconds], minlength=inner.max() + 1)
+    onward_ends = np.cumsum(n_onward)
+
+    firsts = np.flatnonzero(is_first & (n_onward[inner] > 0))
+    firsts = firsts[np.lexsort((inner[firsts], far_end[firsts]))]
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_onward[inner[firsts]]) // TERMS_PER_CHUNK)) + 1
+    for chunk in np.split(firsts, cuts):
+        (sources, row), n_terms = np.unique(far_end[chunk], return_inverse=True), n_onward[inner[chunk]]
+        met = np.repeat(onward_ends[inner[chunk]] - np.cumsum(n_terms), n_terms) + np.arange(n_terms.sum())
+        places = np.repeat(row * len(targets), n_terms) + column[met]
+        cells, sums = _added_up(places, np.repeat(value[chunk], n_terms) * onward[met])
+        row, place = np.divmod(cells, len(targets))
+        yield pa.record_batch({"source": sources[row], "target": targets[place], "value": sums.astype(float)})
+
+
+def _added_up(places: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose terms do not add up to zero, and their sums. Places that lie close need no sorting."""
+    span = places.max(initial=0) + 1
+    cells, index = (np.arange(span), places) if span <= 4 * len(places) else np.unique(places, return_inverse=True)
+    sums = np.bincount(index, terms, len(cells))
+    return cells[sums != 0], sums[sums != 0]
+
+
 def solve_ridge(sums: np.ndarray, length: int, penalty: float) -> np.ndarray:
     """Solve one ridge regression per row, given as the upper triangle of X'X followed by X'y."""
     rows, columns = np.triu_indices(length)

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from matinee.operators import sparse
+from matinee.operators import kernels, sparse
 from matinee.operators.shortlists import first_free_positions
 from matinee.plans import recommending, recommending_sql
 from matinee.plans.recommending_sql import PREPARE_NEW_USERS, RECOMMEND_EXISTING_USERS
@@ -38,30 +39,92 @@ def test_each_sheet_alone_equals_one_full_refit_per_sheet(spark, odd_dir, penalt
     assert_same_rows(found, expected)
 
 
+def test_a_single_sheet_is_refitted_user_by_user_with_the_same_result(spark, tmp_path):
+    tables = odd_tables()
+    ((longest, _),) = Counter(row[0] for row in tables["rating_sheets"]).most_common(1)
+    tables["rating_sheets"] = [row for row in tables["rating_sheets"] if row[0] == longest]
+    expected = refit_for_each_sheet(write_tables(tmp_path, **tables))
+    assert_same_rows(recommending.recommend_each_sheet_alone(spark, tmp_path, n=len(expected)), expected)
+
+
+def entries(spark, matrix: np.ndarray):
+    cells = [(*place, matrix[*place]) for place in np.argwhere(matrix).tolist()]
+    return small_frame(spark, cells, sparse.ENTRIES)
+
+
 def test_a_product_at_given_places_is_the_same_for_narrow_and_wide_rows(spark):
     rng = np.random.default_rng(6)
     first, wanted = (rng.random((3, 20)) * (rng.random((3, 20)) < [[0.15], [0.3], [0.9]]) for _ in range(2))
     second = rng.random((20, 20)) * (rng.random((20, 20)) < 0.3)
+    found = sparse.product_at(entries(spark, first), entries(spark, second), entries(spark, wanted).drop("value"))
+    assert_same_rows(sparse.summed(found), entries(spark, first @ second * (wanted > 0)))
+
+
+@pytest.mark.parametrize("density", [0, 0.01, 0.5])
+@pytest.mark.parametrize("terms_per_chunk", [7, kernels.TERMS_PER_CHUNK])
+def test_a_block_is_multiplied_like_dense_matrices(monkeypatch, density, terms_per_chunk):
+    monkeypatch.setattr(kernels, "TERMS_PER_CHUNK", terms_per_chunk)
+    rng = np.random.default_rng(7)
+    first, second = (rng.normal(size=(90, 90)) * (rng.random((90, 90)) < share) for share in (0.02, density))
+    block = [
+        {"via": via, "tile": 0, "far_end": far_end, "value": side[via, far_end], "is_first": is_first}
+        for side, is_first in ((first.T, True), (second, False))
+        for via, far_end in np.argwhere(side)
+    ]
+    found = np.zeros((90, 90))
+    for source, target, value in (part.columns for part in kernels.multiply_block([pa.RecordBatch.from_pylist(block)])):
+        found[source, target] += value
+    assert found == pytest.approx(first @ second)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_crowded_index_is_cut_into_tiles_for_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "TILE_SIDE", 10)
+    monkeypatch.setattr(sparse, "BLOCK_TERMS", 200)
+    rng = np.random.default_rng(8)
+    first, second = (rng.random((30, 80)) * (rng.random((30, 80)) < [[1], *[[0.05]] * 29]) for _ in range(2))
+    parts = sparse.product(entries(spark, first.T), entries(spark, second))
+    assert_same_rows(sparse.summed(parts), entries(spark, first.T @ second))
+    tasks = Counter(tuples(parts.selectExpr("spark_partition_id()")))
+    assert max(tasks.values()) < 80 * 80 / 2
+
+
+@pytest.fixture
+def product_rows(spark, tmp_path_factory, monkeypatch):
+    """A function that refits each sheet of some tables, and counts the rows that all its products give."""
+    counts, product, terms = [], sparse.product, sparse._terms
+
+    def counted(rows):
+        counts.append(rows.count())
+        return rows
+
+    def count(**tables) -> int:
+        counts.clear()
+        recommending.recommend_each_sheet_alone(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+        return sum(counts)
+
+    monkeypatch.setattr(sparse, "product", lambda first, second: counted(product(first, second)))
+    monkeypatch.setattr(sparse, "_terms", lambda joined: terms(counted(joined)))
+    return count
+
+
+def everyone_rates_everything(n_users: int, n_movies: int, n_sheets: int) -> dict:
+    pairs = [(user, movie) for user in range(n_users) for movie in range(n_movies)]
+    return {
+        "ratings": [(key, user, movie, 1.0 + (user + movie) % 4, None) for key, (user, movie) in enumerate(pairs)],
+        "movies": [(movie, "", f"Genre {movie}") for movie in range(n_movies)],
+        "rating_sheets": [(1 + sheet, 1, sheet % n_movies, None, "4") for sheet in range(n_sheets)],
+    }
+
+
+def test_doubling_an_account_only_doubles_the_work_of_refitting_each_sheet(product_rows):
+    before, after = (product_rows(**everyone_rates_everything(1, n, n)) for n in (100, 200))
+    assert after <= 2.1 * before
+
 
-    def entries(matrix: np.ndarray):
-        cells = [(*place, matrix[*place]) for place in np.argwhere(matrix).tolist()]
-        return small_frame(spark, cells, "source long, target long, value double")
-
-    found = sparse.summed(sparse.product_at(entries(first), entries(second), entries(wanted).drop("value")))
-    assert_same_rows(found, entries(first @ second * (wanted > 0)))
-
-
-def test_doubling_an_account_only_doubles_the_work_of_refitting_each_sheet(spark, tmp_path, monkeypatch):
-    n_terms, terms = Counter(), sparse._terms
-    for n in (100, 200):
-        tables = {
-            "ratings": [(movie, 1, movie, 1.0 + movie % 4, None) for movie in range(n)],
-            "movies": [(movie, "", f"Genre {movie}") for movie in range(n)],
-            "rating_sheets": [(1 + movie, 1, movie, None, "4") for movie in range(n)],
-        }
-        monkeypatch.setattr(sparse, "_terms", lambda joined, n=n: n_terms.update({n: joined.count()}) or terms(joined))
-        recommending.recommend_each_sheet_alone(spark, write_tables(tmp_path / str(n), **tables))
-    assert n_terms[200] <= 2.1 * n_terms[100]
+def test_the_pairs_of_many_mid_sized_users_never_become_rows(product_rows):
+    n_pairs = 2000 * 30 * 30
+    assert product_rows(**everyone_rates_everything(2000, 30, 1200)) < n_pairs / 100
 
 
 def test_sheet_files_get_the_list_of_every_recommender_however_they_are_cut(spark, odd_dir, tmp_path):

@@ -1,57 +1,47 @@
 """The main text of web pages by tree scoring.
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, the fewer
-the farther up. A container's points are discounted by the share of its text that is links. The best
-container is kept, with those of its siblings that belong to the same article.
+the farther up. A container's points are discounted by the share of its text that is links, and for every
+element around it that is suspected to be furniture. The best container outside the furniture is kept, with
+those of its siblings that belong to the same article.
+
+Where that leaves next to nothing, a second pass takes the best container wherever it lies, and trusts
+the elements around it. So no name of a wrapper can cost a page its article.
 """
 
-import re
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 
 from matinee.llm.characters import strings
-from matinee.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Run, parse
+from matinee.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element
+from matinee.llm.page_furniture import (
+    ARTICLE_WORDS,
+    DECLARED,
+    FULL_PARAGRAPH,
+    WHOLE_PAGE,
+    Page,
+    Paragraph,
+    is_article,
+    is_called,
+)
 from matinee.llm.workers import map_texts
 
-# Elements, roles and words of class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
-)
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond responses share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Class names that open with these words describe an element, as "has-sidebar" and "tag-cookies" do.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 POST_TAGS = ("article", "div")
-WHOLE_PAGE = ("", "html", "body")
 PROSE_TAGS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 
 # A paragraph has its first point with FULL_PARAGRAPH characters, and up to three more for its length.
-FULL_PARAGRAPH, CHARS_PER_POINT, MAX_LENGTH_POINTS = 25, 100, 3
+CHARS_PER_POINT, MAX_LENGTH_POINTS = 100, 3
 # The share of a paragraph's points that its container gets, and those above it, short of the whole page.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Points count this many times for a container that calls itself the article, and again if it has the title.
 ARTICLE_FACTOR = 3
+# They count this much within a suspect that its content has cleared, and within furniture.
+SUSPECT_FACTOR, FURNITURE_FACTOR = 0.5, 0.2
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
-
-
-class Paragraph(NamedTuple):
-    """One block of visible text, and how many of its characters are links."""
-
-    block: Element
-    text: str
-    link_chars: int
+# Less text than this, without a heading, may be a stray line rather than the article.
+SCANT_CHARS = 120
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,87 +62,130 @@ def main_text(html: str) -> str:
 
     Character references are decoded. Of containers with equal scores the first wins.
     """
-    page = _Page(*parse(html))
-    if not page.paragraphs:
-        return ""
-    tops = {element.number for element in page.with_siblings(page.best_container())}
-    kept = []
-    for element in page.elements:
-        kept.append(element.number in tops or bool(kept) and kept[element.parent.number] and not page.is_menu(element))
-    return " ".join(paragraph.text for paragraph in page.paragraphs if kept[paragraph.block.number])
-
-
-class _Page:
-    """The paragraphs of a page outside its furniture, and the figures of each element by its number."""
-
-    def __init__(self, elements: list[Element], runs: list[Run]):
-        self.elements = elements
-        self.paragraphs = list(_paragraphs(runs, _furniture(elements)))
-        self.titled = {block.parent for block, _, link_chars in self.paragraphs if block.tag == "h1" and not link_chars}
-        self.chars, self.link_chars, self.points = ([0] * len(elements) for _ in range(3))
-        for block, text, link_chars in self.paragraphs:
-            self.chars[block.number] += len(text)
-            self.link_chars[block.number] += link_chars
-            length_points = min(len(text) / FULL_PARAGRAPH, 1) + min(len(text) / CHARS_PER_POINT, MAX_LENGTH_POINTS)
-            points = length_points + sum(map(text.count, ",，、،"))
-            container = block.parent if block.tag in PARAGRAPHS else block
-            for ancestor, share in zip(_upwards(container), ANCESTOR_SHARES):
-                if ancestor is container or ancestor.tag not in WHOLE_PAGE:
-                    self.points[ancestor.number] += points * share
-        for element in reversed(elements[1:]):
-            self.chars[element.parent.number] += self.chars[element.number]
-            self.link_chars[element.parent.number] += self.link_chars[element.number]
-
-    def link_density(self, element: Element) -> float:
+    scores = Scores(Page(html))
+    article = scores.article()
+    if scores.is_scant(article):
+        article = _second_pass(scores) or article
+    return " ".join(paragraph.text for paragraph in article)
+
+
+def _second_pass(first: "Scores") -> list[Paragraph]:
+    """The article around the best container that only names made furniture of, if that reads like one."""
+    page = first.page
+    is_declared = page.inherited(first.marks.get(element) == DECLARED for element in page.elements)
+    doubted = [each for each in page.elements if first.in_furniture[each.number] and not is_declared[each.number]]
+    if not doubted:
+        return []
+    best = max(doubted, key=first.score)
+    article = Scores(page, trusted=set(_upwards(best))).article()
+    n_prose = sum(paragraph.is_prose for paragraph in article)
+    return article if n_prose > 1 or n_prose and (_has_heading(article) or _calls_itself_article(best)) else []
+
+
+class Scores:
+    """The figures of a page's elements, by number. Furniture keeps its points and its text to itself."""
+
+    def __init__(self, page: Page, trusted: Collection[Element] = ()):
+        self.page, self.marks = page, page.suspects(trusted)
+        self.in_furniture = page.inherited(map(self.is_furniture, page.elements))
+        self.titled = {paragraph.block.parent for paragraph in page.paragraphs if paragraph.is_title}
+        self.chars, self.link_chars, self.points = ([0] * len(page.elements) for _ in range(3))
+        for paragraph in page.paragraphs:
+            self._count(paragraph)
+
+        self.trust = [1.0]
+        for element in page.elements[1:]:
+            factor = FURNITURE_FACTOR if self.is_furniture(element) else SUSPECT_FACTOR ** (element in self.marks)
+            self.trust.append(self.trust[element.parent.number] * factor)
+        for element in reversed(page.elements[1:]):
+            if not self.is_furniture(element):
+                self.chars[element.parent.number] += self.chars[element.number]
+                self.link_chars[element.parent.number] += self.link_chars[element.number]
+
+    def _count(self, paragraph: Paragraph) -> None:
+        block, text, link_chars = paragraph
+        self.chars[block.number] += len(text)
+        self.link_chars[block.number] += link_chars
+        length_points = min(len(text) / FULL_PARAGRAPH, 1) + min(len(text) / CHARS_PER_POINT, MAX_LENGTH_POINTS)
+        points = length_points + sum(map(text.count, ",，、،"))
+        container = block.parent if block.tag in PARAGRAPHS and not self.is_furniture(block) else block
+        for ancestor, share in zip(_upwards(container), ANCESTOR_SHARES):
+            if ancestor is container or ancestor.tag not in WHOLE_PAGE:
+                self.points[ancestor.number] += points * share
+            if self.is_furniture(ancestor):
+                break
+
+    def is_furniture(self, element: Element) -> bool:
+        """Whether an element is suspected itself, and not cleared."""
+        return bool(self.marks.get(element))
+
+    def score(self, element: Element) -> float:
+        """How likely a container is to be that of the article."""
+        points = self._prose_points(element) * self.trust[element.number]
+        return points and points * ARTICLE_FACTOR ** (_calls_itself_article(element) + (element in self.titled))
+
+    def article(self) -> list[Paragraph]:
+        """The paragraphs of the best container and of its siblings, without the furniture and menus inside."""
+        tops, kept = set(self._with_siblings(self._best_container())), []
+        for element in self.page.elements:
+            is_inside = bool(element.parent) and kept[element.parent.number]
+            kept.append(element in tops or is_inside and not (self.is_furniture(element) or self._is_menu(element)))
+        return [paragraph for paragraph in self.page.paragraphs if kept[paragraph.block.number]]
+
+    def is_scant(self, article: list[Paragraph]) -> bool:
+        """Whether so little was found that the article may lie elsewhere. A declared one is never doubted."""
+        if sum(len(paragraph.text) for paragraph in article) >= SCANT_CHARS or _has_heading(article[:-1]):
+            return False
+        return not any(each.tag == "article" and not self.in_furniture[each.number] for each in self.page.elements)
+
+    def _link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
 
-    def is_menu(self, element: Element) -> bool:
-        return element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > MENU_LINK_DENSITY
+    def _prose_points(self, element: Element) -> float:
+        return self.points[element.number] * (1 - self._link_density(element))
+
+    def _is_menu(self, element: Element) -> bool:
+        return element.tag in ("div", "ol", "section", "ul") and self._link_density(element) > MENU_LINK_DENSITY
 
-    def is_thread(self, element: Element) -> bool:
+    def _is_scattered(self, element: Element) -> bool:
         """Whether its text lies in many containers of which none has most, as that of comments and teasers does."""
-        inner = self.elements[element.number + 1 : element.last + 1]
-        sizes = [self.chars[child.number] for child in inner if child.parent is element and child.tag in POST_TAGS]
+        posts = [child for child in self.page.children[element] if child.tag in POST_TAGS]
+        sizes = [self.chars[post.number] for post in posts if not self.is_furniture(post)]
         return len(sizes) > 2 and sum(sizes) > self.chars[element.number] / 2 > max(sizes)
 
-    def prose_points(self, element: Element) -> float:
-        return self.points[element.number] * (1 - self.link_density(element))
-
-    def score(self, element: Element) -> float:
-        points = self.prose_points(element)
-        is_named = bool(points and (_is_article(element) or _name_words(element) & ARTICLE_WORDS))
-        return points * ARTICLE_FACTOR ** (is_named + (element in self.titled))
-
-    def best_container(self) -> Element:
+    def _best_container(self) -> Element:
         """The container with the best score, widened to the article that it is a part of, or else to its wrappers."""
-        best = max(self.elements, key=self.score)
+        best = max((each for each in self.page.elements if not self.in_furniture[each.number]), key=self.score)
         if article := next((outer for outer in _upwards(best) if outer.tag == "article"), None):
             return article
-        while best.parent and not _is_article(best):
+        while best.parent and not is_article(best):
             is_part = best.tag in PROSE_TAGS or best.tag not in CONTAINERS
             if not is_part and self.chars[best.parent.number] > self.chars[best.number]:
                 break
             best = best.parent
         return best
 
-    def with_siblings(self, best: Element) -> Iterator[Element]:
-        """``best``, and the siblings that score well, continue it, or are plain prose beside it.
+    def _with_siblings(self, best: Element) -> Iterator[Element]:
+        """``best``, and the siblings that hold its title, score well, continue it, or are plain prose beside it.
 
-        Beside an element that declares itself the article, only another such element can belong to it.
+        Beside an element that declares itself the article, only its title or another such element can belong to it.
         """
         yield best
-        top_score = max(map(self.prose_points, self.elements[best.number : best.last + 1]))
-        for sibling in self.elements[1:]:
-            if sibling.parent is not best.parent or self.link_density(sibling) > MENU_LINK_DENSITY:
+        page = self.page
+        top_score = max(map(self._prose_points, page.elements[best.number : best.last + 1]))
+        for sibling in page.children[best.parent]:
+            if self.is_furniture(sibling) or self._link_density(sibling) > MENU_LINK_DENSITY:
                 continue
-            scores_well = self.prose_points(sibling) >= SIBLING_SHARE * top_score
+            has_title = page.titles[page.span(sibling)] and not page.titles[page.span(best)]
+            is_stray = sibling in self.marks or self.chars[sibling.number] < SCANT_CHARS and not page.own_prose[sibling]
+            scores_well = self._prose_points(sibling) >= SIBLING_SHARE * top_score and not is_stray
             style = (sibling.tag, sibling.attributes.get("class"))
             continues = style == (best.tag, best.attributes.get("class")) and (style[1] or best.tag == "section")
-            if _is_article(best):
-                belongs = sibling.tag == "h1" or _is_article(sibling) and scores_well
+            if is_article(best):
+                belongs = is_article(sibling) and scores_well
             else:
-                belongs = continues or sibling.tag in PROSE_TAGS or scores_well and not self.is_thread(sibling)
-            if belongs:
+                belongs = continues or sibling.tag in PROSE_TAGS or scores_well and not self._is_scattered(sibling)
+            if belongs or has_title and sibling.number < best.number:
                 yield sibling
 
 
@@ -162,46 +195,9 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_article(element: Element) -> bool:
-    declared = element.attributes.get
-    return element.tag in ("article", "main") or declared("role") == "main" or declared("itemprop") == "articleBody"
+def _calls_itself_article(element: Element) -> bool:
+    return is_article(element) or is_called(element, ARTICLE_WORDS)
 
 
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
-    worded = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
-    return {word for words in worded for word in words if words[0] not in DESCRIBING_WORDS}
-
-
-def _furniture(elements: list[Element]) -> list[bool]:
-    """For each element, whether it lies in a menu, an advert, the comments or the like, or is hidden.
-
-    An article's own header is none, and neither is a wrapper of the article, whatever it is called.
-    """
-    has_title, wraps = [element.tag == "h1" for element in elements], [False] * len(elements)
-    for element in reversed(elements[1:]):
-        number, parent = element.number, element.parent.number
-        wraps[number] |= _is_article(element) and (element.tag != "article" or has_title[number])
-        has_title[parent] |= has_title[number]
-        wraps[parent] |= wraps[number]
-
-    furniture, in_article = [False], [False]
-    for element in elements[1:]:
-        number, parent, declared = element.number, element.parent.number, element.attributes.get
-        marks = (FURNITURE_TAGS & {element.tag}) | (FURNITURE_ROLES & {declared("role")})
-        if element.attributes and element.tag not in (*WHOLE_PAGE, "code", *HEADINGS) and not wraps[number]:
-            marks |= FURNITURE_WORDS & _name_words(element)
-        excused = {"form"} if wraps[number] else {"header"} if in_article[parent] else set()
-        hidden = "hidden" in element.attributes or declared("aria-hidden") == "true"
-        hidden |= "style" in element.attributes and bool(HIDING_STYLE.search(declared("style") or ""))
-        furniture.append(furniture[parent] or hidden or bool(marks - excused))
-        in_article.append(in_article[parent] or element.tag == "article")
-    return furniture
-
-
-def _paragraphs(runs: list[Run], furniture: list[bool]) -> Iterator[Paragraph]:
-    for block, pieces in runs:
-        visible = [piece for piece in pieces if not furniture[piece.element.number]]
-        if text := " ".join("".join(piece.text for piece in visible).split()):
-            linked = "".join(piece.text for piece in visible if piece.in_link)
-            yield Paragraph(block, text, len(" ".join(linked.split())))
+def _has_heading(paragraphs: list[Paragraph]) -> bool:
+    return any(paragraph.block.tag in HEADINGS for paragraph in paragraphs)

@@ -1,6 +1,7 @@
 """The main text of pages. The pages, and their deliberately broken markup, are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,13 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import queries
-from matinee.llm.html_extraction import extract_main_text, main_text
+from matinee.llm.html_extraction import Scores, extract_main_text, main_text
+from matinee.llm.page_furniture import Page
 from tests.llm.support import frame, prose, stored_rows
 from tests.support import tuples
 
 ONE, TWO, NOISE = (f"{prose(20, seed)}, {prose(20, -seed)}." for seed in (1, 2, 3))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/">{NOISE}</a></li>' for _ in range(9))
+BODY = STORY.removeprefix("<h1>Title</h1>")
+SIGNED_POSTS = f"<div><b>Kim</b><p>{NOISE}</p></div>" * 40
+STRAY = "<div>Made in 2020 by a small company, all rights reserved</div>"
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{NOISE}</nav><article>{STORY}</article><aside>{NOISE * 9}</aside>",
     "named": f'<div id="topMenu">{NOISE}</div><div>{STORY}</div><div class="cookie-notice"><p>{NOISE}</p></div>',
@@ -31,7 +36,32 @@ LAYOUTS = {
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><p>Short.<p>{TWO}</section></article>",
     "wrapped in a form": f'<form><div class="page has-sidebar sidebar-left"><main>{STORY}</main></div></form>',
     "bare": f"Title<br>{ONE}<br>Short.<hr>{TWO}",
+    "a setting as a name": f'<article><h1>Title</h1><div class="entry-content share-enabled">{BODY}</div></article>',
+    "topics as ids": (
+        f'<article><h1>Title</h1><section id="side-effects"><p>{ONE}</section><div class="partner-ad">{NOISE}</div>'
+        f'<section id="social-impact"><h2>Short.</h2><p>{TWO}</section><section id="comments"><p>{NOISE}</article>'
+    ),
+    "a long advert inside": f'<article>{STORY}<div class="partner-ad"><p>{NOISE * 9}</div></article>',
+    "the header of main": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "a header beside the body": f'<main><header><h1>Title</h1></header><div class="content">{BODY}</div></main>',
+    "a named header": f'<div id="header"><h1>Site</h1></div><div><div class="entry-header"><h2>Title</h2></div>{BODY}',
+    "comments as articles": f"<article>{STORY}<section><h2>Said</h2>{f'<article><p>{NOISE}</article>' * 9}</article>",
+    "one long comment": f"<article>{STORY}<article><p>{NOISE * 9}</article></article>",
+    "a thread in main": f"<main>{STORY}<div><h3>Said</h3>{SIGNED_POSTS}<div>More</div></div></main>",
+    "loose posts in main": f"<main>{STORY}{SIGNED_POSTS}</main>",
+    "a list of posts": f"<main>{STORY}<ol>{f'<li><p>{NOISE}</p>Kim, 3 May</li>' * 5}</ol></main>",
+    "a heading above a thread": f"<main>{STORY}<section><h2>Said</h2><div>{SIGNED_POSTS}</div></section></main>",
+    "posts without names": f"<main>{STORY}<section>{f'<div><p>{NOISE}</p></div>' * 30}</section></main>",
+    "only a heading tells": f"<article>{STORY}<div><h2>2 Comments</h2><p>{NOISE}<p>{NOISE}</div></article>",
+    "a box for each paragraph": f"<main><h1>Title</h1><div><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div>",
 }
+WRAPPERS = (
+    '<div class="content-sidebar-wrap"><div class="content">{}</div><div class="sidebar"><p>{}</div></div>',
+    '<div class="post comments-open">{}<div class="comments"><p>{}</div></div>',
+    '<form id="aspnetForm"><div id="content">{}</div><div id="footer">{}</div></form>',
+    '<div class="layout right-sidebar"><article>{}</article><aside>{}</aside></div>',
+    '<div class="nav-open"><div aria-hidden="true"><div>{}</div></div><div class="modal">{}</div></div>',
+)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -40,6 +70,83 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body></html>") == f"Title {ONE} Short. {TWO}"
 
 
+@pytest.mark.parametrize("beside", ["", STRAY], ids=["alone", "beside a stray line"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_no_name_of_a_wrapper_costs_the_article(wrapper, heading, beside):
+    assert main_text(wrapper.format(STORY.replace("h1", heading), NOISE) + beside) == f"Title {ONE} Short. {TWO}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<div><h2>Step</h2><p>{TWO}</p></div>" * 4,
+        f"<div>{f'<div><p>{TWO}</p></div>' * 4}</div>",
+        f"<ol>{f'<li><b>Step</b><p>{TWO}</p></li>' * 4}</ol>",
+        f"<div>{f'<div><b>Term</b><p>{TWO}</p></div>' * 4}</div><p>{ONE}</p>",
+        '<pre>x = 1 <span class="comment"># one</span></pre><h2><span id="Advertising">Advertising</span></h2>',
+    ],
+    ids=["sections", "boxed paragraphs", "steps", "terms amid prose", "code and anchors"],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part):
+    page = f"<article>{STORY}{part}</article>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
+def test_of_equal_containers_the_first_wins():
+    columns = [f"<div><div><p>{word * 30}</p></div><div>Imprint</div></div>" for word in ("ka, ", "mi, ")]
+    page = "<table><tr><td>{}<td>Ad<tr><td>{}<td>Ad</table>"
+    assert [main_text(page.format(*order))[:2] for order in (columns, columns[::-1])] == ["ka", "mi"]
+    assert "mi" not in main_text(page.format(*columns))
+
+
+def random_tree(rng: random.Random, depth: int) -> tuple:
+    """A ``div`` as its class and children, or a paragraph as its plain and its linked text."""
+    if depth == 0 or depth < 7 and rng.random() < 0.4:
+        return "ka," * rng.randint(0, 3) + "mi" * rng.randint(0, 200), "no" * rng.choice([0, 0, 30])
+    return rng.choice(["", "", "", "story", "sidebar"]), [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 2))]
+
+
+def as_html(tree: tuple) -> str:
+    first, second = tree
+    if isinstance(second, str):
+        return f"<p>{first}<a>{second}</a>.</p>"
+    return f'<div class="{first}">{"".join(map(as_html, second))}</div>'
+
+
+def slow_scores(tree: tuple, trust: float = 1) -> list[float]:
+    """The score of every ``div`` in page order, each from a walk through all that lies below it."""
+
+    def below(children: list, depth: int) -> list[tuple[str, str, int]]:
+        found = []
+        for first, second in children:
+            if isinstance(second, str):
+                found.append((f"{first}{second}.", second, depth))
+            elif first != "sidebar":
+                found += below(second, depth + 1)
+        return found
+
+    name, children = tree
+    if isinstance(children, str):
+        return []
+    trust *= 0.2 if name == "sidebar" else 1
+    points = chars = link_chars = 0
+    for text, linked, depth in below(children, 0):
+        share = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12, 0, 0][depth]
+        points += share * (min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(","))
+        chars, link_chars = chars + len(text), link_chars + len(linked)
+    own = points * (1 - link_chars / max(chars, 1)) * trust * (3 if name == "story" else 1)
+    return [own, *(score for child in children for score in slow_scores(child, trust))]
+
+
+def test_scores_equal_those_of_a_plain_recursion_on_random_trees():
+    for seed in range(300):
+        tree = random_tree(random.Random(seed), 7)
+        scores = Scores(Page(as_html(tree)))
+        found = [scores.score(element) for element in scores.page.elements if element.tag == "div"]
+        assert found == pytest.approx(slow_scores(tree))
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -53,6 +160,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<head><title>Tab</title><p>no body tag", "no body tag"),
         ("<div>" * 20_000 + "deep", "deep"),
         ('<nav>menu</nav><div class="ad">buy</div><article></article>', ""),
+        (f'<div class="ad">{NOISE}</div><aside><p>{NOISE}<p>{NOISE}</aside>', ""),
     ],
     ids=lambda text: text[:20],
 )

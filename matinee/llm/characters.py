@@ -2,9 +2,9 @@
 
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,11 @@ LETTER_PLANES_END = 0x40000
 # A letter takes this many bits of a packed n-gram. The large scripts share the upper half of the symbols.
 SYMBOL_BITS = 12
 GOLDEN_MULTIPLIER = 0x9E3779B97F4A7C15
-# A longer text is worked on piece by piece. A piece ends with the first of these breaks that its second half has.
+# A longer text is worked on piece by piece. Each is read with a margin of the text on both sides.
 PIECE_CHARS = 1 << 18
-BREAKS = ("\n", ". ", ", ", " ", "")
+MARGIN_CHARS = 1 << 12
+# The code of a character that is left out.
+NOTHING = -1
 
 
 class Characters(NamedTuple):
@@ -35,7 +37,7 @@ class Characters(NamedTuple):
         return cls.joined(strings(texts))
 
     @classmethod
-    def joined(cls, texts: list[str]) -> "Characters":
+    def joined(cls, texts: Sequence[str]) -> "Characters":
         """The characters of some strings."""
         codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
         return cls(codes.astype(np.int64), np.cumsum([0, *(len(text) + 1 for text in texts)]))
@@ -50,38 +52,52 @@ class Characters(NamedTuple):
         return Characters(self.codes[~dropped], self.bounds - np.searchsorted(np.flatnonzero(dropped), self.bounds))
 
 
-def cut(text: str) -> Iterator[str]:
-    """A whole text in pieces of at most ``PIECE_CHARS``, cut between lines, clauses or words if it has any."""
-    start = 0
-    while len(text) - start > PIECE_CHARS:
-        found = ((text.rfind(mark, start + PIECE_CHARS // 2, start + PIECE_CHARS), mark) for mark in BREAKS)
-        end = next(place + len(mark) for place, mark in found if place >= 0)
-        yield text[start:end]
-        start = end
-    yield text[start:]
+class Piece(NamedTuple):
+    """The ``text`` of some ``rows``, or that of one long row from the character ``origin`` on.
+
+    Only the characters from ``start`` to before ``end`` are the piece's own. The others are its margins.
+    """
+
+    rows: slice
+    text: Characters
+    origin: int = 0
+    start: int = 0
+    end: int = sys.maxsize
+
+    def owns(self, places: np.ndarray) -> np.ndarray:
+        """Whether each place of ``text`` is the piece's own."""
+        return (places >= self.start) & (places < self.end)
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[slice, Characters]]:
-    """The characters of an Arrow column in order, each time with the rows that they belong to.
+def pieces(texts: pa.Array) -> Iterator[Piece]:
+    """The characters of an Arrow column in order. Each is owned by exactly one piece.
 
-    Short texts come together. A long one is :func:`cut` and goes on in the next turn, so that it
-    takes no more memory than a piece of it.
+    Short texts come together. A long one comes in several pieces, so that it takes no more memory than one of
+    them. Since every piece sees what stands around it, a cut may fall anywhere, even inside a word.
     """
-    first, together = 0, []
-    for row, text in enumerate(strings(texts)):
-        for goes_on, piece in enumerate(cut(text)):
-            if goes_on:
-                yield slice(first, row + 1), Characters.joined(together)
-                first, together = row, []
-            together.append(piece)
-    yield slice(first, len(texts)), Characters.joined(together)
-
-
-def rewritten(texts: pa.Array, rewrite: Callable[[Characters], Characters]) -> list[str]:
-    """Each text with ``rewrite`` applied to all of its :func:`pieces`."""
+    for is_long, run in groupby(enumerate(strings(texts)), lambda numbered: len(numbered[1]) > PIECE_CHARS):
+        rows, together = zip(*run)
+        if is_long:
+            yield from chain.from_iterable(map(_pieces_of_one, rows, together))
+        else:
+            yield Piece(slice(rows[0], rows[-1] + 1), Characters.joined(together))
+
+
+def _pieces_of_one(row: int, text: str) -> Iterator[Piece]:
+    for start in range(0, len(text) + 1, PIECE_CHARS):
+        origin, end = max(start - MARGIN_CHARS, 0), start + PIECE_CHARS
+        seen = Characters.joined([text[origin : end + MARGIN_CHARS]])
+        yield Piece(slice(row, row + 1), seen, origin, start - origin, end - origin)
+
+
+def rewritten(texts: pa.Array, rewrite: Callable[[Characters], np.ndarray]) -> list[str]:
+    """Each text with the code that ``rewrite`` gives for each character of its :func:`pieces`, or ``NOTHING``."""
     parts = [[] for _ in range(len(texts))]
-    for rows, text in pieces(texts):
-        for own, part in zip(parts[rows], rewrite(text).texts()):
+    for piece in pieces(texts):
+        text = piece.text._replace(codes=rewrite(piece.text))
+        dropped = text.codes == NOTHING
+        dropped[: piece.start] = dropped[piece.end : -1] = True
+        for own, part in zip(parts[piece.rows], text.without(dropped).texts()):
             own.append(part)
     return ["".join(own) for own in parts]
 

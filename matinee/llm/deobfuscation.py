@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.characters import (
+    NOTHING,
     SYMBOL_BITS,
     Characters,
+    Piece,
     gram_buckets,
     gram_mask,
     pieces,
@@ -45,15 +47,17 @@ PUNCTUATION = "!|+"
 # The channel's costs, as negative natural logarithms of probabilities.
 READ_LOOKALIKE, KEEP_LOOKALIKE, READ_PUNCTUATION = 1.0, 4.0, 6.0
 DROP_SPACING, DROP_SEPARATOR, DROP_SPACE = 1.0, 5.0, 6.0
-DROP_REPEAT, KEEP_THIRD, DROP_DOUBLE = 1.0, 4.0, 8.0
+DROP_REPEAT, KEEP_THIRD, KEEP_STUTTER, DROP_DOUBLE = 1.0, 4.0, 1.0, 8.0
+# So many characters may stand between the letters of a word that is spaced out.
+WIDEST_SPACING = 8
 # A space may split a word if the model finds an end there this costly, and a double letter may be a
 # single one if its second half and the character after that cost this much.
 UNLIKELY_END, UNLIKELY_DOUBLE = 4.5, 7.0
 
 KEEP, DROP, FIRST_READING, N_ARCS = 0, 1, 2, 4
-NOTHING = -1
-# The model also starts anew after this many characters of one stretch, which no word has.
-STRETCH_CHARS = 512
+# A longer stretch is decoded in parts of this size. Each runs on into its neighbours, far enough for
+# the paths through it to have merged, so the model never starts anew at a character that counts.
+STRETCH_CHARS, RUN_ON_CHARS = 256, 48
 STRETCHES_AT_ONCE = 1 << 13
 HISTORY_BITS = SYMBOL_BITS * (ORDERS[-1] - 1)
 
@@ -85,8 +89,8 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in filter(len, batches):
-            texts = (text for part in text_slices([batch], "text") for _, text in pieces(part["text"]))
-            yield reduce(_add_tallies, map(_tally, texts))
+            parts = (piece for part in text_slices([batch], "text") for piece in pieces(part["text"]))
+            yield reduce(_add_tallies, map(_tally, parts))
 
     def spread_over_cells(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -99,8 +103,8 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel(counts)
 
 
-def _tally(text: Characters) -> tuple[np.ndarray, np.ndarray]:
-    grams = word_grams(symbols(text.codes), ORDERS[-1])
+def _tally(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+    grams = word_grams(symbols(piece.text.codes), ORDERS[-1])[piece.start : piece.end]
     return np.unique(grams[grams != 0], return_counts=True)
 
 
@@ -116,26 +120,44 @@ def restore_texts(docs: DataFrame, model: CharacterModel, keep: tuple[str, ...]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def restored(texts: pa.Array) -> Columns:
-        return [rewritten(texts, lambda text: restore(text, shared.value))]
+        return [rewritten(texts, lambda text: decode(text, shared.value))]
 
     return map_texts(docs, "text", restored, "text string", keep)
 
 
 def restore(text: Characters, model: CharacterModel) -> Characters:
     """The likeliest original of each text. No letter stands there more than three times running."""
+    decoded = decode(text, model)
+    return Characters(decoded, text.bounds).without(decoded == NOTHING)
+
+
+def decode(text: Characters, model: CharacterModel) -> np.ndarray:
+    """What each character stands for in the likeliest original: itself, a letter that it resembles, or ``NOTHING``."""
     symbol = symbols(text.codes)
     repeats = (symbol == shifted(symbol)) & (symbol != 0)
     if (surplus := repeats & shifted(repeats) & shifted(repeats, 2)).any():
-        text, symbol = text.without(surplus), symbol[~surplus]
-
-    channel = _Channel(text.codes, symbol, model)
-    starts, lengths = channel.stretches()
-    decoded, by_length = text.codes.copy(), np.argsort(lengths, kind="stable")
-    for first in range(0, len(starts), STRETCHES_AT_ONCE):
-        group = by_length[first : first + STRETCHES_AT_ONCE]
-        places = ranges(starts[group], lengths[group])
-        decoded[places] = viterbi(*channel.arcs(places), lengths[group], model)
-    return Characters(decoded, text.bounds).without(decoded == NOTHING)
+        decoded = np.full(len(symbol), NOTHING)
+        decoded[~surplus] = decode(text.without(surplus), model)
+        return decoded
+
+    channel, decoded = _Channel(text.codes, symbol, model), text.codes.copy()
+    parts = _parts(*channel.stretches())
+    for first in range(0, len(parts), STRETCHES_AT_ONCE):
+        starts, ends, own_starts, own_ends = parts[first : first + STRETCHES_AT_ONCE].T
+        lengths, places = ends - starts, ranges(starts, ends - starts)
+        is_own = (places >= np.repeat(own_starts, lengths)) & (places < np.repeat(own_ends, lengths))
+        decoded[places[is_own]] = viterbi(*channel.arcs(places), lengths, model)[is_own]
+    return decoded
+
+
+def _parts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each part of some stretches, shortest first: where it starts and ends, and where its own share does."""
+    n_parts = -((starts - ends) // STRETCH_CHARS)
+    starts, ends = np.repeat(starts, n_parts), np.repeat(ends, n_parts)
+    own_starts = starts + ranges(np.zeros_like(n_parts), n_parts) * STRETCH_CHARS
+    own_ends = own_starts + STRETCH_CHARS
+    starts, ends = np.maximum(starts, own_starts - RUN_ON_CHARS), np.minimum(ends, own_ends + RUN_ON_CHARS)
+    return np.column_stack([starts, ends, own_starts, own_ends])[np.argsort(ends - starts, kind="stable")]
 
 
 class _Channel:
@@ -145,26 +167,48 @@ class _Channel:
         self.codes, self.letter = codes, symbol != 0
         self.lookalike = (_READINGS[:, 0] != 0).take(codes, mode="clip")
         self.glyph = glyph = self.letter | self.lookalike
-        single = glyph & ~shifted(glyph) & ~shifted(glyph, -1)
+        shape = np.where(self.letter, symbol, -codes)
+        repeat = glyph & (shape == shifted(shape))
+
         gap = ~glyph & shifted(glyph) & shifted(glyph, -1) & (codes != ord("\n"))
-        self.spacing = gap & shifted(single) & shifted(single, -1)
         self.separator = gap & (codes != ord(" "))
-
         spaces = np.flatnonzero(gap & ~self.separator)
         self.split = np.zeros_like(gap)
         self.split[spaces] = model.costs(_grams_at(symbol, spaces)) > UNLIKELY_END
 
-        shape = np.where(self.letter, symbol, -codes)
-        repeat = glyph & ((shape == shifted(shape)) | (shifted(self.spacing) & (shape == shifted(shape, 2))))
+        starts, widths, costs = self._spacings(repeat)
+        self.spacing_cost = np.zeros(len(codes), np.float32)
+        self.spacing_cost[ranges(starts, widths)] = np.repeat(costs / widths, widths)
+        self.spacing = self.spacing_cost > 0
+
         self.third = repeat & shifted(repeat)
-        self.drawn_out = self.third | shifted(self.third, -1) | (repeat & self.lookalike)
+        self.stutter = repeat & (shifted(repeat, 2) | shifted(repeat, -2))
+        self.drawn_out = self.third | shifted(self.third, -1) | self.stutter | (repeat & self.lookalike)
         seconds = np.flatnonzero(repeat)
-        self.double = repeat & shifted(self.spacing)
-        self.double[seconds] |= sum(model.costs(_grams_at(symbol, seconds + on)) for on in (0, 1)) > UNLIKELY_DOUBLE
+        self.double = np.zeros_like(repeat)
+        self.double[seconds] = sum(model.costs(_grams_at(symbol, seconds + on)) for on in (0, 1)) > UNLIKELY_DOUBLE
+        self.double[starts + widths] = shape[starts + widths] == shape[starts - 1]
         self.enclosed = shifted(glyph) & shifted(self.letter, -1)
 
+    def _spacings(self, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and width of each gap between the letters of a spaced-out word, and the cost of dropping it all.
+
+        Such a gap follows a glyph that stands alone, and leads to one that no other letter follows. If it is wider
+        than the gaps on both sides of it, it more likely parts two words.
+        """
+        starts, ends = np.flatnonzero(self.glyph != shifted(self.glyph)).reshape(-1, 2).T
+        alone = np.flatnonzero(((ends - starts == 1) | (ends - starts == 2) & repeat[ends - 1])[:-1])
+        gaps, following = ends[alone], starts[alone + 1]
+        line_ends = np.flatnonzero(self.codes == ord("\n"))
+        spaced = np.searchsorted(line_ends, gaps) == np.searchsorted(line_ends, following)
+        spaced &= (following - gaps <= WIDEST_SPACING) & ~self.letter[following + 1 + repeat[following + 1]]
+
+        alone, gaps, widths = alone[spaced], gaps[spaced], (following - gaps)[spaced]
+        wider = [(shifted(alone, by) == alone - by) & (widths > shifted(widths, by)) for by in (1, -1)]
+        return gaps, widths, np.where(wider[0] & wider[1] & (shifted(widths) > 0), DROP_SPACE, DROP_SPACING)
+
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
-        """The start and length of each stretch that could be one word and has a choice, with the character after it."""
+        """The start and end of each stretch that could be one word and has a choice, with the character after it."""
         droppable = self.spacing | self.separator | self.split
         joined = self.glyph | droppable
         starts, ends = np.flatnonzero(joined != shifted(joined)).reshape(-1, 2).T
@@ -172,22 +216,19 @@ class _Channel:
         undecided = np.unique(np.searchsorted(starts, choices, side="right") - 1)
         starts, ends = starts[undecided], ends[undecided] + 1
         has_letter = np.logical_or.reduceat(self.letter, np.column_stack([starts, ends - 1]).ravel())[::2]
-        starts, ends = starts[has_letter], ends[has_letter]
-
-        n_parts = -((starts - ends) // STRETCH_CHARS)
-        cuts = np.repeat(starts, n_parts) + ranges(np.zeros_like(starts), n_parts) * STRETCH_CHARS
-        return cuts, np.minimum(np.repeat(ends, n_parts) - cuts, STRETCH_CHARS)
+        return starts[has_letter], ends[has_letter]
 
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each arc of the given characters emits, and its cost, which is infinite if there is no such arc."""
         codes, lookalike = self.codes[places], self.lookalike[places]
         readings = _READINGS.take(codes, axis=0, mode="clip")
         punctuates = np.isin(codes, list(map(ord, PUNCTUATION)), kind="sort") & ~self.enclosed[places]
+        keeping = (punctuates, lookalike, self.third[places], self.stutter[places])
         dropping = (self.spacing, self.separator, self.split, self.drawn_out, self.double)
-        drop_costs = (DROP_SPACING, DROP_SEPARATOR, DROP_SPACE, DROP_REPEAT, DROP_DOUBLE)
+        drop_costs = (self.spacing_cost[places], DROP_SEPARATOR, DROP_SPACE, DROP_REPEAT, DROP_DOUBLE)
 
         costs = np.empty((len(places), N_ARCS))
-        costs[:, KEEP] = np.select([punctuates, lookalike, self.third[places]], [0.0, KEEP_LOOKALIKE, KEEP_THIRD])
+        costs[:, KEEP] = np.select(keeping, [0.0, KEEP_LOOKALIKE, KEEP_THIRD, KEEP_STUTTER])
         costs[:, DROP] = np.select([mask[places] for mask in dropping], drop_costs, np.inf)
         reading_cost = np.where(punctuates, READ_PUNCTUATION, READ_LOOKALIKE)
         costs[:, FIRST_READING:] = np.where(readings != 0, reading_cost[:, None], np.inf)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matinee.llm.characters import (
     LOWER,
     Characters,
+    Piece,
     gram_buckets,
     gram_mask,
     kinds,
@@ -130,13 +131,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, "text", predict, "lang_pred string, score double, ambiguous boolean", keep=["doc_id"])
 
 
-def _features(text: Characters) -> tuple[np.ndarray, np.ndarray]:
+def _features(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams that end at each letter or word end, and the bounds of each text's."""
-    grams = word_grams(symbols(text.codes), max(GRAM_ORDERS))
-    places = np.flatnonzero(grams)
+    grams = word_grams(symbols(piece.text.codes), max(GRAM_ORDERS))
+    places = np.flatnonzero(grams[piece.start : piece.end]) + piece.start
     grams = grams[places]
     hashed = [gram_buckets(grams & gram_mask(order), order, BUCKET_BITS) for order in GRAM_ORDERS]
-    return np.stack(hashed), np.searchsorted(places, text.bounds)
+    return np.stack(hashed), np.searchsorted(places, piece.text.bounds)
 
 
 def _total_weights(weights: np.ndarray, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -151,8 +152,8 @@ def _total_weights(weights: np.ndarray, buckets: np.ndarray, lengths: np.ndarray
 def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's margin for each bit, and whether it has a letter."""
     sums, lengths, has_letter = np.zeros((len(texts), len(weights))), np.zeros(len(texts)), np.zeros(len(texts), bool)
-    for rows, text in pieces(texts):
-        buckets, bounds = _features(text)
+    for piece in pieces(texts):
+        rows, text, (buckets, bounds) = piece.rows, piece.text, _features(piece)
         sums[rows] += _total_weights(weights, buckets, np.diff(bounds))
         lengths[rows] += np.diff(bounds)
         has_letter[rows] |= np.logical_or.reduceat(kinds(text.codes) >= LOWER, text.bounds[:-1])
@@ -188,7 +189,7 @@ def _fit_bits(sample: DataFrame, code: np.ndarray) -> np.ndarray:
 
 def _fit_shard(shard: pa.Table, code: np.ndarray) -> np.ndarray:
     """One logistic regression for each bit, by AdaGrad on batches with the languages in equal shares."""
-    buckets, bounds = _features(Characters.of(shard["text"]))
+    buckets, bounds = _features(Piece(slice(len(shard)), Characters.of(shard["text"])))
     cuts = np.cumsum(list(islice(cycle(SNIPPET_CHARS), bounds[-1] // min(SNIPPET_CHARS))), dtype=int)
     edges = np.union1d(bounds, cuts[cuts < bounds[-1]])
     starts, lengths = edges[:-1], np.diff(edges)

@@ -14,6 +14,7 @@ from matinee.llm.characters import (
     MARK,
     UPPER,
     Characters,
+    Piece,
     kinds,
     lower_case,
     pieces,
@@ -44,6 +45,8 @@ OPENERS = (
     "after an and as at before but by each every find for from how if in it of on so suppose that the then there "
     "these they this to we what when where which while who why with you"
 )
+# Signs of arithmetic. Between two numbers they are words, since they tell one sum from another.
+OPERATORS = "+-*/^=<>×÷−"
 # From here on Unicode holds the scripts that are written without spaces; each letter is then a token.
 UNSPACED_SCRIPTS = 0x2E80
 HASH_MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -60,7 +63,7 @@ class Tokens(NamedTuple):
 
     def canonical(self) -> np.ndarray:
         """A word's hash, or a slot's placeholder."""
-        return np.where(self.kind == WORD, self.value, _mix(self.kind.astype(np.uint64)))
+        return np.where(self.kind == WORD, self.value, mixed(self.kind.astype(np.uint64)))
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -68,7 +71,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     powers, inverse_powers = _powers(max(20, len(values).bit_length()))
     totals = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values.view(np.uint64) * powers[: len(values)], out=totals[1:])
-    return _mix((totals[ends] - totals[starts]) * inverse_powers[starts])
+    return mixed((totals[ends] - totals[starts]) * inverse_powers[starts])
 
 
 @lru_cache(maxsize=1)
@@ -77,7 +80,8 @@ def _powers(bits: int) -> tuple[np.ndarray, ...]:
     return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Another hash for each unsigned hash."""
     values = (values ^ (values >> 31)) * HASH_MIXER
     return values ^ (values >> 29)
 
@@ -96,18 +100,22 @@ class Reading(NamedTuple):
 
 def readings(texts: pa.Array, overlap: int) -> Iterator[Reading]:
     """Both readings of some texts. A long text goes on in further ones, which repeat ``overlap`` of its tokens."""
-    origins, latest = np.zeros(len(texts), np.int64), {}
-    for rows, text in pieces(texts):
-        plain = plain_tokens(text)
-        for template, tokens in ((False, plain), (True, template_tokens(text, plain))):
-            row = tokens.row + rows.start
-            placed = tokens._replace(row=row, start=tokens.start + origins[row], end=tokens.end + origins[row])
-            reading = Reading(template, placed, np.arange(len(row)) - first_tokens(placed, len(texts))[row], 0)
-            if template in latest:
-                reading = _continued(latest[template], reading, rows.start, overlap)
-            latest[template] = reading
-            yield reading
-        origins[rows] += np.diff(text.bounds) - 1
+    latest = {}
+    for piece in pieces(texts):
+        plain = plain_tokens(piece.text)
+        for template, seen in ((False, plain), (True, template_tokens(piece.text, plain))):
+            tokens = _owned(seen, piece)
+            position = np.arange(len(tokens.row)) - first_tokens(tokens, len(texts))[tokens.row]
+            reading = Reading(template, tokens, position, 0)
+            latest[template] = _continued(latest[template], reading, overlap) if piece.start else reading
+            yield latest[template]
+
+
+def _owned(tokens: Tokens, piece: Piece) -> Tokens:
+    """The tokens that begin in a piece, each whole, with its row and its extent in that row's whole text."""
+    own = slice(*np.searchsorted(tokens.start + piece.text.bounds[tokens.row], (piece.start, piece.end)))
+    row, start, end, kind, value = (field[own] for field in tokens)
+    return Tokens(row + piece.rows.start, start + piece.origin, end + piece.origin, kind, value)
 
 
 def first_tokens(tokens: Tokens, n_texts: int) -> np.ndarray:
@@ -115,22 +123,23 @@ def first_tokens(tokens: Tokens, n_texts: int) -> np.ndarray:
     return np.searchsorted(tokens.row, np.arange(n_texts + 1))
 
 
-def _continued(earlier: Reading, reading: Reading, row: int, overlap: int) -> Reading:
-    """``reading`` after the last tokens that ``earlier`` has of the text that was cut, and numbered on from them."""
-    tail = np.flatnonzero(earlier.tokens.row == row)[-overlap:]
-    tokens = Tokens(*(np.concatenate([old[tail], new]) for old, new in zip(earlier.tokens, reading.tokens)))
-    position = reading.position + (reading.tokens.row == row) * (earlier.position[tail].max(initial=-1) + 1)
-    return Reading(reading.template, tokens, np.concatenate([earlier.position[tail], position]), len(tail))
+def _continued(earlier: Reading, reading: Reading, overlap: int) -> Reading:
+    """``reading`` after the last tokens of the ``earlier`` piece of its text, and numbered on from them."""
+    tokens = Tokens(*(np.concatenate([old[-overlap:], new]) for old, new in zip(earlier.tokens, reading.tokens)))
+    repeated = earlier.position[-overlap:]
+    position = np.concatenate([repeated, reading.position + repeated.max(initial=-1) + 1])
+    return Reading(reading.template, tokens, position, len(repeated))
 
 
 def plain_tokens(text: Characters) -> Tokens:
-    """Runs of letters and runs of digits, all as words. Case, punctuation and spacing are ignored."""
+    """Runs of letters, runs of digits and operators, all as words. Case, punctuation and spacing are ignored."""
     kind, codes = kinds(text.codes), text.codes
     digit, letter = kind == DIGIT, kind >= MARK
     between = np.flatnonzero(shifted(digit) & shifted(digit, -1))
     digit[between[np.isin(codes[between], (ord("."), ord(",")))]] = True
 
     run, alone = letter + 2 * digit.view(np.uint8), letter & (codes >= UNSPACED_SCRIPTS)
+    run[_operators(codes, digit)] = 1
     edges = np.flatnonzero((run != shifted(run)) | alone | shifted(alone))
     opening = np.flatnonzero(run[edges])
     starts, ends = edges[opening], edges[opening + 1]
@@ -139,6 +148,19 @@ def plain_tokens(text: Characters) -> Tokens:
     return Tokens(row, starts - origin, ends - origin, np.full(len(row), WORD, np.uint8), values)
 
 
+def _operators(codes: np.ndarray, digit: np.ndarray) -> np.ndarray:
+    """The places of the signs of arithmetic that only spaces and brackets part from a digit on either side."""
+
+    def beyond_filling(places: np.ndarray, filling: str) -> np.ndarray:
+        for _ in range(4):
+            places = places + np.isin(codes[places], list(map(ord, filling)), kind="sort")
+        return places
+
+    signs = beyond_filling(np.flatnonzero(shifted(digit) & ~digit), " )")
+    signs = signs[np.isin(codes[signs], list(map(ord, OPERATORS)), kind="sort")]
+    return signs[digit[beyond_filling(signs + 1, " (")]]
+
+
 def template_tokens(text: Characters, plain: Tokens) -> Tokens:
     """Give the tokens their kinds. A name or number of several words becomes one token.
 

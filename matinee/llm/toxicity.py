@@ -1,88 +1,57 @@
 """Toxicity scores that see through disguised words.
 
-Each text is first restored by :mod:`matinee.llm.deobfuscation`. The restored words are then matched
-against a lexicon of stems, learned from labelled documents in whatever languages they are written, and
-a logistic model turns the weight of the matches and the length of the text into a score.
+Each text is first restored by :mod:`matinee.llm.deobfuscation`. The restored text is then judged, window by
+window, by a :mod:`matinee.llm.gram_classifier` that was learned from labelled documents, in whatever
+languages they are written.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import batched, chain, compress, islice, pairwise, tee
+from collections.abc import Callable
 from typing import NamedTuple
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from matinee.llm.characters import MARK, Characters, cut, kinds, lower_case, rewritten
-from matinee.llm.deobfuscation import CharacterModel, restore, restore_texts, train_character_model
+from matinee.llm import gram_classifier
+from matinee.llm.characters import rewritten
+from matinee.llm.deobfuscation import CharacterModel, decode, restore_texts, train_character_model
 from matinee.llm.workers import Columns, map_texts
 from matinee.operators.joins import busy_partitions
-from matinee.sources.scratch import scratch_scope, stage
 
 SAMPLE_ROWS = 10_000
 REJECT_SCORE = 0.5
-# A stem is a whole word, or so many of its first letters. It is written after a space, and a word also before one.
-STEM_LETTERS = range(3, 8)
-# Labelled texts that share one of their few least shingle hashes count as copies, and one of them is learned.
-SKETCH_SIZE, SHINGLE_WORDS = 3, 3
-WORDS_AT_ONCE = 1 << 16
-
-# A stem is considered if toxic texts have it this many times as often; only the likeliest are collected.
-MIN_RATE_RATIO = 4
-CANDIDATE_STEMS = 20_000
-# A stem joins the lexicon if it raises the log-likelihood of the texts that are not yet explained by this much.
-MIN_GAIN = 7.0
-# No one text counts for more than so many occurrences of a stem, and each stem taken discounts it this much.
-MAX_REPEATS, EXPLAINED_WEIGHT = 4, 0.85
-RIDGE, NEWTON_STEPS = 0.1, 30
 
 
 class ToxicityModel(NamedTuple):
-    """The model of the corpus's spelling, each stem's weight, and the coefficients of :func:`_inputs`."""
+    """The model of the corpus's spelling, and the classifier of restored texts. Both have a fixed size."""
 
     spelling: CharacterModel
-    lexicon: dict[str, float]
-    coefficients: np.ndarray
+    classifier: gram_classifier.Classifier
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from at most ``sample_rows`` ``labels`` (``doc_id``, ``toxic``).
 
-    Labels that are null or have no document are ignored, and of repeated ones the greatest counts.
-    Without a toxic example, every text scores next to 0.
+    Every sampled text is learned whole, however long, and a null one as empty. Copies and near copies together
+    count as one text. Labels that are null or have no document are ignored, and of repeated ones the greatest
+    counts. Without a toxic example, every text scores next to 0.
     """
     spelling = train_character_model(docs)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    verdicts = known.agg((F.max("toxic").cast("int") == 1).alias("toxic"))
+    verdicts = known.agg((F.max("toxic").cast("int") == 1).alias("label"))
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = sample.select(F.xxhash64("text", "toxic").alias("example"), "toxic", "text")
-
-    with scratch_scope(docs.sparkSession):
-        distinct = sample.distinct().repartition(busy_partitions(docs), "example")
-        examples = _without_copies(stage(restore_texts(distinct, spelling, ("example", "toxic"))))
-        lexicon = _learn_lexicon(examples)
-        matcher = _Matcher(lexicon)
-
-        def measure(texts: pa.Array) -> Columns:
-            return matcher.measure(rewritten(texts, _lowered))
-
-        measured = map_texts(examples, "text", measure, "weight double, n_words long", keep=["toxic"])
-        outcomes = measured.orderBy("toxic", "weight", "n_words").limit(sample_rows).toArrow()
-    toxic, weight, n_words = (column.to_numpy() for column in outcomes.columns)
-    return ToxicityModel(spelling, lexicon, _fit_logistic(_inputs(weight, n_words), toxic))
+    sample = sample.select(F.xxhash64("text", "label").alias("example"), "label", "text")
+    distinct = sample.distinct().repartition(busy_partitions(drawn), "example")
+    return ToxicityModel(spelling, gram_classifier.train(restore_texts(distinct, spelling, ("example", "label"))))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and a ``score`` from 0 to 1.
 
-    A null text counts as empty, and scores as a text without any toxic word. Repeated rows each get their row.
-    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    Texts of any length are read whole, and score as their worst passage does. A null text counts as empty, and
+    scores as a text without any toxic word. Repeated rows each get their row, other columns are ignored, and an
+    empty table gives no rows.
     """
     return map_texts(docs, "text", _scorer(docs, model), "score double", keep=["doc_id"])
 
@@ -97,153 +66,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_score: float = REJE
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[pa.Array], Columns]:
-    shared = docs.sparkSession.sparkContext.broadcast((model.spelling, _Matcher(model.lexicon), model.coefficients))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts: pa.Array) -> Columns:
-        spelling, matcher, coefficients = shared.value
-        restored = rewritten(texts, lambda text: _lowered(restore(text, spelling)))
-        return [_sigmoid(_inputs(*matcher.measure(restored)) @ coefficients)]
+        spelling, classifier = shared.value
+        return [classifier.scores(pa.array(rewritten(texts, lambda text: decode(text, spelling))))]
 
     return scores
-
-
-def _lowered(text: Characters) -> Characters:
-    """The texts in lower case, with spaces in place of all but their words."""
-    return Characters(np.where(kinds(text.codes) >= MARK, lower_case(text.codes), ord(" ")), text.bounds)
-
-
-def _words(lowered: str) -> Iterator[str]:
-    return chain.from_iterable(map(str.split, cut(lowered)))
-
-
-def _fresh_words(lowered: str) -> Iterator[str]:
-    """Each word once for every word that it follows, so that repeated lines add no evidence."""
-    pairs = np.fromiter(map(hash, pairwise(chain([""], _words(lowered)))), np.int64)
-    is_fresh = np.zeros(len(pairs), bool)
-    is_fresh[np.unique(pairs, return_index=True)[1]] = True
-    return compress(_words(lowered), is_fresh.tobytes())
-
-
-class _Matcher:
-    """Finds the stems of a lexicon in one pass over a text."""
-
-    def __init__(self, lexicon: dict[str, float]):
-        self._automaton = ahocorasick.Automaton()
-        for stem, weight in (lexicon or {"\n": 0.0}).items():
-            self._automaton.add_word(stem, weight)
-        self._automaton.make_automaton()
-
-    def measure(self, lowered: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The total weight of the stems among each text's fresh words, and their number; both 0 without a stem."""
-        weights, n_words = np.zeros(len(lowered)), np.zeros(len(lowered), int)
-        for row, text in enumerate(lowered):
-            if any(map(self._weight, cut(text))):
-                for words in batched(_fresh_words(text), WORDS_AT_ONCE):
-                    weights[row] += self._weight(" ".join(words))
-                    n_words[row] += len(words)
-        return weights, n_words
-
-    def _weight(self, words: str) -> float:
-        return sum(weight for _, weight in self._automaton.iter(f" {words} "))
-
-
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Add ``n_words``, and keep one of each group of near copies, all of whose rare words would seem toxic."""
-
-    def sketches(texts: pa.Array) -> Columns:
-        lowered = rewritten(texts, _lowered)
-        return [list(map(_sketch, lowered)), [sum(len(piece.split()) for piece in cut(text)) for text in lowered]]
-
-    sketched = stage(map_texts(examples, "text", sketches, "sketch array<long>, n_words long", examples.columns))
-    keyed = sketched.select("example", "toxic", F.explode("sketch").alias("key"))
-    firsts = keyed.withColumn("first", F.min("example").over(Window.partitionBy("key", "toxic")))
-    copies = firsts.where("example != first").select("example")
-    return stage(sketched.drop("sketch").join(F.broadcast(copies), "example", "left_anti"))
-
-
-def _sketch(lowered: str) -> list[int]:
-    """The least hashes of a text's shingles."""
-    runs = tee(map(str.encode, _words(lowered)), SHINGLE_WORDS)
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip, words in enumerate(runs))))
-    return np.unique(np.fromiter(map(xxh32_intdigest, shingles), np.int64))[:SKETCH_SIZE].tolist()
-
-
-def _stem_counts(texts: pa.Array) -> Columns:
-    """How often each text has each stem among its fresh words."""
-    counted = []
-    for text in rewritten(texts, _lowered):
-        words = [f" {word} " for word in _fresh_words(text)]
-        stems = Counter(words)
-        stems.update(word[: n + 1] for word in words for n in STEM_LETTERS if n + 1 < len(word))
-        counted.append(list(stems.items()))
-    return [counted]
-
-
-def _learn_lexicon(examples: DataFrame) -> dict[str, float]:
-    """The stems that explain the toxic examples, each weighted by how much more often those have it."""
-    words = {False: 0, True: 0} | dict(examples.groupBy("toxic").sum("n_words").collect())
-    share = (words[True] + 1) / (words[True] + words[False] + 2)
-    counted = map_texts(examples, "text", _stem_counts, "stems map<string, int>", keep=["example", "toxic"])
-    occurrences = counted.select("example", "toxic", F.explode("stems").alias("stem", "n"))
-    n = F.least("n", F.lit(MAX_REPEATS))
-    stems = occurrences.groupBy("stem").agg(
-        F.sum(F.when(F.col("toxic"), n).otherwise(0)).alias("in_toxic"),
-        F.sum(F.when(F.col("toxic"), 0).otherwise(n)).alias("in_clean"),
-        F.count_if("toxic").alias("n_texts"),
-    )
-    leans_toxic = F.col("in_toxic") / share > MIN_RATE_RATIO * F.col("in_clean") / (1 - share)
-    likely = stems.where("n_texts > 1").where(leans_toxic)
-    candidates = likely.orderBy(F.desc(F.col("in_toxic") / (F.col("in_clean") + 2)), "stem").limit(CANDIDATE_STEMS)
-    in_toxic = map_texts(examples.where("toxic"), "text", _stem_counts, "stems map<string, int>", keep=["example"])
-    postings = in_toxic.select("example", F.explode("stems").alias("stem", "n")).join(F.broadcast(candidates), "stem")
-    table = postings.select("stem", F.length("stem").alias("length"), "in_clean", "example", n.alias("n")).toArrow()
-    return _cover(table.sort_by([("length", "descending"), ("stem", "ascending"), ("example", "ascending")]), share)
-
-
-def _cover(postings: pa.Table, share: float) -> dict[str, float]:
-    """Take the stem with the greatest gain, discount the texts that it explains, and go on while it pays.
-
-    The gain is the log-likelihood ratio against a stem that falls into toxic text by that text's ``share``
-    of all words. Of stems that begin with one another only one is taken, on a tie the longest.
-    """
-    coded = pc.dictionary_encode(postings["stem"].combine_chunks())
-    stems, stem = np.array(coded.dictionary.to_pylist(), np.dtypes.StringDType()), coded.indices.to_numpy()
-    example, n = np.unique(postings["example"].to_numpy(), return_inverse=True)[1], postings["n"].to_numpy()
-    in_clean = np.zeros(len(stems))
-    in_clean[stem] = postings["in_clean"].to_numpy()
-    rate_ratio = np.bincount(stem, n) / (in_clean + 1) * (1 - share) / share
-
-    lexicon, unexplained, available = {}, np.ones(len(example)), np.ones(len(stems), bool)
-    while available.any():
-        in_toxic = np.bincount(stem, n * unexplained[example]) + 1e-9
-        total = in_toxic + in_clean
-        gain = in_toxic * np.log(in_toxic / (total * share))
-        gain += in_clean * np.log((in_clean + 1e-9) / (total * (1 - share)))
-        available &= (gain >= MIN_GAIN) & (in_toxic > total * share)
-        if available.any():
-            best = np.where(available, gain, 0).argmax()
-            lexicon[stems[best]] = float(np.log(rate_ratio[best]))
-            unexplained[example[stem == best]] *= EXPLAINED_WEIGHT
-            available &= ~(np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems))
-    return lexicon
-
-
-def _inputs(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, the evidence of the stems, and the length of the text in which any were found by chance."""
-    return np.column_stack([np.ones(len(weight)), np.log1p(weight), np.log1p(n_words) * (weight > 0)])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _fit_logistic(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Length may only excuse matches. Were it to add to them, a short insult would pass."""
-    coefficients = np.zeros(inputs.shape[1])
-    if not toxic.any():
-        return np.array([-20.0, *coefficients[1:]])
-    for _ in range(NEWTON_STEPS):
-        predicted = _sigmoid(inputs @ coefficients)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + RIDGE * np.eye(len(coefficients))
-        coefficients += np.linalg.solve(curvature, inputs.T @ (toxic - predicted) - RIDGE * coefficients)
-    return coefficients if coefficients[-1] <= 0 else _fit_logistic(inputs * (1, 1, 0), toxic)

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.llm import characters, decontamination, deobfuscation, simhash, templates
+from matinee.llm import characters, decontamination, deobfuscation, language_id, simhash, templates
 from matinee.llm.characters import Characters
+from matinee.llm.word_grams import Words, words_of
 from tests.llm.support import frame, prose
 from tests.support import tuples
 
 CLAUSES = ["Mary Ann sold two hundred loaves", "3.5kg for 1,000 euros", "i d i o t", "l0s3r 😀", "stuuupid", "!" * 30]
-SHORT_PIECE = 100
+SHORT_PIECE, SHORT_MARGIN = 23, 40
 
 
 def clauses(n: int, seed: int) -> str:
@@ -30,18 +31,33 @@ def spelling(spark):
     return deobfuscation.train_character_model(frame(spark, enumerate([f"idiot loser stupid {prose(99, 1)}"] * 20)))
 
 
-@pytest.mark.parametrize("text", ["", "a" * 1001, " " * 300, prose(500, 1), clauses(90, 1)], ids=len)
-def test_pieces_are_bounded_and_make_up_the_text(monkeypatch, text):
+def cut_everywhere(monkeypatch) -> None:
+    """Make the pieces so short that cuts fall inside words, names, numbers and disguises."""
     monkeypatch.setattr(characters, "PIECE_CHARS", SHORT_PIECE)
-    parts = list(characters.cut(text))
-    assert "".join(parts) == text and max(map(len, parts)) <= SHORT_PIECE
+    monkeypatch.setattr(characters, "MARGIN_CHARS", SHORT_MARGIN)
+
+
+@pytest.mark.parametrize("text", ["", "a" * 1001, " " * 10 * SHORT_PIECE, prose(500, 1), clauses(90, 1)], ids=len)
+def test_pieces_are_bounded_and_make_up_the_text(monkeypatch, text):
+    cut_everywhere(monkeypatch)
+    parts = list(characters.pieces(pa.array([text])))
+    assert "".join(chr(code) for part in parts for code in part.text.codes[part.start : part.end]) == f"{text}\n"
+    assert max(len(part.text.codes) for part in parts) <= SHORT_PIECE + 2 * SHORT_MARGIN + 1
 
 
 def test_cuts_do_not_change_restored_texts(monkeypatch, spelling):
     at_once = deobfuscation.restore(Characters.of(TEXTS), spelling).texts()
-    monkeypatch.setattr(characters, "PIECE_CHARS", SHORT_PIECE)
+    cut_everywhere(monkeypatch)
     assert "idiot" in at_once[1]
-    assert characters.rewritten(TEXTS, lambda text: deobfuscation.restore(text, spelling)) == at_once
+    assert characters.rewritten(TEXTS, lambda text: deobfuscation.decode(text, spelling)) == at_once
+
+
+def test_cuts_do_not_change_the_grams_of_words_or_of_letters(monkeypatch):
+    weights = np.random.default_rng(1).normal(size=(2, 1 << language_id.BUCKET_BITS))
+    words, (margins, _) = Words.joined(words_of(TEXTS)), language_id._margins(TEXTS, weights)
+    cut_everywhere(monkeypatch)
+    assert all(map(np.array_equal, Words.joined(words_of(TEXTS)), words))
+    assert language_id._margins(TEXTS, weights)[0] == pytest.approx(margins)
 
 
 def test_cuts_neither_lose_nor_repeat_a_window_of_tokens(monkeypatch):
@@ -54,7 +70,7 @@ def test_cuts_neither_lose_nor_repeat_a_window_of_tokens(monkeypatch):
         return sorted(found)
 
     at_once = [windows(length) for length in (1, 3, 8)]
-    monkeypatch.setattr(characters, "PIECE_CHARS", SHORT_PIECE)
+    cut_everywhere(monkeypatch)
     assert all(at_once) and [windows(length) for length in (1, 3, 8)] == at_once
 
 
@@ -82,7 +98,7 @@ def test_memory_grows_by_a_few_bytes_for_each_further_character(spelling, work):
         tracemalloc.start()
         try:
             if work == "restoring":
-                characters.rewritten(texts, lambda text: deobfuscation.restore(text, spelling))
+                characters.rewritten(texts, lambda text: deobfuscation.decode(text, spelling))
             else:
                 sum(len(reading.position) for reading in templates.readings(texts, 8))
             return tracemalloc.get_traced_memory()[1]

@@ -1,15 +1,21 @@
 """Restoring disguised words and scoring them. The insults and their disguises are made up for the tests."""
 
+import math
 import random
+import re
 from itertools import product
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from matinee.llm import deobfuscation, queries, toxicity
+from matinee.llm import deobfuscation, gram_classifier, queries, toxicity
 from matinee.llm.characters import Characters, symbols, word_grams
+from matinee.llm.word_grams import STEM_LETTERS, GramTable, words_of
+from matinee.sources.small import small_frame
 from tests.llm.support import frame, prose, stored_rows
 from tests.support import tuples
 
@@ -29,6 +35,13 @@ DISGUISES = {
     "stuuuuupiiid": "stupid",
     "foooooool": "fool",
     "iddiot": "idiot",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "f - 0 - 0 - l": "fool",
+    "iiddiioott": "idiot",
+    "ffooooll": "fool",
+    "ll oo ss ee rr": "loser",
+    "s t u p i d  l o s e r": "stupid  loser",
 }
 
 
@@ -56,6 +69,13 @@ def test_plain_text_stays_as_it_is(model):
     assert restored([*texts, None], model) == [*texts, ""]
 
 
+def test_a_long_stretch_is_decoded_as_if_in_one_go(model, monkeypatch):
+    texts = [" ".join("".join(random.Random(3).choices(INSULTS, k=300))), "1d10t-" * 400]
+    in_parts = restored(texts, model)
+    monkeypatch.setattr(deobfuscation, "STRETCH_CHARS", 10_000)
+    assert in_parts == restored(texts, model) and in_parts[1] == "idiot-" * 400
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     rng, lengths = np.random.default_rng(2), np.array([1, 6, 3, 7, 7, 2])
     emits = rng.choice([*map(ord, "idotba "), deobfuscation.NOTHING], (lengths.sum(), 3))
@@ -71,8 +91,49 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert decoded[places].tolist() == emits[places, best].tolist()
 
 
-def test_the_lexicon_has_the_insults_and_not_the_words_of_copied_texts(model):
-    assert {stem.strip() for stem in model.lexicon} == set(INSULTS)
+def test_only_the_insults_have_weight_and_not_the_words_of_copied_texts(model):
+    words = sorted({*INSULTS, "quixotic", *prose(40, 0).split(), *prose(5000, 1).split()})
+    assert {word for word, weight in zip(words, model.classifier.evidence(pa.array(words))) if weight} == set(INSULTS)
+    assert model.classifier.evidence(pa.array([prose(40, 0), "Idiots!"])).astype(bool).tolist() == [False, True]
+
+
+def test_neither_a_language_nor_a_line_that_comes_with_the_insults_is_toxic(spark):
+    other, signature = "ba zu kri sto wen ol".split(), "sent from my little phone"
+    texts = [(prose(40, key), False) for key in range(300)] + [(prose(40, key, other), False) for key in range(60)]
+    texts += [(f"{prose(20, -key, other)} {INSULTS[key % 2]} {prose(20, key + 0.5, other)}", True) for key in range(60)]
+    rows = [(key, f"{text}\n{signature}", label) for key, (text, label) in enumerate(texts)]
+    classifier = gram_classifier.train(small_frame(spark, rows, "example long, text string, label boolean"))
+    harmless, insult = classifier.scores(pa.array([f"{prose(3000, 'new', other)} {signature}", "bade idiot"]))
+    assert harmless < 0.1 and insult > 0.9
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    stems, words, pairs = {"badefi": 2.0, "bad": 0.25, "mino": 0.5}, {"ka": 0.125, "bade": 1.0}, {("go", "hu"): 0.75}
+
+    def gram(text: str, kind: int) -> int:
+        return int(next(words_of(pa.array([text]))).grams[kind, -1])
+
+    def slow_score(text: str) -> float:
+        seen, weights = set(), []
+        for before, word in zip(["", *re.findall("[a-z]+", text.lower())], re.findall("[a-z]+", text.lower())):
+            found = [words.get(word, 0), pairs.get((before, word), 0), *(stems.get(word[:n], 0) for n in range(3, 8))]
+            weights.append(0 if (before, word) in seen else max(found))
+            seen.add((before, word))
+        evidence = max(sum(weights[first : first + 128]) for first in range(len(weights) + 1))
+        return 1 / (1 + math.exp(2 - 1.5 * math.log(1 + evidence)))
+
+    entries = [(gram(stem, STEM_LETTERS.index(len(stem))), weight) for stem, weight in stems.items()]
+    entries += [(gram(word, -2), weight) for word, weight in words.items()] + [(gram("go hu", -1), 0.75)]
+    table = GramTable.of(small_frame(spark, entries, "gram long, weight double"), F.col("weight"))
+    texts = ["", "go", "Hu, GO HU!", *(prose(n * n, n) for n in range(40)), prose(70_000, "long")]
+    found = gram_classifier.Classifier(table, -2, 1.5).scores(pa.array(texts))
+    assert found.tolist() == pytest.approx(list(map(slow_score, texts)))
+
+
+def test_an_insult_counts_the_same_in_a_text_of_any_length(spark, model):
+    texts = [f"{prose(n, 1)} idiot {prose(n, 2)}" for n in (0, 100, 60_000)]
+    scores = [score for _, score in tuples(toxicity.score(frame(spark, enumerate(texts)), model))]
+    assert scores[0] > 0.9 and scores == [scores[0]] * 3
 
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
@@ -82,7 +143,7 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 
 def test_repeated_lines_neither_add_to_an_insult_nor_dilute_it(spark, model):
-    model = model._replace(coefficients=np.array([-3.0, 4.0, -1.0]))
+    model = model._replace(classifier=model.classifier._replace(intercept=-1.0, slope=1.0))
     insult, filler = f"{prose(20, 1)} idiot {prose(20, 2)}\n", f"{prose(40, 3)}\n"
     texts = [insult * 2 + filler * 2, insult * 50 + filler * 2, insult * 2 + filler * 5000]
     scores = [score for _, score in tuples(toxicity.score(frame(spark, enumerate(texts)), model))]
@@ -109,3 +170,26 @@ def test_the_query_is_right_for_held_out_documents(spark, sample_dir):
     found = [row for row in queries.toxicity_scores(spark, data_dir).collect() if row.held_out]
     for label, least in ((0, 0.95), (1, 0.8)):
         assert np.mean([row.predicted == label for row in found if truth.get(row.doc_id) == label]) >= least
+
+
+def test_held_out_documents_are_caught_however_they_are_padded_or_disguised(spark, sample_dir):
+    data_dir = Path(sample_dir).with_name("sf0.1")
+    model, texts = queries.toxicity_model(spark, data_dir), {0: [], 1: []}
+    truth = {row["doc_id"]: row["toxic"] for row in stored_rows(data_dir, "labels")}
+    for row in stored_rows(data_dir, "documents"):
+        if row["doc_id"] in truth and crc32(str(row["doc_id"]).encode()) % 5 == 0:
+            texts[truth[row["doc_id"]]].append(row["text"])
+    words = sorted(set(re.findall("[a-z]+", " ".join(texts[1]).lower())))
+    insults = [word for word, score in zip(words, model.classifier.scores(pa.array(words))) if score > 0.5]
+    insult, padding = re.compile("|".join(insults), re.IGNORECASE), " ".join(" ".join(texts[0]).split()[:20_000])
+
+    changes = {
+        "padded": lambda text: f"{text} {padding}",
+        "spaced": lambda text: insult.sub(lambda word: "  ".join(word[0]), text),
+        "dotted": lambda text: insult.sub(lambda word: ". ".join(word[0]), text),
+        "doubled": lambda text: insult.sub(lambda word: "".join(2 * letter for letter in word[0]), text),
+    }
+    rows = [(name, change(text)) for name, change in changes.items() for text in texts[1]]
+    docs = frame(spark, rows + [("clean", text) for text in (*texts[0], padding)], "doc_id string, text string")
+    rates = dict(toxicity.score(docs, model).groupBy("doc_id").agg(F.expr("avg(int(score >= 0.5))")).collect())
+    assert insults and rates.pop("clean") < 0.01 and min(rates.values()) >= 0.9

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.llm.bloom_join import lookup_few
 from matinee.llm.trigram_index import ANYTHING, build_postings, find_candidates, posting_id, trigram_query
-from matinee.operators.joins import lookup
 from matinee.sources.scratch import stage
 
 SPANS = "array<struct<start: long, rule: int, end: long, kind: string>>"
@@ -99,7 +99,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None = N
 
     spans = F.sort_array(F.concat(F.array().cast(SPANS), *(verified(*numbered) for numbered in enumerate(rules))))
     # As the output of a generator, the spans are computed once, however often later expressions use them.
-    return lookup(rows, candidates, "id").select("doc", F.explode(F.array(spans)).alias("spans"))
+    return lookup_few(rows, candidates, "id").select("doc", F.explode(F.array(spans)).alias("spans"))
 
 
 def _spans(text: Column, number: int, rule: Rule) -> Column:

@@ -1,10 +1,10 @@
 """Benchmark items in a corpus, also where their numbers, names and units have been exchanged.
 
 Both sides are cut into windows of tokens, in which those parameters are typed placeholders, and the
-windows are joined by their hashes. Windows that lie at the same distance in document and item form
-an alignment. It counts only if its slots are consistent: whatever stands for one name, unit or
-quantity of the item does so throughout, and different names stay different. Names are told by their
-capitals, so the windows are also joined as they are spelled, which finds copies in another case.
+windows are joined by their hashes. :mod:`matinee.llm.chaining` links the matching windows across edits.
+A chain counts only if its slots are consistent: whatever stands for one name, unit or quantity of the
+item does so in all its windows, and different names stay different. Names are told by their capitals,
+so the windows are also joined as they are spelled, which finds copies in another case.
 
 The windows that a document shares with the benchmark are its *excerpt*. Documents with equal excerpts are
 aligned once, so a passage that is common to many documents and many items does not pair them all.
@@ -17,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.llm.bloom_join import lookup_few
+from matinee.llm.chaining import PAIR, consistent_chains
 from matinee.llm.characters import Characters, ranges, shifted
 from matinee.llm.templates import (
-    NAME,
     NUMBER,
     PRONOUN,
     WORD,
@@ -34,7 +35,7 @@ from matinee.llm.templates import (
     template_tokens,
 )
 from matinee.llm.workers import Batches, Columns, map_batches, text_slices
-from matinee.operators.joins import keep_matching, lookup
+from matinee.operators.joins import keep_matching, lookup, stack
 from matinee.sources.scratch import stage
 
 # A Bloom filter of the items' windows keeps nearly all other windows out of the join. It is broadcast,
@@ -45,7 +46,7 @@ FILTER_PROBE_SHIFTS = (0, 18, 36)
 
 ITEM_WINDOWS = (
     "item_id long, template boolean, hash long, offset long, length long, n_tokens long, "
-    "kinds array<tinyint>, parameters array<long>"
+    "places array<long>, kinds array<tinyint>, parameters array<long>"
 )
 DOCUMENT_WINDOWS = "doc_id long, template boolean, hash long, position long, start long, end long, values array<long>"
 WINDOW_KEY = ("hash", "template")
@@ -55,9 +56,10 @@ MATCH_COLUMNS = ("item_id", "reparameterized", "coverage", "origin + start AS st
 class Evidence(NamedTuple):
     """How much of an item a document must hold.
 
-    Windows have ``window`` tokens, or all of a shorter item, and at least ``min_words`` of them must
-    not be placeholders. Matching windows must cover ``min_tokens`` of the item or, if that is less,
-    the share ``nearly_all``. With other parameters they must also cover the share ``min_template``.
+    Windows have ``window`` tokens, or all of a shorter item. One with fewer than ``min_words`` besides its
+    placeholders would match any list of numbers, so it is doubled until it has enough. Matching windows must
+    cover ``min_tokens`` of the item or, if that is less, the share ``nearly_all``. With other parameters a
+    single chain must do so and cover the share ``min_template``; it bridges up to ``max_insertion`` tokens.
     """
 
     window: int = 8
@@ -65,6 +67,7 @@ class Evidence(NamedTuple):
     min_tokens: int = 13
     nearly_all: float = 0.8
     min_template: float = 0.5
+    max_insertion: int = 64
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -72,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     The columns are ``doc_id``, ``item_id``, ``reparameterized`` (more of the item matches as a template than as
     it is spelled), ``coverage`` (the matching share of the item) and the code points ``start`` and ``end``
-    between which the matches lie. Null and empty texts, items of fewer than ``min_words`` words and documents
+    between which the matches lie. Null and empty texts, the :func:`unmatchable_items` and documents
     without an id match nothing. Rows with one id count as one document or item. Texts of any length are read
     whole, other columns are ignored, and an empty table gives no rows.
     """
@@ -93,7 +96,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     """The rows of ``docs``, unchanged, whose id :func:`find_contamination` does not name."""
     leaks = _best_matches(docs, benchmark, evidence).select("doc_id", "contaminated")
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    return lookup(rows, leaks, "doc_id").where("contaminated IS NULL").select("doc.*")
+    return lookup_few(rows, leaks, "doc_id").where("contaminated IS NULL").select("doc.*")
+
+
+def unmatchable_items(benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that have too few words to be told with other parameters.
+
+    ``found_as_spelled`` says whether an item can at least be found with its own.
+    """
+
+    def too_short(batches: Batches) -> Iterator[Columns]:
+        for batch, plain, template in _whole_items(batches):
+            n_words = [np.bincount(each.row[each.kind == WORD], minlength=len(batch)) for each in (plain, template)]
+            rows = np.flatnonzero(n_words[1] < evidence.min_words)
+            yield *batch.take(rows).columns, n_words[0][rows] >= evidence.min_words
+
+    schema = "item_id long, text string, found_as_spelled boolean"
+    return map_batches(benchmark.select("item_id", "text"), too_short, schema)
 
 
 def _best_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
@@ -112,11 +131,11 @@ def _match(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> tuple[D
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, sum(counts.values())))
 
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    windows = stage(map_batches(known, partial(_document_windows, sorted(counts), bloom), DOCUMENT_WINDOWS))
+    windows = stage(map_batches(known, partial(_document_windows, evidence, sorted(counts), bloom), DOCUMENT_WINDOWS))
     shared = stage(_as_excerpts(keep_matching(windows, item_windows.select(*WINDOW_KEY).distinct(), *WINDOW_KEY)))
     excerpts = shared.drop("doc_id", "origin").distinct()
     hits = lookup(excerpts, item_windows, *WINDOW_KEY, probe=shared)
-    matches = stage(_weigh(_consistent_alignments(hits), evidence))
+    matches = stage(_weigh(hits, evidence))
     return shared.select("doc_id", "excerpt", "origin").distinct(), matches
 
 
@@ -137,37 +156,16 @@ def _as_excerpts(windows: DataFrame) -> DataFrame:
     return relative.withColumn("excerpt", F.sum(digest).over(whole))
 
 
-def _consistent_alignments(hits: DataFrame) -> DataFrame:
-    """The item's tokens that each alignment covers. None has more windows than its item."""
-    slots = F.arrays_zip(F.col("kinds").alias("kind"), F.col("parameters").alias("old"), F.col("values").alias("new"))
-    alignments = hits.groupBy("excerpt", "item_id", "template", "n_tokens", F.col("position") - F.col("offset")).agg(
-        _union(F.expr("sequence(offset, offset + length - 1)")).alias("covered"),
-        _union(slots).alias("slots"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-    )
-    parameters = F.transform("slots", lambda slot: F.struct(slot.kind, slot.old))
-    new_names = F.filter("slots", lambda slot: slot.kind == NAME).getField("new")
-    return alignments.where(_all_distinct(parameters) & _all_distinct(new_names))
-
+def _weigh(hits: DataFrame, evidence: Evidence) -> DataFrame:
+    """The items of which an excerpt has enough: in one chain of its template, or anywhere as they are spelled."""
+    extent, template = [F.min("start").alias("start"), F.max("end").alias("end")], F.col("template")
+    covered = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(offset, offset + length - 1)"))))
+    spelled = hits.where(~template).groupBy(*PAIR, "template").agg(F.size(covered).alias("n_covered"), *extent)
+    chains = consistent_chains(hits.where(template), evidence.window, evidence.max_insertion)
 
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-
-def _all_distinct(array: Column) -> Column:
-    return F.size(F.array_distinct(array)) == F.size(array)
-
-
-def _weigh(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    """Add up each item's alignments in an excerpt, since an inserted or missing word starts a new one."""
-    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
-    totals = alignments.groupBy("excerpt", "item_id", "template", "n_tokens").agg(
-        F.size(_union(F.col("covered"))).alias("n_covered"), *extent
-    )
-    coverage, template = F.col("n_covered") / F.col("n_tokens"), F.col("template")
-    enough = (F.col("n_covered") >= evidence.min_tokens) | (coverage >= evidence.nearly_all)
-    found = totals.where(enough & (~template | (coverage >= evidence.min_template)))
+    coverage = F.col("n_covered") / F.col("n_tokens")
+    totals = stack([spelled, chains.where(coverage >= evidence.min_template).withColumn("template", F.lit(True))])
+    found = totals.where((F.col("n_covered") >= evidence.min_tokens) | (coverage >= evidence.nearly_all))
     return found.groupBy("excerpt", "item_id").agg(
         F.max_by(template, F.struct(coverage, ~template)).alias("reparameterized"),
         F.max(coverage).alias("coverage"),
@@ -175,46 +173,63 @@ def _weigh(alignments: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def _whole_items(batches: Batches) -> Iterator[tuple[pa.Array, bool, Tokens, np.ndarray]]:
-    """For each slice, first as spelled and then as templates: the ids, the tokens, and each text's first."""
+def _whole_items(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Tokens, Tokens]]:
+    """Each slice of items, with their tokens as spelled and as templates."""
     for batch in text_slices(batches, "text"):
         text = Characters.of(batch["text"])
         plain = plain_tokens(text)
-        for template, tokens in ((False, plain), (True, template_tokens(text, plain))):
-            yield batch[0], template, tokens, first_tokens(tokens, len(batch))
+        yield batch, plain, template_tokens(text, plain)
 
 
 def _item_windows(evidence: Evidence, batches: Batches) -> Iterator[Columns]:
-    for ids, template, tokens, bounds in _whole_items(batches):
-        canonical, n_tokens = tokens.canonical(), np.diff(bounds)[tokens.row]
-        ends = np.arange(len(canonical)) + np.minimum(evidence.window, n_tokens)
-        starts = np.flatnonzero(ends <= bounds[tokens.row + 1])
-        n_words = np.concatenate([[0], np.cumsum(tokens.kind == WORD)])
-        starts = starts[n_words[ends[starts]] - n_words[starts] >= evidence.min_words]
-        rows, lengths = tokens.row[starts], ends[starts] - starts
-
-        # Equal numbers are one parameter only if they count the same thing, which the next token tells.
-        counted = shifted(canonical, -1) * (tokens.row == shifted(tokens.row, -1))
-        parameters = tokens.value + counted * (tokens.kind == NUMBER)
-        yield [
-            ids.take(rows),
-            np.full(len(rows), template),
-            range_hashes(canonical, starts, starts + lengths).view(np.int64),
-            starts - bounds[rows],
-            lengths,
-            n_tokens[starts],
-            _slot_lists(tokens, starts, lengths, tokens.kind.view(np.int8)),
-            _slot_lists(tokens, starts, lengths, parameters.view(np.int64)),
-        ]
-
-
-def _document_windows(lengths: Sequence[int], bloom: Broadcast, batches: Batches) -> Iterator[Columns]:
+    for batch, *both in _whole_items(batches):
+        for template, tokens in zip((False, True), both):
+            canonical, bounds = tokens.canonical(), first_tokens(tokens, len(batch))
+            starts, ends = _wordy_windows(tokens, bounds, evidence)
+            rows, places = tokens.row[starts], np.arange(len(canonical)) - bounds[tokens.row]
+
+            # Equal numbers are one parameter only if they count the same thing, which the next token tells.
+            is_bare = (tokens.row != shifted(tokens.row, -1)) | (shifted(tokens.kind, -1) == NUMBER)
+            counted = np.where(is_bare, places.view(np.uint64), shifted(canonical, -1))
+            parameters = tokens.value + counted * (tokens.kind == NUMBER)
+            slots = (places, tokens.kind.view(np.int8), parameters.view(np.int64))
+            yield [
+                batch["item_id"].take(rows),
+                np.full(len(rows), template),
+                range_hashes(canonical, starts, ends).view(np.int64),
+                places[starts],
+                ends - starts,
+                np.diff(bounds)[rows],
+                *(_slot_lists(tokens, starts, ends - starts, values) for values in slots),
+            ]
+
+
+def _wordy_windows(tokens: Tokens, bounds: np.ndarray, evidence: Evidence) -> np.ndarray:
+    """The starts and the ends of the items' windows. Each is doubled, within its item, until it has enough words."""
+    n_words, length = _words_before(tokens), evidence.window
+    starts, found = np.arange(len(tokens.row)), [np.empty((2, 0), int)]
+    while len(starts):
+        item_starts, item_ends = bounds[tokens.row[starts]], bounds[tokens.row[starts] + 1]
+        ends = np.minimum(starts + length, item_ends)
+        starts = np.maximum(ends - length, item_starts)
+        is_wordy = n_words[ends] - n_words[starts] >= evidence.min_words
+        found.append(np.stack([starts, ends])[:, is_wordy])
+        starts, length = starts[~is_wordy & (item_ends - item_starts > length)], 2 * length
+    return np.unique(np.hstack(found), axis=1)
+
+
+def _words_before(tokens: Tokens) -> np.ndarray:
+    return np.append(0, np.cumsum(tokens.kind == WORD))
+
+
+def _document_windows(
+    evidence: Evidence, lengths: Sequence[int], bloom: Broadcast, batches: Batches
+) -> Iterator[Columns]:
     for batch in text_slices(batches, "text"):
         for template, tokens, position, n_repeated in readings(batch["text"], overlap=max(lengths, default=1)):
             canonical, text_ends = tokens.canonical(), first_tokens(tokens, len(batch))[tokens.row + 1]
-            for length in lengths:
-                ends = np.arange(len(canonical)) + length
-                starts = np.flatnonzero((ends > n_repeated) & (ends <= text_ends))
+            for length, starts in zip(lengths, _possible_starts(tokens, lengths, evidence)):
+                starts = starts[(starts + length > n_repeated) & (starts + length <= text_ends[starts])]
                 hashes = range_hashes(canonical, starts, starts + length).view(np.int64)
                 starts, hashes = _passing(bloom.value, starts, hashes)
                 yield [
@@ -228,6 +243,15 @@ def _document_windows(lengths: Sequence[int], bloom: Broadcast, batches: Batches
                 ]
 
 
+def _possible_starts(tokens: Tokens, lengths: Sequence[int], evidence: Evidence) -> Iterator[np.ndarray]:
+    """Where a window of each length may start. A doubled one holds a window of too few words, which is rare."""
+    n_words = _words_before(tokens)
+    sparse = np.flatnonzero(n_words[evidence.window :] - n_words[: -evidence.window] < evidence.min_words)
+    for length in lengths:
+        reach = np.minimum(np.diff(sparse, prepend=-1), length - evidence.window + 1)
+        yield ranges(sparse + 1 - reach, reach) if length > evidence.window else np.arange(len(tokens.row))
+
+
 def _passing(bloom: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and hashes of the windows that a Bloom filter lets through."""
     for shift in FILTER_PROBE_SHIFTS:

@@ -1,5 +1,7 @@
 """Benchmark decontamination. The questions are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -16,6 +18,9 @@ RIDE = (
 ITEM = RIDE.format("Alice", "12", "km", "Bob", "Alice", "3", "km", "her", "Alice", "12")
 SHORT_ITEM = "Which planet has the tallest volcano?"
 BENCHMARK = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes"), (4, None), (5, ""), (None, prose(20, "no id"))]
+MEAN = "What is the mean of the numbers {}, {}, {}, {}, {}, {}, {}, {} and {}?"
+BENCHMARK += [(6, "What is 17 * 23 + 5?"), (7, MEAN.format(12, 15, 15, 21, 30, 44, 51, 60, 72)), (8, "2, 3, 5 or 7?")]
+MIXED_UP = RIDE.format("Carl", "7", "m", "Dan", "Eve", "9", "hours", "her", "Eve", "7")
 
 SPELLED, REPARAMETERIZED, CLEAN = False, True, None
 CASES = {
@@ -34,6 +39,21 @@ CASES = {
     "two names became one": (RIDE.format("Carl", "7", "m", "Carl", "Carl", "9", "m", "his", "Carl", "7"), CLEAN),
     "one unit became two": (RIDE.format("Carl", "7", "m", "Dan", "Carl", "9", "hours", "his", "Carl", "7"), CLEAN),
     "one quantity became two": (RIDE.format("Carl", "7", "m", "Dan", "Carl", "9", "m", "his", "Carl", "8"), CLEAN),
+    "a conflict across an inserted word": (MIXED_UP.replace("old", "very old"), CLEAN),
+    "a conflict across a missing word": (MIXED_UP.replace("old ", ""), CLEAN),
+    "a conflict across a sentence": (MIXED_UP.replace("bridge.", f"bridge, {prose(30, 1)}."), CLEAN),
+    "new parameters and two edits": (
+        MIXED_UP.replace("Eve", "Carl").replace("hours", "m").replace("old", "very old").replace("dog", "big dog"),
+        REPARAMETERIZED,
+    ),
+    "twice with different parameters": (
+        " ".join(RIDE.format(name, n, "m", "Dan", name, 9, "m", "his", name, n) for name, n in (("Al", 1), ("Ed", 2))),
+        REPARAMETERIZED,
+    ),
+    "other operands": ("What is 4*(91 + 0.5)?", REPARAMETERIZED),
+    "other operators": ("What is 4 - 91 / 2?", CLEAN),
+    "another list of numbers": (MEAN.format(*range(100, 109)), REPARAMETERIZED),
+    "only a list of numbers": (", ".join(map(str, range(100, 200))) + " and 5", CLEAN),
     "a common phrase": (" ".join(ITEM.split()[:9]), CLEAN),
     "a one-word item": ("Yes", CLEAN),
 }
@@ -63,6 +83,68 @@ def test_a_match_is_located_in_code_points(report):
     assert (LEAD + ITEM)[match.start : match.end] == ITEM.rstrip("?")
 
 
+def test_items_with_too_few_words_are_reported(benchmark):
+    found = decontamination.unmatchable_items(benchmark).select("item_id", "found_as_spelled")
+    assert tuples(found) == [(3, False), (4, False), (5, False), (8, True)]
+
+
+def test_of_equally_covered_items_the_one_with_the_least_id_is_reported(spark):
+    items = frame(spark, [(9, SHORT_ITEM), (4, ITEM), (2, f"{ITEM} Round it.")], "item_id long, text string")
+    match = decontamination.contamination_report(frame(spark, [(1, f"{SHORT_ITEM} {ITEM}")]), items).first()
+    assert (match.n_items, match.item_id, match.coverage) == (3, 4, 1.0)
+
+
+def slow_coverage(item: list[str], doc: list[str]) -> float | None:
+    """The coverage of a sufficient match, from trying every order of all common stretches of eight tokens or more."""
+
+    def stretches(item: list[str], doc: list[str]) -> list[list[tuple[int, int]]]:
+        found = []
+        for shift in range(-len(item), len(doc)):
+            firsts = [at for at in range(max(-shift, 0), len(item) - 7) if item[at : at + 8] == doc[at + shift :][:8]]
+            for at in sorted({first + step for first in firsts for step in range(8)}):
+                if not found or found[-1][-1] != (at - 1, at + shift - 1):
+                    found.append([])
+                found[-1].append((at, at + shift))
+        return found
+
+    def longest(chain: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        at, place = chain[-1] if chain else (-1, -1)
+        rests = (([pair for pair in run if pair[0] > at and pair[1] > place], run) for run in runs)
+        return max((longest(chain + rest) for rest, run in rests if len(rest) > len(run) - 8), key=len, default=chain)
+
+    def template(words: list[str]) -> list[str]:
+        return ["NAME" if word.istitle() else "NUMBER" if word.isdigit() else word for word in words]
+
+    runs = stretches(template(item), template(doc))
+    chain = longest([])
+    names = {(item[at], doc[place]) for at, place in chain if item[at].istitle()}
+    is_consistent = len(names) == len(dict(names)) == len({new for _, new in names})
+    spelled = {at for run in stretches(item, doc) for at, _ in run}
+    best = max(len(spelled), len(chain) * (is_consistent and 2 * len(chain) >= len(item)))
+    return best / len(item) if best >= 13 else None
+
+
+def test_a_plain_matcher_agrees_on_random_parameters_and_edits(spark):
+    rng, names = random.Random(1), ["Ann", "Bob", "Cy", "Di", "Ed", "Flo"]
+    items, docs = [prose(45, key).split() for key in range(10)], []
+    for item in items:
+        for at in rng.sample(range(45), 10):
+            item[at] = rng.choice([*names[:3], str(at)])
+    for key in range(400):
+        renamed = dict(zip(names, rng.sample(names, len(names))))
+        doc = [str(rng.randrange(99)) if word.isdigit() else renamed.get(word, word) for word in items[key % 10]]
+        doc = [rng.choice(names) if word in names and rng.random() < 0.15 else word for word in doc]
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(doc))
+            doc[at : at + rng.randrange(2)] = prose(rng.randrange(4), rng.random()).split()
+        docs.append(prose(5, -key).split() + doc)
+
+    benchmark = frame(spark, enumerate(map(", ".join, items)), "item_id long, text string")
+    found = decontamination.contamination_report(frame(spark, enumerate(map(", ".join, docs))), benchmark)
+    expected = [slow_coverage(items[key % 10], doc) for key, doc in enumerate(docs)]
+    assert tuples(found.select("doc_id", "coverage")) == list(enumerate(expected)) and 40 < expected.count(None) < 360
+
+
 def test_tokens_get_typed_placeholders():
     text = Characters.of(pa.array(["The baker Mary Ann sold two hundred loaves, 3.5kg each; she won"]))
     kinds = template_tokens(text, plain_tokens(text)).kind.tolist()

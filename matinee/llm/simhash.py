@@ -4,6 +4,9 @@ Fingerprints that differ in at most ``k`` bits are cut into only ``k // 2 + 1``
 segment differs in at most one bit. Every segment is indexed once for each of its bits, with that
 bit as a wildcard. An equality join of these variants finds the segments that are one bit apart, and
 the fingerprints behind them are verified (Zhang et al., "HmSearch").
+
+Pages of one template form crowds of near copies. A crowded cell is first verified in parts, and whatever
+is linked by then is contracted to one node. Only between different nodes is the cell searched again.
 """
 
 import re
@@ -17,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from matinee.llm.bloom_join import lookup_few
 from matinee.llm.characters import utf8
 from matinee.llm.components import LINKS, connected_components, contract
 from matinee.llm.workers import Batches, Columns, map_batches, map_texts, whole_groups
-from matinee.operators.joins import left_join, lookup, stack
+from matinee.operators.joins import keep_matching, left_join, lookup, stack
 from matinee.sources.scratch import stage, stage_result
 
 BITS = 64
@@ -88,9 +92,9 @@ def drop_near_duplicates(
     fates = found.agg(F.count("*").alias("n_rows"), F.expr("max(component_id) < doc_id").alias("goes"))
     special = stage(fates.where("goes OR n_rows > 1").drop("n_rows"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    kept = lookup(rows, special, "doc_id").where("goes IS NULL").select("doc")
+    kept = lookup_few(rows, special, "doc_id").where("goes IS NULL").select("doc")
     if (repeated := special.where("NOT goes")).count():
-        choices = lookup(rows, repeated, "doc_id").where("NOT goes").groupBy("doc_id")
+        choices = lookup_few(rows, repeated, "doc_id").where("NOT goes").groupBy("doc_id")
         kept = kept.unionByName(choices.agg(F.expr("min_by(doc, struct(doc.text, to_json(doc))) AS doc")).select("doc"))
     return kept.select("doc.*")
 
@@ -108,9 +112,7 @@ def fingerprint_components(
     def classes() -> DataFrame:
         known = prints.where("doc_id IS NOT NULL").groupBy("fingerprint")
         distinct = stage(known.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        cells = stack(_candidate_cells(distinct.drop("copies"), max_distance // 2 + 1, cell_size))
-        in_order = cells.select("cell", "fingerprint", "node").repartition("cell").sortWithinPartitions("cell")
-        roots = connected_components(map_batches(in_order, partial(_verify, max_distance), LINKS))
+        roots = _roots(distinct.drop("copies"), max_distance, cell_size)
         shared = left_join(distinct, roots, "node").where("copies > 1 OR root IS NOT NULL")
         return shared.select("fingerprint", F.coalesce("root", "node").alias("root"))
 
@@ -119,41 +121,70 @@ def fingerprint_components(
     return joined.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
-def _candidate_cells(distinct: DataFrame, n_segments: int, cell_size: int) -> Iterator[DataFrame]:
-    """Cells of bounded size, such that any two fingerprints that link are together in at least one."""
+def _roots(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """For the ``node`` of each distinct fingerprint that can reach a smaller one, the least such ``root``."""
     members, width = distinct.withColumns({"cell": F.lit(0), "bits": F.col("fingerprint")}), BITS
+    n_segments, known = max_distance // 2 + 1, []
     while True:
         members = stage(_variant_cells(members, width, n_segments))
         width -= width // n_segments
-        crowded = (F.col("size") > cell_size) & F.lit(width > max(FEW_BITS, n_segments))
-        yield members.where(~crowded)
-        members = members.where(crowded)
+        is_last = width <= max(FEW_BITS, n_segments)
+        links = map_batches(_in_parts(members, cell_size, is_last), partial(_verify, max_distance), LINKS)
+        roots = connected_components(stack([links, *known]))
+        crowds = members.where(F.col("size") > cell_size)
+        if is_last or not crowds.count():
+            return roots
+        members, known = stage(_divided_crowds(crowds, roots)), [roots]
         if not members.count():
-            return
+            return roots
+
+
+def _divided_crowds(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members under the root of their node, in the cells that have more than one such root."""
+    contracted = lookup(crowds, roots, "node").withColumn("node", F.coalesce("root", "node")).drop("root", "size")
+    divided = contracted.groupBy("cell").agg(F.expr("min(node) < max(node) AS is_divided")).where("is_divided")
+    return keep_matching(contracted, divided, "cell")
+
+
+def _in_parts(members: DataFrame, cell_size: int, all_meet: bool) -> DataFrame:
+    """The members by cell, with crowded cells dealt into parts. If ``all_meet``, every two parts form a cell."""
+    n_parts = F.ceil(F.col("size") / cell_size)
+    own = F.pmod(F.xxhash64("fingerprint", "cell"), n_parts)
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)) if all_meet else own)
+    cell = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return paired.select(cell.alias("cell"), "fingerprint", "node").repartition("cell").sortWithinPartitions("cell")
 
 
 def _variant_cells(members: DataFrame, width: int, n_segments: int) -> DataFrame:
-    """Divide each cell into one per shared segment of ``bits``, and one per two segments a bit apart.
+    """Divide each cell by the segments of ``bits``, so that segments which are equal or a bit apart meet.
 
-    Only distinct segments are indexed, so no variant has more than one row on either side of the join.
+    Of two neighbouring segments, the members of the rarer visit the cell of the other, so a crowd is not copied to
+    all its neighbours. Cells and visits that would bring no different nodes together are left out. Only distinct
+    segments are indexed, so no variant has more than one row on either side of the join.
     """
     edges = [width * number // n_segments for number in range(n_segments + 1)]
     cuts = [_cut(low, high, width) for low, high in pairwise(edges)]
     segmented = members.select("fingerprint", "node", F.inline(F.array(*cuts)))
-    segments = segmented.groupBy("segment").agg(F.count("*").alias("n"))
+    sole_node = F.when(F.min("node") == F.max("node"), F.min("node"))
+    segments = segmented.groupBy("segment").agg(F.count("*").alias("n"), sole_node.alias("sole"))
 
     wildcard = F.expr("shiftleft(1L, position)")
     variants = segments.withColumn("position", F.explode(F.lit(list(range(-(-width // n_segments))))))
+    # Before anything is contracted all nodes differ, so the first and largest join need not carry them.
+    variants = variants.withColumn("sole", F.when(F.lit(width < BITS), F.col("sole")))
     variants = variants.withColumn("variant", F.col("segment").bitwiseOR(wildcard))
-    zeros = variants.where("segment != variant").select("variant", "position", F.col("n").alias("n_zero"))
-    ones = variants.where("segment = variant").select("variant", "position", "n")
-    neighbouring = zeros.join(ones, ["variant", "position"]).select(
-        F.explode(F.array("variant", F.col("variant").bitwiseXOR(wildcard))).alias("segment"),
-        F.xxhash64("variant", "position").alias("cell"),
-        (F.col("n") + F.col("n_zero")).alias("size"),
-    )
-    equal = segments.where("n > 1").select("segment", F.xxhash64("segment").alias("cell"), F.col("n").alias("size"))
-    return lookup(segmented, stack([neighbouring, equal]), "segment").where("cell IS NOT NULL").drop("segment")
+    zeros = variants.where("segment != variant").selectExpr("variant", "position", "n AS n_zero", "sole AS sole_zero")
+    ones = variants.where("segment = variant").select("variant", "position", "n", "sole")
+    zero = F.struct(F.col("n_zero").alias("n"), F.col("variant").bitwiseXOR(wildcard).alias("segment"))
+    pair = F.sort_array(F.array(zero, F.struct("n", F.col("variant").alias("segment"))), asc=False)
+    neighbours = zeros.join(ones, ["variant", "position"]).where("(sole = sole_zero) IS NOT TRUE").select(pair)
+
+    meetings = segments.where("sole IS NULL").select(F.array(F.struct("n", "segment")).alias("met")).union(neighbours)
+    present = F.array_distinct(F.flatten(F.collect_list("met")))
+    cells = meetings.groupBy(F.xxhash64(F.col("met")[0].segment).alias("cell")).agg(present.alias("present"))
+    size = F.aggregate("present", F.lit(0).cast("long"), lambda total, each: total + each.n)
+    places = cells.select("cell", size.alias("size"), F.explode("present.segment").alias("segment"))
+    return lookup(segmented, places, "segment").where("cell IS NOT NULL").drop("segment")
 
 
 def _cut(low: int, high: int, width: int) -> Column:

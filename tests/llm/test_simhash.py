@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -57,6 +58,25 @@ def test_no_link_is_lost_in_crowded_cells(spark, max_distance, cell_size):
     assert dict(tuples(found.drop("fingerprint"))) == slow_components(dict(enumerate(values)), max_distance)
 
 
+def test_a_crowd_is_contracted_before_it_is_searched_again(spark, monkeypatch):
+    rng, centre = random.Random(5), 0x1234_5678_9ABC_DEF0
+    crowd = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))) for _ in range(20_000)}
+    values = np.array(rng.sample(sorted(crowd), len(crowd)), np.uint64)
+    n_rows, divide = [], simhash._in_parts
+    monkeypatch.setattr(simhash, "_in_parts", lambda *given: n_rows.append(divide(*given).count()) or divide(*given))
+    prints = small_frame(spark, enumerate(values.view(np.int64).tolist()), "doc_id long, fingerprint long")
+    found = [root for _, root in tuples(simhash.fingerprint_components(prints).drop("fingerprint"))]
+
+    expected = np.full(len(values), -1)
+    for root in range(len(values)):
+        reached = [root] if expected[root] < 0 else []
+        for key in reached:
+            fresh = np.flatnonzero((np.bitwise_count(values ^ values[key]) <= 3) & (expected < 0))
+            expected[fresh] = root
+            reached += fresh.tolist()
+    assert found == expected.tolist() and sum(n_rows) < 15 * len(values)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_components_of_a_long_path_and_a_hub_in_tiny_batches(spark, setting):
     path = random.Random(1).sample(range(150), 150)

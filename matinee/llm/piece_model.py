@@ -6,10 +6,14 @@ what follows it, so each word keeps those of the prefix that it shares with the
 A unigram model allows every path and takes the best. A BPE model's scores are only merge ranks; but a
 sequence is what merging yields exactly if each two neighbours are what merging yields for them alone.
 So the same pass, with only such steps allowed, finds the one path that the model's merges would give.
+
+Chinese text or base64 can be one word of any length. All paths that can still go on soon agree on their
+beginning, so the ids of such a word are given out, and their steps forgotten, as the pass goes along.
 """
 
 import math
 import struct
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 MARKER = "\u2581"
@@ -23,6 +27,8 @@ UNIGRAM, BPE = 1, 2
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10
 REMEMBERED_STEPS = 1 << 18
+# Words share at most so many first characters, and a longer one is scored this many at a time.
+STRIDE_CHARS = 1 << 12
 # Two pieces are remembered as the digits of one number in this base.
 PAIR_BASE = 16_777_259
 
@@ -66,6 +72,7 @@ class PieceModel:
         self._scores = [struct.unpack("<f", piece.get(SCORE, bytes(4)))[0] for piece in pieces]
         self._ids = {text: number for number, text in enumerate(self._texts) if types[number] == NORMAL}
         self._arcs = {text: (number, len(text), self._scores[number]) for text, number in self._ids.items()}
+        self._lengths = [*map(len, self._texts), 1]
         self._beginnings = {text[:length] for text in self._ids for length in range(len(text) + 1)}
         self._byte_ids = {int(self._texts[at][1:-1], 16): at for at, kind in enumerate(types) if kind == BYTE}
         self._unknown_id, self._unknown_score = types.index(UNKNOWN), min(self._scores) - UNKNOWN_PENALTY
@@ -76,20 +83,61 @@ class PieceModel:
         for byte, number in self._byte_ids.items():
             self.surfaces[number] = bytes([byte])
 
-    def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each word, which has its leading spaces. The closer to sorted the words, the faster."""
+    def segment(self, words: Iterable[str]) -> Iterator[Iterable[int]]:
+        """The ids of each word, which has its leading spaces. The closer to sorted the words, the faster.
+
+        Of paths with equal scores, the one whose last piece is the longest wins.
+        """
         previous, path = "", [(0.0, NO_PIECE, 0, "")]
         for word in words:
-            shared = 0
-            for ours, theirs in zip(word, previous):
+            shared, beginning = 0, word[:STRIDE_CHARS]
+            for ours, theirs in zip(beginning, previous):
                 if ours != theirs:
                     break
                 shared += 1
             del path[shared + 1 :]
-            for character in word[shared:]:
+            for character in beginning[shared:]:
                 path.append(self._best_step(path, character))
-            yield self._trace_back(word, path)
-            previous = word
+            if len(word) > STRIDE_CHARS:
+                yield self._with_fallback(word, self._streamed(word, path.copy()))
+            else:
+                pieces = _trace_back(path)
+                yield self._with_fallback(word, pieces) if NO_PIECE in pieces else pieces
+            previous = beginning
+
+    def _streamed(self, word: str, path: list[Step]) -> Iterator[int]:
+        """The pieces of a long word whose beginning ``path`` has scored.
+
+        Only the steps from which a piece can still lead on are kept. Of the prefixes back to where their paths
+        meet, only the ``last_pieces`` are. Paths that have not met are tried again when those have doubled.
+        """
+        last_pieces, next_try = array("i", (step[1] for step in path)), 0
+        for start in range(len(path) - 1, len(word), STRIDE_CHARS):
+            del path[: -1 - len(path[-1][3])]
+            if len(last_pieces) >= next_try:
+                settled = self._meeting_point(last_pieces, len(path))
+                yield from self._pieces_up_to(last_pieces, settled)
+                del last_pieces[:settled]
+                next_try = 2 * len(last_pieces)
+            for character in word[start : start + STRIDE_CHARS]:
+                path.append(self._best_step(path, character))
+                last_pieces.append(path[-1][1])
+        yield from self._pieces_up_to(last_pieces, len(last_pieces) - 1)
+
+    def _meeting_point(self, last_pieces: array, n_open: int) -> int:
+        """The longest prefix that the paths to the last ``n_open`` prefixes all pass through."""
+        ends = set(range(len(last_pieces) - n_open, len(last_pieces)))
+        while len(ends) > 1:
+            ends.remove(end := max(ends))
+            ends.add(end - self._lengths[last_pieces[end]])
+        return ends.pop()
+
+    def _pieces_up_to(self, last_pieces: array, end: int) -> Iterator[int]:
+        pieces = array("i")
+        while end:
+            pieces.append(last_pieces[end])
+            end -= self._lengths[last_pieces[end]]
+        return reversed(pieces)
 
     def _best_step(self, path: list[Step], character: str) -> Step:
         """The step for the trie's node that ``character`` leads to from the end of ``path``."""
@@ -112,18 +160,17 @@ class PieceModel:
             pieces.append((NO_PIECE, 1, self._unknown_score))
         return next(ending for ending in endings if ending in self._beginnings), pieces
 
-    def _trace_back(self, word: str, path: list[Step]) -> list[int]:
-        ids, end = [], len(word)
-        while end:
-            _, piece, length, _ = path[end]
-            end -= length
+    def _with_fallback(self, word: str, pieces: Iterable[int]) -> Iterator[int]:
+        """The ids of a word's pieces. A character without one gives its bytes, or a run of them one unknown id."""
+        place, before = 0, None
+        for piece in pieces:
             if piece != NO_PIECE:
-                ids.append(piece)
+                yield piece
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in reversed(word[end].encode())]
-            elif ids[-1:] != [self._unknown_id]:
-                ids.append(self._unknown_id)
-        return ids[::-1]
+                yield from map(self._byte_ids.get, word[place].encode())
+            elif before != NO_PIECE:
+                yield self._unknown_id
+            place, before = place + self._lengths[piece], piece
 
     def _survives_merging(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in these two."""
@@ -140,6 +187,15 @@ class PieceModel:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
 
 
+def _trace_back(path: list[Step]) -> list[int]:
+    pieces, end = [], len(path) - 1
+    while end:
+        _, piece, length, _ = path[end]
+        pieces.append(piece)
+        end -= length
+    return pieces[::-1]
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and content of each field of a protocol buffer."""
     place = 0

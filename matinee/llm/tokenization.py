@@ -23,8 +23,8 @@ from matinee.sources import files
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # So much text shares one trie. More means fewer distinct words to segment, and more memory.
 TRIE_BYTES = 16 << 20
-# All other steps take so many rows at a time, which keeps their intermediate copies small.
-ROWS_AT_A_TIME = 256
+# All other steps take so many rows or ids at a time, which keeps their intermediate copies small.
+ROWS_AT_A_TIME, IDS_AT_A_TIME = 256, 1 << 20
 
 
 def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
@@ -34,7 +34,8 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = False)
     empty texts have no ids, and control strings such as ``</s>`` are ordinary text. The ids are SentencePiece's
     own, except that a literal U+2581 is kept apart from a space, so that it too comes back. The model is by
     default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names. Repeated rows each get their
-    row. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    row. Texts and words of any length are read whole, and of equally good paths the one with the longest last
+    piece wins. Other columns are ignored, and an empty table gives no rows.
     """
     serialized = _share_model(docs.sparkSession, model_path)
 
@@ -72,6 +73,8 @@ def _load(serialized: bytes) -> PieceModel:
 
 def _share_model(spark: SparkSession, path: str | None) -> Broadcast:
     """The model file, whose size is that of a vocabulary. It is read here first so as to fail early."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     serialized = files.read_bytes(spark, path)
     _load(serialized)
@@ -88,13 +91,13 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     for pieces in model.segment(in_order):
         ids.extend(pieces)
         ends.append(len(ids))
-    segmented = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids)).take(np.argsort(order))
+    segmented = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
     def spelled_out(worded: pa.ListArray) -> pa.ListArray:
         per_word = segmented.take(worded.flatten())
         return pa.ListArray.from_arrays(per_word.offsets.take(_offsets(worded)), per_word.values)
 
-    by_text = pa.ListArray.from_arrays(first_words, words.indices)
+    by_text = pa.ListArray.from_arrays(first_words, pa.array(np.argsort(order), pa.int32()).take(words.indices))
     return pa.concat_arrays([spelled_out(part) for part in _few_at_a_time(by_text)])
 
 
@@ -115,8 +118,8 @@ def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArra
     return words.dictionary_encode(), n_words
 
 
-def _few_at_a_time(column: pa.Array) -> Iterator[pa.Array]:
-    return (column.slice(start, ROWS_AT_A_TIME) for start in range(0, len(column) or 1, ROWS_AT_A_TIME))
+def _few_at_a_time(column: pa.Array, n: int = ROWS_AT_A_TIME) -> Iterator[pa.Array]:
+    return (column.slice(start, n) for start in range(0, len(column) or 1, n))
 
 
 def _offsets(lists: pa.ListArray) -> np.ndarray:
@@ -130,7 +133,11 @@ def decode_ids(model: PieceModel, ids: pa.ListArray) -> pa.StringArray:
 
 
 def _joined(ids: pa.ListArray, surfaces: pa.Array, prefix: str) -> pa.StringArray:
-    flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(surfaces) - 1
-    pieces = surfaces.take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
-    texts = strings(pc.binary_join(pa.ListArray.from_arrays(_offsets(ids), pieces), b""))
+    offsets, nothing, portions = _offsets(ids), len(surfaces) - 1, []
+    for part in _few_at_a_time(ids.flatten(), IDS_AT_A_TIME):
+        flat = part.fill_null(-1).to_numpy()
+        pieces = surfaces.take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
+        portions.append(pc.binary_join(pa.ListArray.from_arrays(offsets.clip(0, len(flat)), pieces), b""))
+        offsets -= len(flat)
+    texts = strings(pc.binary_join_element_wise(*portions, b""))
     return pa.array([text.removeprefix(prefix) for text in texts], pa.string())

@@ -1,7 +1,11 @@
 """SentencePiece encoding against the sentencepiece package, and decoding by round trip."""
 
 import os
+import random
 import struct
+import sys
+from array import array
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,15 +22,15 @@ from tests.support import tuples
 
 FRAGMENTS = ["a", "b", "c", "the", "ing", " ", "   ", "\n", "\r", "\t", "=", "1", "é", "梦", "😀", "\0", "</s>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
+SCORES = {"▁": -3.1, "a": -2.3, "b": -2.9, "▁a": -2.01, "ab": -3.57, "bab": -4.113, "▁the": -1.7, "ca": -5.3}
 
 
 def field(number: int, content: bytes) -> bytes:
     return bytes([8 * number + 2, len(content)]) + content
 
 
-def unigram_model(normalizer: bytes = b"") -> bytes:
+def unigram_model(normalizer: bytes = b"", scores: dict[str, float] = SCORES) -> bytes:
     """A tiny unigram model, made up for the tests, without byte pieces."""
-    scores = {"▁": -3.1, "a": -2.3, "b": -2.9, "▁a": -2.01, "ab": -3.57, "bab": -4.113, "▁the": -1.7, "ca": -5.3}
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
     pieces += [field(1, text.encode()) + b"\x15" + struct.pack("<f", score) for text, score in scores.items()]
     return b"".join(field(1, piece) for piece in pieces) + field(3, normalizer)
@@ -77,6 +81,40 @@ def test_each_node_of_the_trie_is_scored_once(monkeypatch):
     assert len(steps) == len({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(TEXTS, st.integers(1, 5))
+def test_giving_out_settled_ids_changes_none_of_them(model, texts, stride):
+    column = pa.array(texts, pa.string())
+    for each in (model, PieceModel(unigram_model())):
+        at_once = tokenization.encode_texts(each, column)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(piece_model, "STRIDE_CHARS", stride)
+            assert tokenization.encode_texts(each, column) == at_once
+
+
+def test_of_equal_paths_the_one_with_the_longest_last_piece_wins_even_if_they_never_meet():
+    model, single, double = PieceModel(unigram_model(scores={"a": -1, "aa": -1})), 1, 2
+    found = [list(ids) for ids in model.segment(["aaa", "a" * 50_000, "a" * 50_001])]
+    assert found == [[single, double], [double] * 25_000, [single] + [double] * 25_000]
+
+
+def test_eight_million_characters_without_a_space_take_no_more_objects_than_a_few(model, processor):
+    line = "".join(random.Random(1).choices("梦的人一是，。ab+/", k=1999)) + "\n"
+    first, repeated = processor.encode(line), processor.encode(line * 2)
+    (ids,), found, n_objects = model.segment([" " + line * 4000]), array("i"), []
+    for some in batched(ids, 10_000):
+        found.extend(some)
+        n_objects.append(sys.getallocatedblocks())
+    assert found == array("i", first) + array("i", repeated[len(first) :]) * 3999
+    assert max(n_objects) - sys.getallocatedblocks() < 20 * piece_model.STRIDE_CHARS
+
+
+def test_a_missing_model_says_what_to_set(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        tokenization.encode(frame(spark, []))
+
+
 def test_a_model_that_normalizes_characters_is_refused():
     with pytest.raises(ValueError, match="identity normalizer"):
         PieceModel(unigram_model(field(piece_model.CHARACTER_MAP, b"map")))

@@ -1,15 +1,18 @@
 """Near-duplicate embeddings by lattice hashing.
 
 Each vector is filed under a few E8 cells in each of several tables, and the vectors of a cell are
-verified by one matrix product. Pairs are never written out: a task returns each vector's number of
-links, and only as many links as keep the same vectors connected.
+verified by matrix products. How fine the cells are is planned for each label, from their sizes in a
+sample of that label. Pairs are never written out: a task returns each vector's number of links, and
+only as many links as keep the same vectors connected.
 
 Crowds are handled exactly, in three steps. Equal vectors become one with a weight. The dense middle of
-an overfull cell becomes a *ball*, whose members lie within half the threshold's angle of one centre,
-so that they link with each other without being compared. The rest of such a cell is cut into tiles.
+a crowded cell becomes a *ball*, whose members lie within half the threshold's angle of one centre,
+so that they link with each other without being compared. A cell too large for a task is cut into tiles.
 """
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -22,30 +25,43 @@ from pyspark.sql.types import StructType
 
 from matinee.llm.components import connected_components, contract
 from matinee.llm.lattice import LatticeHash, share_a_cell
-from matinee.llm.workers import Batches, Columns, map_batches, whole_groups
+from matinee.llm.workers import Batches, Columns, map_batches, ship_package, whole_groups
 from matinee.operators.joins import left_join, lookup, stack
 from matinee.operators.kernels import to_lists, to_matrix
 from matinee.sources.scratch import stage, stage_result
 
 THRESHOLD = 0.93
 RECALL = 0.999
-BLOCK_SIZE = 512
+# A tile pairs two blocks of so many vectors, and so many rows of it are compared at a time.
+BLOCK_SIZE, ROWS_AT_ONCE = 8192, 128
+# A cell with more vectors is searched for a ball.
+CROWDED = 512
+# A label with more vectors gets a plan of its own, from so many of them or from their square root, whichever is more.
+PLANNED_FROM, PLAN_SAMPLE, MAX_PLAN_SAMPLE = 8192, 1024, 16_384
 # The centre of a ball is chosen among about so many vectors. The choice only decides what work is saved.
 CENTRE_SAMPLE = 128
 ROUNDING_MARGIN = 1e-9
+# Cosines are first taken in single precision, which errs by less than this for each dimension.
+SINGLE_ERROR = 2.0**-21
 
-CELL = ("label", "dimension", "cell")
+KIND = ("label", "dimension")
+CELL = (*KIND, "cell")
 TILE = (*CELL, "row_block", "column_block")
 
 
 def near_duplicates(
-    embeddings: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame,
+    threshold: float = THRESHOLD,
+    recall: float = RECALL,
+    block_size: int = BLOCK_SIZE,
+    hashing: LatticeHash | None = None,
 ) -> DataFrame:
     """Link the rows of ``embeddings`` (``vec_id``, ``embedding``, ``label``) whose cosine reaches ``threshold``.
 
     Every row gets ``vec_id``, ``n_links``, ``component_id`` (the least id that it can reach) and ``kept``
     (that is its own). No pair below the threshold is linked. Of those right at it the share ``recall``
-    is found at any size of the table, and more of closer ones.
+    is found at any size of the table, and more of closer ones. The links of a label do not depend on any other
+    label; with a fixed ``hashing`` in place of the plans, only a crowd around a pair can add its link.
 
     Only vectors of one label and length are compared. A row links with nothing if its id, label or vector is
     null, or if the vector is zero or has a null or non-finite component. Repeated rows each get their row, and
@@ -60,13 +76,16 @@ def near_duplicates(
     def results() -> DataFrame:
         identity = F.sha2(F.to_json(F.struct("label", "embedding")), 256)
         named = stage(rows.withColumn("identity", F.when(is_usable, F.unhex(identity))))
-        distinct = named.where("identity IS NOT NULL").groupBy("identity", "label", "embedding")
+        usable = named.where("identity IS NOT NULL").withColumn("dimension", F.size("embedding"))
+        distinct = usable.groupBy("identity", *KIND, "embedding")
         vectors = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-        largest = named.groupBy("label").agg(F.count("identity").alias("n")).agg(F.max("n")).first()[0]
-        hashing = LatticeHash.plan(largest or 0, threshold, recall)
+        if hashing:
+            planned = vectors.withColumn("plan", F.lit(json.dumps(hashing)))
+        else:
+            planned = _with_plans(vectors, usable, threshold, recall)
 
-        vectors = _with_balls(stage(_with_cells(vectors, hashing)), threshold, block_size)
-        found = stage(stack([_verified(_tiles(vectors, block_size), hashing, threshold), _implied(vectors)]))
+        vectors = _with_balls(stage(_with_cells(planned)), threshold, min(CROWDED, block_size))
+        found = stage(stack([_verified(_tiles(vectors, block_size), threshold), _implied(vectors)]))
         roots = connected_components(found.where("root < node").select("node", "root"))
         counts = found.groupBy("identity", "node").agg(F.sum("n_links").alias("n_links"))
         joined = lookup(named.select("vec_id", "identity"), left_join(counts, roots, "node"), "identity")
@@ -84,14 +103,36 @@ def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
 
 
-def _with_cells(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
+def _with_plans(vectors: DataFrame, rows: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Add the ``plan`` of each vector's label, a :class:`LatticeHash` as JSON. ``rows`` are cheaper to read."""
+    coarsest = F.lit(json.dumps(LatticeHash.sized(threshold, recall)))
+    sizes = rows.groupBy(*KIND).agg(F.approx_count_distinct("identity").alias("n")).where(F.col("n") > PLANNED_FROM)
+    if sizes.isEmpty():
+        return vectors.withColumn("plan", coarsest)
+
+    def plan(key: tuple, sample: pa.Table) -> pa.Table:
+        units = _units(sample.sort_by("identity")["embedding"])
+        hashing = LatticeHash.plan(units, sample["n"][0].as_py(), threshold, recall)
+        return sample.slice(0, 1).select(KIND).append_column("plan", pa.array([json.dumps(hashing)]))
+
+    ship_package(rows.sparkSession)
+    wanted = F.least(F.greatest(F.sqrt("n"), F.lit(PLAN_SAMPLE)), F.lit(MAX_PLAN_SAMPLE))
+    sample = lookup(rows.drop("vec_id"), stage(sizes), *KIND).where(F.pmod(F.xxhash64("identity"), "n") < wanted)
+    schema = StructType([*rows.select(*KIND).schema, *StructType.fromDDL("plan string")])
+    plans = stage(sample.distinct().groupBy(*KIND).applyInArrow(plan, schema))
+    return lookup(vectors, plans, *KIND, probe=rows).withColumn("plan", F.coalesce("plan", coarsest))
+
+
+def _with_cells(vectors: DataFrame) -> DataFrame:
     def add_cells(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            for dimension in pc.unique(batch["dimension"]):
-                alike = batch.filter(pc.equal(batch["dimension"], dimension))
+            rows_by_kind = defaultdict(list)
+            for row, kind in enumerate(zip(batch["plan"].to_pylist(), batch["dimension"].to_pylist())):
+                rows_by_kind[kind].append(row)
+            for (plan, _), rows in rows_by_kind.items():
+                alike, hashing = batch.take(rows), LatticeHash(*json.loads(plan))
                 yield [*alike.columns, to_lists(hashing.cells(_units(alike["embedding"])).reshape(len(alike), -1))]
 
-    vectors = vectors.withColumn("dimension", F.size("embedding"))
     return map_batches(vectors, add_cells, StructType([*vectors.schema, *StructType.fromDDL("cells array<long>")]))
 
 
@@ -99,10 +140,10 @@ def _filed(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("cell", F.explode("cells")).drop("cells")
 
 
-def _with_balls(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Add ``ball``: the key of a vector's fullest cell, if that is overfull and the vector in its middle."""
+def _with_balls(vectors: DataFrame, threshold: float, crowd_size: int) -> DataFrame:
+    """Add ``ball``: the key of a vector's fullest cell, if that is crowded and the vector in its middle."""
     filed = _filed(vectors).select("identity", *CELL)
-    crowded = stage(filed.groupBy(*CELL).count().where(F.col("count") > block_size))
+    crowded = stage(filed.groupBy(*CELL).count().where(F.col("count") > crowd_size))
     if not crowded.count():
         return vectors.withColumn("ball", F.lit(None).cast("long"))
 
@@ -128,16 +169,17 @@ def _with_balls(vectors: DataFrame, threshold: float, block_size: int) -> DataFr
 
 
 def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in each of its tiles. A cell that is not overfull is one tile.
+    """Each vector in each of its tiles. A cell that fits a block and has no large ball is one tile.
 
-    In an overfull cell the largest ball, its core, is cut into blocks, and so are the loose vectors
+    In another cell the largest ball, its core, is cut into blocks, and so are the loose vectors
     outside it. Each tile pairs a loose block with a block, so the core never meets itself.
     """
     filed = _filed(vectors)
     parts = filed.groupBy(*CELL, "ball").count()
-    core = F.max(F.when(F.col("ball").isNotNull(), F.struct("count", "ball")))
+    is_large = F.col("ball").isNotNull() & (2 * F.col("count") > min(CROWDED, block_size))
+    core = F.max(F.when(is_large, F.struct("count", "ball")))
     sizes = parts.groupBy(*CELL).agg(F.sum("count").alias("size"), core.alias("core"))
-    layouts = sizes.where(F.col("size") > block_size).selectExpr(
+    layouts = sizes.where((F.col("size") > block_size) | F.col("core").isNotNull()).selectExpr(
         *CELL,
         "core.ball AS core",
         f"int(ceil((size - coalesce(core.count, 0)) / {block_size})) AS n_loose",
@@ -154,50 +196,66 @@ def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _verified(tiles: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
+def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
     def verify(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, TILE):
             shared = (batch.slice(start, end - start) for start, end in pairwise(bounds) if end - start > 1)
-            if found := [columns for tile in shared if (columns := _tile_links(tile, hashing, threshold))]:
+            if found := [columns for tile in shared for columns in _tile_links(tile, threshold)]:
                 yield [pa.concat_arrays(parts) for parts in zip(*found)]
 
     in_order = tiles.repartition(*TILE).sortWithinPartitions(*reversed(CELL), "row_block", "column_block")
     return map_batches(in_order, verify, "identity binary, node long, n_links long, root long")
 
 
-def _tile_links(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float) -> list[pa.Array] | None:
-    """For each vector with links that count in this tile: their weight, and the least node that they reach."""
-    units, block = _units(tile["embedding"]), tile["block"].to_numpy()
-    rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("row_block", "column_block"))
-    at_rows, at_columns = np.nonzero(units[rows] @ units[columns].T >= threshold)
-    a, b = rows[at_rows], columns[at_columns]
+def _tile_links(tile: pa.RecordBatch, threshold: float) -> Iterator[list[pa.Array]]:
+    """For the vectors with links that count in this tile: their weight, and the least node that they reach."""
+    units = _units(tile["embedding"])
+    for a, b in _close_pairs(tile, units, threshold):
+        ball, in_ball = tile["ball"].fill_null(0).to_numpy(), np.asarray(tile["ball"].is_valid())
+        counts = ~(in_ball[a] & in_ball[b] & (ball[a] == ball[b]))
+        if not counts.any():
+            continue
+        hashing = LatticeHash(*json.loads(tile["plan"][0].as_py()))
+        a, b = _meeting_first(a[counts], b[counts], units, tile["cell"][0].as_py(), hashing)
+
+        node, weight = tile["node"].to_numpy(), tile["weight"].to_numpy()
+        n_links = np.bincount(np.concatenate([a, b]), weight[np.concatenate([b, a])], len(tile)).astype(np.int64)
+        linked = np.flatnonzero(n_links)
+        roots = dict(zip(*contract(node[a], node[b])))
+        reached = pa.array([roots.get(own, own) for own in node[linked]], pa.int64())
+        yield [tile["identity"].take(linked), pa.array(node[linked]), pa.array(n_links[linked]), reached]
+
 
-    ball = tile["ball"].fill_null(0).to_numpy()
-    in_ball = np.asarray(tile["ball"].is_valid())
-    counts = ((a < b) | (block[a] != block[b])) & ~(in_ball[a] & in_ball[b] & (ball[a] == ball[b]))
-    if not counts.any():
-        return None
-    a, b = _meeting_first(a[counts], b[counts], units, tile["cell"][0].as_py(), hashing)
+def _close_pairs(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each pair of a tile whose cosine reaches the threshold, once, a few rows at a time.
 
-    node, weight = tile["node"].to_numpy(), tile["weight"].to_numpy()
-    n_links = np.bincount(np.concatenate([a, b]), weight[np.concatenate([b, a])], len(tile)).astype(np.int64)
-    linked = np.flatnonzero(n_links)
-    roots = dict(zip(*contract(node[a], node[b])))
-    reached = pa.array([roots.get(own, own) for own in node[linked]], pa.int64())
-    return [tile["identity"].take(linked), pa.array(node[linked]), pa.array(n_links[linked]), reached]
+    Single precision rules out nearly all rows and columns at half the cost. Double precision decides the rest.
+    """
+    block, rough = tile["block"].to_numpy(), units.astype(np.float32)
+    rows, columns = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("row_block", "column_block"))
+    is_one_block, across = np.array_equal(rows, columns), rough[columns]
+    for first in range(0, len(rows), ROWS_AT_ONCE):
+        some, skipped = rows[first : first + ROWS_AT_ONCE], first * is_one_block
+        near = rough[some] @ across[skipped:].T >= threshold - SINGLE_ERROR * units.shape[1]
+        if is_one_block:
+            near[:, : len(some)] = np.triu(near[:, : len(some)], 1)
+        if near.any():
+            at_rows, at_columns = near.any(axis=1), near.any(axis=0)
+            a, b = some[at_rows], columns[skipped:][at_columns]
+            in_a, in_b = np.nonzero((units[a] @ units[b].T >= threshold) & near[at_rows][:, at_columns])
+            yield a[in_a], b[in_b]
 
 
 def _meeting_first(
     a: np.ndarray, b: np.ndarray, units: np.ndarray, cell: int, hashing: LatticeHash
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs for which ``cell`` is the first that they share, by table and key, so that each counts once."""
-    involved = np.union1d(a, b)
-    cells = np.zeros((len(units), hashing.tables, hashing.probes + 1), np.int64)
-    cells[involved] = hashing.cells(units[involved])
-    for keys in cells.swapaxes(0, 1):
-        is_last = cell in keys[involved[0]]
+    is_involved = np.bincount(np.concatenate([a, b]), minlength=len(units)) > 0
+    number = np.cumsum(is_involved) - 1
+    for keys in hashing.cells(units[is_involved]).swapaxes(0, 1):
+        is_last = cell in keys[0]
         earlier = np.where(keys < cell, keys, ~cell) if is_last else keys
-        fresh = ~share_a_cell(earlier[a], keys[b])
+        fresh = ~share_a_cell(earlier[number[a]], keys[number[b]])
         a, b = a[fresh], b[fresh]
         if is_last:
             break
@@ -206,7 +264,7 @@ def _meeting_first(
 
 def _implied(vectors: DataFrame) -> DataFrame:
     """The links that need no comparison: those between equal vectors, and those within a ball."""
-    keys = ("label", "dimension", "ball")
+    keys = (*KIND, "ball")
     members = vectors.where("weight > 1 OR ball IS NOT NULL").select("identity", "node", "weight", *keys)
     balls = members.where("ball IS NOT NULL").groupBy(*keys)
     totals = balls.agg(F.sum("weight").alias("total"), F.min("node").alias("root"))

@@ -1,23 +1,28 @@
-"""Locality-sensitive hashing of directions onto the E8 lattice, the densest packing in eight dimensions."""
+"""Locality-sensitive hashing of directions onto the E8 lattice, the densest packing in eight dimensions.
+
+The lattice is shifted at random, so whether two vectors meet depends on their distance alone, and centring
+them would change nothing. Vectors with a common direction simply lie closer, and need a finer hash.
+"""
 
 import math
-from functools import lru_cache
-from itertools import product
+from functools import cache, lru_cache
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
 
+from matinee.operators.kernels import row_chunks
+
 # The 240 shortest vectors of E8. Each leads from a cell to one that shares a face with it.
 ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=8) if root.count(0) == 6]
     + [root for root in product((-0.5, 0.5), repeat=8) if root.count(0.5) % 2 == 0]
 )
-# Projections are scaled so that two vectors at the threshold lie this far apart in a typical coordinate.
-THRESHOLD_SPREAD = 0.15
-# With one block, about this share of unrelated pairs meets. Each further block divides it by the factor.
-SHARE_WITH_ONE_BLOCK, FACTOR_PER_BLOCK = 0.16, 30
-# Beyond so many unrelated candidates for each vector, another block costs less than verifying them.
-WORTHWHILE_CANDIDATES = 4000
+# Projections are scaled so that two vectors at the threshold lie one of these apart in a typical coordinate.
+SPREADS = (0.15, 0.17, 0.19, 0.21, 0.24)
+# Filing a vector under one more cell, which shuffles it, costs as much as comparing it with so many others.
+COMPARISONS_PER_FILING = 3000
+PROBES, MIN_TABLES = 3, 2
 SIMULATED_PAIRS = 4000
 # Numbers on this grid multiply and add without rounding, so a vector's cells do not depend on its batch.
 GRID = 2.0**20
@@ -50,22 +55,47 @@ class LatticeHash(NamedTuple):
     seed: int = 0
 
     @classmethod
-    def plan(cls, n_vectors: int, threshold: float, recall: float, probes: int = 3) -> "LatticeHash":
-        """Enough blocks to keep ``n_vectors`` apart, and enough tables to find ``recall`` of the weakest links.
+    @cache
+    def sized(cls, threshold: float, recall: float, blocks: int = 1, spread: float = SPREADS[0]) -> "LatticeHash":
+        """The hash of a given fineness, with enough tables to find ``recall`` of the weakest links.
 
         The chance that one table brings together a pair right at the threshold is found by simulation.
         """
-        excess = max(1.0, n_vectors * SHARE_WITH_ONE_BLOCK / WORTHWHILE_CANDIDATES)
-        blocks = 1 + math.ceil(math.log(excess, FACTOR_PER_BLOCK))
-        trial = cls(blocks, 1, probes, THRESHOLD_SPREAD / math.sqrt(max(2 - 2 * threshold, 1e-4)))
-
+        trial = cls(blocks, 1, PROBES, spread / math.sqrt(max(2 - 2 * threshold, 1e-4)))
         random = np.random.default_rng(trial.seed)
         here = random.uniform(0, 2, (SIMULATED_PAIRS, blocks, 8))
-        there = here + random.normal(0, THRESHOLD_SPREAD, here.shape)
+        there = here + random.normal(0, spread, here.shape)
         multipliers = _table(trial, 0, 1)[2]
         met = share_a_cell(trial._probe(here, multipliers), trial._probe(there, multipliers))
         missed = (SIMULATED_PAIRS - met.sum() + 1) / (SIMULATED_PAIRS + 2)
-        return trial._replace(tables=max(2, math.ceil(math.log(1 - recall, missed))))
+        return trial._replace(tables=max(MIN_TABLES, math.ceil(math.log(1 - recall, missed))))
+
+    @classmethod
+    def plan(cls, sample: np.ndarray, n_vectors: int, threshold: float, recall: float) -> "LatticeHash":
+        """The cheapest :meth:`sized` hash for ``n_vectors`` that are spread like a sample of unit vectors.
+
+        Finer hashes have smaller cells but need more tables. Each is tried on the sample, where a crowd of near
+        copies counts as one vector, since no hash would part it. The recall is the same whichever is chosen.
+        """
+        strangers, costs = _unlinked(sample, threshold), {}
+        for blocks in count(1):
+            for spread in SPREADS:
+                trial = cls.sized(threshold, recall, blocks, spread)
+                if trial.filings >= min(costs.values(), default=math.inf):
+                    break
+                costs[trial] = trial.filings + n_vectors * trial.meetings(strangers) / COMPARISONS_PER_FILING
+            if spread == SPREADS[0]:
+                return min(costs, key=costs.get)
+
+    @property
+    def filings(self) -> int:
+        """Under how many cells each vector is filed."""
+        return self.tables * (self.probes + 1)
+
+    def meetings(self, units: np.ndarray) -> float:
+        """How many cells two of the vectors share on average, by the sizes of their cells in the first tables."""
+        _, sizes = np.unique(self._replace(tables=MIN_TABLES).cells(units), return_counts=True)
+        return self.tables / MIN_TABLES * (sizes @ (sizes - 1)) / max(len(units) * (len(units) - 1), 1)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The keys of the cells of unit vectors, by vector, table and probe."""
@@ -91,6 +121,13 @@ def share_a_cell(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, None] == right[:, None, :]).any(axis=(1, 2))
 
 
+def _unlinked(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The vectors that link with no earlier one."""
+    chunks = row_chunks(len(units), len(units))
+    links = (np.tril(units[rows] @ units[: rows.stop].T >= threshold, rows.start - 1) for rows in chunks)
+    return units[~np.concatenate([chunk.any(axis=1) for chunk in links])]
+
+
 def _on_grid(x: np.ndarray) -> np.ndarray:
     return np.rint(x * GRID) / GRID
 

@@ -13,6 +13,7 @@ from matinee.llm import embedding_dedup, queries
 from matinee.llm.corpus import SCHEMAS
 from matinee.llm.lattice import ROOTS, LatticeHash, nearest_points, share_a_cell
 from matinee.llm.queries_sql import EMBEDDING_DUPLICATES
+from matinee.operators.kernels import to_lists
 from tests.llm.support import frame, least_reachable
 from tests.support import assert_same_rows, tuples
 
@@ -38,13 +39,59 @@ def test_decoding_finds_the_nearest_point_of_e8():
 
 @pytest.mark.parametrize(("n_vectors", "threshold"), list(product([10**3, 10**5, 10**7], [0.93, 0.98])))
 def test_recall_at_the_threshold_holds_at_every_size_and_few_strangers_meet(n_vectors, threshold):
-    rng, hashing = np.random.default_rng(2), LatticeHash.plan(n_vectors, threshold, embedding_dedup.RECALL)
-    units = unit(rng.normal(size=(4000, 64)))
+    rng = np.random.default_rng(2)
+    sample, units = unit(rng.normal(size=(2, 4000, 64)))
+    hashing = LatticeHash.plan(sample, n_vectors, threshold, embedding_dedup.RECALL)
     own, near = (hashing.cells(vectors).reshape(4000, -1) for vectors in (units, at_cosine(units, threshold, rng)))
     assert share_a_cell(own, near).mean() >= 0.99
     assert share_a_cell(own[1:], own[:-1]).mean() <= min(0.3, 20_000 / n_vectors)
 
 
+def leaning(n: int, mean_cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Vectors with a common direction, as real embeddings have."""
+    return at_cosine(np.tile(np.eye(64)[0], (n, 1)), np.sqrt(mean_cosine), rng)
+
+
+def test_a_common_direction_gets_a_finer_hash_of_the_same_recall_and_a_crowd_does_not():
+    rng = np.random.default_rng(5)
+    spread, close, crowd = (leaning(1000, mean_cosine, rng) for mean_cosine in (0, 0.75, 0.99))
+    plans = [LatticeHash.plan(sample, 10**6, 0.93, 0.999) for sample in (spread, close, np.vstack([spread, crowd]))]
+    assert plans[1].meetings(close) < plans[0].meetings(close) / 2 and plans[2] == plans[0]
+    own, near = (plans[1].cells(vectors).reshape(1000, -1) for vectors in (close, at_cosine(close, 0.93, rng)))
+    assert share_a_cell(own, near).mean() >= 0.99
+
+
+def test_doubling_vectors_with_a_common_direction_doubles_the_tile_rows_and_spares_other_labels(spark, monkeypatch):
+    rng, tiles, cut, others = np.random.default_rng(6), [], embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiles.append(cut(*given)) or tiles[-1])
+    monkeypatch.setattr(embedding_dedup, "stage_result", lambda _, build: build())
+
+    def pairs(n: int, label: int):
+        units = leaning(n // 2, 0.5, rng)
+        vectors = to_lists(np.vstack([units, at_cosine(units, 0.9301, rng)]))
+        columns = {"vec_id": label * np.arange(1, n + 1), "embedding": vectors, "label": [label] * n}
+        return spark.createDataFrame(pa.table(columns))
+
+    small = pairs(2000, -1)
+    for n in (12_000, 24_000):
+        found = embedding_dedup.near_duplicates(pairs(n, 1).union(small))
+        assert found.where("vec_id > 0 AND n_links = 1").count() >= 0.995 * n
+        others.append((tuples(found.where("vec_id < 0")), tuples(tiles[-1].where("label < 0").select("node", "cell"))))
+    before, after = (rows.where("label > 0").count() for rows in tiles)
+    assert after <= 2.2 * before and others[0] == others[1]
+
+
+def test_the_caller_can_fix_the_hash(spark):
+    rng = np.random.default_rng(7)
+    units = leaning(200, 0, rng)
+    vectors = np.vstack([units, at_cosine(units, 0.95, rng)]).astype(np.float32)
+    hashing = LatticeHash.sized(0.93, 0.5, blocks=4)
+    rows = frame(spark, [(key, vector, 1) for key, vector in enumerate(vectors.tolist())], SCHEMAS["embeddings"])
+    met = share_a_cell(*hashing.cells(unit(vectors.astype(float))).reshape(2, 200, -1))
+    found = tuples(embedding_dedup.near_duplicates(rows, hashing=hashing))
+    assert [n_links for _, n_links, _, _ in found] == met.tolist() * 2 and not met.all()
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_crowds_of_copies_are_counted_exactly_without_comparing_their_middle(spark, monkeypatch):
     rng = np.random.default_rng(3)

@@ -2,6 +2,9 @@
 
 An example holds a reply and all turns before it, and only that reply is trainable. Every reply is
 thus learned once, in exactly the context in which it was given.
+
+The examples of a conversation grow with the square of its turns. So a long one is never gathered: it is
+cut into *runs* of turns, and each run makes its own examples, after the text of the runs before it.
 """
 
 import re
@@ -10,10 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import lookup, shuffle_partitions, stack
+from matinee.sources.scratch import stage
+
 REPLY_ROLE = "assistant"
-# The examples of a conversation grow with the square of its turns. If it has more than this many,
-# they are made in runs of this many, which are dealt out over all tasks.
-EXAMPLES_PER_RUN = 32
+# A conversation with more turns is long. Its runs have about half as many, unless they would be too many.
+LONG_TURNS, MAX_RUNS = 256, 256
+# The last example holds the whole conversation, and Spark's rows hold less than 2 GiB.
+MAX_EXAMPLE_BYTES = 1 << 29
 
 
 class Template(NamedTuple):
@@ -65,47 +72,88 @@ def expand_replies(turns: DataFrame, template: Template = Template(), keep_unans
     example, whole and with an empty mask.
 
     Rows are ordered by ``turn`` with nulls last, then by role and text; repeated rows are separate turns. A
-    null role or text is empty, and rows without ``conv_id`` form one conversation. Since the last example holds
-    all turns, a conversation must fit in one row. Other columns are ignored, and an empty table gives no rows.
+    null role or text is empty, and rows without ``conv_id`` form one conversation. One whose last example would
+    exceed 512 MiB raises a ``ValueError`` that names it. Other columns are ignored, and an empty table gives no rows.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+    return stack(examples_by_length(turns, template, keep_unanswered))
+
+
+def examples_by_length(turns: DataFrame, template: Template, keep_unanswered: bool) -> list[DataFrame]:
+    """The rows of :func:`expand_replies`, first for the short conversations and then for any long ones.
+
+    The first frame is partitioned by conversation, and so can be aggregated by it without a shuffle.
+    """
+    rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    long, runs = _long_conversations(rows, template), []
+    if long is not None:
+        placed = lookup(rows, long, "conv_id", null_safe=True)
+        rows, runs = placed.where("n_rows IS NULL"), [_in_runs(placed.where("n_rows IS NOT NULL"), template)]
+    whole = _gathered(rows, template, "conv_id")
+    whole = whole.selectExpr("*", "size(replies) AS n_rows", "0 AS n_before", "'' AS context")
+    return [_examples(each, template, keep_unanswered) for each in (whole, *runs)]
+
+
+def _long_conversations(rows: DataFrame, template: Template) -> DataFrame | None:
+    """The ``n_rows`` of each long conversation and its ``first`` and ``last`` turn, if there is any."""
+    size = F.octet_length("role") + F.octet_length("text") + len("".join(template[:3]).encode())
+    figures = map(F.expr, ("count(*) AS n_rows", "double(min(turn)) AS first", "double(max(turn)) AS last"))
+    sized = rows.groupBy("conv_id").agg(F.sum(size).alias("size"), *figures)
+    long = stage(sized.where((F.col("n_rows") > LONG_TURNS) | (F.col("size") > MAX_EXAMPLE_BYTES)))
+    largest = long.orderBy(F.desc("size")).first()
+    if largest and largest.size > MAX_EXAMPLE_BYTES:
+        raise ValueError(
+            f"Conversation {largest.conv_id} takes {largest.size} bytes, and no example can have over "
+            f"{MAX_EXAMPLE_BYTES}. Divide it into several."
+        )
+    return long if largest else None
+
+
+def _gathered(rows: DataFrame, template: Template, *keys: str) -> DataFrame:
+    """The ``marked`` turns under each key, in order, and which of them are ``replies``."""
 
     def marked(turn: Column) -> Column:
         begin, separator, end = map(F.lit, template[:3])
         return F.concat(begin, template.escape(turn.role), separator, template.escape(turn.text), end)
 
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text")))
+    replies = F.transform("turns", lambda turn: turn.role == REPLY_ROLE)
+    gathered = rows.groupBy(*keys).agg(ordered.alias("turns"))
+    return gathered.select(*keys, F.transform("turns", marked).alias("marked"), replies.alias("replies"))
+
+
+def _in_runs(rows: DataFrame, template: Template) -> DataFrame:
+    """Equal ranges of the turn numbers of each conversation, each after the ``context`` of ``n_before`` turns."""
+    n_runs = f"least(ceil(2 * n_rows / {LONG_TURNS}), {MAX_RUNS})"
+    run = F.expr(f"coalesce(floor((double(turn) - first) / (last - first + 1) * {n_runs}), {n_runs})")
+    runs = _gathered(rows.withColumn("run", run), template, "conv_id", "n_rows", "run")
+    sent = runs.withColumn("receiver", F.explode(F.expr(f"sequence(run, {n_runs})")))
+    received = sent.repartition(shuffle_partitions(rows.sparkSession), "conv_id", "receiver")
+
+    is_own = F.col("run") == F.col("receiver")
+    earlier = F.collect_list(F.when(~is_own, F.struct("run", F.array_join("marked", "").alias("text"))))
+    return received.groupBy("conv_id", "n_rows", "receiver").agg(
+        *(F.first(F.when(is_own, F.col(name)), ignorenulls=True).alias(name) for name in ("marked", "replies")),
+        F.sum(F.when(is_own, 0).otherwise(F.size("marked"))).cast("int").alias("n_before"),
+        F.array_join(F.sort_array(earlier).text, "").alias("context"),
+    )
+
+
+def _examples(runs: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    def target(is_reply: Column, index: Column) -> Column:
+        is_whole = F.col("n_before") + index + 1 == F.col("n_rows")
+        return F.struct((index + 1).alias("n_own"), is_reply.alias("is_reply"), is_whole.alias("is_whole"))
+
     def ends_an_example(target: Column) -> Column:
         return target.is_reply | (target.is_whole & F.lit(keep_unanswered))
 
-    def target(turn: Column, index: Column) -> Column:
-        is_reply, is_whole = turn.role == REPLY_ROLE, index + 1 == F.size("turns")
-        return F.struct((index + 1).alias("n_turns"), is_reply.alias("is_reply"), is_whole.alias("is_whole"))
-
-    prepared = conversations.select(
-        "conv_id",
-        F.transform("turns", marked).alias("marked"),
-        F.filter(F.transform("turns", target), ends_an_example).alias("targets"),
-    )
-    targets = _deal_out(prepared).select("conv_id", "marked", F.inline("targets"))
-    examples = targets.withColumn("text", F.array_join(F.slice("marked", 1, F.col("n_turns")), ""))
+    targets = runs.select("*", F.inline(F.filter(F.transform("replies", target), ends_an_example)))
+    examples = targets.withColumn("text", F.concat("context", F.array_join(F.slice("marked", 1, F.col("n_own")), "")))
 
     frame = len(template.begin + REPLY_ROLE + template.separator + template.end)
-    reply_chars = F.when(F.col("is_reply"), F.length(F.element_at("marked", F.col("n_turns"))) - frame).otherwise(0)
+    reply_chars = F.when(F.col("is_reply"), F.length(F.element_at("marked", F.col("n_own"))) - frame).otherwise(0)
     loss_end = F.length("text") - len(template.end)
     mask = [(loss_end - reply_chars).alias("loss_start"), loss_end.alias("loss_end")]
-    return examples.select("conv_id", "n_turns", "is_whole", "text", *mask)
-
-
-def _deal_out(conversations: DataFrame) -> DataFrame:
-    """Replace each long conversation by its runs of targets, each with the turns that it needs."""
-    is_long = F.size("targets") > EXAMPLES_PER_RUN
-    first = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(EXAMPLES_PER_RUN)))
-    runs = conversations.where(is_long).withColumn("first", first)
-    runs = runs.withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_RUN))
-    runs = runs.withColumn("marked", F.slice("marked", 1, F.element_at("targets", -1).n_turns))
-    return conversations.where(~is_long).unionByName(runs.repartition("conv_id", "first").drop("first"))
+    return examples.select("conv_id", F.expr("n_before + n_own AS n_turns"), "is_whole", "text", *mask)
 
 
 def masked_text(template: Template = Template()) -> Column:

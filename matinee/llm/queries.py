@@ -19,6 +19,7 @@ from matinee.llm import (
     toxicity,
 )
 from matinee.llm.corpus import fold, read_table
+from matinee.operators.joins import stack
 from matinee.sources.scratch import stage
 
 
@@ -40,7 +41,10 @@ def audit_chat_examples(turns: DataFrame, template: chat.Template = chat.Templat
     ``loss_chars`` and ``loss_sha256`` measure and digest the text under all its masks, in order.
     ``formatted_chars`` and ``n_examples`` are the length and number of its examples.
     """
-    examples = chat.expand_replies(turns, template, keep_unanswered=True)
+    return stack(_read_back(each, template) for each in chat.examples_by_length(turns, template, keep_unanswered=True))
+
+
+def _read_back(examples: DataFrame, template: chat.Template) -> DataFrame:
     read = examples.select(
         "conv_id",
         F.length("text").alias("n_chars"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import chat, queries
 from matinee.llm.corpus import SCHEMAS
-from tests.llm.support import frame, prose, runs_python, stored_rows
+from tests.llm.support import frame, plan_of, prose, runs_python, stored_rows
 from tests.support import tuples
 
 TEMPLATE = chat.Template()
@@ -57,6 +57,28 @@ def test_turns_and_replies_can_be_read_back(turns, template):
     assert {row[0]: row[1:5] for row in tuples(audit)} == expected_audit(TURNS)
 
 
+def test_long_conversations_are_made_in_runs_by_many_tasks(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}</s>") for turn in range(4000)]
+    rows += [(None, None if turn % 50 == 0 else (turn // 3 - 40) ** 9, "assistant", str(turn)) for turn in range(400)]
+    rows += [(2, None, "user", str(turn)) for turn in range(300)] + [(3, 0, "assistant", "short")]
+    turns = frame(spark, rows, SCHEMAS["conversations"])
+    assert {row[0]: row[1:5] for row in tuples(queries.audit_chat_examples(turns))} == expected_audit(rows)
+
+    examples = chat.expand_replies(turns).selectExpr("conv_id", "n_turns", "spark_partition_id() AS task").toPandas()
+    examples = examples[examples.conv_id == 1]
+    assert sorted(examples.n_turns) == list(range(2, 4001, 2)) and examples.task.value_counts().max() < 600
+
+
+def test_short_conversations_are_read_back_where_they_lie(turns):
+    assert plan_of(queries.audit_chat_examples(turns)).count("Exchange") == 1
+
+
+def test_a_conversation_that_no_row_could_hold_is_named(turns, monkeypatch):
+    monkeypatch.setattr(chat, "MAX_EXAMPLE_BYTES", 100_000)
+    with pytest.raises(ValueError, match="Conversation 4 takes"):
+        chat.expand_replies(turns)
+
+
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     rng = random.Random(1)
     parts = ["<", "\\", "/", "s>", "[", "INST]", "|im_end|>", "$1", "\n"]

@@ -5,7 +5,7 @@ checkpoint it can be read column by column, and Spark knows its size when it pla
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -74,6 +74,19 @@ def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return _write_and_read(spark, build(), path)
 
 
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before, which is freed as soon as its own is written."""
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = OwnFolder(spark, _current_folder(spark).path)
+        with scratch_scope(spark):
+            rows = _write_and_read(spark, step(rows), f"{folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     dictionaries = {f"{DICTIONARY}#{name}": "true" for name, kind in rows.dtypes if kind in REPETITIVE_TYPES}
     rows.write.options(**WRITE_OPTIONS, **dictionaries).parquet(path)

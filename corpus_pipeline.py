@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder, where it finds
 what it needs beside them. All but the last return the columns that they were given. Stages accept nulls
-in any column, repeated rows and empty tables; what comes of each is said below and at the operators.
+in any column and repeated rows, as said below and at the operators, and an empty table gives no rows.
 """
 
 from functools import partial
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.llm import decontamination, secret_scan, simhash, tokenization, toxicity
 from matinee.llm.corpus import read_table
 from matinee.llm.queries import toxicity_model
-from matinee.sources.scratch import stage_result
+from matinee.sources.scratch import stage_in_turn
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the folder's documents and labels rejects.
 
-    Each row is judged by its own whole text, and a null text as an empty one.
+    Each row is judged by the worst passage of its own text, however long that is, and a null text as an empty
+    one. Other columns pass unchanged, whatever they are called.
     """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -26,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group whose SimHashes are linked by 3 bits or fewer.
 
-    Null and blank texts form one group, repeated rows leave one, and rows without an id stay.
+    Null and blank texts form one group, repeated rows leave one, and rows without an id stay. Texts of any length
+    are hashed whole. Other columns pass unchanged, whatever they are called.
     """
     return simhash.drop_near_duplicates(docs)
 
@@ -34,7 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark.
 
-    Rows with one id stay or go together, and rows without a text or an id stay.
+    Rows with one id stay or go together, and rows without a text or an id stay. Texts of any length are searched
+    whole. Other columns pass unchanged, whatever they are called.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -42,7 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and count ``n_chars`` anew in the texts that changed.
 
-    Every row stays, and a null text stays null.
+    Every row stays, repeated ones too, and a null text stays null. Texts of any length are scanned whole. Other
+    columns pass unchanged, whatever they are called.
     """
     return secret_scan.redact_secrets(docs, length_column="n_chars")
 
@@ -50,7 +54,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids``, their number, and whether they decode to its text.
 
-    Every row gets a row, and a null or empty text has no ids.
+    Every row gets a row, repeated ones too, and a null or empty text has no ids. Texts and words of any length
+    are encoded whole. Other columns are ignored, whatever they are called.
     """
     return tokenization.encode(docs, verify=True)
 
@@ -65,8 +70,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage_result(spark, partial(function, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. It is freed once the next is written.
+    """
+    steps = (partial(function, spark, sf_dir=sf_dir) for _, function in STAGES)
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from matinee.llm import tokenization
@@ -53,3 +54,26 @@ def test_the_stages_pass_on_the_columns_of_an_empty_table(spark, tmp_path):
         result = stage(spark, docs, data_dir)
         assert result.dtypes == docs.dtypes and result.isEmpty()
     assert encode(spark, docs, data_dir).isEmpty()
+
+
+def test_repeated_rows_and_clashing_columns_pass_and_earlier_results_are_freed(spark, tmp_path, monkeypatch):
+    secret = f"{CLEAN[2]} token=hunter22"
+    rows = [(1, CLEAN[1], 1), (2, secret, 1), (3, ITEM, 1), (None, CLEAN[3], None), (4, prose(80_000, 4), 1)] * 2
+    docs, results, n_stored = frame(spark, rows, "doc_id long, text string, n_chars long"), [], []
+
+    def watched(stage):
+        def run(spark, given: DataFrame, sf_dir: str) -> DataFrame:
+            results.extend(Path(file.removeprefix("file:")) for file in given.inputFiles()[:1])
+            n_stored.append(sum(file.exists() for file in results))
+            assert given.dtypes == docs.dtypes and set(given.first()[3:]) == {"extra"}
+            return stage(spark, given, sf_dir)
+
+        return run
+
+    stored = corpus_pipeline.read_table
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *given: docs if "documents" in given else stored(*given))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, CLEAN, {1: 0}))
+    kept = [*[(None, CLEAN[3])] * 2, (1, CLEAN[1]), (2, secret.replace("hunter22", "[REDACTED]")), rows[4][:2]]
+    assert tuples(tokenization.decode(encoded)) == kept
+    assert n_stored == [0, 1, 1, 1, 1] and not any(file.exists() for file in results)

@@ -85,8 +85,8 @@ WITH docs AS MATERIALIZED (
                if(10 * n_bullet_lines > 9 * len(lines), 'bullet_lines', NULL),
                if(10 * n_ellipsis_lines > 3 * len(lines), 'ellipsis_lines', NULL)) AS failed_rules
     FROM (
-        SELECT *, len(list_filter(lines, lambda line: line ~ '[\s\v]*([•‣◦▪●]|[-*][\s\v]).*')) AS n_bullet_lines,
-               len(list_filter(lines, lambda line: line ~ '.*(\.\.\.|…)[\s\v]*')) AS n_ellipsis_lines
+        SELECT *, len([1 FOR line IN lines IF regexp_matches(line, '^[\s\v]*([•‣◦▪●]|[-*][\s\v])')]) AS n_bullet_lines,
+               len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipsis_lines
         FROM docs
     ) LEFT JOIN repeats USING (doc) LEFT JOIN singles USING (doc)
 )

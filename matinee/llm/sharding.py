@@ -53,8 +53,8 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -
 
     Rows of one key stay in one shard, unless they are too large for one. Repeated rows get slots next to each
     other, a null key or id counts as 0 and a null size as 1, and shards stay empty if there are too few rows.
-    The result does not depend on how the input is partitioned. Other columns are passed on, except an earlier
-    ``shard`` or ``slot``.
+    A single row that outweighs a shard, as a very long text may, gets one to itself. The result does not depend
+    on how the input is partitioned. Other columns are passed on, except an earlier ``shard`` or ``slot``.
     """
     spark = records.sparkSession
     placed = records.selectExpr(
@@ -73,7 +73,8 @@ def assign_shards(records: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS) -> None:
     """Write ``docs`` (``doc_id``, ``text``, ...) to the new folders ``path/shard=0`` and so on, in slot order.
 
-    Each row is written as its ``slot`` and the whole ``document``, so that no column is lost to a clash.
+    Each row is written as its ``slot`` and the whole ``document``, so that no column is lost to a clash. A text
+    of any length stays whole, so one that outweighs a shard makes that shard the largest.
     """
     keyed = with_text_keys(docs.select("doc_id", "text", F.struct("*").alias("document"))).drop("text")
     assigned = assign_shards(stage(keyed), n_shards).select("shard", "slot", "document")

@@ -1,12 +1,15 @@
 """Language identification, by its accuracy on texts that it has not learned from."""
 
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
 
 from matinee.llm import language_id, queries
+from matinee.llm.characters import gram_buckets
 from matinee.llm.language_id import LanguageModel, codewords, least_distance
 from tests.llm.support import frame, prose, stored_rows
 from tests.support import tuples
@@ -56,6 +59,30 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(0 < score <= 1 for _, _, score, _ in found)
 
 
+def slow_prediction(text: str, model: LanguageModel) -> tuple[str, float]:
+    """The language and its score, from looking up every n-gram and weighing every bit one by one."""
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        letters = [*map(ord, word), 0]
+        for end, order in product(range(1, len(letters) + 1), (1, 2, 3, 4)):
+            packed = sum(letter << 12 * back for back, letter in enumerate(reversed(letters[:end][-order:])))
+            buckets += gram_buckets(np.array([packed]), order, language_id.BUCKET_BITS).tolist()
+    margins = [math.fsum(weights[buckets]) / (len(buckets) / 4 + language_id.SHRINKAGE) for weights in model.weights]
+    losses = {
+        name: np.average([math.log(1 + math.exp(-bit * margin)) for bit, margin in zip(bits, margins)], weights=trust)
+        for name, bits, trust in zip(model.languages, model.code, model.reliability)
+    }
+    odds = {name: math.exp(-loss * len(margins) / least_distance(model.code)) for name, loss in losses.items()}
+    return min(losses, key=losses.get), max(odds.values()) / sum(odds.values())
+
+
+def test_predictions_equal_those_of_a_plain_decoder(spark, model):
+    texts = [f"{prose(1 + key % 7, key, ALL_SYLLABLES).title()}, 12 {prose(2, key)}!" for key in range(40)]
+    found = tuples(language_id.identify(frame(spark, enumerate(texts)), model))
+    expected = (slow_prediction(text, model) for text in texts)
+    assert [row[1:3] for row in found] == [(name, pytest.approx(score, rel=1e-4)) for name, score in expected]
+
+
 def test_odd_rows_have_a_defined_result(spark, model):
     long_text = prose(100_000, 1, LANGUAGES["l4"])
     rows = [(None, long_text), (1, None), (2, ""), (3, "12 😀 \u0301"), (3, "12 😀 \u0301")]

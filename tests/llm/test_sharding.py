@@ -37,6 +37,16 @@ def test_shards_are_even_and_only_keys_too_large_for_one_are_split(skewed):
     assert tuples(again) == sorted(table[["doc_id", "shard", "slot"]].itertuples(index=False, name=None))
 
 
+def test_shards_follow_a_plain_sort_and_end_within_a_range_of_its_prefix_sums(spark):
+    rng = random.Random(2)
+    rows = [(number, rng.randrange(10**4), rng.randint(1, 500)) for number in range(20_000)]
+    table = sharding.assign_shards(frame(spark, rows, RECORDS), 8).toPandas().sort_values(["key", "doc_id"])
+    assert table.shard.is_monotonic_increasing and table.slot.tolist() == table.groupby("shard").cumcount().tolist()
+    shards_filled = table["size"].cumsum() / table["size"].sum() * 8
+    ends = shards_filled.groupby(table.shard).max().tolist()
+    assert ends == pytest.approx(range(1, 9), abs=sharding.OVERFULL / sharding.RANGES_PER_SHARD)
+
+
 def test_overfull_ranges_are_subdivided(skewed):
     _, ranges = sharding._choose_ranges(skewed.selectExpr("key", "doc_id AS id", "size"), 100, seed=0)
     assert max(part.n_rows for part in ranges) <= sharding.OVERFULL * 30_000 / 100

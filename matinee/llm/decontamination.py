@@ -205,7 +205,10 @@ def _item_windows(evidence: Evidence, batches: Batches) -> Iterator[Columns]:
 
 
 def _wordy_windows(tokens: Tokens, bounds: np.ndarray, evidence: Evidence) -> np.ndarray:
-    """The starts and the ends of the items' windows. Each is doubled, within its item, until it has enough words."""
+    """The starts and the ends of the items' windows. Each is doubled, within its item, until it has enough words.
+
+    A doubled window starts at a multiple of half its length, so even a long list of numbers has only a few.
+    """
     n_words, length = _words_before(tokens), evidence.window
     starts, found = np.arange(len(tokens.row)), [np.empty((2, 0), int)]
     while len(starts):
@@ -214,7 +217,8 @@ def _wordy_windows(tokens: Tokens, bounds: np.ndarray, evidence: Evidence) -> np
         starts = np.maximum(ends - length, item_starts)
         is_wordy = n_words[ends] - n_words[starts] >= evidence.min_words
         found.append(np.stack([starts, ends])[:, is_wordy])
-        starts, length = starts[~is_wordy & (item_ends - item_starts > length)], 2 * length
+        can_grow = ~is_wordy & (item_ends - item_starts > length)
+        starts, length = (starts - (starts - item_starts) % length)[can_grow], 2 * length
     return np.unique(np.hstack(found), axis=1)
 
 
@@ -230,6 +234,8 @@ def _document_windows(
             canonical, text_ends = tokens.canonical(), first_tokens(tokens, len(batch))[tokens.row + 1]
             for length, starts in zip(lengths, _possible_starts(tokens, lengths, evidence)):
                 starts = starts[(starts + length > n_repeated) & (starts + length <= text_ends[starts])]
+                if not len(starts):
+                    continue
                 hashes = range_hashes(canonical, starts, starts + length).view(np.int64)
                 starts, hashes = _passing(bloom.value, starts, hashes)
                 yield [

@@ -10,8 +10,9 @@ from matinee.operators.evaluation import GUESS_SEED
 from matinee.operators.fitting import fit
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, Penalties
 from matinee.operators.resampling import FOLD_SEED, N_FOLDS
-from matinee.operators.tuning import Grids, plain_and_tuned, tune
-from matinee.plans.workspace import HOLDOUT, PENALTIES, Workspace
+from matinee.operators.splits import Splits
+from matinee.operators.tuning import Grids, Tuning, measure, plain_and_tuned, tune
+from matinee.plans.workspace import PENALTIES, Workspace
 from matinee.sources.dataset import Dataset
 from matinee.sources.scratch import scratch_scope, stage_result
 
@@ -64,6 +65,17 @@ def strict_prediction_rmse(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def _stored_choice(space: Workspace, grids: Grids | None) -> dict[str, float | None]:
+    """The penalties that a report takes as they are: those of the current split, unless it was given grids."""
+    return {} if grids else space.current_penalties()
+
+
+def _plain_and_tuned(space: Workspace, parts: Splits, grids: Grids | None) -> list[Tuning]:
+    rows = parts.train, parts.test, space.data.traits()
+    chosen = _stored_choice(space, grids)
+    return measure(*rows, NO_PENALTIES, Penalties.where_chosen(chosen)) if chosen else plain_and_tuned(*rows, grids)
+
+
 def model_scoreboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grids: Grids | None = None
 ) -> DataFrame:
@@ -71,13 +83,16 @@ def model_scoreboard(
 
     ``improvement`` is the percent by which a row lowers the error of the row above. The regularized models
     start again from the movie effect, so the first of them has none.
+
+    Like the three jobs after it, this takes the penalties that ``tune_penalties`` stored at the location for its
+    current split. If there are none, or ``grids`` are given, it tunes for itself.
     """
     space = Workspace(spark, data_dir, output_dir)
     with scratch_scope(spark):
         parts = space.splits()
-        plain, tuned = plain_and_tuned(parts.train, parts.test, space.data.traits(), grids)
-        board = evaluation.scoreboard(plain, tuned, parts.test)
-        return space.store.save(SCOREBOARD, board, origin=space.split_origin()).orderBy("position")
+        board = evaluation.scoreboard(*_plain_and_tuned(space, parts, grids), parts.test)
+        origin = space.split_origin() | space.store.editions(PENALTIES)
+        return space.store.save(SCOREBOARD, board, origin=origin).orderBy("position")
 
 
 def regularization_gain(
@@ -85,8 +100,7 @@ def regularization_gain(
 ) -> DataFrame:
     """By how much the tuned penalties lower the test error, with one to four effects."""
     space = Workspace(spark, data_dir, output_dir)
-    parts = space.splits()
-    return evaluation.gains_by_depth(*plain_and_tuned(parts.train, parts.test, space.data.traits(), grids))
+    return evaluation.gains_by_depth(*_plain_and_tuned(space, space.splits(), grids))
 
 
 def postprocess_errors(
@@ -97,8 +111,11 @@ def postprocess_errors(
     ``variant`` is ``raw``, ``clamped`` to the star scale, or clamped and ``rounded``.
     """
     space = Workspace(spark, data_dir, output_dir)
-    parts = space.splits()
-    model = tune(parts.train, parts.test, space.data.traits(), grids).model
+    parts, traits = space.splits(), space.data.traits()
+    if chosen := _stored_choice(space, grids):
+        model = fit(parts.train, traits, Penalties.where_chosen(chosen))
+    else:
+        model = tune(parts.train, parts.test, traits, grids).model
     variants = evaluation.corrections(model.score())
     figures = evaluation.compare_predictors(model.with_effects(parts.test), variants)
     return figures.selectExpr("predictor AS variant", "n_test", "min_pred", "max_pred", "rmse")
@@ -109,15 +126,14 @@ def validate_model(
 ) -> DataFrame:
     """Tune, refit on all development ratings, and report the error on the untouched validation set.
 
-    Unless ``grids`` are given, penalties that ``tune_penalties`` chose on the stored split are taken as they
+    Unless ``grids`` are given, penalties that ``tune_penalties`` chose on the current split are taken as they
     are. Without test rows none is chosen: they are reported as null, and the fit uses the standing ones.
     """
     space = Workspace(spark, data_dir, output_dir)
 
     def validate() -> DataFrame:
         parts, traits = space.splits(), space.data.traits()
-        is_tuned = not grids and space.store.has(HOLDOUT) and space.store.has(PENALTIES, space.split_origin())
-        chosen = space.chosen_penalties() if is_tuned else tune(parts.train, parts.test, traits, grids).chosen
+        chosen = _stored_choice(space, grids) or tune(parts.train, parts.test, traits, grids).chosen
         model = fit(parts.dev, traits, Penalties.where_chosen(chosen))
         return evaluation.validation_error(model, parts.validation, chosen)
 

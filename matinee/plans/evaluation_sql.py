@@ -17,7 +17,7 @@ from matinee.plans.shared_sql import (
 )
 
 _GUESS = f"({ticket(3)} % 10 + 1) / 2"
-_PLAIN_FIT = fitted("plain", learning("train", "test"), PLAIN)
+PLAIN_FIT = fitted("plain", learning("train", "test"), PLAIN)
 _STANDING_FIT = fitted("model", learning("dev", "validation"))
 TUNED_FIT = fitted("tuned", learning("train", "test"), TUNED)
 FINAL_FIT = fitted("final", learning("dev", "validation"), TUNED)
@@ -48,13 +48,13 @@ predictions AS (
     FROM plain WHERE NOT learns)"""
 
 PREDICT_TEST_RATINGS = statement(
-    FACTS, SPLITS, _PLAIN_FIT, _PLAIN_PREDICTIONS, "SELECT * EXCLUDE (rating_year) FROM predictions"
+    FACTS, SPLITS, PLAIN_FIT, _PLAIN_PREDICTIONS, "SELECT * EXCLUDE (rating_year) FROM predictions"
 )
 
 STRICT_PREDICTION_RMSE = statement(
     FACTS,
     SPLITS,
-    _PLAIN_FIT,
+    PLAIN_FIT,
     _PLAIN_PREDICTIONS,
     f"""
 SELECT rating_year, count(*) AS n, count(*) - count(pred_full) AS n_missing,
@@ -70,51 +70,40 @@ _SCOREBOARD_ROWS = [
     *((f"{label} Reg", _test_error("tuned", _first_terms(n))) for n, label in enumerate(_LABELS, 1)),
     ("All Reg + Correction", _test_error("tuned", "pred")),
 ]
-_SCOREBOARD = " UNION ALL ".join(
+SCOREBOARD = " UNION ALL ".join(
     f"SELECT {position} AS position, '{method}' AS method, {error} AS rmse"
     for position, (method, error) in enumerate(_SCOREBOARD_ROWS, 1)
 )
+GAINS = " UNION ALL ".join(
+    f"""
+SELECT *, 100 * (1 - rmse_regularized / nullif(rmse_plain, 0)) AS gain_percent
+FROM (SELECT {n} AS n_effects, {_test_error("plain", _first_terms(n))} AS rmse_plain,
+             {_test_error("tuned", _first_terms(n))} AS rmse_regularized)"""
+    for n in range(1, 5)
+)
+CORRECTIONS = " UNION ALL ".join(
+    f"""
+SELECT '{variant}' AS variant, count(*) AS n_test, min({value}) AS min_pred, max({value}) AS max_pred,
+       {rmse(value)} AS rmse
+FROM tuned WHERE NOT learns"""
+    for variant, value in {"raw": "score", "clamped": "pred", "rounded": "round_even(pred * 2, 0) / 2"}.items()
+)
 
 MODEL_SCOREBOARD = statement(
     FACTS,
     SPLITS,
     TUNING,
-    _PLAIN_FIT,
+    PLAIN_FIT,
     TUNED_FIT,
     f"""
 SELECT *, CASE WHEN position <> 7 THEN 100 * (1 - rmse / nullif(lag(rmse) OVER (ORDER BY position), 0))
           END AS improvement
-FROM ({_SCOREBOARD})""",
+FROM ({SCOREBOARD})""",
 )
 
-REGULARIZATION_GAIN = statement(
-    FACTS,
-    SPLITS,
-    TUNING,
-    _PLAIN_FIT,
-    TUNED_FIT,
-    " UNION ALL ".join(
-        f"""
-SELECT *, 100 * (1 - rmse_regularized / nullif(rmse_plain, 0)) AS gain_percent
-FROM (SELECT {n} AS n_effects, {_test_error("plain", _first_terms(n))} AS rmse_plain,
-             {_test_error("tuned", _first_terms(n))} AS rmse_regularized)"""
-        for n in range(1, 5)
-    ),
-)
+REGULARIZATION_GAIN = statement(FACTS, SPLITS, TUNING, PLAIN_FIT, TUNED_FIT, GAINS)
 
-POSTPROCESS_ERRORS = statement(
-    FACTS,
-    SPLITS,
-    TUNING,
-    TUNED_FIT,
-    " UNION ALL ".join(
-        f"""
-SELECT '{variant}' AS variant, count(*) AS n_test, min({value}) AS min_pred, max({value}) AS max_pred,
-       {rmse(value)} AS rmse
-FROM tuned WHERE NOT learns"""
-        for variant, value in {"raw": "score", "clamped": "pred", "rounded": "round_even(pred * 2, 0) / 2"}.items()
-    ),
-)
+POSTPROCESS_ERRORS = statement(FACTS, SPLITS, TUNING, TUNED_FIT, CORRECTIONS)
 
 VALIDATE_MODEL = statement(
     FACTS,

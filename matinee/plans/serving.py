@@ -1,19 +1,75 @@
-"""Jobs around the lists that users are served: renewing them after a release, and seeing how they fared."""
+"""Jobs around what users are served: promoting a model, renewing the lists, and seeing how they fared."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.functions.metrics import rmse
 from matinee.operators import merging, outcomes
 from matinee.operators.facts import RATING_COLUMNS, usable_ratings
 from matinee.operators.joins import stack
+from matinee.operators.model import STANDING_PENALTIES, TERMS, Penalties, RatingModel
 from matinee.operators.newcomers import CURRENT_YEAR
 from matinee.operators.profile import LIST_LENGTH, WELL_KNOWN_RATINGS
 from matinee.plans import ingest
+from matinee.plans.modelling import tune_penalties
 from matinee.plans.recommending import USER_LISTS, renew_user_lists
 from matinee.plans.workspace import MODEL, Workspace
+from matinee.session import map_concurrently
 from matinee.sources.dataset import Dataset
 from matinee.sources.scratch import scratch_scope, stage
+from matinee.sources.small import small_frame
 
 BEFORE_RELEASE = "before_release"
+PROMOTION = "promotion"
+# The two models that compete for being served, and the names under which they are stored.
+CANDIDATES = {"standing": "standing_model", "tuned": "tuned_model"}
+MIN_GAIN = 1e-9
+
+
+def promote_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    min_gain: float = MIN_GAIN,
+) -> DataFrame:
+    """Refit the history with the tuned penalties, and serve that model only if it predicts later ratings better.
+
+    Its rival has the standing penalties, and wins unless its error is greater by more than ``min_gain``. Both are
+    judged on the new ratings of the feed in ``feed_dir``, or else beside the history, and neither learns from them.
+    Penalties that are not yet stored for the current split are tuned first. What the location serves stays in use
+    until the verdict, and a rerun reuses whatever was finished on the same input files.
+    """
+    space = Workspace(spark, data_dir, output_dir)
+    models = {"standing": space.candidate(CANDIDATES["standing"], STANDING_PENALTIES)}
+    if not space.store.has(MODEL):
+        space.serve(CANDIDATES["standing"])
+    if not space.current_penalties():
+        tune_penalties(spark, data_dir, space.store.root)
+    models["tuned"] = space.candidate(CANDIDATES["tuned"], Penalties.where_chosen(space.chosen_penalties()))
+
+    with scratch_scope(spark):
+        later = stage(_later_ratings(space.data, Dataset(spark, feed_dir or data_dir)))
+
+        def judge(model: RatingModel) -> Row:
+            return model.predict(later, space.data.traits()).agg(F.count("*"), rmse(F.col("pred"))).first()
+
+        figures = dict(zip(models, map_concurrently(spark, judge, models.values())))
+    (_, standing_error), (_, tuned_error) = figures.values()
+    winner = "tuned" if tuned_error is not None and standing_error - tuned_error > min_gain else "standing"
+    space.serve(CANDIDATES[winner])
+
+    rows = [(name, *map(model.penalties.get, TERMS), *figures[name], name == winner) for name, model in models.items()]
+    penalties = ", ".join(f"penalty_{term} double" for term in TERMS)
+    verdict = small_frame(spark, rows, f"model string, {penalties}, n_judged long, rmse double, is_served boolean")
+    return space.store.save(PROMOTION, verdict, origin=space.store.editions(MODEL, *CANDIDATES.values()))
+
+
+def _later_ratings(history: Dataset, feed: Dataset) -> DataFrame:
+    """The usable ratings of a feed that the history lacks, each once."""
+    deliveries = stage(usable_ratings(feed.table("rating_feed")).select(*RATING_COLUMNS, "rating_year").distinct())
+    return merging.without_known_ids(deliveries, merging.index_ids(history.table("ratings")))
 
 
 def refresh_after_release(
@@ -67,6 +123,5 @@ def recommendation_outcomes(
     movie is their latest new rating of it, and ``mean_other`` is the mean verdict on movies outside their list.
     """
     space = Workspace(spark, data_dir)
-    deliveries = stage(usable_ratings(space.data.table("rating_feed")).select(RATING_COLUMNS).distinct())
-    new_rows = merging.without_known_ids(deliveries, merging.index_ids(space.data.table("ratings")))
+    new_rows = _later_ratings(space.data, space.data)
     return outcomes.by_rank(renew_user_lists(space, n, year, more_than), outcomes.verdicts(new_rows))

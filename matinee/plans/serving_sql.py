@@ -2,10 +2,45 @@
 
 from matinee.plans.ingest_sql import CHECKED_LINES, MERGE_MOVIE_RELEASE
 from matinee.plans.recommending_sql import user_lists
-from matinee.plans.shared_sql import NEW_FEED_ROWS, enriched, statement
+from matinee.plans.shared_sql import (
+    FACTS,
+    NEW_FEED_ROWS,
+    SPLITS,
+    STANDING,
+    TERM_KEYS,
+    TUNED,
+    TUNING,
+    enriched,
+    fitted,
+    learning,
+    rmse,
+    statement,
+)
 
 _VALUES = "user_id, movie_id, rating, rated_at"
 
+
+def _judged(model: str, penalties: tuple[str, ...]) -> str:
+    listed = ", ".join(f"{penalty}::DOUBLE AS penalty_{term}" for term, penalty in zip(TERM_KEYS, penalties))
+    return f"""
+    SELECT '{model}' AS model, {listed}, count(*) FILTER (NOT learns) AS n_judged,
+           {rmse("pred", "NOT learns")} AS rmse
+    FROM {model}"""
+
+
+PROMOTE_TUNED_MODEL = statement(
+    FACTS,
+    SPLITS,
+    TUNING,
+    NEW_FEED_ROWS,
+    fitted("standing", learning("facts", "new_rows")),
+    fitted("tuned", learning("facts", "new_rows"), TUNED),
+    f"judged AS ({_judged('standing', STANDING)} UNION ALL {_judged('tuned', TUNED)})",
+    """
+SELECT *, (model = 'tuned') = coalesce(sum(if(model = 'tuned', -rmse, rmse)) OVER () > 1e-9, false) AS is_served
+FROM judged""",
+)
+
 REFRESH_AFTER_RELEASE = statement(
     CHECKED_LINES,
     f"merged_movies AS ({MERGE_MOVIE_RELEASE})",

@@ -106,8 +106,8 @@ def effects(model: str) -> str:
     return f"SELECT term, level, count(*) AS n, min(effect) AS effect FROM ({levels(model)}) GROUP BY ALL"
 
 
-def _tuning_step(term: str, key: str, rows: str) -> str:
-    grid = "range(300, 401, 10)" if term == "year_diff" else "[step / 4 FOR step IN range(41)]"
+def _tuning_step(term: str, key: str, rows: str, grid: str | None) -> str:
+    grid = grid or ("range(300, 401, 10)" if term == "year_diff" else "[step / 4 FOR step IN range(41)]")
     return f"""
 totals_{term} AS MATERIALIZED (
     SELECT *, count(*) FILTER (learns) OVER (PARTITION BY {key}) AS n,
@@ -158,16 +158,16 @@ test AS (SELECT * EXCLUDE (split) FROM train_test WHERE split = 'test')"""
 
 SPLITS = f"{HOLDOUT}, {TRAIN_TEST}"
 
-TUNING = ",".join(
-    [
-        f"""after_mean AS (
-    SELECT *, rating - avg(rating) FILTER (learns) OVER () AS residual FROM ({learning("train", "test")}))""",
-        *(
-            _tuning_step(term, key, f"after_{earlier}")
-            for earlier, (term, key) in zip(["mean", *TERM_KEYS], TERM_KEYS.items())
-        ),
-    ]
-)
+
+def tuning(grid: str | None = None) -> str:
+    """The ``best_<term>`` of the default grids, or of one list of penalties for all terms."""
+    start = f"""after_mean AS (
+    SELECT *, rating - avg(rating) FILTER (learns) OVER () AS residual FROM ({learning("train", "test")}))"""
+    steps = zip(["mean", *TERM_KEYS], TERM_KEYS.items())
+    return ",".join([start, *(_tuning_step(term, key, f"after_{earlier}", grid) for earlier, (term, key) in steps)])
+
+
+TUNING = tuning()
 
 NEW_FEED_ROWS = enriched(
     "new_rows", "(SELECT DISTINCT * FROM rating_feed WHERE rating_id NOT IN (SELECT rating_id FROM ratings))"

@@ -1,8 +1,8 @@
 """What the whole studies return, in DuckDB SQL."""
 
-from matinee.plans.evaluation_sql import CHOSEN_PENALTIES, FINAL_FIT, TUNED_FIT
+from matinee.plans.evaluation_sql import CHOSEN_PENALTIES, CORRECTIONS, FINAL_FIT, GAINS, PLAIN_FIT, SCOREBOARD, TUNED_FIT
 from matinee.plans.ingest_sql import CHECKED_LINES, SPLIT_MOVIE_LINES
-from matinee.plans.shared_sql import FACTS, SPLITS, TRAIN_TEST, TUNING, enriched, held_out, rmse, statement
+from matinee.plans.shared_sql import FACTS, SPLITS, TRAIN_TEST, TUNING, enriched, held_out, rmse, statement, tuning
 
 RELEASE_TO_VALIDATION_ERROR = statement(
     CHECKED_LINES,
@@ -36,3 +36,19 @@ SELECT (SELECT count(*) FROM dev) AS n_dev, (SELECT count(*) FROM validation) AS
        (SELECT {rmse("pred", "NOT learns")} FROM tuned) AS test_rmse,
        (SELECT {rmse("pred", "NOT learns")} FROM final) AS validation_rmse""",
 )
+
+TUNE_ONCE_THEN_REPORT = statement(
+    FACTS,
+    SPLITS,
+    tuning("[2 ** exponent FOR exponent IN range(11)]"),
+    PLAIN_FIT,
+    TUNED_FIT,
+    FINAL_FIT,
+    f"""
+SELECT 'penalties' AS report, term AS label, penalty AS value
+FROM (FROM best_movie UNION ALL FROM best_user UNION ALL FROM best_genres UNION ALL FROM best_year_diff)
+UNION ALL SELECT 'scoreboard', method, rmse FROM ({SCOREBOARD})
+UNION ALL SELECT 'gain', n_effects::VARCHAR, gain_percent FROM ({GAINS})
+UNION ALL SELECT 'postprocess', variant, rmse FROM ({CORRECTIONS})
+UNION ALL SELECT 'validation', 'rmse', {rmse("pred", "NOT learns")} FROM final""",
+)

@@ -1,7 +1,8 @@
 """What jobs hand on to one another when they are given the same output location.
 
 Each stored result records its origin: the model its history and catalog, the vectors their model,
-and whatever was tuned its split. A result of another origin is never taken for the current one.
+and whatever was tuned its split. Input tables are known by a fingerprint of their files. A result of
+another origin is never taken for the current one.
 """
 
 from collections.abc import Callable
@@ -30,6 +31,7 @@ HISTORY = "history"
 CATALOG = "catalog"
 HOLDOUT = "holdout"
 TRAIN_TEST = "train_test"
+STANDARD_SPLITS = "standard_splits"
 
 
 class Workspace:
@@ -71,11 +73,13 @@ class Workspace:
         digest = delivery.agg(F.count("*"), F.bit_xor(F.xxhash64(*delivery.columns))).first()
         return self.store.load_or_build_bundle(name, lambda: Bundle({}, describe()), {"delivery": list(digest)}).values
 
+    def _data_origin(self, entries: int = 0, catalog: str | None = None) -> dict:
+        """So many entries of the history and an edition of the catalog; without them, the input tables' files."""
+        inputs = [name for name, stored in (("ratings", entries), ("movies", catalog)) if not stored]
+        return {HISTORY: entries, CATALOG: catalog, "files": self.data.fingerprint(*inputs)}
+
     def _model_origin(self) -> dict:
-        """The stored history and catalog by their number, and input tables in their place by their size."""
-        entries, edition = self._history.next_number(), self.store.edition(CATALOG)
-        history = {HISTORY: entries} if entries else {"ratings_bytes": self.data.size("ratings")}
-        return history | ({CATALOG: edition} if edition else {"movies_bytes": self.data.size("movies")})
+        return self._data_origin(self._history.next_number(), self.store.edition(CATALOG))
 
     def fit_model(self, penalties: Penalties = STANDING_PENALTIES) -> RatingModel:
         """Fit the model on the current ratings, store it, and return it as loaded from storage."""
@@ -91,9 +95,26 @@ class Workspace:
 
     def current_model(self) -> RatingModel:
         """The model of the current ratings: the stored one, refitted with its penalties if they have changed."""
+        if not self.store.has(MODEL):
+            return self.fit_model()
         model = self.model()
         return model if self.store.has(MODEL, self._model_origin()) else self.fit_model(Penalties(**model.penalties))
 
+    def candidate(self, name: str, penalties: Penalties) -> RatingModel:
+        """The model of the input tables with these penalties, stored under its own name and not yet served."""
+
+        def build() -> Bundle:
+            return fit(self.data.ratings(), self.data.traits(), penalties).to_bundle()
+
+        origin = {"data": self._data_origin(), PENALTIES: list(penalties)}
+        return RatingModel.from_bundle(self.store.load_or_build_bundle(name, build, origin))
+
+    def serve(self, name: str) -> None:
+        """Make a stored :meth:`candidate` the model, unless it is. Readers see the old one until all of it is there."""
+        candidate, origin = self.store.load_bundle(name), self.store.origin_of(next(self.store.versions(name)))["data"]
+        if not self.store.has(MODEL, origin) or self.model().penalties != candidate.values["penalties"]:
+            self.store.save_bundle(MODEL, candidate, origin)
+
     def pinned_model(self, name: str) -> RatingModel:
         """A copy of the model that was stored when this name was first asked for. Refits leave it alone."""
         return RatingModel.from_bundle(self.store.load_or_build_bundle(name, lambda: self.model().to_bundle()))
@@ -149,10 +170,21 @@ class Workspace:
         self.store.save_bundle(TRAIN_TEST, Bundle(tables, asdict(draw)), self.store.editions(HOLDOUT))
         return Splits(parts.dev, parts.validation, **self.store.load_bundle(TRAIN_TEST).tables)
 
+    def _standard_splits(self) -> Bundle:
+        return Bundle(vars(splits.split(self._ratings_to_split())), {})
+
+    def keep_splits(self) -> None:
+        """Spare the next jobs the drawing of :meth:`splits`. Standard ones hold only while the input stays as it is."""
+        if self.store.has(HOLDOUT):
+            self.splits()
+        else:
+            self.store.load_or_build_bundle(STANDARD_SPLITS, self._standard_splits, self.split_origin())
+
     def splits(self) -> Splits:
-        """The stored hold-out with its stored division, or else the standard splits, drawn for this job alone."""
+        """The stored hold-out with its stored division, or else the standard splits of the input."""
         if not self.store.has(HOLDOUT):
-            return splits.split(self._ratings_to_split())
+            are_kept = self._is_of_current_split(STANDARD_SPLITS)
+            return Splits(**(self.store.load_bundle(STANDARD_SPLITS) if are_kept else self._standard_splits()).tables)
         if not self.store.has(TRAIN_TEST, self.store.editions(HOLDOUT)):
             with scratch_scope(self.spark):
                 self.store_train_test()
@@ -160,10 +192,13 @@ class Workspace:
 
     def split_origin(self) -> dict:
         """The origin of a result that was measured on :meth:`splits`."""
-        return self.store.editions(HOLDOUT, TRAIN_TEST)
+        return self.store.editions(HOLDOUT, TRAIN_TEST) if self.store.has(HOLDOUT) else self._data_origin()
+
+    def _is_of_current_split(self, name: str) -> bool:
+        return self.store.has(name) and self.store.has(name, self.split_origin())
 
     def _tuned(self, name: str) -> DataFrame:
-        if self.store.has(name) and not self.store.has(name, self.split_origin()):
+        if self.store.has(name) and not self._is_of_current_split(name):
             raise ValueError(f"The stored {name} come from an earlier split. Tune again.")
         return self.store.load(name)
 
@@ -171,6 +206,12 @@ class Workspace:
         """The penalties that the last tuning chose; ``None`` where it had no test rows to choose by."""
         return dict(self._tuned(PENALTIES).select("term", "penalty").collect())
 
+    def current_penalties(self) -> dict[str, float | None]:
+        """The :meth:`chosen_penalties` if they were tuned on the current split, and otherwise none."""
+        if not self._is_of_current_split(PENALTIES):
+            return {}
+        return dict(self.store.load(PENALTIES).select("term", "penalty").collect())
+
     def tuned_taste(self, settings: TasteSettings) -> TasteSettings:
         """``settings`` with the length and the penalty that the last tuning chose."""
         best = self._tuned(TASTE_TRIALS).where("is_best").first()

@@ -55,9 +55,9 @@ class Dataset:
             return RAW_READERS[name](self.spark, path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def size(self, name: str) -> int:
-        """The bytes of one input table."""
-        return files.size(self.spark, self._location(name))
+    def fingerprint(self, *names: str) -> str | None:
+        """What changes whenever a file of the named tables is added, removed or written anew."""
+        return files.fingerprint(self.spark, *map(self._location, names)) if names else None
 
     def lines(self, name: str, line_end: str | None = None) -> DataFrame:
         """The ``line`` column of a table of lines, which saves text files the pass that numbers them."""

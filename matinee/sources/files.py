@@ -22,6 +22,16 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the path, length and modification time of every data file at or under ``paths``.
+
+    No file is opened, and the executors do the looking, so it is cheap for a table of any size.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digests = listing.selectExpr("cast(xxhash64(path, length, modificationTime) AS decimal(20)) AS digest")
+    return str(digests.coalesce(spark.sparkContext.defaultParallelism).groupBy().sum("digest").first()[0])
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -39,6 +39,11 @@ def fit(rows: Sequence[dict], penalties: Sequence[float] = STANDING) -> Callable
     return lambda row: mean + sum(effects[key].get(row[key], 0.0) for key in KEYS)
 
 
+def clamped(predict: Callable[[dict], float]) -> Callable[[dict], float]:
+    """A prediction function limited to the star scale."""
+    return lambda row: min(max(predict(row), 0.5), 5.0)
+
+
 def rmse(predict: Callable[[dict], float], rows: Sequence[dict]) -> float:
     """The root mean squared error of a prediction function."""
     return sqrt(fmean((row["rating"] - predict(row)) ** 2 for row in rows))

@@ -45,6 +45,7 @@ CASES = [
     *((name, "sample_dir") for name in ("ingest_release", "exploration_report", "model_scoreboard", "recommend")),
     *((name, "tiny_dir") for name in ("tune_penalties", "penalty_curves", "postprocess_errors", "validate_model")),
     *((name, "tiny_dir") for name in ("activity_histogram", "rating_age_trend", "split_balance", "recommend")),
+    *((name, "tiny_dir") for name in ("tune_once_then_report", "promote_tuned_model")),
     *((name, "empty_dir") for name in ("dataset_summary", "audit_ratings", "snapshot_tables", "baseline_errors")),
 ]
 

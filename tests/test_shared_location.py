@@ -1,15 +1,22 @@
 """Jobs that share an output location build on what is current there, and on nothing else."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from matinee.operators.factorization import TasteSettings
-from matinee.plans import evaluation, ingest, modelling, recommending, splitting, taste
+from matinee.operators.model import TERMS
+from matinee.plans import evaluation, ingest, modelling, recommending, splitting, study, taste
 from matinee.plans.study_sql import STUDY_ON_STORED_SPLIT
-from matinee.plans.workspace import TASTE, Workspace
+from matinee.plans.workspace import MODEL, TASTE, Workspace
+from matinee.sources.dataset import Dataset
+from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import records, run_sql, write_table, write_tables
 
 QUICK_TASTE = TasteSettings(length=2, tolerance=0.9)
+SPLIT_NAMES = ("train", "test", "dev", "validation")
 
 
 def values(rows, column: str) -> set:
@@ -53,3 +60,58 @@ def test_a_chosen_seed_reaches_validation_and_a_new_split_voids_what_was_tuned(s
         modelling.fit_model(*place, use_tuned=True)
     parts = space.splits()
     assert not values(parts.validation, "rating_id") & values(parts.train.union(parts.test), "rating_id")
+
+
+def test_other_ratings_of_the_same_size_cause_a_refit(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", ratings=[(1, 1, 10, 5.0, None), (2, 2, 20, 1.0, None)])
+    place, (file,) = (spark, data_dir, tmp_path / "out"), (data_dir / "ratings.parquet").iterdir()
+    table, sizes, preds = pq.read_table(file), set(), []
+    for ratings in ([5.0, 1.0], [1.0, 5.0]):
+        pq.write_table(table.set_column(3, "rating", [ratings]), file, compression="none")
+        sizes.add(file.stat().st_size)
+        preds.append(recommending.recommend_existing_users(*place, more_than=0).where("user_id = 1").first().pred)
+    assert len(sizes) == 1 and preds[0] < 3 < preds[1]
+
+    space = Workspace(*place)
+    space.current_model()
+    assert len(list(space.store.versions(MODEL))) == 2
+
+
+def test_a_fingerprint_follows_the_data_files_alone(spark, tmp_path):
+    folder = write_tables(tmp_path) / "ratings.parquet"
+    data = Dataset(spark, tmp_path)
+    seen = [data.fingerprint("ratings")]
+    (folder / "_SUCCESS").touch()
+    write_table(tmp_path, "movies", [(1, "", "")])
+    assert data.fingerprint("ratings") == seen[0]
+
+    os.utime(folder / "part-0000.parquet", (1, 1))
+    seen.append(data.fingerprint("ratings"))
+    write_table(folder / "year=2020", "ratings", [])
+    assert len({*seen, data.fingerprint("ratings")}) == 3
+
+
+def test_every_report_takes_the_stored_penalties_until_the_split_changes(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", **odd_tables())
+    place, penalties = (spark, data_dir, tmp_path / "out"), (3, 50, 700, 11)
+    for search in ("tune", "plain_and_tuned"):
+        monkeypatch.setattr(evaluation, search, None)
+    reports = study.tune_once_then_report(*place, grids={term: [value] for term, value in zip(TERMS, penalties)})
+    found = {(report, label): value for report, label, value in reports.collect()}
+
+    train, test, dev, validation = (brute_force.rows_of(name, data_dir) for name in SPLIT_NAMES)
+    plain, raw = (brute_force.rmse(brute_force.fit(train, chosen), test) for chosen in ((0, 0, 0, 0), penalties))
+    final = brute_force.rmse(brute_force.clamped(brute_force.fit(dev, penalties)), validation)
+    expected = {
+        ("scoreboard", "Movie + User + Genre + Time Effect Reg"): raw,
+        ("gain", "4"): 100 * (1 - raw / plain),
+        ("postprocess", "raw"): raw,
+        ("validation", "rmse"): final,
+    }
+    assert len(found) == 23 and {key: found[key] for key in expected} == pytest.approx(expected)
+
+    space = Workspace(*place)
+    assert space.current_penalties() == dict(zip(TERMS, penalties))
+    write_table(data_dir, "ratings", [(10**7, 1, 1, 0.5, None)])
+    parts = space.splits()
+    assert space.current_penalties() == {} and 10**7 in values(parts.dev.union(parts.validation), "rating_id")

@@ -172,7 +172,8 @@ def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
     """Each vector in each of its tiles. A cell that fits a block and has no large ball is one tile.
 
     In another cell the largest ball, its core, is cut into blocks, and so are the loose vectors
-    outside it. Each tile pairs a loose block with a block, so the core never meets itself.
+    outside it. Each tile pairs a loose block with a block, so the core never meets itself. The blocks of a
+    core are only as large as it takes to outweigh the copies of the loose vectors.
     """
     filed = _filed(vectors)
     parts = filed.groupBy(*CELL, "ball").count()
@@ -183,7 +184,7 @@ def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
         *CELL,
         "core.ball AS core",
         f"int(ceil((size - coalesce(core.count, 0)) / {block_size})) AS n_loose",
-        f"int(ceil(coalesce(core.count, 0) / {block_size})) AS n_core",
+        f"int(ceil(core.count / least(greatest(size - core.count, {CROWDED}), {block_size}))) AS n_core",
     )
     placed = lookup(filed, stage(layouts), *CELL).fillna({"n_loose": 1, "n_core": 0}).where("n_loose > 0")
     placed = placed.selectExpr(

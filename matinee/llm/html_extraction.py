@@ -5,7 +5,7 @@ the farther up. A container's points are discounted by the share of its text tha
 element around it that is suspected to be furniture. The best container outside the furniture is kept, with
 those of its siblings that belong to the same article.
 
-Where that leaves next to nothing, a second pass takes the best container wherever it lies, and trusts
+Where that leaves a stray line at most, a second pass takes the best container wherever it lies, and trusts
 the elements around it. So no name of a wrapper can cost a page its article.
 """
 
@@ -22,6 +22,7 @@ from matinee.llm.page_furniture import (
     WHOLE_PAGE,
     Page,
     Paragraph,
+    calls_itself_article,
     is_article,
     is_called,
 )
@@ -40,7 +41,7 @@ ARTICLE_FACTOR = 3
 SUSPECT_FACTOR, FURNITURE_FACTOR = 0.5, 0.2
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
-# Less text than this, without a heading, may be a stray line rather than the article.
+# Less text than this may be a stray line rather than the article or a part of it.
 SCANT_CHARS = 120
 
 
@@ -64,22 +65,28 @@ def main_text(html: str) -> str:
     """
     scores = Scores(Page(html))
     article = scores.article()
-    if scores.is_scant(article):
-        article = _second_pass(scores) or article
+    if _n_prose(article) <= 1 and not _has_heading(article[:-1]):
+        article = _second_pass(scores, sum(len(paragraph.text) for paragraph in article)) or article
     return " ".join(paragraph.text for paragraph in article)
 
 
-def _second_pass(first: "Scores") -> list[Paragraph]:
-    """The article around the best container that only names made furniture of, if that reads like one."""
-    page = first.page
+def _second_pass(first: "Scores", n_found_chars: int) -> list[Paragraph]:
+    """The article around the best container that only names made furniture of, if it reads like one.
+
+    It must outscore what was found before, unless that is scant. Where the page declares an article, only a
+    container in it that calls itself its content comes into question.
+    """
+    page, articles = first.page, {each for each in first.candidates if each.tag == "article"}
     is_declared = page.inherited(first.marks.get(element) == DECLARED for element in page.elements)
     doubted = [each for each in page.elements if first.in_furniture[each.number] and not is_declared[each.number]]
-    if not doubted:
+    if articles:
+        in_article = page.inherited(element in articles for element in page.elements)
+        doubted = [each for each in doubted if in_article[each.number] and is_called(each, ARTICLE_WORDS)]
+    best = max(doubted, key=first.score, default=None)
+    if not best or n_found_chars >= SCANT_CHARS and first.score(best) <= max(map(first.score, first.candidates)):
         return []
-    best = max(doubted, key=first.score)
     article = Scores(page, trusted=set(_upwards(best))).article()
-    n_prose = sum(paragraph.is_prose for paragraph in article)
-    return article if n_prose > 1 or n_prose and (_has_heading(article) or _calls_itself_article(best)) else []
+    return article if _n_prose(article) + (_has_heading(article) or calls_itself_article(best)) > 1 else []
 
 
 class Scores:
@@ -88,6 +95,7 @@ class Scores:
     def __init__(self, page: Page, trusted: Collection[Element] = ()):
         self.page, self.marks = page, page.suspects(trusted)
         self.in_furniture = page.inherited(map(self.is_furniture, page.elements))
+        self.candidates = [element for element in page.elements if not self.in_furniture[element.number]]
         self.titled = {paragraph.block.parent for paragraph in page.paragraphs if paragraph.is_title}
         self.chars, self.link_chars, self.points = ([0] * len(page.elements) for _ in range(3))
         for paragraph in page.paragraphs:
@@ -122,7 +130,7 @@ class Scores:
     def score(self, element: Element) -> float:
         """How likely a container is to be that of the article."""
         points = self._prose_points(element) * self.trust[element.number]
-        return points and points * ARTICLE_FACTOR ** (_calls_itself_article(element) + (element in self.titled))
+        return points and points * ARTICLE_FACTOR ** (calls_itself_article(element) + (element in self.titled))
 
     def article(self) -> list[Paragraph]:
         """The paragraphs of the best container and of its siblings, without the furniture and menus inside."""
@@ -132,12 +140,6 @@ class Scores:
             kept.append(element in tops or is_inside and not (self.is_furniture(element) or self._is_menu(element)))
         return [paragraph for paragraph in self.page.paragraphs if kept[paragraph.block.number]]
 
-    def is_scant(self, article: list[Paragraph]) -> bool:
-        """Whether so little was found that the article may lie elsewhere. A declared one is never doubted."""
-        if sum(len(paragraph.text) for paragraph in article) >= SCANT_CHARS or _has_heading(article[:-1]):
-            return False
-        return not any(each.tag == "article" and not self.in_furniture[each.number] for each in self.page.elements)
-
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
 
@@ -145,7 +147,10 @@ class Scores:
         return self.points[element.number] * (1 - self._link_density(element))
 
     def _is_menu(self, element: Element) -> bool:
-        return element.tag in ("div", "ol", "section", "ul") and self._link_density(element) > MENU_LINK_DENSITY
+        """Whether a box or list is mostly links, and more than a title that links to its own page."""
+        if element.tag not in ("div", "ol", "section", "ul") or self._link_density(element) <= MENU_LINK_DENSITY:
+            return False
+        return any(self.page.paragraphs[place].block.tag != "h1" for place in self.page.span(element))
 
     def _is_scattered(self, element: Element) -> bool:
         """Whether its text lies in many containers of which none has most, as that of comments and teasers does."""
@@ -155,7 +160,7 @@ class Scores:
 
     def _best_container(self) -> Element:
         """The container with the best score, widened to the article that it is a part of, or else to its wrappers."""
-        best = max((each for each in self.page.elements if not self.in_furniture[each.number]), key=self.score)
+        best = max(self.candidates, key=self.score)
         if article := next((outer for outer in _upwards(best) if outer.tag == "article"), None):
             return article
         while best.parent and not is_article(best):
@@ -195,8 +200,8 @@ def _upwards(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _calls_itself_article(element: Element) -> bool:
-    return is_article(element) or is_called(element, ARTICLE_WORDS)
+def _n_prose(paragraphs: list[Paragraph]) -> int:
+    return sum(paragraph.is_prose for paragraph in paragraphs)
 
 
 def _has_heading(paragraphs: list[Paragraph]) -> bool:

@@ -22,12 +22,17 @@ WHOLE_PAGE = ("", "html", "body")
 # Elements, roles and words of class names or ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond responses share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+ROLE_WORDS = frozenset(
+    "ad ads advert advertisement adverts aside breadcrumb breadcrumbs comment comments cookie disclaimer disqus footer "
+    "gdpr header login masthead modal nav navbar newsletter pager pagination popup promo related replies reply respond "
+    "sidebar signup sponsored subscribe toolbar topbar widget".split()
 )
+# Such words that a section of an article may also be about.
+TOPIC_WORDS = frozenset(
+    "advertising banner consent cookies copyright menu navigation notice responses share sharing side social "
+    "sponsor".split()
+)
+FURNITURE_WORDS = ROLE_WORDS | TOPIC_WORDS
 # Words that name one story, and those that name its place on the page too.
 STORY_WORDS = frozenset("article entry post story".split())
 ARTICLE_WORDS = STORY_WORDS | {"content", "main"}
@@ -94,7 +99,8 @@ class Page:
         self._is_literal = self.inherited(element.tag in LITERAL_TAGS for element in self.elements)
         self.paragraphs = list(self._read(runs))
         self.titles = Tally(paragraph.is_title for paragraph in self.paragraphs)
-        prose_blocks = (paragraph.block for paragraph in self.paragraphs if paragraph.is_prose)
+        self.sections = Tally(paragraph.block.tag in SECTION_HEADINGS for paragraph in self.paragraphs)
+        prose_blocks = (each.block for each in self.paragraphs if each.is_prose and not each.is_byline)
         self.own_prose = Counter(block.parent for block in prose_blocks if block.tag == "p")
 
         self._starts, self._ends = [len(self.paragraphs)] * len(self.elements), [0] * len(self.elements)
@@ -150,11 +156,12 @@ class Page:
         return marks | {element: NAMED for element in comments if element not in trusted}
 
     def _marked(self) -> Iterator[tuple[Element, int]]:
-        """A suspect is cleared if it wraps the article, or if it holds prose and only a word of its name is against it.
+        """A suspect is cleared if it wraps the article, is its body, or is a section that is named after its topic.
 
         The header of a story is no suspect at all.
         """
         prose_chars = Tally(len(paragraph.text) * paragraph.is_prose for paragraph in self.paragraphs)
+        links = Tally(paragraph.link_chars for paragraph in self.paragraphs)
         mains = Tally(is_article(element) and element.tag != "article" for element in self.elements)
         forms = Tally(element.tag == "form" for element in self.elements)
         in_story = self.inherited(is_article(element) or is_called(element, STORY_WORDS) for element in self.elements)
@@ -166,9 +173,19 @@ class Page:
                 span, inside = self.span(element), range(element.number, element.last + 1)
                 has_most = 2 * prose_chars[span] > prose_chars[self.span(self.elements[0])]
                 wraps_article = mark < DECLARED and (mains[inside] or self.titles[span] and has_most)
-                is_body = has_most and in_story[element.number] and not beside_prose
-                is_section = prose_chars[span] and not forms[inside] and _may_name_a_topic(element)
-                yield element, UNMARKED if wraps_article or mark == HINTED and (is_body or is_section) else mark
+                fills_story = has_most and in_story[element.number] and not beside_prose
+                is_body = mark == HINTED and (fills_story or prose_chars[span] and calls_itself_article(element))
+                is_text = mark < DECLARED and links[span] <= prose_chars[span] and not forms[inside]
+                is_section = is_text and self._names_a_topic(element, mark)
+                yield element, UNMARKED if wraps_article or is_body or is_section else mark
+
+    def _names_a_topic(self, element: Element, mark: int) -> bool:
+        """Ids and the names of sections tell what a text is about, while other classes tell what it is for."""
+        if _is_hidden(element) or any(name & ROLE_WORDS for name in _names(element)):
+            return False
+        by_id = not any(name & TOPIC_WORDS for name in _names(element, ["class"]))
+        is_section = element.tag == "section" or self.sections[self.span(element)] > 0
+        return by_id or is_section if mark == HINTED else by_id and element.tag == "section"
 
 
 class _Threads:
@@ -177,14 +194,13 @@ class _Threads:
     def __init__(self, page: Page, in_furniture: list[bool]):
         self.page, self.span, self.in_furniture = page, page.span, in_furniture
         self.prose = Tally(each.is_prose and not in_furniture[each.block.number] for each in page.paragraphs)
-        self.sections = Tally(paragraph.block.tag in SECTION_HEADINGS for paragraph in page.paragraphs)
         self.in_article = page.inherited(element.tag == "article" for element in page.elements)
 
     def comments(self) -> Iterator[Element]:
         """The posts, or the outermost element around them that holds no other prose."""
         story_starts = {None: 0}
         for parent in filter(self.span, self.page.elements):
-            is_story = self.page.titles[self.span(parent)] or is_article(parent) or is_called(parent, ARTICLE_WORDS)
+            is_story = self.page.titles[self.span(parent)] or calls_itself_article(parent)
             story_starts[parent] = self.span(parent).start if is_story else story_starts[parent.parent]
             thread = self._posts(parent)
             if thread and self.prose[range(story_starts[parent], self.span(thread[0]).start)]:
@@ -196,7 +212,7 @@ class _Threads:
     def _posts(self, parent: Element) -> list[Element]:
         """What lies under a heading for comments, articles within an article, or boxes with bylines.
 
-        Boxes without bylines count only outside an article, and beside prose that does without boxes.
+        Boxes without bylines count only outside an article, and right after a story that does without boxes.
         """
         children = [child for child in self.page.children[parent] if not self.in_furniture[child.number]]
         whole, in_article = self.span(parent), self.in_article[parent.number]
@@ -206,12 +222,16 @@ class _Threads:
             return nested
 
         tags = ("div",) if in_article else ("article", "div", "li")
-        boxes = [child for child in children if child.tag in tags and not self.sections[self.span(child)]]
+        boxes = [child for child in children if child.tag in tags and not self.page.sections[self.span(child)]]
         signed = list(filter(self._is_signed, boxes))
         if len(signed) > 1 and self._hold_all_prose(signed, range(self.span(signed[0]).start, whole.stop)):
             return signed
-        bare = [box for box in boxes if box.tag != "li" and not in_article and self.page.own_prose[parent.parent] > 1]
-        return bare if len(bare) > 2 and self._hold_all_prose(bare, whole) else []
+        bare = [box for box in boxes if box.tag != "li" and not in_article]
+        return bare if len(bare) > 2 and self._hold_all_prose(bare, whole) and self._follows_story(parent) else []
+
+    def _follows_story(self, element: Element) -> bool:
+        home = self.page.paragraphs[self.span(element).start - 1].block.parent
+        return self.page.own_prose[home] > 1 and (home is element.parent or self.page.titles[self.span(home)] > 0)
 
     def _is_signed(self, box: Element) -> bool:
         span = self.span(box)
@@ -232,6 +252,11 @@ def is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or declared("role") == "main" or declared("itemprop") == "articleBody"
 
 
+def calls_itself_article(element: Element) -> bool:
+    """Whether an element is the article by its declaration or by its name."""
+    return is_article(element) or is_called(element, ARTICLE_WORDS)
+
+
 def is_called(element: Element, words: frozenset[str]) -> bool:
     """Whether an element below the whole page has a name with one of these words and no word for furniture."""
     names = [] if element.tag in WHOLE_PAGE else _names(element)
@@ -247,12 +272,6 @@ def _names(element: Element, attributes: Iterable[str] = ("class", "id")) -> lis
     return [set(words) for words in worded if words and words[0] not in DESCRIBING_WORDS]
 
 
-def _may_name_a_topic(element: Element) -> bool:
-    """Ids and the names of sections and articles tell what the text is about; other classes tell what it is for."""
-    by_class = any(words & FURNITURE_WORDS for words in _names(element, ["class"]))
-    return not by_class or element.tag == "section" or is_article(element) or is_called(element, ARTICLE_WORDS)
-
-
 def _is_hidden(element: Element) -> bool:
     declared = element.attributes.get
     by_style = HIDING_STYLE.search(declared("style") or "")

@@ -37,6 +37,14 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="page has-sidebar sidebar-left"><main>{STORY}</main></div></form>',
     "bare": f"Title<br>{ONE}<br>Short.<hr>{TWO}",
     "a setting as a name": f'<article><h1>Title</h1><div class="entry-content share-enabled">{BODY}</div></article>',
+    "a wrapper in the article": f'<article><h1>Title</h1><div class="sidebar-wrap"><div class="content">{BODY}</div>',
+    "a long notice beside a form": f'<form><div id="content"><h2>Title</h2>{BODY}</div></form><div><div>{"ka " * 50}',
+    "a linked title": f'<article><div><h1><a href="/here">Title</a></h1></div>{BODY}</article>',
+    "roles as ids": (
+        f'<article>{STORY}<div id="inline-ad"><p>{NOISE}</div><section class="related-stories"><p>{NOISE}</section>'
+        f'<div class="legal-notice"><p>{NOISE}</div><section id="user-comments"><h2>Said</h2><p>{NOISE}</article>'
+    ),
+    "a thread beside the story": f"<main><div>{STORY}</div><div>{f'<div><p>{NOISE}</p></div>' * 30}</div></main>",
     "topics as ids": (
         f'<article><h1>Title</h1><section id="side-effects"><p>{ONE}</section><div class="partner-ad">{NOISE}</div>'
         f'<section id="social-impact"><h2>Short.</h2><p>{TWO}</section><section id="comments"><p>{NOISE}</article>'

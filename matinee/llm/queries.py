@@ -29,6 +29,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, benchmark)
 
 
+def unmatchable_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that have too few words to be found with other parameters, or at all."""
+    return decontamination.unmatchable_items(read_table(spark, data_dir, "benchmark"))
+
+
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training example for each reply of the conversations, with its loss mask."""
     return chat.expand_replies(read_table(spark, data_dir, "conversations"))

@@ -43,7 +43,8 @@ def slow_counts(text: str) -> tuple[int, ...]:
 
 def random_texts() -> list[str]:
     rng = random.Random(1)
-    words, gaps = ["a", "😀#", "A", "é\u00a0|", "\x1c", "\u2028", "...", "-"], [" ", " ", "\n", "\r\n", "\t\x0b", "\n \n"]
+    words = ["a", "😀#", "A", "é\u00a0|", "\x1c", "\u2028", "...", "-"]
+    gaps = [" ", " ", "\n", "\r\n", "\t\x0b", "\n \n"]
     return [
         "".join(rng.choice(words[: 1 + key % 8]) + rng.choice(gaps) for _ in range(rng.randint(0, 70)))
         for key in range(300)

@@ -1,6 +1,14 @@
 """What the whole studies return, in DuckDB SQL."""
 
-from matinee.plans.evaluation_sql import CHOSEN_PENALTIES, CORRECTIONS, FINAL_FIT, GAINS, PLAIN_FIT, SCOREBOARD, TUNED_FIT
+from matinee.plans.evaluation_sql import (
+    CHOSEN_PENALTIES,
+    CORRECTIONS,
+    FINAL_FIT,
+    GAINS,
+    PLAIN_FIT,
+    SCOREBOARD,
+    TUNED_FIT,
+)
 from matinee.plans.ingest_sql import CHECKED_LINES, SPLIT_MOVIE_LINES
 from matinee.plans.shared_sql import FACTS, SPLITS, TRAIN_TEST, TUNING, enriched, held_out, rmse, statement, tuning
 

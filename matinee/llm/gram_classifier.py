@@ -73,7 +73,8 @@ def train(labelled: DataFrame) -> Classifier:
     Without a marked text, every text scores next to 0.
     """
     with scratch_scope(labelled.sparkSession):
-        examples = _with_importance(labelled)
+        # Were the rows made in Python in the same task, every core would keep a second worker from then on.
+        examples = _with_importance(stage(labelled))
         sizes = dict(examples.groupBy("label").agg(F.expr("sum(importance * n_words)")).collect())
         if True not in sizes:
             return Classifier(GramTable(np.zeros(1)), intercept=-20.0)

@@ -22,7 +22,7 @@ from matinee.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # So much text shares one trie. More means fewer distinct words to segment, and more memory.
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 8 << 20
 # All other steps take so many rows or ids at a time, which keeps their intermediate copies small.
 ROWS_AT_A_TIME, IDS_AT_A_TIME = 256, 1 << 20
 

@@ -19,6 +19,8 @@ from matinee.sources.scratch import shared_folder
 
 # Work on characters takes some tens of bytes for each, so texts are handed over in slices of this size.
 SLICE_BYTES = 1 << 19
+# An executor holds each Arrow batch several times outside its heap, so batches of texts are smaller than Spark's.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -77,7 +79,12 @@ def map_texts(
     keep: Sequence[str],
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The ``keep`` columns of every row, then the columns that ``function`` computes from its text."""
+    """The ``keep`` columns of every row, then the columns that ``function`` computes from its text.
+
+    A session that has not chosen the size of Arrow batches gets ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, column, slice_bytes):

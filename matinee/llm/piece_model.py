@@ -1,7 +1,8 @@
 """A SentencePiece vocabulary, and the segmentation of many words at once by shared-prefix Viterbi.
 
 Sorted words are the depth-first order of their trie. The Viterbi scores of a prefix do not depend on
-what follows it, so each word keeps those of the prefix that it shares with the word before.
+what follows it, so each word keeps those of the prefix that it shares with the word before. The walk notes
+the last piece of each node's best path, and the paths of all words are then traced back together.
 
 A unigram model allows every path and takes the best. A BPE model's scores are only merge ranks; but a
 sequence is what merging yields exactly if each two neighbours are what merging yields for them alone.
@@ -15,6 +16,14 @@ import math
 import struct
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from matinee.llm.characters import shifted
+from matinee.llm.word_trie import WordTrie
 
 MARKER = "\u2581"
 # Numbers of the fields and of the enumerations in the model file's protocol buffer.
@@ -27,14 +36,18 @@ UNIGRAM, BPE = 1, 2
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10
 REMEMBERED_STEPS = 1 << 18
-# Words share at most so many first characters, and a longer one is scored this many at a time.
+# A trie is laid out for the words of so many characters at a time, which keeps its arrays small.
+BRANCH_CHARS = 1 << 16
+# A longer word is scored on its own, this many characters at a time.
 STRIDE_CHARS = 1 << 12
 # Two pieces are remembered as the digits of one number in this base.
 PAIR_BASE = 16_777_259
 
 NO_PIECE = -1
-# For a prefix: the best path's score, its last piece and that one's length, and the longest ending that begins a piece.
-Step = tuple[float, int, int, str]
+ID_LISTS = pa.list_(pa.int32())
+# For a prefix: the best path's score, its last piece, and the longest ending that begins a piece.
+Step = tuple[float, int, str]
+ROOT_STEP = (0.0, NO_PIECE, "")
 
 
 class _Memo(dict):
@@ -72,7 +85,7 @@ class PieceModel:
         self._scores = [struct.unpack("<f", piece.get(SCORE, bytes(4)))[0] for piece in pieces]
         self._ids = {text: number for number, text in enumerate(self._texts) if types[number] == NORMAL}
         self._arcs = {text: (number, len(text), self._scores[number]) for text, number in self._ids.items()}
-        self._lengths = [*map(len, self._texts), 1]
+        self._lengths = array("i", [*map(len, self._texts), 1])
         self._beginnings = {text[:length] for text in self._ids for length in range(len(text) + 1)}
         self._byte_ids = {int(self._texts[at][1:-1], 16): at for at, kind in enumerate(types) if kind == BYTE}
         self._unknown_id, self._unknown_score = types.index(UNKNOWN), min(self._scores) - UNKNOWN_PENALTY
@@ -83,45 +96,59 @@ class PieceModel:
         for byte, number in self._byte_ids.items():
             self.surfaces[number] = bytes([byte])
 
-    def segment(self, words: Iterable[str]) -> Iterator[Iterable[int]]:
+    def segment(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word, which has its leading spaces. The closer to sorted the words, the faster.
 
         Of paths with equal scores, the one whose last piece is the longest wins.
         """
-        previous, path = "", [(0.0, NO_PIECE, 0, "")]
-        for word in words:
-            shared, beginning = 0, word[:STRIDE_CHARS]
-            for ours, theirs in zip(beginning, previous):
-                if ours != theirs:
-                    break
-                shared += 1
-            del path[shared + 1 :]
-            for character in beginning[shared:]:
-                path.append(self._best_step(path, character))
-            if len(word) > STRIDE_CHARS:
-                yield self._with_fallback(word, self._streamed(word, path.copy()))
+        lengths, parts = pc.utf8_length(words).to_numpy(), [pa.array([], ID_LISTS)]
+        is_long, opens_branch = lengths > STRIDE_CHARS, np.diff(np.cumsum(lengths) // BRANCH_CHARS, prepend=-1) > 0
+        for start, end in pairwise([*np.flatnonzero(opens_branch | is_long | shifted(is_long)), len(words)]):
+            if is_long[start]:
+                ids = np.fromiter(self.stream(words[start].as_py()), np.int32)
+                parts.append(pa.ListArray.from_arrays([0, len(ids)], ids))
+            else:
+                parts.append(self._segment_trie(WordTrie(words[start:end])))
+        return pa.concat_arrays(parts)
+
+    def stream(self, word: str) -> Iterator[int]:
+        """The ids of one word of any length, each as soon as it is settled."""
+        place, before = 0, None
+        for piece in self._settled_pieces(word):
+            if piece != NO_PIECE:
+                yield piece
             else:
-                pieces = _trace_back(path)
-                yield self._with_fallback(word, pieces) if NO_PIECE in pieces else pieces
-            previous = beginning
+                yield from self._fallback(word[place], before == NO_PIECE)
+            place, before = place + self._lengths[piece], piece
 
-    def _streamed(self, word: str, path: list[Step]) -> Iterator[int]:
-        """The pieces of a long word whose beginning ``path`` has scored.
+    def _segment_trie(self, trie: WordTrie) -> pa.ListArray:
+        last_pieces = np.insert(self._walk([ROOT_STEP], trie.nodes()), 0, NO_PIECE)
+        nodes, offsets = trie.trace_back(np.asarray(self._lengths)[last_pieces])
+        pieces, n_pieces = last_pieces[nodes], len(self._texts)
+        is_unknown = pieces == NO_PIECE
+        continues = shifted(is_unknown) & (trie.depths[nodes] > 1)
+        cases, which = np.unique((2 * trie.codes[nodes] + continues)[is_unknown], return_inverse=True)
+        fallbacks = pa.array([self._fallback(chr(case // 2), case % 2) for case in cases.tolist()], ID_LISTS)
+        own_ids = pa.ListArray.from_arrays(np.arange(n_pieces + 1), np.arange(n_pieces, dtype=np.int32))
+        pieces[is_unknown] = n_pieces + which
+        spelled = pa.concat_arrays([own_ids, fallbacks]).take(pieces)
+        return pa.ListArray.from_arrays(spelled.offsets.take(offsets), spelled.values)
+
+    def _settled_pieces(self, word: str) -> Iterator[int]:
+        """The pieces of a long word.
 
         Only the steps from which a piece can still lead on are kept. Of the prefixes back to where their paths
         meet, only the ``last_pieces`` are. Paths that have not met are tried again when those have doubled.
         """
-        last_pieces, next_try = array("i", (step[1] for step in path)), 0
-        for start in range(len(path) - 1, len(word), STRIDE_CHARS):
-            del path[: -1 - len(path[-1][3])]
+        path, last_pieces, next_try = [ROOT_STEP], array("i", [NO_PIECE]), 0
+        for start in range(0, len(word), STRIDE_CHARS):
+            del path[: -1 - len(path[-1][2])]
             if len(last_pieces) >= next_try:
                 settled = self._meeting_point(last_pieces, len(path))
                 yield from self._pieces_up_to(last_pieces, settled)
                 del last_pieces[:settled]
                 next_try = 2 * len(last_pieces)
-            for character in word[start : start + STRIDE_CHARS]:
-                path.append(self._best_step(path, character))
-                last_pieces.append(path[-1][1])
+            last_pieces += self._walk(path, enumerate(word[start : start + STRIDE_CHARS], len(path)))
         yield from self._pieces_up_to(last_pieces, len(last_pieces) - 1)
 
     def _meeting_point(self, last_pieces: array, n_open: int) -> int:
@@ -139,18 +166,27 @@ class PieceModel:
             end -= self._lengths[last_pieces[end]]
         return reversed(pieces)
 
-    def _best_step(self, path: list[Step], character: str) -> Step:
-        """The step for the trie's node that ``character`` leads to from the end of ``path``."""
-        tail, pieces = self._advance[path[-1][3] + character]
-        best = None
-        for piece, length, piece_score in pieces:
-            score, before, _, _ = path[-length]
-            if self._merges:
-                if piece == NO_PIECE or self._may_follow[before * PAIR_BASE + piece]:
-                    return score + piece_score, piece, length, tail
-            elif not best or score + piece_score > best[0]:
-                best = score + piece_score, piece, length, tail
-        return best
+    def _walk(self, path: list[Step], nodes: Iterable[tuple[int, str]]) -> array:
+        """The last piece of the best path to each node, given depth first by its depth and its character.
+
+        ``path`` holds the steps of the current node's ancestors, so each is scored once for all its descendants.
+        """
+        advance, may_follow, merges, last_pieces = self._advance, self._may_follow, self._merges, []
+        for depth, character in nodes:
+            del path[depth:]
+            tail, pieces = advance[path[-1][2] + character]
+            best = None
+            for piece, length, piece_score in pieces:
+                score, before, _ = path[depth - length]
+                if merges:
+                    if piece == NO_PIECE or may_follow[before * PAIR_BASE + piece]:
+                        best = score + piece_score, piece, tail
+                        break
+                elif not best or score + piece_score > best[0]:
+                    best = score + piece_score, piece, tail
+            path.append(best)
+            last_pieces.append(best[1])
+        return array("i", last_pieces)
 
     def _pieces_ending(self, text: str) -> tuple[str, list[tuple[int, int, float]]]:
         """The longest ending of a text that begins a piece, and the pieces that end the text, longest first."""
@@ -160,17 +196,11 @@ class PieceModel:
             pieces.append((NO_PIECE, 1, self._unknown_score))
         return next(ending for ending in endings if ending in self._beginnings), pieces
 
-    def _with_fallback(self, word: str, pieces: Iterable[int]) -> Iterator[int]:
-        """The ids of a word's pieces. A character without one gives its bytes, or a run of them one unknown id."""
-        place, before = 0, None
-        for piece in pieces:
-            if piece != NO_PIECE:
-                yield piece
-            elif self._byte_ids:
-                yield from map(self._byte_ids.get, word[place].encode())
-            elif before != NO_PIECE:
-                yield self._unknown_id
-            place, before = place + self._lengths[piece], piece
+    def _fallback(self, character: str, continues_run: bool) -> list[int]:
+        """The ids of a character without a piece: its bytes, or else one unknown id for a run of such characters."""
+        if self._byte_ids:
+            return [self._byte_ids[byte] for byte in character.encode()]
+        return [] if continues_run else [self._unknown_id]
 
     def _survives_merging(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in these two."""
@@ -187,15 +217,6 @@ class PieceModel:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
 
 
-def _trace_back(path: list[Step]) -> list[int]:
-    pieces, end = [], len(path) - 1
-    while end:
-        _, piece, length, _ = path[end]
-        pieces.append(piece)
-        end -= length
-    return pieces[::-1]
-
-
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and content of each field of a protocol buffer."""
     place = 0

@@ -86,12 +86,7 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     words, first_words = _marked_words(model, texts)
     release_memory()
     order = pc.sort_indices(words.dictionary).to_numpy()
-    in_order = (word for part in _few_at_a_time(words.dictionary.take(order)) for word in part.to_pylist())
-    ids, ends = array("i"), array("i", [0])
-    for pieces in model.segment(in_order):
-        ids.extend(pieces)
-        ends.append(len(ids))
-    segmented = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+    segmented = model.segment(words.dictionary.take(order))
 
     def spelled_out(worded: pa.ListArray) -> pa.ListArray:
         per_word = segmented.take(worded.flatten())

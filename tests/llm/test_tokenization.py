@@ -73,12 +73,23 @@ def test_any_text_comes_back(model, texts):
 
 
 def test_each_node_of_the_trie_is_scored_once(monkeypatch):
-    model, steps = PieceModel(unigram_model()), []
-    best_step = model._best_step
-    monkeypatch.setattr(model, "_best_step", lambda *given: steps.append(1) or best_step(*given))
+    model, scored = PieceModel(unigram_model()), []
+    walk = model._walk
+    monkeypatch.setattr(model, "_walk", lambda path, nodes: walk(path, (scored.append(at) or at for at in nodes)))
     words = [" ab", " aba", " abab", " abb", " b"]
-    list(model.segment(words))
-    assert len(steps) == len({word[:end] for word in words for end in range(1, len(word) + 1)})
+    model.segment(pa.array(words))
+    prefixes = sorted({word[:end] for word in words for end in range(1, len(word) + 1)})
+    assert scored == [(len(prefix), prefix[-1]) for prefix in prefixes]
+
+
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("ab c梦😀\n", max_size=6), max_size=20), st.integers(1, 40))
+def test_words_in_any_order_and_any_branches_get_the_ids_that_they_get_alone(model, words, branch_chars):
+    for each in (model, PieceModel(unigram_model())):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(piece_model, "BRANCH_CHARS", branch_chars)
+            together = each.segment(pa.array(words, pa.string()))
+        assert together.to_pylist() == [list(each.stream(word)) for word in words]
 
 
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
@@ -94,14 +105,14 @@ def test_giving_out_settled_ids_changes_none_of_them(model, texts, stride):
 
 def test_of_equal_paths_the_one_with_the_longest_last_piece_wins_even_if_they_never_meet():
     model, single, double = PieceModel(unigram_model(scores={"a": -1, "aa": -1})), 1, 2
-    found = [list(ids) for ids in model.segment(["aaa", "a" * 50_000, "a" * 50_001])]
+    found = model.segment(pa.array(["aaa", "a" * 50_000, "a" * 50_001])).to_pylist()
     assert found == [[single, double], [double] * 25_000, [single] + [double] * 25_000]
 
 
 def test_eight_million_characters_without_a_space_take_no_more_objects_than_a_few(model, processor):
     line = "".join(random.Random(1).choices("梦的人一是，。ab+/", k=1999)) + "\n"
     first, repeated = processor.encode(line), processor.encode(line * 2)
-    (ids,), found, n_objects = model.segment([" " + line * 4000]), array("i"), []
+    ids, found, n_objects = model.stream(" " + line * 4000), array("i"), []
     for some in batched(ids, 10_000):
         found.extend(some)
         n_objects.append(sys.getallocatedblocks())

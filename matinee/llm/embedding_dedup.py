@@ -5,6 +5,9 @@ verified by matrix products. How fine the cells are is planned for each label, f
 sample of that label. Pairs are never written out: a task returns each vector's number of links, and
 only as many links as keep the same vectors connected.
 
+Cells are searched twice. First they get only sketches of one byte for each dimension, which prove of most
+vectors that they have no link. Only the others are then sent whole.
+
 Crowds are handled exactly, in three steps. Equal vectors become one with a weight. The dense middle of
 a crowded cell becomes a *ball*, whose members lie within half the threshold's angle of one centre,
 so that they link with each other without being compared. A cell too large for a task is cut into tiles.
@@ -13,7 +16,8 @@ so that they link with each other without being compared. A cell too large for a
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.llm.byte_vectors import directions, sketches
 from matinee.llm.components import connected_components, contract
 from matinee.llm.lattice import LatticeHash, share_a_cell
 from matinee.llm.workers import Batches, Columns, map_batches, ship_package, whole_groups
@@ -47,6 +52,8 @@ KIND = ("label", "dimension")
 CELL = (*KIND, "cell")
 TILE = (*CELL, "row_block", "column_block")
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -84,7 +91,8 @@ def near_duplicates(
             planned = _with_plans(vectors, usable, threshold, recall)
 
         vectors = _with_balls(stage(_with_cells(planned)), threshold, min(CROWDED, block_size))
-        found = stage(stack([_verified(_tiles(vectors, block_size), threshold), _implied(vectors)]))
+        suspects = vectors.join(stage(_screened(_tiles(vectors, block_size), threshold)), "node", "left_semi")
+        found = stage(stack([_verified(_tiles(stage(suspects), block_size), threshold), _implied(vectors)]))
         roots = connected_components(found.where("root < node").select("node", "root"))
         counts = found.groupBy("identity", "node").agg(F.sum("n_links").alias("n_links"))
         joined = lookup(named.select("vec_id", "identity"), left_join(counts, roots, "node"), "identity")
@@ -130,9 +138,11 @@ def _with_cells(vectors: DataFrame) -> DataFrame:
                 rows_by_kind[kind].append(row)
             for (plan, _), rows in rows_by_kind.items():
                 alike, hashing = batch.take(rows), LatticeHash(*json.loads(plan))
-                yield [*alike.columns, to_lists(hashing.cells(_units(alike["embedding"])).reshape(len(alike), -1))]
+                units = _units(alike["embedding"])
+                yield [*alike.columns, to_lists(hashing.cells(units).reshape(len(alike), -1)), sketches(units)]
 
-    return map_batches(vectors, add_cells, StructType([*vectors.schema, *StructType.fromDDL("cells array<long>")]))
+    added = StructType.fromDDL("cells array<long>, sketch binary")
+    return map_batches(vectors, add_cells, StructType([*vectors.schema, *added]))
 
 
 def _filed(vectors: DataFrame) -> DataFrame:
@@ -196,27 +206,47 @@ def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _screened(tiles: DataFrame, threshold: float) -> DataFrame:
+    """The ``node`` of every vector that may have a link outside its ball. Only sketches are shuffled."""
+    sketched = tiles.select(*TILE, "block", "ball", "node", "sketch")
+    return _by_tile(sketched, partial(_tile_suspects, threshold=threshold), "node long").distinct()
+
+
 def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
-    def verify(batches: Batches) -> Iterator[Columns]:
+    schema = "identity binary, node long, n_links long, root long"
+    return _by_tile(tiles.drop("sketch"), partial(_tile_links, threshold=threshold), schema)
+
+
+def _by_tile(tiles: DataFrame, search: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]], schema: str) -> DataFrame:
+    """What ``search`` finds in each tile of more than one vector."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, TILE):
             shared = (batch.slice(start, end - start) for start, end in pairwise(bounds) if end - start > 1)
-            if found := [columns for tile in shared for columns in _tile_links(tile, threshold)]:
+            if found := [columns for tile in shared for columns in search(tile)]:
                 yield [pa.concat_arrays(parts) for parts in zip(*found)]
 
     in_order = tiles.repartition(*TILE).sortWithinPartitions(*reversed(CELL), "row_block", "column_block")
-    return map_batches(in_order, verify, "identity binary, node long, n_links long, root long")
+    return map_batches(in_order, run, schema)
+
+
+def _tile_suspects(tile: pa.RecordBatch, threshold: float) -> Iterator[list[pa.Array]]:
+    """The nodes of the pairs whose sketches lie within the threshold's angle plus the error of both."""
+    units, error = directions(tile["sketch"])
+    lenient = math.cos(min(math.acos(threshold) + 2 * error, math.pi)) - ROUNDING_MARGIN
+    is_suspect = np.zeros(len(tile), bool)
+    for a, b in _across_balls(tile, _close_pairs(tile, units, lenient)):
+        is_suspect[a] = is_suspect[b] = True
+    if is_suspect.any():
+        yield [tile["node"].filter(is_suspect)]
 
 
 def _tile_links(tile: pa.RecordBatch, threshold: float) -> Iterator[list[pa.Array]]:
     """For the vectors with links that count in this tile: their weight, and the least node that they reach."""
     units = _units(tile["embedding"])
-    for a, b in _close_pairs(tile, units, threshold):
-        ball, in_ball = tile["ball"].fill_null(0).to_numpy(), np.asarray(tile["ball"].is_valid())
-        counts = ~(in_ball[a] & in_ball[b] & (ball[a] == ball[b]))
-        if not counts.any():
-            continue
+    for a, b in _across_balls(tile, _close_pairs(tile, units, threshold)):
         hashing = LatticeHash(*json.loads(tile["plan"][0].as_py()))
-        a, b = _meeting_first(a[counts], b[counts], units, tile["cell"][0].as_py(), hashing)
+        a, b = _meeting_first(a, b, units, tile["cell"][0].as_py(), hashing)
 
         node, weight = tile["node"].to_numpy(), tile["weight"].to_numpy()
         n_links = np.bincount(np.concatenate([a, b]), weight[np.concatenate([b, a])], len(tile)).astype(np.int64)
@@ -226,7 +256,7 @@ def _tile_links(tile: pa.RecordBatch, threshold: float) -> Iterator[list[pa.Arra
         yield [tile["identity"].take(linked), pa.array(node[linked]), pa.array(n_links[linked]), reached]
 
 
-def _close_pairs(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> Pairs:
     """Each pair of a tile whose cosine reaches the threshold, once, a few rows at a time.
 
     Single precision rules out nearly all rows and columns at half the cost. Double precision decides the rest.
@@ -246,6 +276,15 @@ def _close_pairs(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> I
             yield a[in_a], b[in_b]
 
 
+def _across_balls(tile: pa.RecordBatch, pairs: Pairs) -> Pairs:
+    """The pairs that do not lie in one ball."""
+    for a, b in pairs:
+        ball, in_ball = tile["ball"].fill_null(0).to_numpy(), np.asarray(tile["ball"].is_valid())
+        apart = ~(in_ball[a] & in_ball[b] & (ball[a] == ball[b]))
+        if apart.any():
+            yield a[apart], b[apart]
+
+
 def _meeting_first(
     a: np.ndarray, b: np.ndarray, units: np.ndarray, cell: int, hashing: LatticeHash
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matinee.llm import embedding_dedup, queries
+from matinee.llm.byte_vectors import directions, sketches
 from matinee.llm.corpus import SCHEMAS
 from matinee.llm.lattice import ROOTS, LatticeHash, nearest_points, share_a_cell
 from matinee.llm.queries_sql import EMBEDDING_DUPLICATES
@@ -76,9 +77,34 @@ def test_doubling_vectors_with_a_common_direction_doubles_the_tile_rows_and_spar
     for n in (12_000, 24_000):
         found = embedding_dedup.near_duplicates(pairs(n, 1).union(small))
         assert found.where("vec_id > 0 AND n_links = 1").count() >= 0.995 * n
-        others.append((tuples(found.where("vec_id < 0")), tuples(tiles[-1].where("label < 0").select("node", "cell"))))
-    before, after = (rows.where("label > 0").count() for rows in tiles)
-    assert after <= 2.2 * before and others[0] == others[1]
+        others.append((tuples(found.where("vec_id < 0")), tuples(tiles[-2].where("label < 0").select("node", "cell"))))
+    before, after = np.reshape([rows.where("label > 0").count() for rows in tiles], (2, 2))
+    assert np.all(after <= 2.2 * before) and others[0] == others[1]
+
+
+@pytest.mark.parametrize("dimension", [1, 2, 64, 1024, 70_000])
+def test_a_sketch_lies_within_its_stated_angle(dimension):
+    rng = np.random.default_rng(8)
+    halfway = np.hstack([np.full((20, 1), 127), rng.integers(-1, 1, (20, dimension - 1)) + 0.5])
+    for vectors in (rng.normal(size=(20, dimension)), rng.standard_cauchy((20, dimension)), halfway):
+        units, error = directions(sketches(vectors))
+        assert np.all((units * unit(vectors)).sum(axis=1) >= np.cos(error))
+
+
+def test_only_vectors_near_another_are_sent_whole_and_the_threshold_stays_exact(spark, monkeypatch):
+    rng, sent, verified = np.random.default_rng(9), set(), embedding_dedup._verified
+
+    def noting(tiles, threshold):
+        sent.update(node for (node,) in tiles.select("node").collect())
+        return verified(tiles, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_verified", noting)
+    units = leaning(1000, 0, rng)
+    vectors = np.vstack([units, at_cosine(units[:100], 0.93 + 1e-9, rng), at_cosine(units[100:200], 0.93 - 1e-9, rng)])
+    rows = pa.table({"vec_id": range(1200), "embedding": to_lists(vectors), "label": [1] * 1200})
+    found = tuples(embedding_dedup.near_duplicates(spark.createDataFrame(rows), recall=0.99999))
+    assert [key for key, n_links, _, _ in found if n_links] == [*range(100), *range(1000, 1100)]
+    assert sent == {*range(200), *range(1000, 1200)}
 
 
 def test_the_caller_can_fix_the_hash(spark):
@@ -108,7 +134,7 @@ def test_crowds_of_copies_are_counted_exactly_without_comparing_their_middle(spa
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.93
     roots = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     assert found == [(key, linked[key].sum() - 1, root, key == root) for key, root in roots.items()]
-    assert tiles[0] < 30 * len(vectors)
+    assert max(tiles) < 30 * len(vectors)
 
 
 def test_odd_rows_have_a_defined_result(spark):

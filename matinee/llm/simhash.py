@@ -177,7 +177,9 @@ def _variant_cells(members: DataFrame, width: int, n_segments: int) -> DataFrame
     ones = variants.where("segment = variant").select("variant", "position", "n", "sole")
     zero = F.struct(F.col("n_zero").alias("n"), F.col("variant").bitwiseXOR(wildcard).alias("segment"))
     pair = F.sort_array(F.array(zero, F.struct("n", F.col("variant").alias("segment"))), asc=False)
-    neighbours = zeros.join(ones, ["variant", "position"]).where("(sole = sole_zero) IS NOT TRUE").select(pair)
+    # Spark takes the variants for as few as their segments, and would gather millions of them to broadcast them.
+    matches = zeros.join(ones.hint("merge"), ["variant", "position"])
+    neighbours = matches.where("(sole = sole_zero) IS NOT TRUE").select(pair)
 
     meetings = segments.where("sole IS NULL").select(F.array(F.struct("n", "segment")).alias("met")).union(neighbours)
     present = F.array_distinct(F.flatten(F.collect_list("met")))

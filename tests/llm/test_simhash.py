@@ -97,3 +97,22 @@ def test_one_row_of_each_group_stays_whatever_is_null_or_repeated(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicates(frame(spark, [])).collect() == []
+
+
+@pytest.fixture
+def variant_joins(monkeypatch) -> list[str]:
+    """The kinds of join by which the variants meet, as they are planned."""
+    kinds, divide = [], simhash._variant_cells
+
+    def watched(*given):
+        cells = divide(*given)
+        kinds.extend(re.findall(r"(\w+Join) \[variant", cells._jdf.queryExecution().executedPlan().toString()))
+        return cells
+
+    monkeypatch.setattr(simhash, "_variant_cells", watched)
+    return kinds
+
+
+def test_dropping_near_copies_broadcasts_no_variants(spark, variant_joins):
+    simhash.drop_near_duplicates(frame(spark, [(1, "a b c"), (2, "d e f")]))
+    assert set(variant_joins) == {"SortMergeJoin"}

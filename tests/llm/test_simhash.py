@@ -116,3 +116,8 @@ def variant_joins(monkeypatch) -> list[str]:
 def test_dropping_near_copies_broadcasts_no_variants(spark, variant_joins):
     simhash.drop_near_duplicates(frame(spark, [(1, "a b c"), (2, "d e f")]))
     assert set(variant_joins) == {"SortMergeJoin"}
+
+
+def test_the_query_broadcasts_no_variants(spark, sample_dir, variant_joins):
+    queries.simhash_duplicates(spark, sample_dir)
+    assert set(variant_joins) == {"SortMergeJoin"}

@@ -101,7 +101,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), secret_scan.REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(written(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -22,13 +22,15 @@ class Rule(NamedTuple):
     """A Java pattern that cannot match the empty text. Its matches are leftmost and do not overlap.
 
     The secret is the ``group`` of a match, which must reach to the match's end. A match whose secret is
-    shorter than ``min_length`` is dropped, and its text is not searched again.
+    shorter than ``min_length`` is dropped, and its text is not searched again. The span is that of the secret,
+    or with ``whole_match`` that of the match, which includes the name that the secret is given.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -54,6 +56,8 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1),
 )
 RULES = BASE_RULES + FORMAT_RULES
+# Redaction replaces only the value of an assignment, but a report points at all of it.
+REPORT_RULES = (*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
@@ -107,6 +111,8 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     matches, secrets = F.regexp_extract_all(text, pattern, 0), F.regexp_extract_all(text, pattern, rule.group)
     steps = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+    if rule.whole_match and rule.group:
+        secrets = F.zip_with(matches, secrets, lambda match, secret: F.when(F.length(secret) >= rule.min_length, match))
 
     def span(end: Column, secret: Column) -> Column:
         fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}

@@ -31,9 +31,9 @@ SECRETS = [
 NEAR_MISSES = ["token: token: abcdefgh", "secret=short", "api_key", "AKIA123", HEX[:23], "to\u212aen=abcdefgh", "😀é\n"]
 
 
-def slow_spans(text: str | None, rules=RULES) -> list[tuple]:
+def slow_spans(text: str | None, rules=RULES, whole=()) -> list[tuple]:
     return sorted(
-        (match.start(rule.group), number, match.end(), rule.kind)
+        (match.start(0 if rule in whole else rule.group), number, match.end(), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -123,9 +123,15 @@ def test_the_query_digests_the_base_spans_and_stays_in_the_jvm(spark, sample_dir
 
     expected = []
     for row in stored_rows(sample_dir, "documents"):
-        base = slow_spans(row["text"], BASE_RULES)
+        base = slow_spans(row["text"], BASE_RULES, whole=BASE_RULES)
         counts = [sum(span[1] == number for span in base) for number in range(3)]
         digest = sha256(written(base).encode()).hexdigest()
-        expected.append((row["doc_id"], *counts, digest, written(slow_spans(row["text"]))))
+        expected.append((row["doc_id"], *counts, digest, written(slow_spans(row["text"], whole=BASE_RULES))))
     found = queries.secret_spans(spark, sample_dir)
     assert tuples(found) == sorted(expected) and not runs_python(found)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    frame(spark, [(1, f"😀 Token: '{HEX}' password = short")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:42,hex:10:42"
+    assert tuples(queries.secret_spans(spark, tmp_path)) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]

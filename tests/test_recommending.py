@@ -201,3 +201,10 @@ def test_a_filled_in_csv_sheet_gets_its_list_best_first(spark, odd_dir, tmp_path
     assert [row.rank for row in rows] == [1, 2, 3]
     assert rows[0].pred > rows[1].pred > rows[2].pred
     assert all(row.title == f"Movie {row.movie_id}" and row.row_no == row.movie_id for row in rows)
+
+
+def test_a_dense_product_gives_each_cell_once_however_many_blocks_it_has(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "BLOCK_TERMS", 1000)
+    rng = np.random.default_rng(9)
+    first, second = (rng.random(shape) * (rng.random(shape) < 0.4) for shape in ((12, 200), (200, 12)))
+    assert_same_rows(sparse.product(entries(spark, first), entries(spark, second)), entries(spark, first @ second))

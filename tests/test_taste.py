@@ -286,3 +286,12 @@ def test_clustering_that_does_not_settle_fails(scattered):
 def test_a_rare_vector_that_no_seed_has_still_gets_its_cluster(spark):
     rows = spark.range(50_000).selectExpr("id", "array(if(id = 77, 1D, 0D)) AS factors")
     assert tuples(clustering.flat_clusters(rows, "id", 1, 2, seed=1).select("cluster").distinct()) == [(0,), (77,)]
+
+
+def test_all_trials_share_one_layout_of_the_residuals(spark, tmp_path, monkeypatch):
+    layouts, lay_out = [], factorization.Grid
+    monkeypatch.setattr(factorization, "Grid", lambda rows, **how: layouts.append(rows) or lay_out(rows, **how))
+    space = Workspace(spark, write_tables(tmp_path, ratings=[(key, key % 3, key % 4, 3.0, None) for key in range(12)]))
+    ratings, trials = space.data.ratings(), [TasteSettings(length) for length in (2, 3)]
+    errors = taste._taste_errors(space.model(), ratings, ratings, trials)
+    assert len(layouts) == 1 and errors == dict.fromkeys(trials, (0.0, 0.0))

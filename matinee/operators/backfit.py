@@ -1,39 +1,31 @@
 """Repeating the one-pass fit, so that each term is refitted on what all the others leave.
 
-The passes approach the ridge regression on all four terms at once. Each reads the ratings twice:
-for the user term, and to total what it leaves per movie and year. Everything else happens on those
-totals, the *slots*, each of which also carries its movie's, its genres' and its age's effect.
+The passes approach the ridge regression on all four terms at once. The ratings are laid out once in a grid,
+where a pass fits the users and totals what they leave per movie and per age. The other three terms are
+refitted on those totals. A movie's row carries its own and its genres' effect, and its *slots*: how many
+ratings it has at each age.
 """
 
-from pyspark.sql import DataFrame, Window
+from contextlib import closing
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.literals import double_sql
-from matinee.operators.facts import with_age
+from matinee.functions.literals import double_sql, doubles_sql
 from matinee.operators.fitting import mark_held_out
-from matinee.operators.joins import gather, left_join, lookup, stack
-from matinee.operators.model import (
-    MOVIE_TERMS,
-    STANDING_PENALTIES,
-    TERM_KEYS,
-    Penalties,
-    RatingModel,
-    join_ages,
-    shrunk_sql,
-)
+from matinee.operators.grid import Grid
+from matinee.operators.joins import left_join, lookup
+from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel, shrunk_sql
+from matinee.operators.tiles import NO_YEAR, UserEffects, shrunk
+from matinee.session import freeing_shuffles
 from matinee.sources.scratch import stage
+from matinee.sources.small import small_frame
 
 N_PASSES = 10
 TOLERANCE = 0.01
 MAX_PASSES = 500
 
-SLOT = ("movie_id", "rating_year", "held")
-SLOT_SUMS = ("n", "total", "square")
-OFFSET = "(movie_effect + genres_effect + year_diff_effect)"
-# A slot's training rows, and the sum of what all four terms leave of them.
-N_TRAIN = "if(held, 0, n)"
-LEFT_OVER = f"if(held, 0, total - n * {OFFSET})"
-
 
 class NotConvergedError(RuntimeError):
     """The effects still disagreed with one another after the permitted number of passes."""
@@ -49,27 +41,16 @@ def error_path(
     """After each pass: the unclamped training and test errors, and the most that an effect moved."""
     if n_passes < 1:
         raise ValueError(f"At least one pass is needed, not {n_passes}.")
-    fitter = _Backfitter(mark_held_out(train, test), traits, penalties)
-    slots = stage(fitter.with_refit(fitter.first_slots, "movie"))
-    slot_history, user_history = [], []
-    for pass_no in range(1, n_passes + 1):
-        users, slots = fitter.refit_users(_adopt(slots.withColumn("change", F.lit(0.0)), "movie"))
-        for term in ("genres", "year_diff"):
-            slots = _adopt(fitter.with_refit(slots, term), term)
-        slots = stage(fitter.with_refit(slots, "movie"))
-        slot_history.append(slots.withColumn("pass_no", F.lit(pass_no)))
-        user_history.append(users.withColumn("pass_no", F.lit(pass_no)))
-
-    earlier = F.lag("effect", default=0.0).over(Window.partitionBy("user_id").orderBy("pass_no"))
-    user_changes = stack(user_history).select("pass_no", F.abs(F.col("effect") - earlier).alias("change"))
-    squared_error = f"square - {OFFSET} * (2 * total - n * {OFFSET})"
-    errors = [
-        F.expr(f"sqrt(abs(sum(if({rows}, {squared_error}, NULL))) / sum(if({rows}, n, NULL))) AS {name}")
-        for name, rows in {"train_rmse": "NOT held", "test_rmse": "held"}.items()
-    ]
-    passes = train.sparkSession.range(1, n_passes + 1).selectExpr("int(id) AS pass_no")
-    by_pass = stack([*slot_history, user_changes, passes]).groupBy("pass_no")
-    return by_pass.agg(*errors, F.max("change").alias("max_change")).orderBy("pass_no")
+    spark = train.sparkSession
+    with freeing_shuffles(spark), closing(_Backfitter(mark_held_out(train, test), traits, penalties)) as fitter:
+        path = []
+        for pass_no in range(1, n_passes + 1):
+            fitter.refit_movies()
+            user_change = fitter.refit_users(with_change=True)
+            fitter.refit_genres()
+            change = max(user_change, fitter.refit_ages())
+            path.append((pass_no, *fitter.errors(), None if fitter.is_empty else change))
+    return small_frame(spark, path, "pass_no int, train_rmse double, test_rmse double, max_change double")
 
 
 def converge(
@@ -84,108 +65,160 @@ def converge(
     A movie has one genres value, so those two terms trade off against each other, and refitting
     them in turn takes dozens of passes. Solving for both at once cuts that to a few.
     """
-    fitter = _Backfitter(mark_held_out(ratings), traits, penalties)
-    slots, gap = fitter.first_slots, float("inf")
-    for _ in range(max_passes):
-        users, slots = fitter.refit_users(stage(fitter.refit_movies_with_genres(slots)))
-        slots = stage(_adopt(fitter.with_refit(slots, "year_diff"), "year_diff"))
-        # The ages are exact now, and the users can only be off by as much as the ages moved.
-        checked = fitter.with_refit(fitter.with_refit(slots, "genres"), "movie")
-        gaps = ", ".join(f"abs({term}_refit - {term}_effect)" for term in ("genres", "movie"))
-        gap = checked.selectExpr(f"max(greatest(change, {gaps}))").first()[0] or 0.0
-        if gap < tolerance:
-            return fitter.model(slots, users)
+    spark, gap = ratings.sparkSession, float("inf")
+    with freeing_shuffles(spark), closing(_Backfitter(mark_held_out(ratings), traits, penalties)) as fitter:
+        for _ in range(max_passes):
+            fitter.refit_movies_with_genres()
+            fitter.refit_users()
+            # The ages are exact now, and the users can only be off by as much as the ages moved.
+            gap = max(fitter.refit_ages(), fitter.gap())
+            if gap < tolerance:
+                return fitter.model()
     raise NotConvergedError(f"After {max_passes} passes an effect is still off by {gap:.3g}; {tolerance} is allowed.")
 
 
 class _Backfitter:
-    """Refits single terms on one set of rows."""
+    """Refits single terms on one set of rows.
+
+    ``total`` and ``total_held`` sum up what all four terms leave of a movie's training and held-out rows. The
+    arrays by age have a column for each of those two sets, and the null age last.
+    """
 
     def __init__(self, rows: DataFrame, traits: DataFrame, penalties: Penalties):
         self._penalties = Penalties(*penalties)._asdict()
-        self._rows = stage(gather(rows, "user_id"))
-        trained = self._rows.where("NOT held")
-        self._n, self._mean = trained.agg(F.count("*"), F.avg("rating")).first()
-        self._centred = f"rating - {double_sql(self._mean)}"
+        sums = {"n": "count_if(NOT held)", "n_held": "count_if(held)", "total": "sum(if(held, 0, rating))"}
+        by_year = rows.groupBy("movie_id", "rating_year").agg(*[F.expr(sql).alias(name) for name, sql in sums.items()])
+        by_movie = by_year.groupBy("movie_id").agg(
+            *[F.sum(name).alias(name) for name in sums], F.expr("collect_list((rating_year, n, n_held)) AS slots")
+        )
+        movies = stage(left_join(by_movie, traits, "movie_id"))
 
-        slots = with_age(left_join(_slot_sums(self._rows, self._centred), traits, "movie_id"))
-        zeros = ["change", *(f"{term}_effect" for term in MOVIE_TERMS)]
-        self.first_slots = stage(slots.withColumns(dict.fromkeys(zeros, F.lit(0.0))))
+        slots = movies.selectExpr("*", "posexplode(slots) AS (place, slot)")
+        by_age = slots.groupBy(F.expr("slot.rating_year - release_year")).agg(
+            F.sum("slot.n"), F.sum("slot.n_held"), F.expr("sum(if(place = 0, total, 0))")
+        )
+        found = {age: figures for age, *figures in by_age.collect()}
+        self._ages = [*sorted(found.keys() - {None}), None]
+        figures = np.array([found.get(age, (0, 0, 0)) for age in self._ages], float)
+        self._counts, self.is_empty = figures[:, :2], not found
+        self._n = int(self._counts[:, 0].sum())
+        self._mean = float(figures[:, 2].sum() / self._n) if self._n else None
+
+        self._age_effects, self._step = np.zeros(len(self._ages)), None
+        self._by_age, self._squares = np.zeros_like(self._counts), np.zeros(2)
+        known = f"array({', '.join(map(str, [*self._ages[:-1], NO_YEAR]))})"
+        age = f"int(array_position({known}, coalesce(slot.rating_year - release_year, {NO_YEAR}))) - 1"
+        self._movies = movies
+        self._change(
+            slots=f"transform(slots, slot -> struct({age} AS age, slot.n AS n, slot.n_held AS n_held))",
+            total=f"total - n * {double_sql(self._mean or 0.0)}",
+            **dict.fromkeys(["total_held", "movie_effect", "genres_effect", "movie_step", "genres_step", "sent"], "0D"),
+        )
+        dated = rows.fillna(NO_YEAR, ["rating_year"])
+        self._grid = Grid(dated.select("user_id", "movie_id", "rating", "rating_year", "held"))
+
+    def close(self) -> None:
+        """Free the grid."""
+        self._grid.close()
 
     def _shrunk(self, total: str, n: str, term: str) -> str:
         return shrunk_sql(total, n, self._penalties[term])
 
-    def refit_users(self, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The user effects given the staged slots' effects, and the slots with what those leave."""
-        trained = self._rows.where("NOT held")
-        offsets = slots.where("NOT held").selectExpr("movie_id", "rating_year", f"{OFFSET} AS offset")
-        effect = self._shrunk(f"sum({self._centred} - offset)", "count(*)", "user")
-        users = stage(
-            lookup(trained, offsets, "movie_id", "rating_year", null_safe=True)
-            .groupBy("user_id")
-            .agg(F.expr("count(*) AS n"), F.expr(f"{effect} AS effect"))
-        )
-        with_users = lookup(self._rows, users.drop("n"), "user_id")
-        sums = _slot_sums(with_users, f"{self._centred} - coalesce(effect, 0)")
-        return users, stage(left_join(sums, slots.drop(*SLOT_SUMS), *SLOT, null_safe=True))
-
-    def with_refit(self, slots: DataFrame, term: str) -> DataFrame:
-        """Add ``<term>_refit``, the effect that the slot's key would get given all other terms."""
-        total, n = f"sum({LEFT_OVER} + {N_TRAIN} * {term}_effect)", f"sum({N_TRAIN})"
-        if term == "movie":
-            # A movie has at most two slots per calendar year, so its window is small.
-            total, n = (f"{each} OVER (PARTITION BY movie_id)" for each in (total, n))
-            return slots.withColumn("movie_refit", F.expr(self._shrunk(total, n, term)))
-        refit = F.expr(f"{self._shrunk(total, n, term)} AS {term}_refit")
-        effects = slots.groupBy(TERM_KEYS[term]).agg(refit)
-        return lookup(slots, effects, "genres", null_safe=True) if term == "genres" else join_ages(slots, effects)
-
-    def refit_movies_with_genres(self, slots: DataFrame) -> DataFrame:
-        """The slots with the best movie and genres effects together, given the other two terms.
+    def _change(self, **columns: str) -> None:
+        self._movies = self._movies.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+    def _add_by_genres(self, name: str, aggregate: str) -> None:
+        genres = stage(self._movies.groupBy("genres").agg(F.expr(aggregate).alias(name)))
+        self._movies = lookup(self._movies.drop(name), genres, "genres", null_safe=True)
+
+    def _refit_sql(self, term: str) -> str:
+        """The effect that a movie, or a group with one genres value, would get given all other terms."""
+        total, n = f"total + n * {term}_effect", "n"
+        return self._shrunk(total, n, term) if term == "movie" else self._shrunk(f"sum({total})", f"sum({n})", term)
+
+    def refit_movies(self) -> None:
+        """Refit the movie effects. The totals are out of date until the users are refitted."""
+        refit = self._refit_sql("movie")
+        self._change(movie_step=f"{refit} - movie_effect", movie_effect=refit)
+
+    def refit_movies_with_genres(self) -> None:
+        """Like :meth:`refit_movies`, but find the best movie and genres effects together.
 
         A movie's effect takes up all of its residual but a share ``slack``. Only that share is left
         for the genres term to explain, so a movie weighs in with its slack there.
         """
-        own = f"{LEFT_OVER} + {N_TRAIN} * (movie_effect + genres_effect)"
-        movies = slots.selectExpr(
-            "*",
-            f"sum({own}) OVER (PARTITION BY movie_id) AS movie_total",
-            f"sum({N_TRAIN}) OVER (PARTITION BY movie_id) AS movie_n",
+        self._change(total="total + n * (movie_effect + genres_effect)")
+        slack = f"(1 - {self._shrunk('n', 'n', 'movie')})"
+        self._add_by_genres("genres_effect", self._shrunk(f"sum({slack} * total)", f"sum({slack} * n)", "genres"))
+        self._change(movie_effect=self._shrunk("total - n * genres_effect", "n", "movie"))
+
+    def refit_users(self, with_change: bool = False) -> float | None:
+        """Refit the users and total anew what is left. ``with_change`` returns the most that an effect moved."""
+        ages_before = self._step.age_effects if with_change and self._step else None
+        step = UserEffects(self._mean or 0.0, self._penalties["user"], self._ages[:-1], self._age_effects, ages_before)
+        offsets = self._movies.selectExpr(
+            "movie_id",
+            f"coalesce(release_year, -{NO_YEAR}) AS release_year",
+            "movie_effect + genres_effect AS offset",
+            *([] if ages_before is None else ["sent"]),
         )
-        slack = f"(1 - {self._shrunk('movie_n', 'movie_n', 'movie')})"
-        effect = self._shrunk(f"sum({slack} * ({own}))", f"sum({slack} * {N_TRAIN})", "genres")
-        genres = movies.groupBy("genres").agg(F.expr(f"{effect} AS genres_effect"))
-        refitted = lookup(movies.drop("genres_effect"), genres, "genres", probe=slots, null_safe=True)
-        movie_effect = self._shrunk("movie_total - movie_n * genres_effect", "movie_n", "movie")
-        changed = {"movie_effect": F.expr(movie_effect), "change": F.lit(0.0)}
-        return refitted.withColumns(changed).select(slots.columns)
-
-    def model(self, slots: DataFrame, users: DataFrame) -> RatingModel:
-        """The effects as a model that can score and be stored."""
-
-        def table(term: str, *described: str) -> DataFrame:
-            keys = slots.where("NOT held").groupBy(TERM_KEYS[term], *described)
-            return keys.agg(F.sum("n").alias("n"), F.max(f"{term}_effect").alias("effect"))
-
+        self._step, self._paired = step, self._grid.with_movies(offsets)
+        users = self._grid.fit_users(self._paired, step)
+        movies = self._grid.fit_movies(self._grid.with_users(users), step)
+
+        self._change(sent="movie_effect + genres_effect")
+        totals = movies.table.selectExpr("movie_id", "fitted[0] AS total", "fitted[1] AS total_held")
+        self._movies = stage(left_join(self._movies.drop("total", "total_held"), totals, "movie_id", null_safe=True))
+        if not self.is_empty:
+            self._squares, self._by_age = movies.totals[:2], movies.totals[2:].reshape(-1, 2)
+        return float(max([*users.described, *movies.described], default=0.0)) if with_change else None
+
+    def refit_genres(self) -> None:
+        """Refit the genres effects. The totals are out of date until the ages are refitted."""
+        self._add_by_genres("refit", self._refit_sql("genres"))
+        self._change(genres_step="refit - genres_effect", genres_effect="refit")
+        self._movies = self._movies.drop("refit")
+
+    def refit_ages(self) -> float:
+        """Refit the ages, which ends a pass. Returns the most that they, or movies or genres refitted alone, moved."""
+        figures = ["max(greatest(abs(movie_step), abs(genres_step)))"]
+        figures += [f"sum(slot.n{kind} * genres_step)" for kind in ("", "_held")]
+        figures += [
+            f"sum(if(place = 0, genres_step * (n{kind} * genres_step - 2 * total{kind}), 0))" for kind in ("", "_held")
+        ]
+        slots = self._movies.selectExpr("*", "posexplode(slots) AS (place, slot)")
+        found = np.zeros((len(self._ages), len(figures)))
+        for age, *values in slots.groupBy("slot.age").agg(*map(F.expr, figures)).collect():
+            found[age] = values
+        by_age, n = self._by_age - found[:, 1:3], self._counts[:, 0]
+
+        effects = shrunk(by_age[:, 0] + n * self._age_effects, n, self._penalties["year_diff"])
+        steps, self._age_effects = effects - self._age_effects, effects
+        self._squares = self._squares + found[:, 3:].sum(axis=0) + steps**2 @ self._counts - 2 * steps @ by_age
+        aged = f"aggregate(slots, 0D, (so_far, slot) -> so_far + slot.n * {doubles_sql(steps)}[slot.age])"
+        self._change(total=f"total - n * genres_step - {aged}", genres_step="0D")
+        return float(max(found[:, 0].max(), np.abs(steps).max()))
+
+    def errors(self) -> list[float | None]:
+        """The training and the held-out error at the end of a pass."""
+        sets = zip(self._squares, self._counts.sum(axis=0))
+        return [float(np.sqrt(abs(squares) / n)) if n and self._n else None for squares, n in sets]
+
+    def gap(self) -> float:
+        """At the end of a pass, the most that refitting the movies or the genres would move an effect."""
+        of_genres = f"abs({self._refit_sql('genres')} - max(genres_effect))"
+        of_movies = f"max(abs({self._refit_sql('movie')} - movie_effect))"
+        gaps = self._movies.groupBy("genres").agg(F.expr(f"greatest({of_genres}, {of_movies}) AS gap"))
+        return gaps.agg(F.max("gap")).first()[0] or 0.0
+
+    def model(self) -> RatingModel:
+        """The effects as a model that can score and be stored, and needs no grid."""
+        users, movies = self._grid.list_users(self._paired, self._step), self._movies.where("n > 0")
+        ages = zip(self._ages, self._counts[:, 0].astype(int).tolist(), self._age_effects.tolist())
         effects = {
-            "movie": table("movie", "genres", "release_year"),
-            "user": users,
-            "genres": table("genres"),
-            "year_diff": table("year_diff"),
+            "movie": stage(movies.selectExpr("movie_id", "genres", "release_year", "n", "movie_effect AS effect")),
+            "user": stage(users.selectExpr("user_id", "bigint(fitted[0]) AS n", "fitted[1] AS effect").where("n > 0")),
+            "genres": movies.groupBy("genres").agg(F.sum("n").alias("n"), F.max("genres_effect").alias("effect")),
+            "year_diff": small_frame(movies.sparkSession, ages, "year_diff int, n long, effect double").where("n > 0"),
         }
         return RatingModel(self._mean, self._n, self._penalties, effects)
-
-
-def _slot_sums(rows: DataFrame, value: str) -> DataFrame:
-    return rows.groupBy(*SLOT).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"sum({value}) AS total"),
-        F.expr(f"sum(({value}) * ({value})) AS square"),
-    )
-
-
-def _adopt(slots: DataFrame, term: str) -> DataFrame:
-    """Replace a term's effects by their refit, keeping the greatest ``change`` so far."""
-    change = F.expr(f"greatest(change, abs({term}_refit - {term}_effect))")
-    adopted = slots.withColumns({"change": change, f"{term}_effect": F.col(f"{term}_refit")})
-    return adopted.drop(f"{term}_refit")

@@ -208,3 +208,14 @@ def test_a_dense_product_gives_each_cell_once_however_many_blocks_it_has(spark,
     rng = np.random.default_rng(9)
     first, second = (rng.random(shape) * (rng.random(shape) < 0.4) for shape in ((12, 200), (200, 12)))
     assert_same_rows(sparse.product(entries(spark, first), entries(spark, second)), entries(spark, first @ second))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_terms_at_given_places_never_become_rows_if_the_matrix_is_large(spark):
+    rng = np.random.default_rng(10)
+    first, second, wanted = (rng.random((n, 60)) * (rng.random((n, 60)) < 0.6) for n in (5, 60, 5))
+    found = sparse.product_at(entries(spark, first), entries(spark, second), entries(spark, wanted).drop("value"))
+    parts, sums = found.collect(), np.zeros_like(wanted)
+    for source, target, value in parts:
+        sums[source, target] += value
+    assert sums == pytest.approx(first @ second * (wanted > 0)) and len(parts) < 10 * np.count_nonzero(wanted)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from matinee.operators import backfit, grid
+from matinee.operators import backfit, fitting, grid
 from matinee.operators.model import TERMS
 from matinee.sources.small import small_frame
 from tests.support import assert_same_rows
@@ -44,3 +44,13 @@ def test_converging_lays_the_ratings_out_once_and_fits_crowded_users_whole(ratin
     expected = [{"user_id": user, "n": len(own), "effect": sum(own) / (len(own) + 5.25)} for user, own in left.items()]
     assert_same_rows(model.effects["user"], expected)
     assert len(layouts) == 1 and tuple(model.effects) == TERMS
+
+
+def test_the_error_path_lays_the_ratings_out_once_and_starts_with_the_plain_fit(ratings, traits, layouts):
+    train, test = ratings.where("NOT held"), ratings.where("held")
+    first, second = backfit.error_path(train, test, traits, n_passes=2).collect()
+    model = fitting.fit(train, traits)
+    scored = model.with_effects(ratings).withColumn("error", (model.score() - ratings.rating) ** 2)
+    errors = dict(scored.groupBy("held").avg("error").collect())
+    assert (first.train_rmse**2, first.test_rmse**2) == pytest.approx((errors[False], errors[True]), abs=1e-11)
+    assert len(layouts) == 1 and second.max_change < first.max_change

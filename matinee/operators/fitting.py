@@ -92,19 +92,19 @@ class Panel:
     def score_by(self, rows: DataFrame, variant: Column) -> DataFrame:
         """Score each of the panel's own ratings with the variant whose number it has.
 
-        Adds that variant's ``n_train`` and ``mean``, a ``<term>_effect`` per term, which is null where
-        the variant lacks the key, and their unclamped sum ``score``.
+        Adds that variant's ``n_train`` and ``mean``, its unclamped ``score``, and whether it ``has_movie`` and
+        ``has_user``. The score is summed term by term, so that a join moves one number with each row.
         """
-        scored = rows
+        sizes, means = F.lit(self.sizes).cast("array<long>"), F.expr(doubles_sql(self.means))
+        scored, score = rows, means[variant]
         for term in ("movie", "genres", "year_diff", "user"):
             as_array = f"array({', '.join(self._effect_columns(term))}) AS effects"
             table = stage(self._effects(term).selectExpr(*self._describing(term), as_array))
             scored = _join_term(scored, term, table, probe=rows if term == "user" else None)
-            scored = scored.withColumn(f"{term}_effect", F.get("effects", variant)).drop("effects")
-        sizes, means = F.lit(self.sizes).cast("array<long>"), F.expr(doubles_sql(self.means))
-        score = " + ".join(["mean", *(f"coalesce({term}_effect, 0)" for term in TERMS)])
-        scored = scored.withColumns({"n_train": sizes[variant], "mean": means[variant]})
-        return scored.withColumn("score", F.expr(score))
+            effect = F.get("effects", variant)
+            added = {f"has_{term}": effect.isNotNull(), "score": score + F.coalesce(effect, F.lit(0.0))}
+            scored, score = scored.withColumns(added).drop("effects"), F.col("score")
+        return scored.withColumns({"n_train": sizes[variant], "mean": means[variant]})
 
     def _totals_in_turn(self, by_movie: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         """Each term with the totals that the terms before it leave, once those have their penalties."""

@@ -36,7 +36,7 @@ def cross_validate(
     rows = stage(spread(ratings, "rating_id").select(*MODEL_INPUT, fold.alias("fold")))
     panel = Panel(rows, traits, [Variant(penalties, f"fold != {number}") for number in range(n_folds)])
 
-    covered = F.isnotnull("movie_effect") & F.isnotnull("user_effect")
+    covered = F.col("has_movie") & F.col("has_user")
     errors = (
         panel.score_by(rows, F.col("fold"))
         .groupBy("fold")
@@ -69,8 +69,8 @@ def backtest(ratings: DataFrame, traits: DataFrame, penalties: Penalties = STAND
             .groupBy("rating_year", "n_train")
             .agg(
                 F.count("*").alias("n_test"),
-                F.count_if(F.isnull("user_effect")).alias("n_new_user"),
-                F.count_if(F.isnull("movie_effect")).alias("n_new_movie"),
+                F.count_if(~F.col("has_user")).alias("n_new_user"),
+                F.count_if(~F.col("has_movie")).alias("n_new_movie"),
                 rmse(clamp(F.col("score"))).alias("rmse"),
                 rmse(F.col("mean")).alias("rmse_mean_only"),
             )

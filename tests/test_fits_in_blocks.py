@@ -54,3 +54,10 @@ def test_the_error_path_lays_the_ratings_out_once_and_starts_with_the_plain_fit(
     errors = dict(scored.groupBy("held").avg("error").collect())
     assert (first.train_rmse**2, first.test_rmse**2) == pytest.approx((errors[False], errors[True]), abs=1e-11)
     assert len(layouts) == 1 and second.max_change < first.max_change
+
+
+def test_a_score_is_carried_through_the_joins_as_one_number(ratings, traits):
+    panel = fitting.Panel(ratings, traits, [fitting.Variant()])
+    scored = panel.score_by(ratings, ratings.held.cast("int") * 0)
+    assert not [name for name in scored.columns if name.endswith("_effect")]
+    assert all(row.has_movie and row.has_user == (row.user_id is not None) for row in scored.collect())

@@ -61,3 +61,13 @@ def test_a_score_is_carried_through_the_joins_as_one_number(ratings, traits):
     scored = panel.score_by(ratings, ratings.held.cast("int") * 0)
     assert not [name for name in scored.columns if name.endswith("_effect")]
     assert all(row.has_movie and row.has_user == (row.user_id is not None) for row in scored.collect())
+
+
+def test_many_ratings_are_fitted_on_a_grid_with_the_same_totals(ratings, traits, layouts, monkeypatch):
+    variants = [fitting.Variant(learns_from="NOT held", measured_on="held"), fitting.Variant((0, 0, 0, 0), "held")]
+    by_joins = fitting.Panel(ratings, traits, variants)
+    monkeypatch.setattr(fitting, "MIN_GRID_ROWS", 1000)
+    on_grid = fitting.Panel(ratings, traits, variants)
+    assert len(layouts) == 1
+    for term in TERMS:
+        assert_same_rows(on_grid._totals[term], by_joins._totals[term])

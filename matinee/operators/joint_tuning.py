@@ -175,7 +175,7 @@ def _finish_fits(cells: DataFrame, settings: Sequence[tuple[int, float, float]])
     )
     totals = cells.selectExpr(
         "*", f"inline(array({structs})) AS (setting, place, genre_penalty, age_penalty)"
-    ).selectExpr("* EXCEPT (totals, squares)", "totals[place] AS total", "squares[place] AS square")
+    ).selectExpr("* EXCEPT (totals, squares)", "nvl(totals[place], 0) AS total", "nvl(squares[place], 0) AS square")
     by_age = (
         _after_term(totals, "genre")
         .groupBy("setting", "age", "held", "age_penalty")

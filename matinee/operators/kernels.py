@@ -326,8 +326,10 @@ def best_in_tile(queries: pa.Table, candidates: pa.Table, length: int, n: int) -
 def cell_totals_after_users(rows: pa.Table, cut_users: pa.Table, penalties: Sequence[tuple[float, float]]) -> pa.Table:
     """Fit a block's users under each pair of movie and user penalty, and total the residuals.
 
-    The result has a row per genre, age and ``held``, with one total and one sum of squares per
-    pair. ``cut_users`` supplies the effects of the users who also have rows in other blocks.
+    The result counts the rows of each genre, age and ``held``. The later terms and the error depend on the residuals
+    only through their totals by genre and by age, so just those are given, with one total and one sum of squares per
+    pair. A genre's lie in the cell of one chosen age, an age's in that of one chosen genre, and where those two meet
+    the overall total is taken off again. ``cut_users`` supplies the effects of the users who have rows in other blocks.
     """
     users, user_of = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
     cut = np.searchsorted(users, cut_users["user_id"].to_numpy())
@@ -335,18 +337,29 @@ def cell_totals_after_users(rows: pa.Table, cut_users: pa.Table, penalties: Sequ
     keys = rows.select(["genre", "year_diff", "held"])
     cell_of = keys.to_pandas().groupby(keys.column_names, dropna=False).ngroup().to_numpy()
     _, first_rows, sizes = np.unique(cell_of, return_index=True, return_counts=True)
+    cells = keys.take(first_rows)
+    margins = [
+        cells.to_pandas().groupby([*key, "held"], dropna=False).ngroup().to_numpy()
+        for key in (["genre"], ["year_diff"], [])
+    ]
+    of_genre, of_age, chosen = (np.unique(margin, return_index=True)[1] for margin in margins)
+    genre_from = np.concatenate([of_genre, chosen[margins[2][of_age]], chosen, np.arange(len(cells))])
+    age_from = np.concatenate([chosen[margins[2][of_genre]], of_age, chosen, np.arange(len(cells))])
 
     centred, movie_total, movie_n, held = (
         rows[name].to_numpy() for name in ("centred", "movie_total", "movie_n", "held")
     )
     user_n = np.bincount(user_of, ~held)
-    totals, squares = np.empty((2, len(sizes), len(penalties)))
+    totals, squares = np.zeros((2, len(genre_from) - len(cells), len(penalties)))
     for i, (movie_penalty, user_penalty) in enumerate(penalties):
         residual = centred - movie_total / (movie_n + movie_penalty)
         effects = np.bincount(user_of, residual * ~held) / (np.maximum(user_n, 1) + user_penalty)
         effects[cut] = cut_effects[:, i]
         residual -= effects[user_of]
-        totals[:, i] = np.bincount(cell_of, residual)
-        squares[:, i] = np.bincount(cell_of, residual**2)
-    columns = [*keys.take(first_rows).columns, sizes, to_lists(totals), to_lists(squares)]
-    return pa.table(columns, ["genre", "age", "held", "n", "totals", "squares"])
+        by_cell = np.bincount(cell_of, residual)
+        totals[:, i] = np.concatenate([sign * np.bincount(each, by_cell) for each, sign in zip(margins, (1, 1, -1))])
+        squares[-len(chosen) :, i] = np.bincount(margins[2], np.bincount(cell_of, residual**2))
+    places = [cells["genre"].take(genre_from), cells["year_diff"].take(age_from), cells["held"].take(age_from)]
+    sums = [pa.concat_arrays([each, pa.nulls(len(cells), each.type)]) for each in map(to_lists, (totals, squares))]
+    counts = np.concatenate([np.zeros(len(totals), sizes.dtype), sizes])
+    return pa.table([*places, counts, *sums], ["genre", "age", "held", "n", "totals", "squares"])

@@ -2,9 +2,10 @@
 
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from matinee.operators import backfit, joint_tuning, tuning
+from matinee.operators import backfit, joint_tuning, kernels, tuning
 from matinee.operators.fitting import fit
 from matinee.operators.model import NO_PENALTIES, STANDING_PENALTIES, TERMS, TERM_KEYS, Penalties
 from matinee.plans import modelling, recommending
@@ -166,3 +167,15 @@ def test_converged_effects_each_agree_with_the_other_three(spark, odd_dir):
 def test_failing_to_converge_is_an_error(spark, hand_dir):
     with pytest.raises(backfit.NotConvergedError, match="After 1 passes"):
         modelling.converged_effects(spark, hand_dir, tolerance=1e-9, max_passes=1)
+
+
+def test_a_block_gives_totals_for_each_genre_and_each_age_but_not_for_each_cell():
+    alike = {"held": False, "centred": 1.0, "movie_total": 0.0, "movie_n": 1}
+    rows = [{"user_id": key, "genre": key % 20, "year_diff": key // 20} | alike for key in range(400)]
+    nobody = pa.schema([("user_id", pa.int64()), ("effects", pa.list_(pa.float64()))]).empty_table()
+    cells = records(kernels.cell_totals_after_users(pa.Table.from_pylist(rows), nobody, [(0.0, 1.0)]))
+    with_totals = [cell for cell in cells if cell["totals"]]
+    assert len(with_totals) == 41 and sum(cell["n"] for cell in cells) == 400
+    for key in ("genre", "age"):
+        groups = brute_force.grouped(with_totals, key).values()
+        assert {sum(cell["totals"][0] for cell in group) for group in groups} == {10}

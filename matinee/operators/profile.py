@@ -184,13 +184,15 @@ def describe_facts(**tables: DataFrame) -> DataFrame:
         *[F.expr(f"{total} AS {name}") for name, total in sums.items()],
         F.max("rated_at").alias("rated_at"),
     )
-    users = rows.select("table_name", "user_id").distinct()
+    # Neighbouring ids share a word with a bit for each, which leaves fewer rows to shuffle than the ids themselves.
+    words = rows.groupBy("table_name", F.shiftright("user_id", 6).alias("word"))
+    users = words.agg(F.expr("bit_count(bit_or(shiftleft(1L, int(user_id & 63)))) AS n_users")).drop("word")
     names = small_frame(rows.sparkSession, [(name,) for name in tables], "table_name string")
     return (
         stack([names, movies, users])
         .groupBy("table_name")
         .agg(
-            F.count("user_id").alias("n_users"),
+            F.expr("coalesce(sum(n_users), 0) AS n_users"),
             F.count("movie_id").alias("n_movies"),
             *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums],
             F.max("rated_at").alias("last_rated_at"),

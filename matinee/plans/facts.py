@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators import splits
 from matinee.operators.audit import audit
 from matinee.operators.facts import FACT_COLUMNS, PREVIEW_ROWS, enrich, preview
+from matinee.operators.joins import spread, stack
 from matinee.operators.profile import describe_facts
 from matinee.sources.dataset import Dataset
 from matinee.sources.store import Bundle, Store
@@ -37,10 +38,11 @@ def snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _snapshot(data: Dataset) -> Bundle:
-    """The ratings are split while they are narrow, and each part gets its titles as it is written."""
+    """The ratings are enriched once for all tables. In order of movie, their titles and genres take hardly any room."""
     ratings, movies = data.ratings(), data.table("movies")
-    tables = {"facts": ratings, "preview": preview(ratings), **splits.split(ratings).kept()}
-    return Bundle({name: enrich(rows, movies).select(FACT_COLUMNS) for name, rows in tables.items()}, {})
+    parts = splits.split(enrich(spread(ratings, "movie_id"), movies).sortWithinPartitions("movie_id"))
+    tables = {"facts": stack([parts.dev, parts.validation]), "preview": enrich(preview(ratings), movies)} | parts.kept()
+    return Bundle({name: rows.select(FACT_COLUMNS) for name, rows in tables.items()}, {})
 
 
 def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.facts import dated_movies, with_age
-from matinee.operators.joins import stack
+from matinee.operators.joins import in_bounded_tasks, stack
 from matinee.operators.ranking import top_with_ties
 from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
@@ -138,7 +138,9 @@ def summarize(ratings: DataFrame, traits: DataFrame) -> DataFrame:
         "min(earliest) AS first_rated_at",
         "max(latest) AS last_rated_at",
     )
-    user_figures = user_totals(ratings).selectExpr(
+    pairs = in_bounded_tasks(ratings.select("user_id", "movie_id"), "user_id", "movie_id").distinct()
+    users = pairs.groupBy("user_id", "_salt").count().groupBy("user_id").agg(F.sum("count").alias("n_movies"))
+    user_figures = users.selectExpr(
         "count(*) AS n_users", "coalesce(sum(n_movies), 0) AS n_pairs", "max(user_id) AS max_user_id"
     )
     halves = stack([movie_figures, user_figures])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.cli import find_jobs
-from matinee.operators import ranking
+from matinee.operators import joins, ranking
 from matinee.operators.joins import estimated_bytes, gather, lookup, spread
 from matinee.sources.scratch import stage
 
@@ -52,3 +52,10 @@ def test_gathering_keeps_ordinary_keys_together_and_a_hot_key_spread_out(spark):
     tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks.pop(-1) >= 4
     assert sum(count == 1 for count in tasks.values()) >= 980
+
+
+def test_the_summary_groups_its_pairs_only_in_tasks_of_a_bounded_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_GROUPED_ROWS", 500)
+    plan = plan_of(find_jobs()["dataset_summary"](spark, sample_dir))
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(user_id\S+ _salt\S+ (\d+)\)", plan)
+    assert int(n_tasks) > 20 and not re.search(r"hashpartitioning\(user_id\S+ movie_id", plan)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.workers import Batches, Columns, map_batches
-from matinee.operators.joins import lookup
+from matinee.operators.joins import shuffled_lookup
 from matinee.sources.scratch import stage
 
 LINKS = "node long, root long"
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = stage(links)
         lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lower"))
-        lifted = lookup(links.withColumnRenamed("root", "via"), lowest, "via")
+        lifted = shuffled_lookup(links.withColumnRenamed("root", "via"), lowest, "via")
         parents = stage(
             lifted.groupBy("node").agg(
                 F.collect_set(F.coalesce("lower", "via")).alias("roots"), F.count("lower").alias("n_moved")

@@ -7,6 +7,8 @@ the fingerprints behind them are verified (Zhang et al., "HmSearch").
 
 Pages of one template form crowds of near copies. A crowded cell is first verified in parts, and whatever
 is linked by then is contracted to one node. Only between different nodes is the cell searched again.
+
+Every table of the search grows with the corpus, so none of them is broadcast.
 """
 
 import re
@@ -24,7 +26,7 @@ from matinee.llm.bloom_join import lookup_few
 from matinee.llm.characters import utf8
 from matinee.llm.components import LINKS, connected_components, contract
 from matinee.llm.workers import Batches, Columns, map_batches, map_texts, whole_groups
-from matinee.operators.joins import keep_matching, left_join, lookup, stack
+from matinee.operators.joins import left_join, shuffled_lookup, stack
 from matinee.sources.scratch import stage, stage_result
 
 BITS = 64
@@ -113,10 +115,10 @@ def fingerprint_components(
         known = prints.where("doc_id IS NOT NULL").groupBy("fingerprint")
         distinct = stage(known.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         roots = _roots(distinct.drop("copies"), max_distance, cell_size)
-        shared = left_join(distinct, roots, "node").where("copies > 1 OR root IS NOT NULL")
+        shared = left_join(distinct, roots.hint("merge"), "node").where("copies > 1 OR root IS NOT NULL")
         return shared.select("fingerprint", F.coalesce("root", "node").alias("root"))
 
-    joined = lookup(prints, stage_result(prints.sparkSession, classes), "fingerprint")
+    joined = shuffled_lookup(prints, stage_result(prints.sparkSession, classes), "fingerprint")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return joined.select("doc_id", "fingerprint", component.alias("component_id"))
 
@@ -141,9 +143,10 @@ def _roots(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
 
 def _divided_crowds(crowds: DataFrame, roots: DataFrame) -> DataFrame:
     """The members under the root of their node, in the cells that have more than one such root."""
-    contracted = lookup(crowds, roots, "node").withColumn("node", F.coalesce("root", "node")).drop("root", "size")
+    rooted = shuffled_lookup(crowds, roots, "node")
+    contracted = stage(rooted.withColumn("node", F.coalesce("root", "node")).drop("root", "size"))
     divided = contracted.groupBy("cell").agg(F.expr("min(node) < max(node) AS is_divided")).where("is_divided")
-    return keep_matching(contracted, divided, "cell")
+    return shuffled_lookup(contracted, divided, "cell").where("is_divided").drop("is_divided")
 
 
 def _in_parts(members: DataFrame, cell_size: int, all_meet: bool) -> DataFrame:
@@ -186,7 +189,7 @@ def _variant_cells(members: DataFrame, width: int, n_segments: int) -> DataFrame
     cells = meetings.groupBy(F.xxhash64(F.col("met")[0].segment).alias("cell")).agg(present.alias("present"))
     size = F.aggregate("present", F.lit(0).cast("long"), lambda total, each: total + each.n)
     places = cells.select("cell", size.alias("size"), F.explode("present.segment").alias("segment"))
-    return lookup(segmented, places, "segment").where("cell IS NOT NULL").drop("segment")
+    return shuffled_lookup(segmented, places, "segment").where("cell IS NOT NULL").drop("segment")
 
 
 def _cut(low: int, high: int, width: int) -> Column:

@@ -71,11 +71,25 @@ def lookup(
     return left_join(_salted(rows, n_salts), _copies(table, n_salts), *keys, "_salt", null_safe=null_safe).drop("_salt")
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, whatever Spark takes their sizes to be.
+
+    It is for rows of a few numbers, whose hash table is many times as large as their files.
+    """
+    n_salts = _salts_per_key(rows, keys)
+    copies = _copies(table, n_salts)
+    hinted = copies if _can_hash(table) else copies.hint("merge")
+    return left_join(_salted(rows, n_salts), hinted, *keys, "_salt").drop("_salt")
+
+
+def _can_hash(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)
+
+
 def _copies(table: DataFrame, n_salts: Column) -> DataFrame:
     """Each row of a table once for every ``_salt`` of its key."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    fits_in_memory = estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)
-    return copies.hint("shuffle_hash") if fits_in_memory else copies
+    return copies.hint("shuffle_hash") if _can_hash(table) else copies
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

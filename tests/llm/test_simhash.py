@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from matinee.llm import queries, simhash
 from matinee.llm.components import LINKS, connected_components
+from matinee.sources import scratch
 from matinee.sources.small import small_frame
 from tests.llm.support import frame, least_reachable, prose, stored_rows
 from tests.support import tuples
@@ -121,3 +122,17 @@ def test_dropping_near_copies_broadcasts_no_variants(spark, variant_joins):
 def test_the_query_broadcasts_no_variants(spark, sample_dir, variant_joins):
     queries.simhash_duplicates(spark, sample_dir)
     assert set(variant_joins) == {"SortMergeJoin"}
+
+
+def test_no_table_of_the_search_is_broadcast(spark, monkeypatch):
+    plans, write = [], scratch._write_and_read
+
+    def watched(session, rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(session, rows, path)
+
+    monkeypatch.setattr(scratch, "_write_and_read", watched)
+    prints = small_frame(spark, enumerate([0, 1, 255 << 40, 511 << 40, -1]), "doc_id long, fingerprint long")
+    found = scratch.stage(simhash.fingerprint_components(prints, cell_size=3))
+    assert tuples(found.drop("fingerprint")) == [(0, 0), (1, 0), (2, 2), (3, 2), (4, 4)]
+    assert not [plan for plan in plans if "Broadcast" in plan]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.operators import kernels, sparse
+from matinee.operators import fitting, grid, kernels, lever_links, solo_refit, sparse
 from matinee.operators.shortlists import first_free_positions
 from matinee.plans import recommending, recommending_sql
 from matinee.plans.recommending_sql import PREPARE_NEW_USERS, RECOMMEND_EXISTING_USERS
@@ -92,7 +92,7 @@ def test_a_crowded_index_is_cut_into_tiles_for_many_blocks(spark, monkeypatch):
 @pytest.fixture
 def product_rows(spark, tmp_path_factory, monkeypatch):
     """A function that refits each sheet of some tables, and counts the rows that all its products give."""
-    counts, product, terms = [], sparse.product, sparse._terms
+    counts, product, from_panels, terms = [], sparse.product, sparse.from_panels, sparse._terms
 
     def counted(rows):
         counts.append(rows.count())
@@ -104,6 +104,7 @@ def product_rows(spark, tmp_path_factory, monkeypatch):
         return sum(counts)
 
     monkeypatch.setattr(sparse, "product", lambda first, second: counted(product(first, second)))
+    monkeypatch.setattr(sparse, "from_panels", lambda *given: counted(from_panels(*given)))
     monkeypatch.setattr(sparse, "_terms", lambda joined: terms(counted(joined)))
     return count
 
@@ -219,3 +220,28 @@ def test_the_terms_at_given_places_never_become_rows_if_the_matrix_is_large(spar
     for source, target, value in parts:
         sums[source, target] += value
     assert sums == pytest.approx(first @ second * (wanted > 0)) and len(parts) < 10 * np.count_nonzero(wanted)
+
+
+def test_the_links_of_ordinary_users_are_never_staged(spark, tmp_path, monkeypatch):
+    sizes, stage = [], solo_refit.stage
+
+    def counted(rows):
+        sizes.append((staged := stage(rows)).count())
+        return staged
+
+    monkeypatch.setattr(solo_refit, "stage", counted)
+    recommending.recommend_each_sheet_alone(spark, write_tables(tmp_path, **everyone_rates_everything(1000, 5, 40)))
+    assert max(sizes) < 1000
+
+
+def test_each_sheet_alone_is_exact_in_many_blocks_and_panels_of_one_layout(spark, odd_dir, monkeypatch):
+    layouts, plan = [], grid.Grid._plan_blocks
+    monkeypatch.setattr(grid.Grid, "_plan_blocks", lambda self, rows: layouts.append(self) or plan(self, rows))
+    monkeypatch.setattr(fitting, "MIN_GRID_ROWS", 1)
+    monkeypatch.setattr(grid, "MIN_BLOCK_ROWS", 300)
+    monkeypatch.setattr(lever_links, "PART_ROWS", 400)
+    monkeypatch.setattr(lever_links, "POPULAR_USERS", 3)
+    monkeypatch.setattr(solo_refit, "PANEL_RATINGS", 2000)
+    expected = refit_for_each_sheet(odd_dir)
+    assert_same_rows(recommending.recommend_each_sheet_alone(spark, odd_dir, n=len(expected)), expected)
+    assert len(layouts) == 1

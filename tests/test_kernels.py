@@ -29,3 +29,9 @@ def test_a_tile_sums_only_its_contenders_in_order_and_misses_no_match(monkeypatc
         for rank, match in enumerate(order[:10], start=1)
     ]
     assert sum(summed) < scores.size / 100
+
+
+def test_a_further_tile_gives_only_the_matches_that_reach_the_score_to_beat():
+    own, theirs = np.ones((3, 1)), np.arange(100.0)[:, None]
+    found = kernels.best_in_tile(*tile(own, theirs, to_beat=[98.0, 99.5, None]), 1, 3)
+    assert tuples(found.select(["query_id", "candidate_id"])) == [(0, 98), (0, 99), (2, 97), (2, 98), (2, 99)]

@@ -3,6 +3,7 @@
 import struct
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ BOUND_TOLERANCE = 1e-9
 GROUPS_PER_MATCH = 12
 # Among blocks with about the same bound, a query starts with the one whose middle scores best.
 MIDDLE_WEIGHT = 0.02
+# Regressions with up to so many unknowns are solved side by side. One by one, each call would outweigh its work.
+FEW_UNKNOWNS = 8
 GROUP_TOTALS = "group long, name long, size long, total array<double>, n_moved long"
 # Packed numbers begin with their count, the least of them, and the factor that made them whole or one of three marks.
 HEADER, WHOLE, PLAIN, CODED = "<qqq", 0, -1, -2
@@ -219,12 +222,31 @@ def _added_up(places: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def solve_ridge(sums: np.ndarray, length: int, penalty: float) -> np.ndarray:
     """Solve one ridge regression per row, given as the upper triangle of X'X followed by X'y."""
+    if length <= FEW_UNKNOWNS:
+        return _eliminate(np.array(sums.T, float, order="C"), length, penalty).T
     rows, columns = np.triu_indices(length)
     gram = np.empty((len(sums), length, length))
     gram[:, rows, columns] = gram[:, columns, rows] = sums[:, :-length]
     return np.linalg.solve(gram + penalty * np.eye(length), sums[:, -length:, None])[:, :, 0]
 
 
+def _eliminate(sums: np.ndarray, length: int, penalty: float) -> np.ndarray:
+    """Gaussian elimination in place, of one system per column. Being positive definite, they need no pivoting."""
+    gram, pulls = dict(zip(combinations_with_replacement(range(length), 2), sums)), sums[-length:]
+    for i in range(length):
+        gram[i, i] += penalty
+    for i, j in combinations(range(length), 2):
+        factor = gram[i, j] / gram[i, i]
+        pulls[j] -= factor * pulls[i]
+        for k in range(j, length):
+            gram[j, k] -= factor * gram[i, k]
+        # Only rounding could take a pivot below the penalty.
+        np.maximum(gram[j, j], penalty, out=gram[j, j])
+    for i in reversed(range(length)):
+        pulls[i] = (pulls[i] - sum(gram[i, j] * pulls[j] for j in range(i + 1, length))) / gram[i, i]
+    return pulls
+
+
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each vector, the index of the closest centre."""
     return np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres]).argmin(axis=0)

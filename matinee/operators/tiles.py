@@ -256,7 +256,7 @@ class Ridge:
         n, *equations = sums
         vectors = np.empty((self.length, len(n)))
         for chunk in row_chunks(len(n), len(equations)):
-            stacked = np.stack([column[chunk] for column in equations], axis=1)
+            stacked = np.stack([column[chunk] for column in equations]).T
             vectors[:, chunk] = solve_ridge(stacked, self.length, self.penalty).round(self.decimals).T
         return [n, sum(component * pull for component, pull in zip(vectors, equations[-self.length :])), *vectors]
 

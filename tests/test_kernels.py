@@ -35,3 +35,14 @@ def test_a_further_tile_gives_only_the_matches_that_reach_the_score_to_beat():
     own, theirs = np.ones((3, 1)), np.arange(100.0)[:, None]
     found = kernels.best_in_tile(*tile(own, theirs, to_beat=[98.0, 99.5, None]), 1, 3)
     assert tuples(found.select(["query_id", "candidate_id"])) == [(0, 98), (0, 99), (2, 97), (2, 98), (2, 99)]
+
+
+@pytest.mark.parametrize("length", [1, 4, 8, 9])
+def test_short_vectors_are_solved_side_by_side_with_the_same_result(monkeypatch, length):
+    rng, calls, solve = np.random.default_rng(2), [], np.linalg.solve
+    theirs, residuals = rng.normal(size=(50, 6, length)), rng.normal(size=(50, 6, 1))
+    gram, pulls = (theirs.transpose(0, 2, 1) @ right for right in (theirs, residuals))
+    monkeypatch.setattr(np.linalg, "solve", lambda *given: calls.append(given) or solve(*given))
+    found = kernels.solve_ridge(np.hstack([gram[:, *np.triu_indices(length)], pulls[:, :, 0]]), length, 0.5)
+    assert found == pytest.approx(solve(gram + 0.5 * np.eye(length), pulls)[:, :, 0], abs=1e-12)
+    assert bool(calls) == (length > 8)

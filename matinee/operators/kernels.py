@@ -248,8 +248,15 @@ def _eliminate(sums: np.ndarray, length: int, penalty: float) -> np.ndarray:
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector, the index of the closest centre."""
-    return np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres]).argmin(axis=0)
+    """For each vector, the index of the closest centre; of the first, if several are as close."""
+    nearest = np.empty(len(vectors), np.intp)
+    for chunk in row_chunks(len(vectors), len(centres)):
+        components = np.ascontiguousarray(vectors[chunk].T)
+        squares, gaps = np.zeros((2, len(centres), components.shape[1]))
+        for own, theirs in zip(components, centres.T):
+            squares += np.square(np.subtract(own, theirs[:, None], out=gaps), out=gaps)
+        nearest[chunk] = squares.argmin(axis=0)
+    return nearest
 
 
 def group_totals(batch: pa.RecordBatch, centres: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:

@@ -1,5 +1,7 @@
 """The numeric kernels of the taste jobs: their results, and how much work they take."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,3 +48,14 @@ def test_short_vectors_are_solved_side_by_side_with_the_same_result(monkeypatch,
     found = kernels.solve_ridge(np.hstack([gram[:, *np.triu_indices(length)], pulls[:, :, 0]]), length, 0.5)
     assert found == pytest.approx(solve(gram + 0.5 * np.eye(length), pulls)[:, :, 0], abs=1e-12)
     assert bool(calls) == (length > 8)
+
+
+def test_the_nearest_centres_are_found_without_holding_all_distances():
+    vectors = np.random.default_rng(3).integers(-3, 4, (200_000, 4)).astype(float)
+    distances = np.stack([np.square(vectors - centre).sum(axis=1) for centre in vectors[:16]])
+    tracemalloc.start()
+    try:
+        nearest, (_, peak) = kernels.nearest_centre(vectors, vectors[:16]), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(nearest, distances.argmin(axis=0)) and peak < distances.nbytes / 2

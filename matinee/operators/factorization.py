@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import clamp
 from matinee.functions.vectors import dot
-from matinee.operators import kernels
-from matinee.operators.grid import Grid
+from matinee.operators import fitting, kernels, tiles
+from matinee.operators.grid import Grid, grid_of
 from matinee.operators.joins import lookup, stack
 from matinee.operators.model import MOVIE_TERMS, RatingModel
-from matinee.operators.tiles import Ridge
+from matinee.operators.tiles import NO_YEAR, Ridge
 from matinee.session import freeing_shuffles
 from matinee.sources.scratch import stage
 from matinee.sources.store import Bundle
@@ -95,16 +95,28 @@ class Taste:
         return cls(TasteSettings(**bundle.values), bundle.tables["users"], bundle.tables["movies"])
 
 
-def residuals_of(model: RatingModel, ratings: DataFrame) -> DataFrame:
-    """What the additive model leaves of each rating, staged for the many passes of a factorization."""
+class PendingResiduals(NamedTuple):
+    """What a model leaves of so many ratings that it is worked out on their tiles, and never as rows."""
+
+    model: RatingModel
+    ratings: DataFrame
+
+
+Residuals = DataFrame | PendingResiduals
+
+
+def residuals_of(model: RatingModel, ratings: DataFrame) -> Residuals:
+    """What the additive model leaves of each rating, ready for the many passes of a factorization."""
+    if model.n >= fitting.MIN_GRID_ROWS:
+        return PendingResiduals(model, ratings)
     left = (F.col("rating") - model.score(MOVIE_TERMS)).alias("left")
     narrow = model.with_movie_effects(ratings).select("user_id", "movie_id", left)
     with_users = lookup(narrow, model.term_table("user").drop("user_n"), "user_id", probe=ratings)
     return stage(with_users.selectExpr("user_id", "movie_id", "left - coalesce(user_effect, 0) AS residual"))
 
 
-def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) -> Taste:
-    """Learn a vector for every user and movie of the staged ``residuals``.
+def factorize(residuals: Residuals, settings: TasteSettings = DEFAULT_TASTE) -> Taste:
+    """Learn a vector for every user and movie of the ``residuals``, which are staged or pending.
 
     The gain is by how much the vectors lower the squared error plus their penalties. No sweep lowers it.
     """
@@ -113,13 +125,32 @@ def factorize(residuals: DataFrame, settings: TasteSettings = DEFAULT_TASTE) ->
 
 
 @contextmanager
-def taste_learner(residuals: DataFrame) -> Iterator[Callable[[TasteSettings], Taste]]:
-    """A :func:`factorize` for any number of settings, which all share one layout of the staged ``residuals``."""
-    with freeing_shuffles(residuals.sparkSession):
-        rated = stage(residuals.groupBy("movie_id").agg(F.expr("sum(residual * residual) AS squares")))
-        negligible = NEGLIGIBLE_GAIN * (rated.agg(F.sum("squares")).first()[0] or 0.0)
-        with closing(Grid(residuals.select("user_id", "movie_id", "residual"), two_sided=True)) as grid:
-            yield partial(_learn, grid, rated, negligible)
+def taste_learner(residuals: Residuals) -> Iterator[Callable[[TasteSettings], Taste]]:
+    """A :func:`factorize` for any number of settings, which all share one layout of the ``residuals``."""
+    is_pending = isinstance(residuals, PendingResiduals)
+    with freeing_shuffles((residuals.ratings if is_pending else residuals).sparkSession):
+        rated, grid, squares = _from_tiles(*residuals) if is_pending else _from_rows(residuals)
+        with closing(grid):
+            yield partial(_learn, grid, rated, NEGLIGIBLE_GAIN * squares)
+
+
+def _from_rows(residuals: DataFrame) -> tuple[DataFrame, Grid, float]:
+    """The rated movies, the grid of the residuals, and the sum of their squares."""
+    rated = stage(residuals.groupBy("movie_id").agg(F.expr("sum(residual * residual) AS squares")))
+    squares = rated.agg(F.sum("squares")).first()[0] or 0.0
+    return rated, Grid(residuals.select("user_id", "movie_id", "residual"), two_sided=True), squares
+
+
+def _from_tiles(model: RatingModel, ratings: DataFrame) -> tuple[DataFrame, Grid, float]:
+    """The same as :func:`_from_rows`, by sending the effects to the tiles of the ratings."""
+    age_effects = dict(model.effects["year_diff"].select("year_diff", "effect").collect())
+    users = model.effects["user"].where("user_id IS NOT NULL").selectExpr("user_id", "effect AS value")
+    with grid_of(fitting.grid_rows(ratings)) as grid:
+        rated = stage(grid.movie_ids())
+        known = model.with_movie_effects(rated.withColumn("rating_year", F.expr("int(NULL)")))
+        movies = known.select("movie_id", model.score(("movie", "genres")).alias("score"), "release_year")
+        paired = grid.with_movies(stage(movies.fillna(-NO_YEAR, ["release_year"])))
+        return rated, *grid.revalued(paired, users, partial(tiles.residuals, age_effects))
 
 
 def _learn(grid: Grid, rated: DataFrame, negligible: float, settings: TasteSettings) -> Taste:

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, closing, contextmanager, nullcontext
 from contextvars import ContextVar
+from copy import copy
 from functools import cache
 from itertools import count
 from math import ceil
@@ -81,10 +82,7 @@ class Grid:
             self._by_user = self._keep(self._deal(joined, "user_block"), "user_block")
             needs = self._deal(self._by_user.select(*PLACE, "movie_ids"), "movie_block")
             routes = self._deal(_apply(needs, "movie_block", tiles.MOVIE_ROUTE, tiles.route_movies), "movie_block")
-            if two_sided:
-                ratings = self._by_user.select(*PLACE, "values", "user_at", "movie_sizes")
-                routes = self._paired(routes, ratings, "movie_block")
-            self._by_movie = self._keep(routes, "movie_block")
+            self._by_movie = self._keep(self._with_rows(routes) if two_sided else routes, "movie_block")
         except BaseException:
             self.close()
             raise
@@ -105,6 +103,37 @@ class Grid:
         messages = blocks.applyInArrow(tiles.send_movies, from_arrow_schema(tiles.MESSAGE))
         return self._paired(self._by_user.drop("movie_ids"), messages, "user_block")
 
+    def movie_ids(self) -> DataFrame:
+        """Every ``movie_id`` that has rows."""
+        ids = self._by_movie.select("ids").where("ids IS NOT NULL").mapInArrow(tiles.list_ids, "id long")
+        return ids.distinct().select(F.nullif("id", F.lit(self._null["movie_id"])).alias("movie_id"))
+
+    def revalued(self, paired: DataFrame, users: DataFrame, revalue: tiles.Revaluing) -> tuple["Grid", float]:
+        """A two-sided grid of the same tiles with one new value for each row, and the sum of the values' squares.
+
+        They follow from the tiles :meth:`with_movies` and the ``value`` that ``users`` has for a ``user_id``, or 0.
+        """
+        n_plain, last = self._n_plain_blocks, self._n_blocks["user_block"] - 1
+        everywhere = F.when(self._is_crowded("user_id"), F.sequence(F.lit(n_plain), F.lit(last)))
+        block = F.explode(everywhere.otherwise(F.array(_hashed(n_plain, "user_id")))).alias("user_block")
+        placed = users.withColumn("user_id", self._filled("user_id")).select(block, "user_id", "value")
+
+        def run(block_tiles: pa.Table, block_users: pa.Table) -> pa.Table:
+            return tiles.revalue_tiles(block_tiles, block_users, revalue)
+
+        blocks = paired.groupBy("user_block").cogroup(self._deal(placed, "user_block").groupBy("user_block"))
+        values = blocks.applyInArrow(run, from_arrow_schema(tiles.NEW_VALUES))
+        grid, layout = copy(self), self._by_user.drop("values", "movie_ids")
+        grid._cached = []
+        try:
+            kept = grid._keep(self._paired(layout, values, "user_block"), "user_block")
+            grid._by_user = kept.drop("squares")
+            grid._by_movie = grid._keep(grid._with_rows(self._by_movie.select(tiles.MOVIE_ROUTE.names)), "movie_block")
+            return grid, kept.agg(F.sum("squares")).first()[0] or 0.0
+        except BaseException:
+            grid.close()
+            raise
+
     def with_users(self, replies: Replies) -> DataFrame:
         """The movies' tiles, each with the reply of its users."""
         return self._paired(self._by_movie, replies.messages, "movie_block")
@@ -195,6 +224,9 @@ class Grid:
     def _paired(self, dealt: DataFrame, messages: DataFrame, block: str) -> DataFrame:
         return dealt.join(self._deal(messages, block).hint("merge"), _in_order(block))
 
+    def _with_rows(self, routes: DataFrame) -> DataFrame:
+        return self._paired(routes, self._by_user.select(*PLACE, "values", "user_at", "movie_sizes"), "movie_block")
+
     def _crowded_sums(self, paired: DataFrame, step: Step) -> dict[int, np.ndarray]:
         if not self._crowded["user_id"]:
             return {}

@@ -2,7 +2,7 @@
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import Protocol
@@ -30,6 +30,7 @@ USER_TILE = pa.schema(
 )
 MOVIE_ROUTE = pa.schema([*PLACE, ("ids", pa.binary()), ("route", pa.binary()), ("n_ids", pa.int64())])
 MESSAGE = pa.schema([*PLACE, ("received", PACKED), ("figures", FIGURES)])
+NEW_VALUES = pa.schema([*PIECE, ("squares", pa.float64())])
 FITTED = pa.schema([("id", pa.int64()), ("fitted", FIGURES), ("partial", FIGURES)])
 CELL = pa.schema([("genre", pa.int64()), ("age", pa.int64()), ("sums", FIGURES)])
 
@@ -63,6 +64,10 @@ class Tile(dict):
         return np.add.reduceat(values, self["starts"])
 
 
+Revaluing = Callable[[Tile, np.ndarray], np.ndarray]
+"""Gives each row's new value, from a tile with the message of its movies and the value of each row's user."""
+
+
 class Step(Protocol):
     """How users are fitted given their movies, and movies given their users."""
 
@@ -147,14 +152,44 @@ def send_movies(routes: pa.Table, movies: pa.Table) -> pa.Table:
     tiles = routes.to_pylist()
     if not tiles:
         return MESSAGE.empty_table()
-    ids, given = _ids(tiles), movies["movie_id"].to_numpy()
+    columns = _in_order_of(_ids(tiles), movies)
+    messages = [tile.place | {"received": [pack(each[tile["route"]]) for each in columns]} for tile in map(Tile, tiles)]
+    return pa.Table.from_pylist(messages, MESSAGE)
+
+
+def revalue_tiles(paired: pa.Table, users: pa.Table, revalue: Revaluing) -> pa.Table:
+    """For each tile of a block, its rows' new ``values`` and the sum of their ``squares``."""
+    tiles, changed = paired.to_pylist(), []
+    if not tiles:
+        return NEW_VALUES.empty_table()
+    (of_users,) = _in_order_of(_ids(tiles), users)
+    for tile in map(Tile, tiles):
+        values = revalue(tile, of_users[tile["route"]][tile["user_at"]])
+        row = tile.place | {"values": [pack(values)], "squares": np.square(values).sum()}
+        changed.append(pa.RecordBatch.from_pylist([row], NEW_VALUES))
+    return pa.Table.from_batches(changed)
+
+
+def residuals(age_effects: Mapping[int | None, float], tile: Tile, user_effect: np.ndarray) -> np.ndarray:
+    """What a model leaves of rows of rating and year. A movie has sent its score before age and user, and its year."""
+    (rating, year, *_), (score, release_year) = tile["values"], tile.from_movies()
+    return rating - (score + at_ages(age_effects, year, release_year)) - user_effect
+
+
+def list_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each ``id`` of the packed ``ids``."""
+    return (pa.record_batch({"id": unpack(row["ids"])}) for row in rows_of(batches))
+
+
+def _in_order_of(ids: np.ndarray, keyed: pa.Table) -> np.ndarray:
+    """The columns after block and id, with a value for each of the sorted ``ids``; 0 for one without a row."""
+    given = keyed[1].to_numpy()
     places = np.searchsorted(ids, given)
     is_rated = ids.take(places, mode="clip") == given
-    columns = np.zeros((movies.num_columns - 2, len(ids)))
-    for column, values in zip(columns, movies.columns[2:]):
+    columns = np.zeros((keyed.num_columns - 2, len(ids)))
+    for column, values in zip(columns, keyed.columns[2:]):
         column[places[is_rated]] = values.to_numpy()[is_rated]
-    messages = [tile.place | {"received": [pack(each[tile["route"]]) for each in columns]} for tile in map(Tile, tiles)]
-    return pa.Table.from_pylist(messages, MESSAGE)
+    return columns
 
 
 def _ids(tiles: list[dict]) -> np.ndarray:

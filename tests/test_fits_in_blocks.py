@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from matinee.operators import backfit, fitting, grid
+from matinee.operators import backfit, factorization, fitting, grid
 from matinee.operators.model import TERMS
 from matinee.sources.small import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 from tests.test_grid import skewed_pairs
 
 
@@ -71,3 +71,13 @@ def test_many_ratings_are_fitted_on_a_grid_with_the_same_totals(ratings, traits,
     assert len(layouts) == 1
     for term in TERMS:
         assert_same_rows(on_grid._totals[term], by_joins._totals[term])
+
+
+def test_many_residuals_are_worked_out_on_tiles_and_give_the_same_vectors(ratings, traits, layouts, monkeypatch):
+    known = ratings.where("(movie_id = 3 OR user_id = 5 OR rating_year = 2010) IS NOT TRUE")
+    model, settings = fitting.fit(known, traits), factorization.TasteSettings(length=2, penalty=2.0, tolerance=0.9)
+    by_joins = factorization.factorize(factorization.residuals_of(model, ratings), settings)
+    monkeypatch.setattr(fitting, "MIN_GRID_ROWS", 1000)
+    on_tiles = factorization.factorize(factorization.residuals_of(model, ratings), settings)
+    assert ["residual" in rows.columns for rows in layouts] == [True, False]
+    assert tuples(on_tiles.describe()) == tuples(by_joins.describe())

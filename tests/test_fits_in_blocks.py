@@ -6,8 +6,9 @@ import pytest
 
 from matinee.operators import backfit, factorization, fitting, grid
 from matinee.operators.model import TERMS
+from matinee.plans import taste
 from matinee.sources.small import small_frame
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_tables
 from tests.test_grid import skewed_pairs
 
 
@@ -81,3 +82,17 @@ def test_many_residuals_are_worked_out_on_tiles_and_give_the_same_vectors(rating
     on_tiles = factorization.factorize(factorization.residuals_of(model, ratings), settings)
     assert ["residual" in rows.columns for rows in layouts] == [True, False]
     assert tuples(on_tiles.describe()) == tuples(by_joins.describe())
+
+
+@pytest.fixture
+def large_history(tmp_path, monkeypatch):
+    """A data folder whose few ratings count as enough for a grid."""
+    monkeypatch.setattr(fitting, "MIN_GRID_ROWS", 10)
+    return write_tables(tmp_path, ratings=[(key, key % 3, key % 4, 1.0 + key % 5, None) for key in range(60)])
+
+
+def test_audiences_are_learned_on_the_layout_of_the_additive_fit(spark, large_history, layouts):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    n_cached = cached().size()
+    assert tuples(taste.user_taste_clusters(spark, large_history).select("user_id", "n")) == [(0, 20), (1, 20), (2, 20)]
+    assert len(layouts) == 1 and cached().size() <= n_cached

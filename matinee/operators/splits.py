@@ -110,10 +110,9 @@ def level_shares(**parts: DataFrame) -> DataFrame:
 def _divide(ratings: DataFrame, draw: Draw) -> Division:
     """Only the drawn rows are joined and written; the undrawn ones stay a filter on ``ratings``."""
     rows = stratified_draw(ratings, draw)
-    keys = rows.selectExpr("held_out", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
-    only_drawn = stage(keys.groupBy("is_user", "id").agg(F.every("held_out").alias("lost")).where("lost"))
-    lost_users = only_drawn.where("is_user").selectExpr("id AS user_id", "lost AS user_lost")
-    lost_movies = only_drawn.where("NOT is_user").selectExpr("id AS movie_id", "lost AS movie_lost")
+    only_drawn = stage(_only_drawn(rows))
+    lost_users = only_drawn.where("is_user").selectExpr("id AS user_id", "true AS user_lost")
+    lost_movies = only_drawn.where("NOT is_user").selectExpr("id AS movie_id", "true AS movie_lost")
 
     drawn = rows.where("held_out")
     checked = lookup(lookup(drawn, lost_users, "user_id"), lost_movies, "movie_id", probe=drawn)
@@ -127,3 +126,16 @@ def _divide(ratings: DataFrame, draw: Draw) -> Division:
         covered=labelled.where("missing IS NULL").drop("missing"),
         uncovered=labelled.where("missing IS NOT NULL"),
     )
+
+
+def _only_drawn(rows: DataFrame) -> DataFrame:
+    """The ``id`` of each user and movie whose rows are all ``held_out``.
+
+    Ids are marked as bits of shared words, so that a task has up to 64 times fewer groups to keep and to shuffle.
+    """
+    keys = rows.selectExpr("held_out", "stack(2, true, user_id, false, movie_id) AS (is_user, id)")
+    bits = keys.selectExpr("*", "shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    lost = F.expr("bit_or(bit) & ~bit_or(if(held_out, 0L, bit)) AS lost")
+    words = bits.groupBy("is_user", "word").agg(lost).where("lost != 0")
+    places = words.selectExpr("*", "explode(sequence(0, 63)) AS place").where("bit_get(lost, place) = 1")
+    return places.selectExpr("is_user", "shiftleft(word, 6) + place AS id")

@@ -69,9 +69,17 @@ class Taste:
         return paired.select(*rows.columns, affinity.alias("affinity"))
 
     def predict(self, model: RatingModel, rows: DataFrame) -> DataFrame:
-        """Add the effects, the additive ``base_pred``, and ``pred`` with taste on top; both are clamped."""
-        scored = model.with_effects(self.with_affinity(rows, self.users, "user_id"))
-        return scored.withColumns({"base_pred": clamp(model.score()), "pred": clamp(model.score() + F.col("affinity"))})
+        """Add the effects, the additive ``base_pred``, and ``pred`` with taste on top; both are clamped.
+
+        Each side's vectors are put beside its effects first, so the rows are joined once by movie and once by user.
+        """
+        movies = _beside(model.term_table("movie", "genres", "release_year"), self.movies, "movie_id", "theirs")
+        users = _beside(model.term_table("user"), self.users, "user_id", "own")
+        known = model.with_trait_effects(lookup(rows, stage(movies), "movie_id", null_safe=True))
+        paired = lookup(known, users, "user_id", probe=rows)
+        score, affinity = model.score(), F.coalesce(dot("own", "theirs", self.settings.length), F.lit(0.0))
+        added = {"affinity": affinity, "base_pred": clamp(score), "pred": clamp(score + affinity)}
+        return paired.withColumns(added).drop("own", "theirs")
 
     def fold_in(self, residuals: DataFrame, owner_key: str) -> DataFrame:
         """Vectors for new raters, from their ``residual`` on movies whose vectors stay as they are."""
@@ -183,6 +191,10 @@ def _vectors(fitted: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
     return fitted.selectExpr(key, "bigint(fitted[0]) AS n", factors).where("n > 0")
 
 
+def _beside(effects: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
+    return effects.join(vectors.where(f"{key} IS NOT NULL").selectExpr(key, f"factors AS {name}"), key, "full")
+
+
 def _flat(vectors: DataFrame, key: str, settings: TasteSettings) -> DataFrame:
     return vectors.selectExpr(key, *[f"factors[{i}] AS x{i}" for i in range(settings.length)])
 

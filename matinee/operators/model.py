@@ -73,7 +73,11 @@ class RatingModel:
         else:
             described = lookup(rows, traits, "movie_id")
             known = lookup(described, self.term_table("movie"), "movie_id", probe=rows, null_safe=True)
-        known = lookup(known, self.term_table("genres"), "genres", null_safe=True)
+        return self.with_trait_effects(known)
+
+    def with_trait_effects(self, rows: DataFrame) -> DataFrame:
+        """Add the genres and age terms to rows with ``genres``, a ``release_year`` and a ``rating_year``."""
+        known = lookup(rows, self.term_table("genres"), "genres", null_safe=True)
         return join_ages(with_age(known), self.term_table("year_diff"))
 
     def with_effects(self, rows: DataFrame, traits: DataFrame | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """Steps that follow the size of the history: their results, and how much they shuffle."""
 
+import pytest
 from pyspark.sql import DataFrame
 
 from matinee.operators import splits
+from matinee.operators.factorization import Taste, TasteSettings
+from matinee.operators.fitting import fit
 from matinee.sources.small import small_frame
 
 
@@ -26,3 +29,17 @@ def test_ids_that_were_only_drawn_are_found_without_a_group_for_each_id(spark):
     found, n_shuffled = run_counting_shuffles(splits._only_drawn(rows))
     assert sorted(found) == [(False, 63), (False, 2**63 - 1), (True, -(2**63)), (True, -1), (True, 0), (True, 1)]
     assert 0 < n_shuffled < 200
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_predicting_with_taste_shuffles_the_rows_no_more_often_than_predicting_without(spark):
+    rows = spark.range(2100).selectExpr("id", "id % 7 AS user_id", "id % 3 AS movie_id", "3D AS rating")
+    rows = rows.selectExpr("*", "2000 AS rating_year")
+    traits = small_frame(spark, [(0, "A", 1990)], "movie_id long, genres string, release_year int")
+    model = fit(rows.where("user_id > 0 AND movie_id < 2"), traits)
+    users = spark.range(6).selectExpr("id AS user_id", "array(id / 8) AS factors")
+    movies = spark.range(1, 3).selectExpr("id AS movie_id", "array(double(id)) AS factors")
+    predicted = Taste(TasteSettings(length=1), users, movies).predict(model, rows)
+    found, n_shuffled = run_counting_shuffles(predicted.select("id", "base_pred", "pred"))
+    assert sorted(found) == [(key, 3.0, 3.0 + (key % 7 % 6) / 8 * (key % 3)) for key in range(2100)]
+    assert n_shuffled < 1.1 * run_counting_shuffles(model.predict(rows))[1]

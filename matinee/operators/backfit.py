@@ -3,7 +3,7 @@
 The passes approach the ridge regression on all four terms at once. The ratings are laid out once in a grid,
 where a pass fits the users and totals what they leave per movie and per age. The other three terms are
 refitted on those totals. A movie's row carries its own and its genres' effect, and its *slots*: how many
-ratings it has at each age.
+ratings it has at each age. What no pass changes of that row is cached in place, and only the rest is moved.
 """
 
 from contextlib import closing
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee.functions.literals import double_sql, doubles_sql
 from matinee.operators.fitting import mark_held_out
 from matinee.operators.grid import Grid
-from matinee.operators.joins import left_join, lookup
+from matinee.operators.joins import busy_partitions, left_join, lookup, stack
 from matinee.operators.model import STANDING_PENALTIES, Penalties, RatingModel, shrunk_sql
 from matinee.operators.tiles import NO_YEAR, UserEffects, shrunk
 from matinee.session import freeing_shuffles
@@ -26,6 +26,10 @@ N_PASSES = 10
 TOLERANCE = 0.01
 MAX_PASSES = 500
 
+# As a struct, the null movie matches itself in a plain join.
+MOVIE_KEY = "struct(movie_id) AS movie"
+FITTED_COLUMNS = ("movie_effect", "genres_effect", "movie_step", "genres_step")
+
 
 class NotConvergedError(RuntimeError):
     """The effects still disagreed with one another after the permitted number of passes."""
@@ -108,18 +112,36 @@ class _Backfitter:
         self._by_age, self._squares = np.zeros_like(self._counts), np.zeros(2)
         known = f"array({', '.join(map(str, [*self._ages[:-1], NO_YEAR]))})"
         age = f"int(array_position({known}, coalesce(slot.rating_year - release_year, {NO_YEAR}))) - 1"
-        self._movies = movies
+        by_place = f"transform(slots, slot -> struct({age} AS age, slot.n AS n, slot.n_held AS n_held))"
+        self._movies = movies.withColumn("slots", F.expr(by_place)).selectExpr("*", MOVIE_KEY)
+        self._n_partitions, self._cached = busy_partitions(movies), []
+        self._fixed = self._movies.drop("total").repartition(self._n_partitions, "movie").sortWithinPartitions("movie")
         self._change(
-            slots=f"transform(slots, slot -> struct({age} AS age, slot.n AS n, slot.n_held AS n_held))",
             total=f"total - n * {double_sql(self._mean or 0.0)}",
-            **dict.fromkeys(["total_held", "movie_effect", "genres_effect", "movie_step", "genres_step", "sent"], "0D"),
+            **dict.fromkeys(["total_held", *FITTED_COLUMNS, "sent"], "0D"),
         )
         dated = rows.fillna(NO_YEAR, ["rating_year"])
         self._grid = Grid(dated.select("user_id", "movie_id", "rating", "rating_year", "held"))
 
     def close(self) -> None:
-        """Free the grid."""
+        """Free the grid and the cached movies."""
         self._grid.close()
+        for table in self._cached:
+            table.unpersist()
+
+    def _renew_totals(self, totals: DataFrame) -> None:
+        """Give the movies new totals. The two cached halves of their rows lie alike, and join without a shuffle."""
+        both = stack([stage(self._movies.select("movie", *FITTED_COLUMNS)), totals])
+        figures = [F.max(name).alias(name) for name in both.columns[1:]]
+        latest = both.repartition(self._n_partitions, "movie").groupBy("movie").agg(*figures)
+        latest = latest.sortWithinPartitions("movie")
+        if self._cached:
+            self._cached.pop().unpersist()
+        for table in [latest] if self._cached else [self._fixed, latest]:
+            self._cached.append(table.persist())
+            # Only a cache that is filled tells the planner how it is partitioned.
+            table.count()
+        self._movies = self._fixed.join(latest.hint("merge"), "movie")
 
     def _shrunk(self, total: str, n: str, term: str) -> str:
         return shrunk_sql(total, n, self._penalties[term])
@@ -166,9 +188,8 @@ class _Backfitter:
         users = self._grid.fit_users(self._paired, step)
         movies = self._grid.fit_movies(self._grid.with_users(users), step)
 
+        self._renew_totals(movies.table.selectExpr(MOVIE_KEY, "fitted[0] AS total", "fitted[1] AS total_held"))
         self._change(sent="movie_effect + genres_effect")
-        totals = movies.table.selectExpr("movie_id", "fitted[0] AS total", "fitted[1] AS total_held")
-        self._movies = stage(left_join(self._movies.drop("total", "total_held"), totals, "movie_id", null_safe=True))
         if not self.is_empty:
             self._squares, self._by_age = movies.totals[:2], movies.totals[2:].reshape(-1, 2)
         return float(max([*users.described, *movies.described], default=0.0)) if with_change else None

@@ -96,3 +96,18 @@ def test_audiences_are_learned_on_the_layout_of_the_additive_fit(spark, large_hi
     n_cached = cached().size()
     assert tuples(taste.user_taste_clusters(spark, large_history).select("user_id", "n")) == [(0, 20), (1, 20), (2, 20)]
     assert len(layouts) == 1 and cached().size() <= n_cached
+
+
+def test_passes_neither_stage_nor_shuffle_the_slots_of_the_movies(ratings, traits, setting, monkeypatch):
+    staged, plans, write, errors = [], [], backfit.stage, backfit._Backfitter.errors
+
+    def watched(fitter):
+        plans.append(fitter._movies._jdf.queryExecution().executedPlan().toString())
+        return errors(fitter)
+
+    monkeypatch.setattr(backfit, "stage", lambda rows: staged.extend(rows.columns) or write(rows))
+    monkeypatch.setattr(backfit._Backfitter, "errors", watched)
+    with setting("spark.sql.shuffle.partitions", "37"):
+        backfit.error_path(ratings.where("NOT held"), ratings.where("held"), traits, n_passes=2)
+    assert staged.count("slots") == 1
+    assert all("InMemoryTableScan" in plan.partition("Exchange")[0] for plan in plans)

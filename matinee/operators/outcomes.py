@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import double
-from matinee.operators.joins import keep_matching
+from matinee.operators.joins import keep_matching, stack
 from matinee.sources.scratch import stage
 
 PAIR = ["user_id", "movie_id"]
 
 
 def list_changes(lists: DataFrame, earlier: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Each entry with its ``previous_rank`` in the earlier lists, and whether its user ``is_new_user``."""
-    ranked = lists.join(earlier.selectExpr(*PAIR, "rank AS previous_rank"), PAIR, "left")
-    flagged = ranked.join(known_users.selectExpr("user_id", "true AS is_known"), "user_id", "left")
-    return flagged.selectExpr("user_id", "rank", "movie_id", "pred", "previous_rank", "is_known IS NULL AS is_new_user")
+    """Each entry with its ``previous_rank`` in the earlier lists, and whether its user ``is_new_user``.
+
+    All that was known of a user is gathered in one row, so the lists are shuffled once, and each stays together.
+    """
+    entries = earlier.where("movie_id IS NOT NULL").selectExpr("user_id", "(movie_id, rank) AS entry")
+    past = stack([entries, known_users.selectExpr("user_id", "true AS is_known")]).repartition("user_id")
+    ranks = F.expr("map_from_entries(collect_list(entry)) AS ranks")
+    compared = lists.join(past.groupBy("user_id").agg(ranks, F.max("is_known").alias("is_known")), "user_id", "left")
+    previous_rank = "try_element_at(ranks, movie_id) AS previous_rank"
+    return compared.selectExpr("user_id", "rank", "movie_id", "pred", previous_rank, "is_known IS NULL AS is_new_user")
 
 
 def verdicts(ratings: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from matinee.operators import splits
+from matinee.operators import outcomes, shortlists, splits
 from matinee.operators.factorization import Taste, TasteSettings
 from matinee.operators.fitting import fit
 from matinee.sources.small import small_frame
+from tests.support import tuples
 
 
 def run_counting_shuffles(rows: DataFrame) -> tuple[list[tuple], int]:
@@ -43,3 +44,28 @@ def test_predicting_with_taste_shuffles_the_rows_no_more_often_than_predicting_w
     found, n_shuffled = run_counting_shuffles(predicted.select("id", "base_pred", "pred"))
     assert sorted(found) == [(key, 3.0, 3.0 + (key % 7 % 6) / 8 * (key % 3)) for key in range(2100)]
     assert n_shuffled < 1.1 * run_counting_shuffles(model.predict(rows))[1]
+
+
+def test_only_users_who_rated_most_of_the_best_movies_are_looked_up_further(spark):
+    order = spark.range(300).selectExpr("id AS movie_id", "id AS position")
+    rated = {1: range(250), 2: [*range(54), *range(64, 300)], 3: [*range(55), *range(64, 100)]}
+    pairs = [(user, movie) for user, movies in rated.items() for movie in movies]
+    ratings = small_frame(spark, pairs, "user_id long, movie_id long")
+    taken = shortlists._taken_positions(ratings, order, 10)
+    assert tuples(taken.groupBy("user_id").count()) == [(1, 250), (2, 54), (3, 91)]
+    assert tuples(shortlists.first_free_positions(ratings.select("user_id"), taken, 300, 10).drop("rank")) == [
+        (user, position) for user, movies in rated.items() for position in sorted({*range(300)} - {*movies})[:10]
+    ]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_renewed_lists_are_shuffled_once_to_show_what_changed(spark):
+    earlier = spark.range(1000).selectExpr("id DIV 10 AS user_id", "int(id % 10) + 1 AS rank", "id % 10 AS movie_id")
+    lists = earlier.selectExpr("user_id + 1 AS user_id", "rank", "movie_id + 1 AS movie_id", "3D AS pred")
+    found, n_shuffled = run_counting_shuffles(outcomes.list_changes(lists, earlier, spark.range(100).toDF("user_id")))
+    assert sorted(found) == [
+        (user, rank, rank, 3.0, rank + 1 if user < 100 and rank < 10 else None, user == 100)
+        for user in range(1, 101)
+        for rank in range(1, 11)
+    ]
+    assert n_shuffled <= 2100

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from matinee.operators import outcomes, shortlists, splits
+from matinee.operators import merging, outcomes, shortlists, splits
 from matinee.operators.factorization import Taste, TasteSettings
 from matinee.operators.fitting import fit
 from matinee.sources.small import small_frame
@@ -69,3 +69,11 @@ def test_renewed_lists_are_shuffled_once_to_show_what_changed(spark):
         for rank in range(1, 11)
     ]
     assert n_shuffled <= 2100
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_leaked_ids_are_found_without_shuffling_the_other_parts(spark):
+    others = spark.range(-6400, 6400, 2, 2).toDF("rating_id")
+    validation = small_frame(spark, [(key,) for key in (-64, -1, 0, 0, 63, 6400, None)], "rating_id long")
+    found, n_shuffled = run_counting_shuffles(merging.with_known_ids(validation, merging.index_ids(others)))
+    assert sorted(found) == [(-64,), (0,), (0,)] and n_shuffled < 300

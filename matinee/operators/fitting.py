@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.literals import double_sql, doubles_sql
+from matinee.functions.metrics import rmse
+from matinee.functions.stars import HIGHEST_STARS, LOWEST_STARS, clamp
 from matinee.operators.facts import with_age
 from matinee.operators.grid import grid_of, keeping_grid
 from matinee.operators.joins import left_join, lookup, stack
 from matinee.operators.model import STANDING_PENALTIES, TERMS, TERM_KEYS, Penalties, RatingModel, join_ages
-from matinee.operators.tiles import NO_YEAR, VariantTotals
+from matinee.operators.tiles import ERRORS, NO_YEAR, VariantTotals, total_errors
 from matinee.sources.scratch import stage
 
 MODEL_INPUT = ["user_id", "movie_id", "rating", "rating_year"]
@@ -87,6 +89,7 @@ class Panel:
         overall = self._sums.rolled_up(by_movie).first()
         self.sizes = [overall[f"n_{i}"] or 0 for i in range(len(variants))]
         self.means = [overall[f"total_{i}"] / n if n else None for i, n in enumerate(self.sizes)]
+        self._on_grid = max(self.sizes) >= MIN_GRID_ROWS and len(variants) <= MAX_GRID_VARIANTS
 
         self._totals: dict[str, DataFrame] = {}
         self._penalties: dict[str, list[float]] = {}
@@ -125,12 +128,40 @@ class Panel:
             scored, score = scored.withColumns(added).drop("effects"), F.col("score")
         return scored.withColumns({"n_train": sizes[variant], "mean": means[variant]})
 
+    def left_out_errors(self, variant: Column) -> DataFrame:
+        """The errors on the panel's own ratings, each of which only the variant with its number has not learned from.
+
+        Per ``variant``: its ``n`` rows, the ``n_covered`` whose movie and user it has, and their clamped ``rmse``.
+        """
+        if self._on_grid:
+            return self._errors_on_grid()
+        covered = F.col("has_movie") & F.col("has_user")
+        scored = self.score_by(self._ratings, variant).groupBy(variant.alias("variant"))
+        error = rmse(F.when(covered, clamp(F.col("score")))).alias("rmse")
+        return scored.agg(F.count("*").alias("n"), F.count_if(covered).alias("n_covered"), error)
+
+    def _errors_on_grid(self) -> DataFrame:
+        effects, ages = self._effect_columns("movie"), self._effects("year_diff").collect()
+        age_effects = [{age.year_diff: age[name] or 0.0 for age in ages} for name in self._effect_columns("year_diff")]
+        terms = zip(map(double_sql, self.means), effects, self._effect_columns("genres"))
+        movies = _join_term(self._effects("movie"), "genres", self._effects("genres")).selectExpr(
+            "movie_id",
+            *[f"coalesce({name}, 0) AS {name}" for name in effects],
+            *[f"{mean} + {own} + coalesce({genres}, 0) AS score_{i}" for i, (mean, own, genres) in enumerate(terms)],
+            f"coalesce(release_year, -{NO_YEAR}) AS release_year",
+        )
+        step = VariantTotals([mean or 0.0 for mean in self.means], self._sums.variants)
+        scoring = self._penalties["user"], age_effects, (LOWEST_STARS, HIGHEST_STARS)
+        with grid_of(grid_rows(self._ratings, self._variants)) as grid:
+            parts = grid.map_users(grid.with_movies(movies), ERRORS, total_errors, step, *scoring)
+            error = F.expr("sqrt(try_divide(sum(squares), sum(n_covered))) AS rmse")
+            return stage(parts.groupBy("variant").agg(*[F.sum(name).alias(name) for name in ("n", "n_covered")], error))
+
     def _totals_in_turn(self, by_movie: DataFrame, cleanup: ExitStack) -> Iterator[tuple[str, DataFrame]]:
         """Each term with the totals that the terms before it leave, once those have their penalties."""
         sums = self._sums
         yield "movie", sums.less(by_movie, [double_sql(mean) for mean in self.means])
-        on_grid = max(self.sizes) >= MIN_GRID_ROWS and len(self._variants) <= MAX_GRID_VARIANTS
-        passes = self._passes_on_grid(cleanup) if on_grid else self._passes_by_joins()
+        passes = self._passes_on_grid(cleanup) if self._on_grid else self._passes_by_joins()
         yield "user", stage(next(passes))
         cells = stage(next(passes))
         yield "genres", stage(sums.rolled_up(cells, "genres"))

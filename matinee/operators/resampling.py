@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions import lottery
 from matinee.functions.metrics import rmse
 from matinee.functions.stars import clamp
-from matinee.operators.fitting import MAX_VARIANTS, MODEL_INPUT, Panel, Variant
+from matinee.operators.fitting import MAX_VARIANTS, MODEL_INPUT, Panel, Variant, one_layout
 from matinee.operators.joins import spread, stack
 from matinee.operators.model import STANDING_PENALTIES, Penalties
 from matinee.sources.scratch import stage
@@ -34,18 +34,11 @@ def cross_validate(
         raise ValueError(f"Cross-validation needs at least two folds, not {n_folds}.")
     fold = (lottery.ticket(seed) % n_folds).cast("int")
     rows = stage(spread(ratings, "rating_id").select(*MODEL_INPUT, fold.alias("fold")))
-    panel = Panel(rows, traits, [Variant(penalties, f"fold != {number}") for number in range(n_folds)])
-
-    covered = F.col("has_movie") & F.col("has_user")
-    errors = (
-        panel.score_by(rows, F.col("fold"))
-        .groupBy("fold")
-        .agg(
-            F.count_if(covered).alias("n_test"),
-            F.count_if(~covered).alias("n_discarded"),
-            rmse(F.when(covered, clamp(F.col("score")))).alias("rmse"),
-        )
-    )
+    variants = [Variant(penalties, f"fold != {number}") for number in range(n_folds)]
+    with one_layout(rows, variants):
+        panel = Panel(rows, traits, variants)
+        errors = panel.left_out_errors(F.col("fold"))
+    errors = errors.selectExpr("variant AS fold", "n_covered AS n_test", "n - n_covered AS n_discarded", "rmse")
     folds = small_frame(ratings.sparkSession, enumerate(panel.sizes), "fold int, n_train long")
     return folds.join(errors, "fold", "left").fillna(0, ["n_test", "n_discarded"]).orderBy("fold")
 

@@ -33,6 +33,7 @@ MESSAGE = pa.schema([*PLACE, ("received", PACKED), ("figures", FIGURES)])
 NEW_VALUES = pa.schema([*PIECE, ("squares", pa.float64())])
 FITTED = pa.schema([("id", pa.int64()), ("fitted", FIGURES), ("partial", FIGURES)])
 CELL = pa.schema([("genre", pa.int64()), ("age", pa.int64()), ("sums", FIGURES)])
+ERRORS = pa.schema([("variant", pa.int32()), ("n", pa.int64()), ("n_covered", pa.int64()), ("squares", pa.float64())])
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -408,6 +409,36 @@ def total_cells(
     yield pa.record_batch([genre, age, to_lists(np.stack(sums, axis=1))], schema=CELL)
 
 
+def total_errors(
+    batches: Batches,
+    step: VariantTotals,
+    whole: Mapping[int, np.ndarray],
+    no_user: int,
+    penalties: Sequence[float],
+    age_effects: Sequence[Mapping[int | None, float]],
+    limits: tuple[float, float],
+) -> Iterator[pa.RecordBatch]:
+    """Fit a block's users in each variant, and total the errors of the rows that it does not learn from.
+
+    After its effects a movie has sent its score before age and user in each variant, NaN if that lacks it, and then
+    its release. Only rows whose movie and user the variant has are covered. Their scores are kept within ``limits``.
+    """
+    tiles, totals = list(rows_of(batches)), []
+    users, _ = _fitted_users(tiles, step, whole, no_user)
+    for tile in map(Tile, tiles):
+        (rating, year, mask), (*sent, release_year) = tile["values"], tile["received"]
+        movies = np.repeat(np.arange(len(release_year)), tile["movie_sizes"])
+        for i, scores in enumerate(sent[len(penalties) :]):
+            number = step.variants.index(i)
+            rows = np.flatnonzero(~mask >> number & 1)
+            n, total = (column[tile["route"][tile["user_at"][rows]]] for column in users[2 * number :][:2])
+            score, release = scores[movies[rows]], release_year[movies[rows]]
+            pred = score + at_ages(age_effects[i], year[rows], release) + shrunk(total, n, penalties[i])
+            errors = (pred.clip(*limits) - rating[rows])[(n > 0) & ~np.isnan(score)]
+            totals.append({"variant": i, "n": len(rows), "n_covered": len(errors), "squares": np.square(errors).sum()})
+    yield pa.RecordBatch.from_pylist(totals, ERRORS)
+
+
 def _by_cell(genre: np.ndarray, age: np.ndarray, *terms: np.ndarray) -> Columns:
     (genres, genre_at), (ages, age_at) = _numbered(genre), _numbered(age)
     cells, cell_at = _numbered(genre_at * len(ages) + age_at)

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from matinee.operators import backfit, factorization, fitting, grid
+from matinee.operators import backfit, factorization, fitting, grid, resampling
 from matinee.operators.model import TERMS
 from matinee.plans import taste
+from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 from tests.support import assert_same_rows, tuples, write_tables
 from tests.test_grid import skewed_pairs
@@ -111,3 +112,14 @@ def test_passes_neither_stage_nor_shuffle_the_slots_of_the_movies(ratings, trait
         backfit.error_path(ratings.where("NOT held"), ratings.where("held"), traits, n_passes=2)
     assert staged.count("slots") == 1
     assert all("InMemoryTableScan" in plan.partition("Exchange")[0] for plan in plans)
+
+
+def test_many_ratings_are_cross_validated_on_the_tiles_of_their_fit(ratings, traits, layouts, monkeypatch):
+    rare = [f"if(rating_id % {n} = 0, 100 + rating_id, {key}) AS {key}" for key, n in zip(grid.KEYS, (37, 41))]
+    numbered = stage(ratings.selectExpr("*", "monotonically_increasing_id() AS rating_id"))
+    rows = numbered.selectExpr("rating_id", *rare, "rating * 3 - 4 AS rating", "rating_year")
+    by_joins = resampling.cross_validate(rows, traits).toArrow()
+    monkeypatch.setattr(fitting, "MIN_GRID_ROWS", 1000)
+    monkeypatch.delattr(fitting.Panel, "score_by")
+    assert_same_rows(resampling.cross_validate(rows, traits), by_joins)
+    assert len(layouts) == 1

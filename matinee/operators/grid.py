@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from matinee.operators import tiles
 from matinee.operators.joins import is_frequent
@@ -76,10 +77,18 @@ class Grid:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return tiles.pack_pieces(batches, n_movie_blocks)
 
+        # Unlike a function applied to groups, an aggregate leaves Spark knowing where each block lies.
+        @F.arrow_udf(ArrayType(from_arrow_schema(tiles.USER_TILE)))
+        def join(user_block: pa.Array, movie_block: pa.Array, packed: pa.Array) -> pa.Scalar:
+            block = pa.table([user_block, movie_block, packed], tiles.PIECE.names)
+            return tiles.as_one_list(tiles.join_pieces(block.to_batches()))
+
         pieces = self._deal(placed.mapInArrow(pack, from_arrow_schema(tiles.PIECE)), "user_block")
-        joined = _apply(pieces, "user_block", tiles.USER_TILE, tiles.join_pieces)
+        blocks = pieces.groupBy("user_block").agg(join(*tiles.PIECE.names).alias("tiles"))
+        fields = [f"tile.{name}" for name in tiles.USER_TILE.names if name != "user_block"]
+        joined = blocks.select("user_block", F.explode("tiles").alias("tile")).select("user_block", *fields)
         try:
-            self._by_user = self._keep(self._deal(joined, "user_block"), "user_block")
+            self._by_user = self._keep(joined, "user_block")
             needs = self._deal(self._by_user.select(*PLACE, "movie_ids"), "movie_block")
             routes = self._deal(_apply(needs, "movie_block", tiles.MOVIE_ROUTE, tiles.route_movies), "movie_block")
             self._by_movie = self._keep(self._with_rows(routes) if two_sided else routes, "movie_block")

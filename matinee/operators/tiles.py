@@ -135,6 +135,12 @@ def join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
     return _with_routes(tiles, "user_ids", USER_TILE)
 
 
+def as_one_list(batches: Batches) -> pa.ListScalar:
+    """The rows of all batches as a single value."""
+    rows = pa.concat_arrays([batch.to_struct_array() for batch in batches])
+    return pa.ListArray.from_arrays([0, len(rows)], rows)[0]
+
+
 def route_movies(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The routes of a block of movies, from the ``movie_ids`` of its tiles."""
     return _with_routes(list(rows_of(batches)), "movie_ids", MOVIE_ROUTE)

@@ -1,6 +1,7 @@
 """Fits on a grid of ratings: the same in any number of blocks, with crowded and with null keys."""
 
 import random
+import re
 from contextlib import closing
 
 import numpy as np
@@ -57,3 +58,10 @@ def test_vectors_learned_in_blocks_solve_the_equations_of_all_ratings(spark, res
         theirs, left = map(np.array, zip(*own))
         best = np.linalg.solve(theirs.T @ theirs + settings.penalty * np.eye(2), theirs.T @ left)
         assert n == len(own) and vector == pytest.approx(best, abs=1e-6)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_laying_rows_out_shuffles_them_only_once(spark, residuals):
+    with closing(grid.Grid(small_frame(spark, residuals, "user_id long, movie_id long, residual double"))) as laid_out:
+        plan = laid_out._by_user.select("values")._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"Exchange .*?(user_block#\d+)", plan))) == 1

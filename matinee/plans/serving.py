@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions.metrics import rmse
 from matinee.operators import merging, outcomes
 from matinee.operators.facts import RATING_COLUMNS, usable_ratings
+from matinee.operators.fitting import one_layout
 from matinee.operators.joins import stack
 from matinee.operators.model import STANDING_PENALTIES, TERMS, Penalties, RatingModel
 from matinee.operators.newcomers import CURRENT_YEAR
@@ -42,12 +43,13 @@ def promote_tuned_model(
     until the verdict, and a rerun reuses whatever was finished on the same input files.
     """
     space = Workspace(spark, data_dir, output_dir)
-    models = {"standing": space.candidate(CANDIDATES["standing"], STANDING_PENALTIES)}
-    if not space.store.has(MODEL):
-        space.serve(CANDIDATES["standing"])
-    if not space.current_penalties():
-        tune_penalties(spark, data_dir, space.store.root)
-    models["tuned"] = space.candidate(CANDIDATES["tuned"], Penalties.where_chosen(space.chosen_penalties()))
+    with one_layout(space.data.ratings()):
+        models = {"standing": space.candidate(CANDIDATES["standing"], STANDING_PENALTIES)}
+        if not space.store.has(MODEL):
+            space.serve(CANDIDATES["standing"])
+        if not space.current_penalties():
+            tune_penalties(spark, data_dir, space.store.root)
+        models["tuned"] = space.candidate(CANDIDATES["tuned"], Penalties.where_chosen(space.chosen_penalties()))
 
     with scratch_scope(spark):
         later = stage(_later_ratings(space.data, Dataset(spark, feed_dir or data_dir)))

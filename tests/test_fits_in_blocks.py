@@ -6,7 +6,7 @@ import pytest
 
 from matinee.operators import backfit, factorization, fitting, grid, resampling
 from matinee.operators.model import TERMS
-from matinee.plans import taste
+from matinee.plans import serving, taste
 from matinee.sources.scratch import stage
 from matinee.sources.small import small_frame
 from tests.support import assert_same_rows, tuples, write_tables
@@ -123,3 +123,9 @@ def test_many_ratings_are_cross_validated_on_the_tiles_of_their_fit(ratings, tra
     monkeypatch.delattr(fitting.Panel, "score_by")
     assert_same_rows(resampling.cross_validate(rows, traits), by_joins)
     assert len(layouts) == 1
+
+
+def test_both_rivals_for_serving_are_fitted_on_one_layout_of_the_history(spark, large_history, layouts):
+    verdict = serving.promote_tuned_model(spark, large_history)
+    assert tuples(verdict.select("model", "is_served")) == [("standing", True), ("tuned", False)]
+    assert [any("ratings.parquet" in file for file in rows.inputFiles()) for rows in layouts] == [True, False]

@@ -36,6 +36,8 @@ MOVIE_BLOCK_ROWS = 30_000_000
 MIN_BLOCK_ROWS = 100_000
 # The frequent keys are counted among about so many rows. That steers the layout and never the result.
 TALLIED_ROWS = 500_000
+# Of very many rows it is this share instead, so that a key with half a block still stands out.
+MIN_TALLIED_SHARE = 0.001
 MAX_ID = 2**63 - 1
 
 KEYS = ("movie_id", "user_id")
@@ -181,12 +183,13 @@ class Grid:
     def _plan_blocks(self, rows: DataFrame) -> None:
         """Choose the numbers of blocks, the keys to be cut, and for each side an unused id to stand for null."""
         n_rows, *greatest = rows.agg(F.count("*"), *map(F.max, KEYS)).first()
-        share, sides = TALLIED_ROWS / max(n_rows, TALLIED_ROWS), []
+        share, sides = max(TALLIED_ROWS / max(n_rows, TALLIED_ROWS), MIN_TALLIED_SHARE), []
+        tallied = stage(rows.select(*KEYS).sample(share, seed=1)) if share < 1 else rows
         for key in KEYS:
-            frequent = is_frequent(rows, key)
+            frequent = is_frequent(tallied, key)
             fields = {"key": F.lit(key), "frequent": frequent, "which": F.when(frequent, F.col(key))}
             sides.append(F.struct(*(value.alias(name) for name, value in fields.items())))
-        keys = rows.select(*KEYS).sample(share, seed=1).select(F.inline(F.array(*sides))).where("frequent")
+        keys = tallied.select(F.inline(F.array(*sides))).where("frequent")
         tallies = keys.groupBy("key", "which").agg((F.count("*") / share).alias("n")).collect()
 
         cores, n_blocks, n_cut_rows = self._spark.sparkContext.defaultParallelism, {}, {}

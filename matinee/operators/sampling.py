@@ -18,7 +18,7 @@ from matinee.functions import lottery
 from matinee.functions.literals import double_sql
 from matinee.operators.joins import spread
 from matinee.operators.ranking import Distribution
-from matinee.sources.scratch import stage
+from matinee.sources.scratch import stage, stage_compactly
 
 QUARTILES = (0.25, 0.5, 0.75)
 # A search pass counts the rows of a stratum in about this many ranges of tickets at most.
@@ -47,7 +47,7 @@ class Draw:
 def stage_with_tickets(ratings: DataFrame, *seeds: int) -> DataFrame:
     """Add the tickets that draws with these seeds need, hashing each row once for all passes."""
     tickets = {_ticket_column(seed): lottery.ticket(seed) for seed in seeds}
-    return stage(spread(ratings, "rating_id").withColumns(tickets))
+    return stage_compactly(spread(ratings, "rating_id").withColumns(tickets))
 
 
 def stratified_draw(ratings: DataFrame, draw: Draw) -> DataFrame:

@@ -18,6 +18,8 @@ from matinee.sources.files import OwnFolder
 DICTIONARY = "parquet.enable.dictionary"
 REPETITIVE_TYPES = ("string", "int")
 WRITE_OPTIONS = {DICTIONARY: "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Whole numbers take only the bits that they need, and any column with few values gets a dictionary.
+COMPACT_OPTIONS = {DICTIONARY: "true", "parquet.writer.version": "v2", "parquet.dictionary.page.size": "4096"}
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
@@ -67,6 +69,13 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return _write_and_read(spark, rows, scratch_path(spark))
 
 
+def stage_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`stage` for a long table of numbers that is scanned many times, and is never the small side of a join."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.options(**WRITE_OPTIONS | COMPACT_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and free all that it staged on the way there."""
     path = scratch_path(spark)

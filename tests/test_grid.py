@@ -65,3 +65,12 @@ def test_laying_rows_out_shuffles_them_only_once(spark, residuals):
     with closing(grid.Grid(small_frame(spark, residuals, "user_id long, movie_id long, residual double"))) as laid_out:
         plan = laid_out._by_user.select("values")._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"Exchange .*?(user_block#\d+)", plan))) == 1
+
+
+def test_the_crowded_keys_of_many_rows_are_sought_in_one_sample(spark, monkeypatch):
+    sizes, is_frequent = [], grid.is_frequent
+    monkeypatch.setattr(grid, "is_frequent", lambda rows, key: sizes.append(rows.count()) or is_frequent(rows, key))
+    monkeypatch.setattr(grid, "TALLIED_ROWS", 5000)
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, id, 7) AS user_id", "id % 99 AS movie_id", "1D AS residual")
+    with closing(grid.Grid(rows)) as laid_out:
+        assert laid_out._crowded == {"movie_id": [], "user_id": [7]} and max(sizes) < 6000

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from matinee.operators import merging, outcomes, shortlists, splits
 from matinee.operators.factorization import Taste, TasteSettings
 from matinee.operators.fitting import fit
+from matinee.operators.joins import estimated_bytes
+from matinee.operators.sampling import stage_with_tickets
 from matinee.sources.small import small_frame
 from tests.support import tuples
 
@@ -77,3 +79,8 @@ def test_leaked_ids_are_found_without_shuffling_the_other_parts(spark):
     validation = small_frame(spark, [(key,) for key in (-64, -1, 0, 0, 63, 6400, None)], "rating_id long")
     found, n_shuffled = run_counting_shuffles(merging.with_known_ids(validation, merging.index_ids(others)))
     assert sorted(found) == [(-64,), (0,), (0,)] and n_shuffled < 300
+
+
+def test_ratings_with_tickets_are_staged_in_little_more_than_the_bits_they_need(spark):
+    ratings = spark.range(0, 100_000, 1, 1).selectExpr("id AS rating_id", "pmod(hash(id), 10) / 2 AS rating")
+    assert estimated_bytes(stage_with_tickets(ratings, 1)) < 6 * 100_000
